@@ -1,0 +1,39 @@
+"""Joining each row to the latest quote at or before its own time."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.operators.skew import join_lookup
+
+BUCKET_MICROS = 60_000_000
+
+
+def join_as_of(rows: DataFrame, quotes: DataFrame, time: str, quote: str, max_age_micros: int) -> DataFrame:
+    """Add to ``rows`` the struct ``quote`` of the latest of ``quotes`` that is at most ``max_age_micros`` old.
+
+    Both sides have the non-null timestamp ``time``. Of quotes that share an instant the greatest counts;
+    without one in reach the struct is null.
+
+    No row is ever paired with more than one quote. The work is done on the distinct instants of both
+    sides: within each minute a running window carries the quote forward, and a second window over just
+    one row per minute hands each minute the quote it starts with.
+    """
+    at = f"unix_micros({time})"
+    events = rows.selectExpr(f"{at} AS _at").unionByName(
+        quotes.selectExpr(f"{at} AS _at", f"struct({at} AS at, {quote} AS value) AS _quote"), allowMissingColumns=True
+    )
+    instants = events.selectExpr("*", f"floor(_at / {BUCKET_MICROS}) AS _bucket")
+    instants = instants.groupBy("_bucket", "_at").agg(F.expr("max(_quote) AS _quote"))
+
+    # Each minute is listed in its own span and the next, and a span is longer than a quote lives.
+    span = max_age_micros // BUCKET_MICROS + 2
+    closing = instants.groupBy("_bucket").agg(F.expr("max(_quote) AS _quote"))
+    listed = closing.selectExpr("*", f"floor(_bucket / {span}) AS _span", "explode(array(0, 1)) AS _ahead")
+    before = "PARTITION BY _span + _ahead ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    opening = listed.selectExpr("_bucket", "_ahead", f"max(_quote) OVER ({before}) AS _opening").where("_ahead = 0")
+
+    carried = instants.join(opening, "_bucket").selectExpr(
+        "_at", "nvl(max(_quote) OVER (PARTITION BY _bucket ORDER BY _at ROWS UNBOUNDED PRECEDING), _opening) AS _quote"
+    )
+    current = carried.selectExpr("_at", f"IF(_at - _quote.at <= {max_age_micros}, _quote.value, NULL) AS {quote}")
+    return join_lookup(rows.selectExpr("*", f"{at} AS _at"), current, ["_at"], "left").drop("_at")

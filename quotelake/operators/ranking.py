@@ -1,0 +1,43 @@
+"""Ranking within groups that are too large for one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.operators.skew import join_lookup
+from quotelake.session import shuffle_partitions
+
+MAX_RANGES = 4096
+
+
+def _add_range(rows: DataFrame, value: str, bounds: list) -> DataFrame:
+    """Add ``_range``: 2i for a value just below bound i, and 2i + 1 for the bound itself."""
+    kind = rows.schema[value].dataType.simpleString()
+    listed = f"cast(split('{','.join(map(repr, bounds))}', ',') AS array<{kind}>)" if bounds else "array()"
+    rows = rows.selectExpr("*", "0 AS _below")
+    # A binary search, unrolled into one projection per step so that it stays in generated code.
+    for bit in reversed(range(len(bounds).bit_length())):
+        step = f"IF(get({listed}, _below + {2**bit - 1}) < {value}, _below + {2**bit}, _below)"
+        rows = rows.withColumn("_below", F.expr(step))
+    return rows.selectExpr("*", f"2 * _below + int(get({listed}, _below) <=> {value}) AS _range").drop("_below")
+
+
+def add_rank(rows: DataFrame, group: str, value: str, row_id: str, name: str, descending: bool = False) -> DataFrame:
+    """Add the SQL rank of the non-null number ``value`` within ``group`` as the bigint column ``name``.
+
+    A window would sort each group in one task. Instead the values are cut into ranges of equal size,
+    each range is ranked by itself, and the number of the group's rows in earlier ranges is added. A
+    value common enough to matter is a range of its own, all tied, which ``row_id`` scatters over tasks.
+    """
+    ranges = min(shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    cuts = ", ".join(f"{i / ranges!r}D" for i in range(ranges))
+    bounds = rows.selectExpr(f"approx_percentile({value}, array({cuts}), {max(1000, 10 * ranges)})").first()[0]
+    ranged = _add_range(rows, value, sorted(set(bounds or ())))
+
+    direction = "DESC" if descending else "ASC"
+    earlier = f"sum(count) OVER (PARTITION BY {group} ORDER BY _range {direction}) - count AS _earlier"
+    offsets = ranged.groupBy(group, "_range").count().selectExpr(group, "_range", earlier)
+
+    scatter = f"IF(_range % 2 = 1, pmod(xxhash64({row_id}), {ranges}), 0)"
+    within = f"rank() OVER (PARTITION BY {group}, _range, {scatter} ORDER BY {value} {direction}) AS _within"
+    ranked = join_lookup(ranged.selectExpr("*", within), offsets, [group, "_range"])
+    return ranked.selectExpr(*rows.columns, f"_earlier + _within AS {name}")
