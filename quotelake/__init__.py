@@ -1,3 +1,10 @@
 """A bronze, silver and gold lake for daily coin-market data, built on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import is_finite
-from quotelake.operators.series import daily_returns, in_date_order, priced
-from quotelake.plans.gold import daily_metrics
+from quotelake.operators.columns import add_once
+from quotelake.operators.series import BY_DATE, add_metrics, align, daily_returns, priced
 from quotelake.schemas import DAILY_KEY
 
+COMPARED_METRICS = ("price_usd", "ma_7", "ma_30")
+
 
 def gaps(silver: DataFrame) -> DataFrame:
     """The stretches of missing dates inside each coin's history, which a gold return silently spans."""
-    order = in_date_order()
-    steps = silver.withColumns({"before": F.lag("date").over(order), "price_before": F.lag("price_usd").over(order)})
+    steps = silver.selectExpr(
+        "*", f"lag(date) OVER ({BY_DATE}) AS before", f"lag(price_usd) OVER ({BY_DATE}) AS price_before"
+    )
     return steps.where("datediff(date, before) > 1").selectExpr(
         "coin_id",
         "date_add(before, 1) AS gap_start",
@@ -28,15 +31,17 @@ def spikes(silver: DataFrame, reach: int = 3, factor: float = 5.0) -> DataFrame:
 
     A price needs at least ``reach`` neighbours to be judged.
     """
-    offsets = [step for step in range(-reach, reach + 1) if step]
-    neighbours = ", ".join(f"lag(price_usd, {step}) OVER (PARTITION BY coin_id ORDER BY date)" for step in offsets)
-    # Sorting downward leaves the absent neighbours at the end.
-    ranked = priced(silver).selectExpr(*DAILY_KEY, "price_usd", f"sort_array(array({neighbours}), false) AS near")
-    counted = ranked.withColumn("n", F.expr(" + ".join(f"int(near[{i}] IS NOT NULL)" for i in range(len(offsets)))))
-    judged = counted.where(f"n >= {reach}").selectExpr(
-        *DAILY_KEY, "price_usd", "get(near, int((n - 1) DIV 2)) / 2 + get(near, int(n DIV 2)) / 2 AS typical_price"
+    neighbours = ", ".join(f"lag(price_usd, {step}) OVER ({BY_DATE})" for step in range(-reach, reach + 1) if step)
+    near = priced(silver).selectExpr(
+        *DAILY_KEY,
+        "price_usd",
+        # Sorting downward leaves the absent neighbours at the end.
+        f"sort_array(array({neighbours}), false) AS near",
+        f"count(1) OVER ({BY_DATE} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) - 1 AS n",
     )
-    rated = judged.selectExpr("*", "try_divide(price_usd, typical_price) AS ratio")
+    median = "get(near, int((n - 1) DIV 2)) / 2 + get(near, int(n DIV 2)) / 2"
+    judged = add_once(near.where(f"n >= {reach}"), "typical_price", median)
+    rated = judged.selectExpr(*DAILY_KEY, "price_usd", "typical_price", "try_divide(price_usd, typical_price) AS ratio")
     return rated.where(f"ratio > {factor!r}D OR ratio < {1 / factor!r}D")
 
 
@@ -57,25 +62,28 @@ def reported_change_mismatches(silver: DataFrame, tolerance_points: float = 1.0)
 
 
 def _drifted(column: str, tolerance: float) -> Column:
-    fresh, stored = f"fresh.{column}", f"stored.{column}"
-    fresh_known, stored_known = is_finite(fresh).eqNullSafe(True), is_finite(stored).eqNullSafe(True)
-    apart = F.expr(f"abs({fresh} - {stored}) > {tolerance!r}D * abs({fresh})")
+    fresh_known, stored_known = is_finite(column).eqNullSafe(True), is_finite(f"stored_{column}").eqNullSafe(True)
+    apart = F.expr(f"abs({column} - stored_{column}) > {tolerance!r}D * abs({column})")
     return F.when(fresh_known & stored_known, apart).otherwise(fresh_known != stored_known)
 
 
 def gold_drift(silver: DataFrame, gold: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Per coin, how many gold rows are missing, orphaned, drifted or close, and where a refresh must start."""
-    values = "struct(price_usd, ma_7, ma_30)"
-    fresh = daily_metrics(silver).selectExpr(*DAILY_KEY, f"{values} AS fresh")
-    stored = gold.selectExpr(*DAILY_KEY, f"{values} AS stored")
+    prices = silver.selectExpr(*DAILY_KEY, "price_usd", "true AS in_silver")
+    stored = gold.selectExpr(*DAILY_KEY, *(f"{name} AS stored_{name}" for name in COMPARED_METRICS), "true AS in_gold")
+    # Orphans form a series of their own, so they take up no room in the frames of the silver rows.
+    both = add_metrics(align(prices, stored), keys=("coin_id", "in_silver"))
     state = (
-        F.when(F.isnull("stored"), "missing")
-        .when(F.isnull("fresh"), "orphan")
-        .when(_drifted("price_usd", tolerance) | _drifted("ma_7", tolerance) | _drifted("ma_30", tolerance), "drifted")
+        F.when(F.isnull("in_gold"), "missing")
+        .when(F.isnull("in_silver"), "orphan")
+        .when(F.greatest(*(_drifted(name, tolerance) for name in COMPARED_METRICS)), "drifted")
         .otherwise("close")
     )
-    states = fresh.join(stored, list(DAILY_KEY), "full_outer").withColumn("state", state)
-    return states.groupBy("coin_id").agg(
-        *(F.expr(f"count_if(state = '{name}') AS n_{name}") for name in ("missing", "orphan", "drifted", "close")),
-        F.expr("min(date) FILTER (WHERE state IN ('missing', 'drifted')) AS refresh_from"),
+    return (
+        both.withColumn("state", state)
+        .groupBy("coin_id")
+        .agg(
+            *(F.expr(f"count_if(state = '{name}') AS n_{name}") for name in ("missing", "orphan", "drifted", "close")),
+            F.expr("min(date) FILTER (WHERE state IN ('missing', 'drifted')) AS refresh_from"),
+        )
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import json_values as js
 from quotelake.functions.instants import utc_date
-from quotelake.operators.payloads import add_once, check_responses, explode_elements, object_of, parse_arrays
+from quotelake.operators.columns import add_once
+from quotelake.operators.payloads import check_responses, explode_elements, object_of, parse_arrays
 from quotelake.operators.skew import join_lookup
 from quotelake.schemas import AMOUNT_COLUMNS, FETCH, SOURCE_FIELDS
 

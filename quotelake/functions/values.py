@@ -14,6 +14,11 @@ def is_positive(column: str) -> Column:
     return F.expr(f"{column} > 0 AND {column} < double('inf')")
 
 
+def log_or_null(column: str) -> Column:
+    """The natural logarithm of a positive finite double, and null for any other."""
+    return F.when(is_positive(column), F.ln(column))
+
+
 def has_text(column: str) -> Column:
     """Whether a string is neither null nor empty. White space counts as text."""
     return F.expr(f"{column} IS NOT NULL AND {column} <> ''")

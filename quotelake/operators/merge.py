@@ -1,10 +1,16 @@
 """Keyed merges: the latest row per key, primary-key checks and the upsert."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.errors import KeyViolation
+
 KEY_VIOLATION = "primary key violated"
 
 
@@ -38,6 +44,17 @@ def enforce_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).drop("_nth")
 
 
+@contextmanager
+def key_violations_raised(table: str) -> Iterator[None]:
+    """Turn the failure of an action on rows from :func:`enforce_key` into a ``KeyViolation``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(rf"{KEY_VIOLATION}: (.*\}})", str(error)):
+            raise KeyViolation(f"{table}: {found[1]}") from error
+        raise
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,

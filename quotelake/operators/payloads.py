@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import json_values as js
+from quotelake.operators.columns import add_once
 from quotelake.schemas import AMOUNT_COLUMNS, DAILY_ROW, ROI_FIELDS, SOURCE_FIELDS
 
 CLEANED_FIELDS = ("id", "symbol", "name", *AMOUNT_COLUMNS)
@@ -21,11 +22,6 @@ def object_of(fields: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{name}: variant' for name in fields)}>"
 
 
-def add_once(frame: DataFrame, name: str, sql: str) -> DataFrame:
-    """Add a costly column through a generator; filters on a plain column would compute it again."""
-    return frame.selectExpr("*", f"explode(array({sql})) AS {name}")
-
-
 def parse_arrays(responses: DataFrame, element: str = "variant") -> DataFrame:
     """Add ``items``, the elements of ``payload`` as type ``element``, and the payload's ``shape``.
 

@@ -4,40 +4,50 @@ The calendar bounds such a series (a century is under 37,000 rows), so a window
 never a hot group, however unevenly the raw data was spread.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from quotelake.functions.values import is_positive, percent_change
+from quotelake.schemas import DAILY_KEY
 
 # The lengths, in rows, of the moving averages in gold.
 AVERAGE_ROWS = (7, 30)
 
+# A coin's rows by date. ROWS frames over this window count rows, and RANGE frames count calendar days.
+BY_DATE = "PARTITION BY coin_id ORDER BY date"
 
-def in_date_order(key: str = "coin_id") -> WindowSpec:
-    """A key's rows by date, for offsets and frames that count rows."""
-    return Window.partitionBy(key).orderBy("date")
-
-
-def by_calendar(first: int, last: int) -> WindowSpec:
-    """A coin's rows dated from ``first`` to ``last`` days after the current row's date."""
-    return Window.partitionBy("coin_id").orderBy(F.unix_date("date")).rangeBetween(first, last)
+# How many partial sums each pass of add_decayed_sums puts together.
+FAN_IN = 8
 
 
 def add_metrics(
-    series: DataFrame, key: str = "coin_id", value: str = "price_usd", average_rows: Sequence[int] = AVERAGE_ROWS
+    series: DataFrame,
+    keys: Sequence[str] = ("coin_id",),
+    value: str = "price_usd",
+    average_rows: Sequence[int] = AVERAGE_ROWS,
 ) -> DataFrame:
     """Add ``return_1d_pct`` and one ``ma_<n>`` per average, all from one shuffle and one sort.
 
     Rows count, not days: the return is against the previous row however old it is, and null if that
     value is null or zero. An average takes the non-null values of the last n rows, fewer at first.
     """
-    order = f"PARTITION BY {key} ORDER BY date"
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY date"
     averages = [f"avg({value}) OVER ({order} ROWS {rows - 1} PRECEDING) AS ma_{rows}" for rows in average_rows]
-    windowed = series.selectExpr("*", f"lag({value}) OVER ({order}) AS return_1d_pct", *averages)
-    return windowed.withColumn("return_1d_pct", percent_change(value, "return_1d_pct"))
+    windowed = series.selectExpr("*", f"lag({value}) OVER ({order}) AS _previous", *averages)
+    change = percent_change(value, "_previous").alias("return_1d_pct")
+    return windowed.select(*series.columns, change, *(f"ma_{rows}" for rows in average_rows))
+
+
+def align(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The full outer join of two coin series whose other columns have different names.
+
+    It shuffles by coin alone, so that the windows and per-coin aggregates that follow need no further
+    shuffle. A join would spread the rows by coin and date.
+    """
+    both = left.unionByName(right, allowMissingColumns=True).repartition("coin_id")
+    return both.groupBy(*DAILY_KEY).agg(*(F.expr(f"max({c}) AS {c}") for c in both.columns if c not in DAILY_KEY))
 
 
 def priced(silver: DataFrame) -> DataFrame:
@@ -51,17 +61,12 @@ def add_daily_returns(silver: DataFrame) -> DataFrame:
     Both are null unless that date and this one have a real price, so gaps and zero-filled
     days yield no return instead of a misleading one.
     """
-    order = "PARTITION BY coin_id ORDER BY date"
-    lagged = silver.selectExpr(
-        "*", f"IF(datediff(date, lag(date) OVER ({order})) = 1, lag(price_usd) OVER ({order}), NULL) AS _before"
-    )
+    before = f"IF(datediff(date, lag(date) OVER ({BY_DATE})) = 1, lag(price_usd) OVER ({BY_DATE}), NULL) AS _before"
     ratio = F.when(is_positive("price_usd") & is_positive("_before"), F.expr("price_usd / _before"))
     # The ratio of two extreme prices can leave the range of a double; their logarithms cannot.
-    log_return = F.when(is_positive("_ratio"), F.expr("ln(_ratio)")).when(
-        F.expr("_ratio IS NOT NULL"), F.expr("ln(price_usd) - ln(_before)")
-    )
-    returns = {"daily_return": F.expr("_ratio - 1"), "log_return": log_return}
-    return lagged.withColumn("_ratio", ratio).withColumns(returns).drop("_before", "_ratio")
+    log_return = "IF(_ratio IN (0, double('inf')), ln(price_usd) - ln(_before), ln(_ratio)) AS log_return"
+    ratios = silver.selectExpr("*", before).withColumn("_ratio", ratio)
+    return ratios.selectExpr(*silver.columns, "_ratio - 1 AS daily_return", log_return)
 
 
 def daily_returns(silver: DataFrame) -> DataFrame:
@@ -69,7 +74,41 @@ def daily_returns(silver: DataFrame) -> DataFrame:
     return add_daily_returns(priced(silver)).where("daily_return IS NOT NULL")
 
 
-def pack_series(series: DataFrame, value: str) -> DataFrame:
-    """One row per coin, with its ``dates`` and ``values`` as two arrays in date order."""
-    points = series.groupBy("coin_id").agg(F.expr(f"sort_array(collect_list(struct(date, {value}))) AS points"))
-    return points.selectExpr("coin_id", "points.date AS dates", f"points.{value} AS `values`")
+def return_vectors(silver: DataFrame, min_returns: int) -> DataFrame:
+    """One row per coin that has enough log returns, with their number ``n_returns`` and the array ``returns``.
+
+    Entry i is the return of day number ``first_day`` + i, null where there is none. Two coins are thus
+    lined up by an offset, with no join on the date.
+    """
+    skipped = f"nvl(datediff(date, lag(date) OVER ({BY_DATE})) - 1, 0) AS skipped"
+    points = daily_returns(silver).selectExpr("coin_id", "unix_date(date) AS day", skipped, "log_return")
+    packed = points.groupBy("coin_id").agg(
+        F.expr("count(1) AS n_returns"),
+        F.expr("min(day) AS first_day"),
+        F.expr(
+            "flatten(sort_array(collect_list("
+            "struct(day, array_append(array_repeat(double(NULL), skipped), log_return) AS run))).run) AS returns"
+        ),
+    )
+    return packed.where(f"n_returns >= {min_returns}")
+
+
+def add_decayed_sums(series: DataFrame, decays: Mapping[str, float]) -> DataFrame:
+    """Replace each named column x by the recurrence s[i] = x[i] + decay * s[i - 1] along each coin's rows.
+
+    This is a parallel prefix scan. After one pass a row holds the sum over its last 8 rows, after the next
+    over its last 64, and so on until the weight of anything older is exactly zero in a double. All passes
+    share one sort, and no series is ever gathered into an array or sent to Python.
+    """
+    if not all(0 <= decay < 1 for decay in decays.values()):
+        raise ValueError("a decay must be at least 0 and below 1")
+
+    def extended(name: str, decay: float, reach: int) -> str:
+        offsets = [rows for rows in range(reach, FAN_IN * reach, reach) if decay**rows]
+        return " + ".join([name, *(f"{decay**rows!r}D * lag({name}, {rows}, 0D) OVER ({BY_DATE})" for rows in offsets)])
+
+    reach = 1
+    while max(decays.values()) ** reach:
+        series = series.withColumns({name: F.expr(extended(name, decay, reach)) for name, decay in decays.items()})
+        reach *= FAN_IN
+    return series

@@ -23,6 +23,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.select("*", packed).join(lookup.select(packed, *values), "_key", how).drop("_key")
 
 
+def add_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Add SQL ``aggregates`` of each row's group, as a window would, without putting a group in one task."""
+    totals = rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return join_lookup(rows, totals, keys)
+
+
 def join_salted(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str, rows_per_slice: int
 ) -> DataFrame:

@@ -80,7 +80,7 @@ def catch_up(
     reported and does not hold up the others.
     """
     run_time = run_time or now()
-    in_range = F.col("dt").between(first or date.min, last or date.max)
+    in_range = f"dt BETWEEN DATE '{first or date.min}' AND DATE '{last or date.max}'"
     landing = _land(lake.create_tables(), responses.where(in_range), fetch_log.where(in_range), None)
     dates = _calendar(first, last, landing.dates)
     load = load_documents(lake, lake.bronze.read(dates), run_time)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.instants import ISO_MICROSECONDS
 from quotelake.functions.values import has_text, is_positive
 from quotelake.operators.merge import latest_per_key
-from quotelake.operators.ranking import add_rank
+from quotelake.operators.ranges import add_rank, range_bounds
 from quotelake.operators.series import add_metrics
 from quotelake.plans.lake import RECORD_PAGES, Lake
 from quotelake.schemas import AMOUNT_COLUMNS, DAILY_KEY, DAILY_ROW, RECORD_ORDER, ROI_FIELDS, SOURCE_FIELDS
@@ -22,6 +22,11 @@ def priced_records(records: DataFrame) -> DataFrame:
     return identified(records).where(is_positive("current_price"))
 
 
+def timed_quotes(records: DataFrame) -> DataFrame:
+    """The priced records that also say when the source took the quote."""
+    return priced_records(records).where("last_updated IS NOT NULL")
+
+
 def _as_daily_rows(records: DataFrame) -> DataFrame:
     amounts = [f"nvl({field}, 0D) AS {column}" for field, column in AMOUNT_COLUMNS.items()]
     return identified(records).selectExpr("coin_id", "symbol", "name", "dt AS date", *amounts, *RECORD_ORDER)
@@ -43,7 +48,7 @@ def event_metrics(events: DataFrame) -> DataFrame:
     """The gold metrics of another keyed series: each user's last event value of each day."""
     dated = events.where("user_id IS NOT NULL AND ts IS NOT NULL").withColumn("date", F.to_date("ts"))
     last_values = latest_per_key(dated, ("user_id", "date"), ("ts", "event_id", "value"))
-    return add_metrics(last_values.select("user_id", "date", "value"), key="user_id", value="value")
+    return add_metrics(last_values.select("user_id", "date", "value"), keys=["user_id"], value="value")
 
 
 def _json_safe(value: str, kind: str) -> str:
@@ -62,15 +67,14 @@ def record_pages(records: DataFrame, page_size: int = 200) -> DataFrame:
     record = f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())}) AS record"
     distinct = records.selectExpr("dt", "record_id", record).dropDuplicates(["dt", "record_id"])
 
+    numbered = add_rank(distinct, "nth", "dt", "record_id", "record_id", range_bounds(records, "record_id"))
+    in_order = F.expr("sort_array(collect_list(struct(record_id, record))).record")
     options = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROSECONDS, "timeZone": "UTC"}
-    numbered = add_rank(distinct, group="dt", value="record_id", row_id="record_id", name="nth")
-    page = F.expr(f"int((nth - 1) DIV {page_size} + 1) AS page")
-    paged = numbered.select("dt", page, "record_id", F.to_json("record", options).alias("text"))
-    return paged.groupBy("dt", "page").agg(
+    return numbered.groupBy("dt", F.expr(f"int((nth - 1) DIV {page_size} + 1)").alias("page")).agg(
         F.expr("count(1) AS records"),
         F.expr("min(record_id) AS first_record_id"),
         F.expr("max(record_id) AS last_record_id"),
-        F.expr("'[' || array_join(sort_array(collect_list(struct(record_id, text))).text, ',') || ']' AS payload"),
+        F.to_json(in_order, options).alias("payload"),
     )
 
 

@@ -13,7 +13,8 @@ from quotelake.schemas import QUOTE_CURRENCY, RECORD_ORDER
 LISTED = ("symbol", "current_price", "market_cap")
 
 # Spark ranks NaN above every number, but an unknown market cap belongs at the end of a listing.
-LISTING_ORDER = "nanvl(market_cap, NULL) DESC NULLS LAST, coin_id"
+KNOWN_CAP = "nanvl(market_cap, NULL)"
+LISTING_ORDER = f"{KNOWN_CAP} DESC NULLS LAST, coin_id"
 
 
 def check_watchlists(watchlists: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def listing_page(records: DataFrame, page: int, page_size: int) -> DataFrame:
         raise ValueError("page and page_size count from 1")
     skipped = (page - 1) * page_size
     coins = current_records(records.where(has_text("id")))
-    shown = coins.orderBy(F.expr("nanvl(market_cap, NULL)").desc_nulls_last(), "coin_id").offset(skipped).limit(page_size)
+    listed = coins.orderBy(F.expr(KNOWN_CAP).desc_nulls_last(), "coin_id")
+    shown = listed.offset(skipped).limit(page_size)
     return shown.selectExpr(f"{skipped} + row_number() OVER (ORDER BY {LISTING_ORDER}) AS position", "coin_id", *LISTED)
 
 

@@ -16,12 +16,20 @@ class Folder:
     def _resolve(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def exists(self, name: str = "") -> bool:
-        return self._files.exists(self._resolve(name))
+    def full_path(self) -> str:
+        """The path with its scheme, so that it means the same from any working directory."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
 
-    def size(self, name: str = "") -> int:
-        """The bytes stored in or under ``name``."""
-        return self._files.getContentSummary(self._resolve(name)).getLength()
+    def exists(self) -> bool:
+        return self._files.exists(self._to_path(self.path))
+
+    def size(self) -> int:
+        """The bytes stored at or under the path."""
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+
+    def file_count(self) -> int:
+        """The number of files at or under the path."""
+        return self._files.getContentSummary(self._to_path(self.path)).getFileCount()
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to this folder and in ascending order."""

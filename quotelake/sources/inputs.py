@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.schemas import INPUTS, ddl
+from quotelake.sources.folders import Folder
+
+# The usual size of a Parquet row group, which is the least that a scan can give to one task.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -15,16 +19,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(input_path(data_dir, name))
 
 
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw responses, spread over all cores if they come in fewer files than there are cores.
-
-    Parsing costs far more than scanning, so a few well-compressed files would leave the cluster idle.
-    """
-    responses = read_input(spark, data_dir, "market_snapshots")
-    cores = spark.sparkContext.defaultParallelism
-    return responses.repartition(cores, "fetch_id") if len(responses.inputFiles()) < cores else responses
-
-
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that it holds now or gains later, oldest first."""
     reader = spark.readStream.schema(ddl(INPUTS[name]))
@@ -32,3 +26,24 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob, and the braces let a single file pass as a glob.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
+def _spread(responses: DataFrame, data_dir: str) -> DataFrame:
+    """Spread the responses over all cores if their table is too small for its scan to reach them all.
+
+    Parsing costs far more than scanning, so a few well-compressed files would leave the cluster idle.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    table = Folder(responses.sparkSession, input_path(data_dir, "market_snapshots"))
+    narrow = table.size() < cores * ROW_GROUP_BYTES and table.file_count() < cores
+    return responses.repartition(cores, "fetch_id") if narrow else responses
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw responses, laid out for parsing."""
+    return _spread(read_input(spark, data_dir, "market_snapshots"), data_dir)
+
+
+def stream_responses(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw responses as a stream, laid out for parsing."""
+    return _spread(stream_input(spark, data_dir, "market_snapshots", files_per_batch), data_dir)

@@ -1,44 +1,31 @@
 """A keyed table of plain Parquet or JSON files whose writes take effect whole or not at all.
 
-Spark's partition overwrite deletes old files before it moves new ones in, so a job that stops at the
-wrong moment loses data. Here every write goes to a new folder, and then one small commit file names
-the folders that make up the table::
-
-    silver/write=00000001-5f0c.../month=2024-02-01/part-....parquet
-    silver/write=00000002-9a41.../month=2024-03-01/part-....parquet
-    silver/_commits/00000002.json
-
-A write covers only the partitions that its rows fall into. Files are never changed or removed, so a
-DataFrame read before a write stays valid after it. A table takes one writer at a time.
+A write reads and replaces only the partitions that its rows fall into. A table takes one writer at a time.
 """
 
-import json
-import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
-from typing import Any
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.errors import ConcurrentWrite, KeyViolation, LakeError
+from quotelake.errors import LakeError
 from quotelake.functions.instants import ISO_MICROSECONDS
-from quotelake.operators.merge import KEY_VIOLATION, enforce_key, upsert
+from quotelake.operators.merge import enforce_key, key_violations_raised, upsert
 from quotelake.schemas import Columns, ddl
 from quotelake.session import cached
 from quotelake.sources.folders import Folder
+from quotelake.sources.versions import Version, latest_version, publish, version_of
 
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampFormat": ISO_MICROSECONDS, "timeZone": "UTC", "lineSep": "\n", "mode": "FAILFAST"},
 }
 
-# Appends add a folder to a partition. Past this many, the partition is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 32
+# Partitions are named by their value as text. None stands for all of them.
+Partitions = set[str] | None
 
 
 @dataclass(frozen=True)
@@ -49,36 +36,24 @@ class TableSpec:
     columns: Columns
     keys: tuple[str, ...]
     partition_by: str | None = None
-    """The key column whose values name the partitions; a date or a small integer."""
+    """The column that names a row's partition: a date or a small integer that follows from the key."""
     by_month: bool = False
-    """Whether a month of dates shares a partition. A table keeps the choice it was created with."""
+    """Whether a month of dates shares a partition."""
     defaults: Mapping[str, str] = field(default_factory=dict)
     """SQL for the columns that a write leaves out; the others are null."""
     insert_only: tuple[str, ...] = ()
+    """The columns that an upsert sets for a new key and never changes."""
     newer_by: tuple[str, ...] = ()
+    """The columns by which an upserted row must be no older than the stored one to replace it."""
     format: str = "parquet"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table."""
-
-    by_month: bool
-    adopted: str | None = None
-    """Files from before the table existed. They stand for every partition not yet written."""
-    table_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    version: int = 0
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    """Per partition, the write folders that hold its rows."""
-    notes: dict[str, Any] = field(default_factory=dict)
-    """Small facts that a job wants to change together with the rows."""
-
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
 class Table:
-    """The table ``spec`` stored under ``path``."""
+    """The table ``spec`` stored under ``path``.
+
+    Every write refuses a null or repeated key with ``KeyViolation``. A caller that passes the ``dates`` of
+    its rows saves the pass that finds them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.spec = spark, spec
@@ -90,131 +65,123 @@ class Table:
 
         That dataset is read in place, never copied or changed; it must be unique on the table's key.
         """
-        if self._latest() is None:
-            self._publish(Commit(self.spec.by_month, existing))
+        if not self.exists():
+            publish(self._folder, Version(self.spec.by_month, existing and Folder(self.spark, existing).full_path()))
         return self
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return latest_version(self._folder) is not None
 
-    def current(self) -> Commit:
+    def current(self) -> Version:
         """The latest version. A table that was never written is empty."""
-        return self._latest() or Commit(self.spec.by_month)
+        return latest_version(self._folder) or Version(self.spec.by_month)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of the given dates, for which only their partitions are opened."""
-        commit = self.current()
+        version = self.current()
         if dates is None:
-            return self._read(commit, None)
-        rows = self._read(commit, self._partitions_of(commit, dates))
-        return rows.where(self._in_partitions(replace(commit, by_month=False), {str(day) for day in dates}))
+            return self._read(version, None)
+        rows = self._read(version, _partitions_of(dates, version.by_month))
+        return rows.where(self._within(_partitions_of(dates, by_month=False), by_month=False))
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows of all partitions that were written after ``version``."""
-        commit = self.current()
-        newer = {part for part, writes in commit.writes.items() if any(int(w[:8]) > version for w in writes)}
-        return self._read(commit, newer)
+    def written_since(self, number: int) -> DataFrame:
+        """The rows of all partitions that were written after the version with this number."""
+        version = self.current()
+        newer = {part for part, writes in version.writes.items() if any(version_of(w) > number for w in writes)}
+        return self._read(version, newer)
 
     def upsert(self, rows: DataFrame, dates: Collection[date] | None = None, notes: dict | None = None) -> int:
-        """Insert new keys and update stored ones as the spec says; returns how many rows were offered.
-
-        A caller that knows the ``dates`` of its rows saves the pass that finds them.
-        """
-        commit = self.current()
-        offered = Observation()
-        with self._touched(commit, self._checked(rows), dates) as (rows, partitions):
-            merged = self._upserted(commit, partitions, rows.observe(offered, F.expr("count(1) AS rows")))
-            written = self._commit(commit, merged, partitions, notes)
-        return offered.get["rows"] if written else 0
+        """Insert new keys and update stored ones as the spec says; returns how many rows were offered."""
+        version, offered = self.current(), Observation()
+        with self._touched(version, self._checked(rows), dates) as (rows, partitions):
+            merged = self._upserted(version, partitions, rows.observe(offered, F.expr("count(1) AS rows")))
+            written = self._write(version, merged, partitions, notes)
+        return offered.get.get("rows", 0) if written else 0
 
     def upsert_everywhere(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Upsert rows that reach about every partition, in one pass that does not cache them."""
-        commit = self.current()
-        self._commit(commit, self._upserted(commit, None, self._checked(rows)), None, notes)
+        version = self.current()
+        self._write(version, self._upserted(version, None, self._checked(rows)), None, notes)
 
     def insert_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Append the rows whose key is not stored yet, so that offering them again changes nothing."""
-        commit = self.current()
-        with self._touched(commit, self._checked(rows), dates) as (rows, partitions):
-            if self._is_empty(commit, partitions):
-                self._commit(commit, rows, partitions)
+        version = self.current()
+        with self._touched(version, self._checked(rows), dates) as (rows, partitions):
+            if self._is_empty(version, partitions):
+                self._write(version, rows, partitions)
                 return
-            stored = self._read(commit, partitions)
+            stored = self._read(version, partitions)
             new = rows.join(stored, list(self.spec.keys), "left_anti")
-            scattered = any(len(commit.writes.get(part, ())) >= MAX_FOLDERS_PER_PARTITION for part in partitions)
-            if scattered or commit.adopted:
-                self._commit(commit, stored.unionByName(new), partitions)
+            if version.adopted:
+                self._write(version, stored.unionByName(new), partitions)
             else:
-                self._commit(commit, new, partitions, append=True)
+                self._write(version, new, partitions, append=True)
 
-    def merge(self, rows: DataFrame, combine: Combine) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` fall into with ``combine(their stored rows, rows)``."""
-        commit = self.current()
-        with self._touched(commit, rows, None) as (rows, partitions):
-            self._commit(commit, self._checked(combine(self._read(commit, partitions), rows)), partitions)
+        version = self.current()
+        with self._touched(version, rows, None) as (rows, partitions):
+            self._write(version, self._checked(combine(self._read(version, partitions), rows)), partitions)
+
+    def compact(self) -> int:
+        """Rewrite the partitions that appends have spread over several folders; returns their number."""
+        version = self.current()
+        scattered = {part for part, writes in version.writes.items() if len(writes) > 1}
+        if scattered:
+            self._write(version, self._read(version, scattered), scattered)
+        return len(scattered)
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer reads, for a retention policy to expire."""
-        commit = self.current()
-        live = set(self._folders(commit, commit.writes))
-        found = self._folder.matching("write=*/*=*")
-        return [f"{self.path}/{name}" for name in found if name not in live and int(name[6:14]) <= commit.version]
-
-    def _latest(self) -> Commit | None:
-        name = self._folder.last_matching("_commits/*.json")
-        return Commit(**json.loads(self._folder.read_text(f"_commits/{name}"))) if name else None
-
-    def _publish(self, commit: Commit) -> None:
-        if not self._folder.publish_text(f"_commits/{commit.version:08d}.json", json.dumps(asdict(commit))):
-            raise ConcurrentWrite(f"another job wrote version {commit.version} of {self.path}")
+        version = self.current()
+        unread = set(self._folder.matching("write=*/*=*")) - set(self._folders(version, None))
+        return [f"{self.path}/{name}" for name in sorted(unread) if version_of(name) <= version.number]
 
-    def _partitioning(self, commit: Commit) -> tuple[str, str]:
+    def _partitioning(self, version: Version) -> tuple[str, str]:
         """The name of the partition folders and the SQL that gives a row's partition."""
         column = self.spec.partition_by
         if column is None:
             return "part", "0"
-        return ("month", f"trunc(`{column}`, 'month')") if commit.by_month else (column, f"`{column}`")
+        return ("month", f"trunc(`{column}`, 'month')") if version.by_month else (column, f"`{column}`")
 
-    def _partitions_of(self, commit: Commit, dates: Collection[date]) -> set[str]:
-        return {str(day.replace(day=1) if commit.by_month else day) for day in dates}
-
-    def _in_partitions(self, commit: Commit, partitions: Collection[str]) -> str:
-        """A predicate on the partition column itself, so that it reaches the file scan."""
+    def _within(self, partitions: Collection[str], by_month: bool) -> str:
+        """SQL for whether a row lies in one of ``partitions``, in a form that reaches the file scan."""
         column = self.spec.partition_by
         if not partitions or column is None:
             return str(bool(partitions))
         values = [f"cast('{part}' AS {self.spec.columns[column]})" for part in sorted(partitions)]
-        if commit.by_month:
-            return " OR ".join(f"`{column}` BETWEEN {month} AND last_day({month})" for month in values)
+        if by_month:
+            span = f"`{column}` BETWEEN {values[0]} AND last_day({values[-1]})"
+            return f"{span} AND trunc(`{column}`, 'month') IN ({', '.join(values)})"
         return f"`{column}` IN ({', '.join(values)})"
 
-    def _folders(self, commit: Commit, partitions: Collection[str]) -> list[str]:
-        name, _ = self._partitioning(commit)
-        return [f"write={write}/{name}={part}" for part in sorted(partitions) for write in commit.writes.get(part, ())]
+    def _folders(self, version: Version, partitions: Partitions) -> list[str]:
+        name, _ = self._partitioning(version)
+        wanted = sorted(part for part in version.writes if partitions is None or part in partitions)
+        return [f"write={write}/{name}={part}" for part in wanted for write in version.writes[part]]
 
-    def _is_empty(self, commit: Commit, partitions: Collection[str] | None) -> bool:
-        return not commit.adopted and not self._folders(commit, commit.writes if partitions is None else partitions)
+    def _is_empty(self, version: Version, partitions: Partitions) -> bool:
+        return not version.adopted and not self._folders(version, partitions)
 
-    def _read(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
         spec = self.spec
-        folders = self._folders(commit, commit.writes if partitions is None else partitions)
-        unwritten = None if partitions is None else set(partitions) - set(commit.writes)
-
-        def scan(paths: list[str], **options: str) -> DataFrame:
-            reader = self.spark.read.schema(ddl(spec.columns)).options(**FORMAT_OPTIONS[spec.format], **options)
-            return reader.load(paths, spec.format).selectExpr(*(f"`{name}`" for name in spec.columns))
-
-        written = scan([f"{self.path}/{folder}" for folder in folders], basePath=self.path) if folders else None
-        if commit.adopted and (unwritten is None or unwritten):
-            if unwritten is None:
-                wanted = f"NOT ({self._in_partitions(commit, commit.writes)})"
+        reader = self.spark.read.schema(ddl(spec.columns)).options(**FORMAT_OPTIONS[spec.format], **options)
+        return reader.load(paths, spec.format).selectExpr(*(f"`{name}`" for name in spec.columns))
+
+    def _read(self, version: Version, partitions: Partitions) -> DataFrame:
+        scans = []
+        if folders := self._folders(version, partitions):
+            scans.append(self._scan([f"{self.path}/{folder}" for folder in folders], basePath=self.path))
+        if version.adopted:
+            if partitions is None:
+                unwritten = f"NOT ({self._within(version.writes, version.by_month)})"
             else:
-                wanted = self._in_partitions(commit, unwritten)
-            adopted = scan([commit.adopted]).where(wanted)
-            return adopted if written is None else written.union(adopted)
-        if written is None:
-            return self.spark.range(0).selectExpr(*(f"cast(NULL AS {t}) AS `{c}`" for c, t in spec.columns.items()))
-        return written
+                unwritten = self._within(partitions - set(version.writes), version.by_month)
+            scans.append(self._scan([version.adopted]).where(unwritten))
+        if not scans:
+            nulls = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return scans[0] if len(scans) == 1 else scans[0].union(scans[1])
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's columns and types, with defaults filled in and the key enforced."""
@@ -223,58 +190,49 @@ class Table:
         typed = rows.selectExpr(*(f"cast({values[name]} AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
         return enforce_key(typed, spec.keys)
 
-    def _upserted(self, commit: Commit, partitions: Collection[str] | None, rows: DataFrame) -> DataFrame:
-        if self._is_empty(commit, partitions):
+    def _upserted(self, version: Version, partitions: Partitions, rows: DataFrame) -> DataFrame:
+        if self._is_empty(version, partitions):
             return rows
-        return upsert(self._read(commit, partitions), rows, self.spec.keys, self.spec.insert_only, self.spec.newer_by)
+        return upsert(self._read(version, partitions), rows, self.spec.keys, self.spec.insert_only, self.spec.newer_by)
 
     @contextmanager
     def _touched(
-        self, commit: Commit, rows: DataFrame, dates: Collection[date] | None
-    ) -> Iterator[tuple[DataFrame, set[str] | None]]:
-        """``rows`` and the partitions they fall into; None for all, where it makes no difference."""
+        self, version: Version, rows: DataFrame, dates: Collection[date] | None
+    ) -> Iterator[tuple[DataFrame, Partitions]]:
+        """``rows`` and the partitions that they fall into, or all where it makes no difference."""
         if dates is not None:
-            yield rows, self._partitions_of(commit, dates)
-        elif self._is_empty(commit, None):
+            yield rows, _partitions_of(dates, version.by_month)
+        elif self.spec.partition_by is None or self._is_empty(version, None):
             yield rows, None
         else:
-            _, partition = self._partitioning(commit)
-            with cached(rows), self._key_violations():
-                found = rows.selectExpr(f"cast({partition} AS string)").distinct().collect()
-                yield rows, {row[0] for row in found}
-
-    @contextmanager
-    def _key_violations(self) -> Iterator[None]:
-        try:
-            yield
-        except (PySparkException, Py4JJavaError) as error:
-            _, marker, detail = str(error).partition(KEY_VIOLATION)
-            if marker:
-                raise KeyViolation(f"{self.spec.name}{detail.splitlines()[0]}") from error
-            raise
-
-    def _commit(
-        self,
-        commit: Commit,
-        rows: DataFrame,
-        partitions: Collection[str] | None,
-        notes: dict | None = None,
-        append: bool = False,
+            _, partition = self._partitioning(version)
+            with cached(rows):
+                with key_violations_raised(self.spec.name):
+                    found = rows.selectExpr(f"cast({partition} AS string)").distinct().collect()
+                yield rows, {part for part, in found}
+
+    def _write(
+        self, version: Version, rows: DataFrame, partitions: Partitions, notes: dict | None = None, append: bool = False
     ) -> bool:
         """Write ``rows`` and publish them as the content of ``partitions``; returns whether there were any."""
-        name, partition = self._partitioning(commit)
-        write = f"{commit.version + 1:08d}-{uuid.uuid4().hex}"
+        name, partition = self._partitioning(version)
+        write = version.next_write()
         # Rebalancing cuts a large partition into many tasks and packs small ones, so files come out even.
         writer = rows.withColumn(name, F.expr(partition)).hint("rebalance", name).write.partitionBy(name)
-        with self._key_violations():
+        with key_violations_raised(self.spec.name):
             writer.options(**FORMAT_OPTIONS[self.spec.format]).save(f"{self.path}/write={write}", self.spec.format)
         written = {folder.rpartition("=")[2] for folder in self._folder.matching(f"write={write}/{name}=*")}
-        if partitions is not None and not written <= set(partitions):
-            raise LakeError(f"rows for {self.path} lie outside the given dates: {sorted(written - set(partitions))}")
 
         if partitions is None:
-            commit = replace(commit, adopted=None, writes={})
-        writes = commit.writes if append else commit.writes | {part: [] for part in partitions or ()}
-        writes = writes | {part: [*writes.get(part, ()), write] for part in written}
-        self._publish(replace(commit, version=commit.version + 1, writes=writes, notes=commit.notes | (notes or {})))
+            version = replace(version, adopted=None, writes={})
+        elif not written <= partitions:
+            raise LakeError(f"rows for {self.path} lie outside the given dates: {sorted(written - partitions)}")
+        kept = version.writes if append else version.writes | {part: [] for part in partitions or ()}
+        writes = kept | {part: [*kept.get(part, ()), write] for part in written}
+        notes = version.notes | (notes or {})
+        publish(self._folder, replace(version, number=version.number + 1, writes=writes, notes=notes))
         return bool(written)
+
+
+def _partitions_of(dates: Collection[date], by_month: bool) -> set[str]:
+    return {str(day.replace(day=1) if by_month else day) for day in dates}
