@@ -30,7 +30,7 @@ def crossovers(silver: DataFrame, margin: float = 1e-9) -> DataFrame:
     Averages within the relative ``margin`` of each other are on no side, so rounding never signals.
     """
     averaged = add_metrics(_prices(silver).selectExpr("*", f"row_number() OVER ({BY_DATE}) AS nth"))
-    side = f"CASE WHEN ma_7 > ma_30 * {1 + margin!r}D THEN 'above' WHEN ma_7 < ma_30 * {1 - margin!r}D THEN 'below' END"
+    side = f"CASE WHEN ma_7 > ma_30 * {1 + margin} THEN 'above' WHEN ma_7 < ma_30 * {1 - margin} THEN 'below' END"
     sided = averaged.selectExpr("*", f"{side} AS side").where(f"nth >= {max(AVERAGE_ROWS)} AND side IS NOT NULL")
     crossed = sided.selectExpr("*", f"side <> lag(side) OVER ({BY_DATE}) AS crossed").where("crossed")
     return crossed.select(*DAILY_KEY, "side", "price_usd", "ma_7", "ma_30")
@@ -93,7 +93,7 @@ def exponential_averages(silver: DataFrame, spans: Sequence[int] = AVERAGE_ROWS)
     """One ``ema_<n>`` per span: it starts at the first price and gives each later one the weight 2 / (n + 1)."""
     weights = {f"ema_{span}": 2 / (span + 1) for span in spans}
     numbered = _prices(silver).selectExpr("*", f"row_number() OVER ({BY_DATE}) AS nth")
-    terms = [f"IF(nth = 1, 1D, {weight!r}D) * price_usd AS {name}" for name, weight in weights.items()]
+    terms = [f"IF(nth = 1, 1D, {weight}) * price_usd AS {name}" for name, weight in weights.items()]
     decays = {name: 1 - weight for name, weight in weights.items()}
     return add_decayed_sums(numbered.selectExpr(*DAILY_KEY, "price_usd", *terms), decays)
 

@@ -43,4 +43,4 @@ def most_quoted(records: DataFrame, share: float = 0.005) -> DataFrame:
     [[candidates]] = ids.freqItems(["coin_id"], share / 2).collect()
     counts = ids.groupBy(F.when(F.col("coin_id").isin(candidates), F.col("coin_id")).alias("coin_id")).count()
     totalled = counts.selectExpr("coin_id", "count AS est_rows", "sum(count) OVER () AS total_rows")
-    return totalled.where(f"coin_id IS NOT NULL AND est_rows > {share!r}D * total_rows")
+    return totalled.where(f"coin_id IS NOT NULL AND est_rows > {share} * total_rows")

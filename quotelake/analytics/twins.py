@@ -104,4 +104,4 @@ def correlated_pairs(silver: DataFrame, min_correlation: float = 0.95, min_days:
     distance = " + ".join(f"bit_count(fingerprint_a[{i}] ^ fingerprint_b[{i}])" for i in range(FINGERPRINT_WORDS))
     alike = meetings(members, "bucket").where(f"{distance} <= {hashing.max_distance}")
     measured = correlate(alike.select("coin_a", "coin_b").distinct(), vectors)
-    return measured.where(f"n_days >= {min_days} AND correlation >= {min_correlation!r}D")
+    return measured.where(f"n_days >= {min_days} AND correlation >= {min_correlation}")

@@ -42,7 +42,7 @@ def spikes(silver: DataFrame, reach: int = 3, factor: float = 5.0) -> DataFrame:
     median = "get(near, int((n - 1) DIV 2)) / 2 + get(near, int(n DIV 2)) / 2"
     judged = add_once(near.where(f"n >= {reach}"), "typical_price", median)
     rated = judged.selectExpr(*DAILY_KEY, "price_usd", "typical_price", "try_divide(price_usd, typical_price) AS ratio")
-    return rated.where(f"ratio > {factor!r}D OR ratio < {1 / factor!r}D")
+    return rated.where(f"ratio > {factor} OR ratio < {1 / factor}")
 
 
 def reported_change_mismatches(silver: DataFrame, tolerance_points: float = 1.0) -> DataFrame:
@@ -52,7 +52,7 @@ def reported_change_mismatches(silver: DataFrame, tolerance_points: float = 1.0)
     """
     compared = daily_returns(silver).where(is_finite("price_change_24h_pct")).where("price_change_24h_pct <> 0")
     deviations = compared.selectExpr(*DAILY_KEY, "abs(100 * daily_return - price_change_24h_pct) AS deviation")
-    mismatch = f"deviation > {tolerance_points!r}D"
+    mismatch = f"deviation > {tolerance_points}"
     return deviations.groupBy("coin_id").agg(
         F.expr("count(1) AS compared"),
         F.expr(f"count_if({mismatch}) AS mismatches"),
@@ -63,7 +63,7 @@ def reported_change_mismatches(silver: DataFrame, tolerance_points: float = 1.0)
 
 def _drifted(column: str, tolerance: float) -> Column:
     fresh_known, stored_known = is_finite(column).eqNullSafe(True), is_finite(f"stored_{column}").eqNullSafe(True)
-    apart = F.expr(f"abs({column} - stored_{column}) > {tolerance!r}D * abs({column})")
+    apart = F.expr(f"abs({column} - stored_{column}) > {tolerance} * abs({column})")
     return F.when(fresh_known & stored_known, apart).otherwise(fresh_known != stored_known)
 
 

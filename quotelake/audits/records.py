@@ -14,7 +14,7 @@ def _faults(cap_tolerance: float) -> dict[str, Column]:
     price_known = is_finite("current_price")
     below = is_finite("low_24h") & F.expr("current_price < low_24h")
     above = is_finite("high_24h") & F.expr("current_price > high_24h")
-    cap_off = F.expr(f"abs(market_cap - current_price * circulating_supply) > {cap_tolerance!r}D * abs(market_cap)")
+    cap_off = F.expr(f"abs(market_cap - current_price * circulating_supply) > {cap_tolerance} * abs(market_cap)")
     return {
         "no_id": ~has_text("id"),
         "bad_price": ~is_positive("current_price").eqNullSafe(True),
@@ -50,7 +50,7 @@ def reconcile(records: DataFrame, silver: DataFrame, tolerance: float = 0.05) ->
         F.when(F.isnull("stored"), "only_raw")
         .when(F.isnull("raw_price"), "only_silver")
         .when(~is_positive("silver_price").eqNullSafe(True), "no_silver_price")
-        .when(F.expr(f"abs(raw_price - silver_price) > {tolerance!r}D * silver_price"), "differs")
+        .when(F.expr(f"abs(raw_price - silver_price) > {tolerance} * silver_price"), "differs")
     )
     both = raw.join(stored, list(DAILY_KEY), "full_outer")
     return both.select(*DAILY_KEY, status.alias("status"), "raw_price", "silver_price").where("status IS NOT NULL")

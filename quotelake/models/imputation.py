@@ -40,7 +40,7 @@ def _nearest(function: str, value: str, nth: int = 1) -> str:
 def _bridged(levels: DataFrame) -> DataFrame:
     """Add each row's ``bridge``, the straight line between the known log prices around it, and the trends beyond."""
     flanked = levels.selectExpr("*", f"{_nearest('lag', 'known')} AS carried", f"{_nearest('lead', 'known')} AS coming")
-    spike = f"known - greatest(carried, coming) > {SPIKE!r}D OR least(carried, coming) - known > {SPIKE!r}D"
+    spike = f"known - greatest(carried, coming) > {SPIKE} OR least(carried, coming) - known > {SPIKE}"
     trusted = f"known IS NOT NULL AND (carried IS NULL OR coming IS NULL OR NOT ({spike}))"
     piers = flanked.selectExpr("*", f"IF({trusted}, struct(date, known AS level), NULL) AS pier")
     around = piers.selectExpr(

@@ -22,7 +22,7 @@ def _labelled(examples: DataFrame, features: Collection[str], label: str) -> Dat
 
 
 def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel, features: Collection[str]) -> Column:
-    terms = (f"{weight!r}D * {name}" for name, weight in zip(features, model.coefficients.toArray().tolist()))
+    terms = (f"{weight} * {name}" for name, weight in zip(features, model.coefficients.toArray().tolist()))
     return F.expr(" + ".join(terms)) + model.intercept
 
 

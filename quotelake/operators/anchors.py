@@ -95,4 +95,4 @@ def add_anchors(ticks: DataFrame, order: Sequence[str], threshold: float) -> Dat
     started = stretches.join(F.broadcast(_anchors_at_cuts(stretches, threshold)), ["stretch", "coin_id"], "left")
     tick = F.struct("coin_id", "price", F.nvl("handed", "anchor").alias("anchor"))
     walked = started.withColumn("anchor", F.pandas_udf(walk, "double").asNondeterministic()(tick))
-    return walked.selectExpr(*ticks.columns, f"abs(price - anchor) >= {threshold!r}D * anchor AS moved")
+    return walked.selectExpr(*ticks.columns, f"abs(price - anchor) >= {threshold} * anchor AS moved")

@@ -41,6 +41,11 @@ def parse_arrays(responses: DataFrame, element: str = "variant") -> DataFrame:
     return parsed.selectExpr("*", f"{shape} AS shape").drop("_listed")
 
 
+def add_shapes(responses: DataFrame) -> DataFrame:
+    """Add only the ``shape`` of each payload. Elements are read as the cheapest type, since none is used."""
+    return parse_arrays(responses, "boolean").drop("items")
+
+
 def explode_elements(responses: DataFrame, element: str = "variant") -> DataFrame:
     """One row per ``item`` of every payload that is a JSON array, with its 0-based place ``pos``."""
     exploded = parse_arrays(responses, element).selectExpr("*", "posexplode(items) AS (pos, item)")

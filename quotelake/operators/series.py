@@ -105,7 +105,7 @@ def add_decayed_sums(series: DataFrame, decays: Mapping[str, float]) -> DataFram
 
     def extended(name: str, decay: float, reach: int) -> str:
         offsets = [rows for rows in range(reach, FAN_IN * reach, reach) if decay**rows]
-        return " + ".join([name, *(f"{decay**rows!r}D * lag({name}, {rows}, 0D) OVER ({BY_DATE})" for rows in offsets)])
+        return " + ".join([name, *(f"{decay**rows} * lag({name}, {rows}, 0D) OVER ({BY_DATE})" for rows in offsets)])
 
     reach = 1
     while max(decays.values()) ** reach:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.instants import parse_instant
 from quotelake.operators.merge import latest_per_key
-from quotelake.operators.payloads import parse_arrays, skipped_elements
+from quotelake.operators.payloads import add_shapes, skipped_elements
 from quotelake.plans.lake import ARCHIVE, BRONZE, MANIFEST, QUARANTINE, REFUSED_RESPONSES, Lake
 from quotelake.session import cached, run_together
 
@@ -61,7 +61,7 @@ def land_responses(lake: Lake, responses: DataFrame) -> Verdicts:
     Any other response is refused and leaves the stored document in place, and so does an older one.
     Only the folders of dates that get a document are written.
     """
-    shapes = parse_arrays(responses).selectExpr(*BRONZE.columns, "IF(shape = 'array', 'ok', shape) AS verdict")
+    shapes = add_shapes(responses).selectExpr(*BRONZE.columns, "IF(shape = 'array', 'ok', shape) AS verdict")
     with cached(shapes):
         verdicts = Verdicts.of(shapes)
         documents = latest_per_key(shapes.where("verdict = 'ok'").drop("verdict"), BRONZE.keys, BRONZE.newer_by)

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from quotelake.schemas import DAILY_KEY, DAILY_ROW, DEFAULT_SOURCE, FETCH, INPUTS, RESPONSE_ORDER
+from quotelake.schemas import DAILY_KEY, DAILY_ROW, DEFAULT_SOURCE, FETCH, INPUTS, ORIGIN, RESPONSE_ORDER, SILVER_ROW
 from quotelake.session import scratch_folder
 from quotelake.sources.folders import Folder
 from quotelake.sources.inputs import input_path
@@ -70,7 +70,7 @@ REPLAYED = TableSpec(
 )
 SILVER = TableSpec(
     "silver",
-    INPUTS["daily_market"],
+    {**SILVER_ROW, **ORIGIN},
     keys=DAILY_KEY,
     partition_by="date",
     by_month=True,

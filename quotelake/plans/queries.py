@@ -15,17 +15,23 @@ from quotelake.operators.payloads import typed_records
 from quotelake.plans import bronze, corrections, daily, gold, records, requests
 from quotelake.plans.lake import MANIFEST, QUARANTINE, RECORD_PAGES, Lake, scratch_lake
 from quotelake.plans.silver import load_documents
-from quotelake.schemas import DAILY_ROW, METRICS_ROW
-from quotelake.session import cached
+from quotelake.schemas import DAILY_ROW, METRICS_ROW, SILVER_ROW
 from quotelake.sources.inputs import input_path, read_input, read_responses
 
 # The write time of the jobs that return it, unless the caller gives another; fixed so that results repeat.
 DEFAULT_RUN_TIME = datetime(2024, 4, 10, tzinfo=UTC)
 
 
-def _stored_lake(spark: SparkSession, data_dir: str) -> Lake:
+def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = scratch_lake(spark, data_dir, "daily_market")
-    return lake.create_tables(input_path(data_dir, "daily_market"), input_path(data_dir, "daily_metrics"))
+    lake.silver.create(input_path(data_dir, "daily_market"))
+    return lake
+
+
+def _stored_lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake = _lake_with_silver(spark, data_dir)
+    lake.gold.create(input_path(data_dir, "daily_metrics"))
+    return lake
 
 
 def daily_run(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
@@ -88,10 +94,10 @@ def quarantine_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Silver after loading every archived response, reruns included. Fails if no row loads."""
-    lake = _stored_lake(spark, data_dir)
+    lake = _lake_with_silver(spark, data_dir)
     documents = bronze.archive_responses(lake, read_input(spark, data_dir, "market_snapshots"))
     load_documents(lake, documents, run_time).require_rows("any date")
-    return lake.silver.read()
+    return lake.silver.read().select(*SILVER_ROW)
 
 
 def create_tables_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,21 +107,21 @@ def create_tables_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame
     """
     lake = scratch_lake(spark, data_dir, "daily_market").create_tables()
     lake.silver.insert_new(read_input(spark, data_dir, "daily_market").select(*DAILY_ROW))
-    return lake.create_tables().silver.read()
+    return lake.create_tables().silver.read().select(*SILVER_ROW)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the waiting loads; a load with a null or repeated key is refused whole."""
-    lake = _stored_lake(spark, data_dir)
+    lake = _lake_with_silver(spark, data_dir)
     corrections.apply_loads(lake, read_input(spark, data_dir, "market_loads"))
-    return lake.silver.read()
+    return lake.silver.read().select(*SILVER_ROW)
 
 
 def silver_upsert_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the waiting loads, where a key repeated within a load takes its last row."""
-    lake = _stored_lake(spark, data_dir)
+    lake = _lake_with_silver(spark, data_dir)
     corrections.apply_loads(lake, read_input(spark, data_dir, "market_loads"), last_wins=True)
-    return lake.silver.read()
+    return lake.silver.read().select(*SILVER_ROW)
 
 
 def build_gold(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -128,10 +134,8 @@ def build_gold(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_
 def scoped_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting rows to silver, refresh only the gold rows they affect, and return those."""
     lake, run_time = _stored_lake(spark, data_dir), now()
-    waiting = corrections.keyed_rows(read_input(spark, data_dir, "market_loads"))
-    with cached(corrections.net_rows(waiting)) as changed:
-        lake.silver.upsert(changed)
-        gold.refresh_gold(lake.silver, lake.gold, changed, run_time)
+    with corrections.rows_applied(lake.silver, read_input(spark, data_dir, "market_loads")) as change:
+        gold.refresh_gold(lake.silver, lake.gold, change, run_time)
     return lake.gold.read().where(F.col("updated_at") == run_time).select(*METRICS_ROW)
 
 

@@ -12,7 +12,7 @@ from quotelake.operators.merge import latest_per_key
 from quotelake.operators.payloads import check_responses, loadable_rows
 from quotelake.plans.bronze import Verdicts, record_refusals
 from quotelake.plans.lake import Lake
-from quotelake.schemas import DAILY_KEY, RESPONSE_ORDER
+from quotelake.schemas import DAILY_KEY, ORIGIN, RESPONSE_ORDER
 from quotelake.session import cached, run_together
 from quotelake.sources.table import Table
 
@@ -45,7 +45,7 @@ def load_documents(lake: Lake, documents: DataFrame, run_time: datetime, silver:
     with cached(check_responses(documents)) as checked:
         verdicts = Verdicts.of(checked)
         rows = latest_per_key(loadable_rows(checked, *RESPONSE_ORDER), DAILY_KEY, RESPONSE_ORDER)
-        rows = rows.withColumn("ingested_at", F.lit(run_time))
+        rows = rows.withColumnsRenamed(dict(zip(RESPONSE_ORDER, ORIGIN))).withColumn("ingested_at", F.lit(run_time))
         upserted, _ = run_together(
             lake.spark,
             lambda: target.upsert(rows, verdicts.taken_dates) if verdicts.taken_dates else 0,

@@ -58,6 +58,7 @@ DAILY_ROW = {
     "date": "date",
     **dict.fromkeys(AMOUNT_COLUMNS.values(), "double"),
 }
+SILVER_ROW = {**DAILY_ROW, "source": "string", "ingested_at": "timestamp"}
 METRICS_ROW = {
     "coin_id": "string",
     "date": "date",
@@ -73,6 +74,9 @@ RESPONSE_ORDER = ("landed_at", "fetch_id")
 RECORD_ORDER = ("received_at", "record_id")
 LOAD_ORDER = ("loaded_at", "row_id")
 
+# What last wrote a silver row: the time and id of a response or of a loaded row.
+ORIGIN = {"origin_at": "timestamp", "origin_id": "bigint"}
+
 INPUTS: Mapping[str, Columns] = {
     "market_snapshots": {**FETCH, "landed_at": "timestamp", "payload": "string"},
     "fetch_log": {
@@ -93,7 +97,7 @@ INPUTS: Mapping[str, Columns] = {
         **DAILY_ROW,
         "source": "string",
     },
-    "daily_market": {**DAILY_ROW, "source": "string", "ingested_at": "timestamp"},
+    "daily_market": SILVER_ROW,
     "daily_metrics": {**METRICS_ROW, "updated_at": "timestamp"},
     "events": {"event_id": "bigint", "ts": "timestamp_ntz", "user_id": "bigint", "value": "double"},
 }

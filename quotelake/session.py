@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.errors import LakeError
 
-# Results do not depend on these settings; they only make the jobs faster.
+# Results do not depend on these settings, so the library works in any session.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +21,11 @@ SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same plans, so their generated code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark removes the checkpoints of this session that are no longer used, which matters to a long stream.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -77,7 +82,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session is cut into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -21,8 +21,13 @@ class Folder:
         return self._files.makeQualified(self._to_path(self.path)).toString()
 
     def exists(self) -> bool:
+        """Whether anything lies at the path."""
         return self._files.exists(self._to_path(self.path))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._to_path(self.path))
+
     def size(self) -> int:
         """The bytes stored at or under the path."""
         return self._files.getContentSummary(self._to_path(self.path)).getLength()

@@ -8,6 +8,9 @@ from quotelake.sources.folders import Folder
 # The usual size of a Parquet row group, which is the least that a scan can give to one task.
 ROW_GROUP_BYTES = 128 * 2**20
 
+# A stream works off a backlog in steps of this size, so that a stop loses no more than one of them.
+BATCH_BYTES = 256 * 2**30
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies."""
@@ -19,13 +22,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(input_path(data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that it holds now or gains later, oldest first."""
+def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """An input table as a stream of the files that it holds now or gains later, oldest first.
+
+    A batch takes up to ``batch_bytes`` of files, and one at least; with None it takes all that are waiting.
+    """
     reader = spark.readStream.schema(ddl(INPUTS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a glob, and the braces let a single file pass as a glob.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+    single_file = Folder(spark, input_path(data_dir, name)).is_file()
+    return reader.parquet(input_path(data_dir, f"{{{name}}}" if single_file else name))
 
 
 def _spread(responses: DataFrame, data_dir: str) -> DataFrame:
@@ -44,6 +51,6 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread(read_input(spark, data_dir, "market_snapshots"), data_dir)
 
 
-def stream_responses(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_responses(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The raw responses as a stream, laid out for parsing."""
-    return _spread(stream_input(spark, data_dir, "market_snapshots", files_per_batch), data_dir)
+    return _spread(stream_input(spark, data_dir, "market_snapshots", batch_bytes), data_dir)

@@ -1,6 +1,7 @@
 """A keyed table of plain Parquet or JSON files whose writes take effect whole or not at all.
 
-A write reads and replaces only the partitions that its rows fall into. A table takes one writer at a time.
+Spark has no MERGE for plain files, so a write reads the partitions that its rows fall into, joins, and
+writes those partitions anew. All other files are left alone. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping
@@ -24,6 +25,10 @@ FORMAT_OPTIONS = {
     "json": {"timestampFormat": ISO_MICROSECONDS, "timeZone": "UTC", "lineSep": "\n", "mode": "FAILFAST"},
 }
 
+# Rows reach the write spread by key, so each task makes a file in each partition. Beyond this many
+# partitions the files would be too small, and the rows are first shuffled by partition.
+MAX_FILES_PER_TASK = 4
+
 # Partitions are named by their value as text. None stands for all of them.
 Partitions = set[str] | None
 
@@ -51,8 +56,8 @@ class TableSpec:
 class Table:
     """The table ``spec`` stored under ``path``.
 
-    Every write refuses a null or repeated key with ``KeyViolation``. A caller that passes the ``dates`` of
-    its rows saves the pass that finds them.
+    Rows with a null or repeated key are refused with ``KeyViolation``. A caller that passes the ``dates`` of
+    its rows saves the pass that finds them. ``notes`` are small facts that change together with the rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -66,10 +71,14 @@ class Table:
         That dataset is read in place, never copied or changed; it must be unique on the table's key.
         """
         if not self.exists():
-            publish(self._folder, Version(self.spec.by_month, existing and Folder(self.spark, existing).full_path()))
+            adopted = Folder(self.spark, existing) if existing else None
+            if adopted and not adopted.exists():
+                raise LakeError(f"{self.spec.name} cannot start from {existing}, which does not exist")
+            publish(self._folder, Version(self.spec.by_month, adopted and adopted.full_path()))
         return self
 
     def exists(self) -> bool:
+        """Whether the table was ever created or written."""
         return latest_version(self._folder) is not None
 
     def current(self) -> Version:
@@ -92,17 +101,14 @@ class Table:
 
     def upsert(self, rows: DataFrame, dates: Collection[date] | None = None, notes: dict | None = None) -> int:
         """Insert new keys and update stored ones as the spec says; returns how many rows were offered."""
-        version, offered = self.current(), Observation()
+        version, spec, offered = self.current(), self.spec, Observation()
         with self._touched(version, self._checked(rows), dates) as (rows, partitions):
-            merged = self._upserted(version, partitions, rows.observe(offered, F.expr("count(1) AS rows")))
-            written = self._write(version, merged, partitions, notes)
+            rows = rows.observe(offered, F.expr("count(1) AS rows"))
+            if not self._is_empty(version, partitions):
+                rows = upsert(self._read(version, partitions), rows, spec.keys, spec.insert_only, spec.newer_by)
+            written = self._write(version, rows, partitions, notes)
         return offered.get.get("rows", 0) if written else 0
 
-    def upsert_everywhere(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Upsert rows that reach about every partition, in one pass that does not cache them."""
-        version = self.current()
-        self._write(version, self._upserted(version, None, self._checked(rows)), None, notes)
-
     def insert_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Append the rows whose key is not stored yet, so that offering them again changes nothing."""
         version = self.current()
@@ -123,12 +129,16 @@ class Table:
         with self._touched(version, rows, None) as (rows, partitions):
             self._write(version, self._checked(combine(self._read(version, partitions), rows)), partitions)
 
+    def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Replace all rows with ones that were derived from keyed tables, and so need no check of their key."""
+        self._write(self.current(), self._typed(rows), None, notes)
+
     def compact(self) -> int:
         """Rewrite the partitions that appends have spread over several folders; returns their number."""
         version = self.current()
         scattered = {part for part, writes in version.writes.items() if len(writes) > 1}
         if scattered:
-            self._write(version, self._read(version, scattered), scattered)
+            self._write(version, self._read(version, scattered), scattered, regroup=True)
         return len(scattered)
 
     def superseded(self) -> list[str]:
@@ -183,56 +193,69 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return scans[0] if len(scans) == 1 else scans[0].union(scans[1])
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's columns and types, with defaults filled in and the key enforced."""
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's columns and types, with defaults for the columns that they lack."""
         given, spec = set(rows.columns), self.spec
         values = {name: f"`{name}`" if name in given else spec.defaults.get(name, "NULL") for name in spec.columns}
-        typed = rows.selectExpr(*(f"cast({values[name]} AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
-        return enforce_key(typed, spec.keys)
+        return rows.selectExpr(*(f"cast({values[name]} AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
 
-    def _upserted(self, version: Version, partitions: Partitions, rows: DataFrame) -> DataFrame:
-        if self._is_empty(version, partitions):
-            return rows
-        return upsert(self._read(version, partitions), rows, self.spec.keys, self.spec.insert_only, self.spec.newer_by)
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        return enforce_key(self._typed(rows), self.spec.keys)
 
     @contextmanager
     def _touched(
         self, version: Version, rows: DataFrame, dates: Collection[date] | None
     ) -> Iterator[tuple[DataFrame, Partitions]]:
         """``rows`` and the partitions that they fall into, or all where it makes no difference."""
-        if dates is not None:
+        _, partition = self._partitioning(version)
+        if self.spec.partition_by is None:
+            yield rows, {partition}
+        elif dates is not None:
             yield rows, _partitions_of(dates, version.by_month)
-        elif self.spec.partition_by is None or self._is_empty(version, None):
+        elif self._is_empty(version, None):
             yield rows, None
         else:
-            _, partition = self._partitioning(version)
             with cached(rows):
                 with key_violations_raised(self.spec.name):
                     found = rows.selectExpr(f"cast({partition} AS string)").distinct().collect()
-                yield rows, {part for part, in found}
+                yield rows, {part for (part,) in found}
 
     def _write(
-        self, version: Version, rows: DataFrame, partitions: Partitions, notes: dict | None = None, append: bool = False
+        self,
+        version: Version,
+        rows: DataFrame,
+        partitions: Partitions,
+        notes: dict | None = None,
+        append: bool = False,
+        regroup: bool = False,
     ) -> bool:
         """Write ``rows`` and publish them as the content of ``partitions``; returns whether there were any."""
         name, partition = self._partitioning(version)
+        rows = rows.withColumn(name, F.expr(partition))
+        many = len(partitions) > MAX_FILES_PER_TASK if partitions is not None else not version.by_month
+        if many or regroup:
+            # Rebalancing cuts a large partition into many tasks and packs small ones, so files come out even.
+            rows = rows.hint("rebalance", name)
+
         write = version.next_write()
-        # Rebalancing cuts a large partition into many tasks and packs small ones, so files come out even.
-        writer = rows.withColumn(name, F.expr(partition)).hint("rebalance", name).write.partitionBy(name)
         with key_violations_raised(self.spec.name):
-            writer.options(**FORMAT_OPTIONS[self.spec.format]).save(f"{self.path}/write={write}", self.spec.format)
+            writer = rows.write.partitionBy(name).options(**FORMAT_OPTIONS[self.spec.format])
+            writer.save(f"{self.path}/write={write}", self.spec.format)
         written = {folder.rpartition("=")[2] for folder in self._folder.matching(f"write={write}/{name}=*")}
 
         if partitions is None:
             version = replace(version, adopted=None, writes={})
         elif not written <= partitions:
             raise LakeError(f"rows for {self.path} lie outside the given dates: {sorted(written - partitions)}")
-        kept = version.writes if append else version.writes | {part: [] for part in partitions or ()}
-        writes = kept | {part: [*kept.get(part, ()), write] for part in written}
-        notes = version.notes | (notes or {})
-        publish(self._folder, replace(version, number=version.number + 1, writes=writes, notes=notes))
+        replaced = () if append else partitions or ()
+        publish(self._folder, version.after(write, written, replaced, notes or {}))
         return bool(written)
 
 
 def _partitions_of(dates: Collection[date], by_month: bool) -> set[str]:
     return {str(day.replace(day=1) if by_month else day) for day in dates}
+
+
+def dates_in(rows: DataFrame, column: str = "date") -> set[date]:
+    """The distinct dates of a column. The calendar bounds what is collected."""
+    return {day for (day,) in rows.select(column).distinct().collect()}

@@ -13,7 +13,8 @@ Files are never changed or removed, so a DataFrame read before a write stays val
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from quotelake.errors import ConcurrentWrite
@@ -39,6 +40,12 @@ class Version:
         """A name for a write that builds on this version."""
         return f"{self.number + 1:08d}-{uuid.uuid4().hex}"
 
+    def after(self, write: str, written: Iterable[str], replaced: Iterable[str], notes: dict[str, Any]) -> "Version":
+        """The next version: the ``replaced`` partitions lose their rows, and the ``written`` ones gain ``write``."""
+        kept = self.writes | {part: [] for part in replaced}
+        writes = kept | {part: [*kept.get(part, ()), write] for part in written}
+        return replace(self, number=self.number + 1, writes=writes, notes=self.notes | notes)
+
 
 def version_of(write: str) -> int:
     """The number of the version that a write was made for."""

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.instants import now
-from quotelake.plans.corrections import keyed_rows, net_rows
+from quotelake.plans.corrections import rows_applied
 from quotelake.plans.gold import update_gold
 from quotelake.plans.lake import Lake
 from quotelake.plans.silver import load_documents
-from quotelake.session import cached
 from quotelake.streaming.runner import start_stream
-from quotelake.streaming.tables import SILVER_FROM_LOADS, SILVER_FROM_RESPONSES
+from quotelake.streaming.tables import STREAMED_SILVER
 
 
 def _load_responses(lake: Lake, responses: DataFrame) -> None:
-    load_documents(lake, responses, now(), lake.table(SILVER_FROM_RESPONSES))
+    load_documents(lake, responses, now(), lake.table(STREAMED_SILVER))
 
 
 def follow_responses(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -23,12 +22,10 @@ def follow_responses(lake: Lake, responses: DataFrame, every: str | None = None)
 
 
 def _apply_corrections(lake: Lake, rows: DataFrame) -> None:
-    silver = lake.table(SILVER_FROM_LOADS)
-    with cached(net_rows(rows)) as changed:
-        silver.upsert(changed)
-        update_gold(silver, lake.gold, now(), changed)
+    with rows_applied(lake.table(STREAMED_SILVER), rows) as change:
+        update_gold(lake.silver, lake.gold, now(), change)
 
 
 def follow_corrections(lake: Lake, loads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert loaded rows into silver as they arrive, and after each batch refresh the gold rows they affect."""
-    return start_stream(lake, "corrections", keyed_rows(loads), _apply_corrections, every)
+    return start_stream(lake, "corrections", loads, _apply_corrections, every)

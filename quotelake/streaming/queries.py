@@ -18,7 +18,7 @@ def stream_snapshots_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as built from the stream of responses, each row with the fetch that it came from."""
     lake = scratch_lake(spark, data_dir, "market_snapshots")
     layers.follow_responses(lake, stream_responses(spark, data_dir)).awaitTermination()
-    return lake.table(tables.SILVER_FROM_RESPONSES).read().select(*DAILY_ROW, "fetch_id")
+    return lake.silver.read().selectExpr(*DAILY_ROW, "origin_id AS fetch_id")
 
 
 def stream_loads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for prices 10% or more away from their coin's last alert."""
     lake = scratch_lake(spark, data_dir, "market_records")
-    alerts.watch_prices(lake, stream_input(spark, data_dir, "market_records")).awaitTermination()
+    # The files that are already waiting need not lie in order of arrival, so they form one batch.
+    alerts.watch_prices(lake, stream_input(spark, data_dir, "market_records", batch_bytes=None)).awaitTermination()
     return lake.table(tables.ALERTS).read().drop("date")
 
 

@@ -2,7 +2,7 @@
 
 from quotelake.operators.sql import CORRECTED, LOADABLE, PRICED_RECORDS, REQUESTS, metrics_of
 
-STREAMED_SILVER = f"""
+SILVER_FROM_RESPONSES = f"""
 WITH {LOADABLE}
 SELECT * EXCLUDE (fetch_id, landed_at), fetch_id FROM loadable
 QUALIFY row_number() OVER (PARTITION BY coin_id, date ORDER BY landed_at DESC, fetch_id DESC) = 1"""

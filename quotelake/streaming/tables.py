@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from quotelake.plans.lake import SILVER
-from quotelake.schemas import LOAD_ORDER, RECORD_ORDER, RESPONSE_ORDER, Columns
+from quotelake.schemas import ORIGIN, RECORD_ORDER, Columns
 from quotelake.sources.table import TableSpec
 
 
@@ -12,13 +12,8 @@ def _dated(name: str, columns: Columns, *keys: str) -> TableSpec:
     return TableSpec(name, {**columns, "date": "date"}, keys, partition_by="date", by_month=True)
 
 
-# Silver as the streams write it. Each row also remembers what wrote it, so an older one can never replace it.
-SILVER_FROM_RESPONSES = replace(
-    SILVER, columns={**SILVER.columns, "landed_at": "timestamp", "fetch_id": "bigint"}, newer_by=RESPONSE_ORDER
-)
-SILVER_FROM_LOADS = replace(
-    SILVER, columns={**SILVER.columns, "loaded_at": "timestamp", "row_id": "bigint"}, newer_by=LOAD_ORDER
-)
+# The silver table as the streams write to it. Batches come in any order, so an older row never replaces a newer.
+STREAMED_SILVER = replace(SILVER, newer_by=tuple(ORIGIN))
 
 QUOTE_BOARD = TableSpec(
     "quote_board",
