@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.values import has_text
 from quotelake.operators.components import connected_components
 from quotelake.operators.merge import latest_per_key
-from quotelake.operators.series import BY_DATE
+from quotelake.operators.series import add_metrics, priced, runs_of
 from quotelake.operators.skew import add_group_totals, join_lookup
 from quotelake.schemas import DAILY_KEY
 from quotelake.session import checkpoint
@@ -17,22 +17,15 @@ def label_history(silver: DataFrame) -> DataFrame:
 
     A version is valid until the day before the next one starts, so a coin's ranges leave no hole.
     """
-    rows = silver.where("symbol IS NOT NULL AND name IS NOT NULL").selectExpr(
-        *DAILY_KEY,
-        "symbol",
-        "name",
-        f"symbol <=> lag(symbol) OVER ({BY_DATE}) AND name <=> lag(name) OVER ({BY_DATE}) AS unchanged",
-        f"row_number() OVER ({BY_DATE}) AS nth",
-        f"count(1) OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total",
-    )
-    return rows.where("NOT unchanged").selectExpr(
+    labelled = silver.where("symbol IS NOT NULL AND name IS NOT NULL")
+    return runs_of(labelled, ["symbol", "name"]).selectExpr(
         "coin_id",
-        f"row_number() OVER ({BY_DATE}) AS version",
+        "run AS version",
         "symbol",
         "name",
-        "date AS valid_from",
-        f"date_sub(lead(date) OVER ({BY_DATE}), 1) AS valid_to",
-        f"nvl(lead(nth) OVER ({BY_DATE}), total + 1) - nth AS n_rows",
+        "first_date AS valid_from",
+        "date_sub(next_date, 1) AS valid_to",
+        "n_rows",
     )
 
 
@@ -61,3 +54,16 @@ def lineage_groups(silver: DataFrame) -> DataFrame:
     newest = "min_by(coin_id, struct(-unix_date(date), coin_id))"
     sized = add_group_totals(grouped, ["group_id"], group_size="count(1)", current_id=newest)
     return sized.select("coin_id", "group_id", "group_size", "current_id")
+
+
+def stitched_metrics(silver: DataFrame) -> DataFrame:
+    """The gold metrics over the real prices of each lineage group, filed under the group's current id.
+
+    Averages thus run on across a change of id instead of starting again. Where several members have a price
+    on one date, the current id's counts, or else the least id's; ``quoted_as`` names the one that was taken.
+    """
+    groups = lineage_groups(silver).select("coin_id", "current_id")
+    members = priced(silver).join(groups, "coin_id")
+    preferred = F.expr("min(struct(coin_id <> current_id, coin_id, price_usd)) AS quote")
+    days = members.groupBy("current_id", "date").agg(preferred)
+    return add_metrics(days.selectExpr("current_id AS coin_id", "date", "quote.coin_id AS quoted_as", "quote.price_usd"))

@@ -105,6 +105,11 @@ def coin_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.lineage_groups(read_input(spark, data_dir, "daily_market"))
 
 
+def stitched_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns and moving averages that run on across a coin's changes of id."""
+    return identity.stitched_metrics(read_input(spark, data_dir, "daily_market"))
+
+
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each coin follows the dominant common movement of all coins."""
     return factors.factor_loadings(read_input(spark, data_dir, "daily_market"))

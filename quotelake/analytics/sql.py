@@ -219,6 +219,15 @@ SELECT coin_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
        first_value(coin_id) OVER (PARTITION BY group_id ORDER BY last_date DESC, coin_id) AS current_id
 FROM grouped JOIN coins USING (coin_id)"""
 
+STITCHED_METRICS = f"""
+WITH {PRICED},
+stitched AS (
+    SELECT current_id, date, coin_id AS quoted_as, price_usd FROM priced JOIN ({LINEAGE_GROUPS}) USING (coin_id)
+    QUALIFY row_number() OVER (PARTITION BY current_id, date ORDER BY coin_id <> current_id, coin_id) = 1
+)
+SELECT current_id AS coin_id, date, quoted_as, m.price_usd, return_1d_pct, ma_7, ma_30
+FROM stitched JOIN ({metrics_of("stitched", "current_id")}) m USING (current_id, date)"""
+
 # The exact answers that the estimates are measured against.
 
 EXACT_DISTINCT_COINS = """

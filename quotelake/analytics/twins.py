@@ -52,14 +52,16 @@ class Hashing:
 def _spans(first_day: int, returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a coin's spans and its centred returns in each, zero where it has none.
 
-    Spans in which the coin is constant, or which it barely touches, would match by chance and are skipped.
+    Spans in which the coin is constant would match by chance and are skipped. So are those that it barely
+    touches, unless they hold so much of its movement that they may decide a correlation alone.
     """
     first_span = first_day // SPAN_STEP - 1
     padded = np.concatenate([np.full(first_day - first_span * SPAN_STEP, np.nan), returns, np.full(SPAN_DAYS, np.nan)])
     spans = np.lib.stride_tricks.sliding_window_view(padded, SPAN_DAYS)[::SPAN_STEP]
     present = ~np.isnan(spans)
-    counts = present.sum(axis=1)
-    telling = (3 * counts >= 2 * counts.max()) & (np.fmax.reduce(spans, axis=1) > np.fmin.reduce(spans, axis=1))
+    counts, movement = present.sum(axis=1), np.nansum(spans**2, axis=1)
+    weighty = (3 * counts >= 2 * counts.max()) | (2 * movement >= np.nansum(returns**2))
+    telling = weighty & (np.fmax.reduce(spans, axis=1) > np.fmin.reduce(spans, axis=1))
     spans, present = spans[telling], present[telling]
     centred = spans - spans.mean(axis=1, where=present, keepdims=True)
     return first_span + np.flatnonzero(telling), np.where(present, centred, 0)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.instants import MICROS_PER_DAY, MICROS_PER_HOUR, parse_instant
+from quotelake.operators.skew import join_lookup
 from quotelake.plans.bronze import succeeded
 
 OUTCOMES = ("mock", "ok", "rate_limited", "failed")
@@ -49,3 +51,37 @@ def missing_responses(fetch_log: DataFrame, responses: DataFrame) -> DataFrame:
     )
     reason = "CASE WHEN attempts = 0 THEN 'not_requested' WHEN succeeded THEN 'not_landed' ELSE 'fetch_failed' END"
     return missing.selectExpr("watchlist_id", "dt", "attempts", f"{reason} AS reason")
+
+
+def retries(fetch_log: DataFrame) -> DataFrame:
+    """The watchlist dates whose first fetch failed: how many failed before one succeeded, and how long that took.
+
+    It shows whether retries are numerous and patient enough. Without a success, the last two columns are null.
+    """
+    attempt = F.expr(f"struct({parse_instant('requested_at_utc')} AS at, fetch_id)").alias("attempt")
+    keys = ["watchlist_id", "dt"]
+    successes = fetch_log.where(succeeded()).groupBy(keys).agg(F.min(attempt).alias("success"))
+    failures = fetch_log.where(~succeeded()).select(*keys, "status_code", attempt).distinct()
+    leading = join_lookup(failures, successes, keys, "left").where("success IS NULL OR attempt < success")
+    return leading.groupBy(keys).agg(
+        F.expr("count(1) AS failures"),
+        F.expr("count_if(status_code = 429) AS rate_limited"),
+        F.expr("max(success.fetch_id) AS recovered_by"),
+        F.expr("max(unix_micros(success.at) - unix_micros(attempt.at)) / 1e6 AS recovery_seconds"),
+    )
+
+
+def landing_delays(responses: DataFrame, deadline_hours: float = 6.0) -> DataFrame:
+    """Per logical date, how many watchlists had a payload within ``deadline_hours`` of the date's end in UTC.
+
+    ``complete_at`` is when the last of them got its first one: a job started earlier missed some.
+    """
+    delivered = responses.where("payload IS NOT NULL")
+    served = delivered.groupBy("dt", "watchlist_id").agg(F.expr("min(landed_at) AS served_at"))
+    delay = f"(unix_micros(served_at) - (unix_date(dt) + 1) * {MICROS_PER_DAY}) / {MICROS_PER_HOUR}"
+    return served.groupBy("dt").agg(
+        F.expr("count(1) AS watchlists"),
+        F.expr(f"count_if({delay} <= {deadline_hours}) AS on_time"),
+        F.expr(f"max({delay}) AS worst_delay_hours"),
+        F.expr("max(served_at) AS complete_at"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.values import is_finite
 from quotelake.operators.columns import add_once
-from quotelake.operators.series import BY_DATE, add_metrics, align, daily_returns, priced
+from quotelake.operators.series import BY_DATE, add_metrics, align, daily_returns, priced, runs_of
 from quotelake.schemas import DAILY_KEY
 
 COMPARED_METRICS = ("price_usd", "ma_7", "ma_30")
@@ -45,6 +45,16 @@ def spikes(silver: DataFrame, reach: int = 3, factor: float = 5.0) -> DataFrame:
     return rated.where(f"ratio > {factor} OR ratio < {1 / factor}")
 
 
+def frozen_runs(silver: DataFrame, min_rows: int = 5) -> DataFrame:
+    """The runs of ``min_rows`` or more real prices that do not change at all, as when a feed repeats a dead quote.
+
+    Gold shows such a run as calm trading. It is ``ongoing`` if the coin has had no other price since.
+    """
+    prices = priced(silver).select(*DAILY_KEY, "price_usd")
+    runs = runs_of(prices, ["price_usd"]).where(F.col("n_rows") >= min_rows)
+    return runs.selectExpr("coin_id", "first_date", "last_date", "n_rows", "price_usd", "next_date IS NULL AS ongoing")
+
+
 def reported_change_mismatches(silver: DataFrame, tolerance_points: float = 1.0) -> DataFrame:
     """Per coin, how often the source's 24-hour change differs from the return of the stored prices.
 

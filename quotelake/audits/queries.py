@@ -26,6 +26,11 @@ def misdated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.misdated(read_responses(spark, data_dir))
 
 
+def refetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coin dates whose price a later response changed by more than 5%."""
+    return responses.revisions(read_responses(spark, data_dir))
+
+
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each requested coin came back, which shows those that the source leaves out."""
     return responses.coverage(read_input(spark, data_dir, "watchlists"), read_responses(spark, data_dir))
@@ -36,6 +41,16 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.health(read_input(spark, data_dir, "fetch_log"))
 
 
+def fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist dates whose first fetch failed, and whether and how soon a retry succeeded."""
+    return fetches.retries(read_input(spark, data_dir, "fetch_log"))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logical date, how many watchlists were served on time and when the date was complete."""
+    return fetches.landing_delays(read_input(spark, data_dir, "market_snapshots"))
+
+
 def missing_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist dates that have no raw response, and why."""
     fetch_log = read_input(spark, data_dir, "fetch_log")
@@ -77,6 +92,11 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.spikes(read_input(spark, data_dir, "daily_market"))
 
 
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of five or more silver prices that do not change at all."""
+    return history.frozen_runs(read_input(spark, data_dir, "daily_market"))
+
+
 def reported_change_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coin, how often the reported 24-hour change contradicts the stored prices."""
     return history.reported_change_mismatches(read_input(spark, data_dir, "daily_market"))

@@ -1,14 +1,15 @@
-"""What the raw responses hold. Each audit parses a payload once and shuffles only counts."""
+"""What the raw responses hold. Each audit parses a payload once and never shuffles its text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import json_values as js
 from quotelake.functions.instants import utc_date
+from quotelake.functions.values import is_positive, percent_change
 from quotelake.operators.columns import add_once
-from quotelake.operators.payloads import check_responses, explode_elements, object_of, parse_arrays
+from quotelake.operators.payloads import check_responses, explode_elements, loadable_rows, object_of, parse_arrays
 from quotelake.operators.skew import join_lookup
-from quotelake.schemas import AMOUNT_COLUMNS, FETCH, SOURCE_FIELDS
+from quotelake.schemas import AMOUNT_COLUMNS, DAILY_KEY, FETCH, RESPONSE_ORDER, SOURCE_FIELDS
 
 AMOUNT_KINDS = ("number", "absent", "null", "empty", "converted", "unusable")
 
@@ -34,20 +35,25 @@ def amount_kinds(responses: DataFrame) -> DataFrame:
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
-    """Per top-level field and JSON type, how often and between which dates it occurs: a view of schema drift."""
-    fields = explode_elements(responses, "map<string, variant>").selectExpr(
-        "fetch_id", "dt", "explode(item) AS (field, value)"
-    )
-    typed = fields.selectExpr("fetch_id", "dt", "field", f"{js.type_tag('value')} AS tag")
-    per_payload = typed.groupBy("fetch_id", "dt", "field", "tag").count()
-    named = per_payload.withColumn("json_type", F.expr(js.type_name("tag")))
-    profile = named.groupBy("field", "json_type").agg(
-        F.expr("sum(count) AS occurrences"),
-        F.expr("count(DISTINCT fetch_id) AS payloads"),
-        F.expr("min(dt) AS first_dt"),
-        F.expr("max(dt) AS last_dt"),
-    )
-    return profile.selectExpr("*", f"field IN {tuple(SOURCE_FIELDS)} AS expected")
+    """Per top-level field and JSON type, how often and between which dates it occurs: a view of schema drift.
+
+    Each payload lists its "type:field" entries in full and once more without repeats. Counting the second
+    list counts payloads, with no need to shuffle their ids.
+    """
+    entries = f"transform(items, e -> transform(map_entries(e), f -> concat({js.type_name('f.value')}, ':', f.key)))"
+    listed = add_once(parse_arrays(responses, "map<string, variant>"), "seen", f"flatten(array_compact({entries}))")
+    lists = listed.selectExpr("dt", "explode(map(false, seen, true, array_distinct(seen))) AS (once, entries)")
+    counts = {
+        "occurrences": F.count_if(~F.col("once")),
+        "payloads": F.count_if("once"),
+        "first_dt": F.min("dt"),
+        "last_dt": F.max("dt"),
+    }
+    per_entry = lists.withColumn("entry", F.explode("entries")).groupBy("entry")
+    profile = per_entry.agg(*(count.alias(name) for name, count in counts.items()))
+    json_type, field = (F.split("entry", ":", 2)[part] for part in (0, 1))
+    expected = field.isin(*SOURCE_FIELDS).alias("expected")
+    return profile.select(field.alias("field"), json_type.alias("json_type"), *counts, expected)
 
 
 def misdated(responses: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def coverage(watchlists: DataFrame, responses: DataFrame) -> DataFrame:
     ids = f"transform(items, e -> {js.strictly('e.id', 'string')}) AS ids"
     arrays = parse_arrays(responses, object_of(["id"])).where("shape = 'array'").selectExpr("watchlist_id", "dt", ids)
     lists = watchlists.selectExpr("watchlist_id", "array_compact(coin_ids) AS asked")
-    outcomes = join_lookup(arrays, lists, ["watchlist_id"]).selectExpr(
+    outcomes = join_lookup(arrays, lists, ["watchlist_id"], "left").selectExpr(
         "watchlist_id",
         "dt",
         "explode(map(true, array_intersect(asked, ids), false, array_except(asked, ids))) AS (came_back, coins)",
@@ -83,3 +89,24 @@ def coverage(watchlists: DataFrame, responses: DataFrame) -> DataFrame:
         F.expr("count_if(came_back) AS returned"),
         F.expr("max(dt) FILTER (WHERE came_back) AS last_returned_dt"),
     )
+
+
+def revisions(responses: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
+    """The coin dates whose first real price a later response moved by more than ``tolerance_pct``.
+
+    Silver keeps only the latest, so this is where a re-fetch has rewritten history. ``days_late`` tells how
+    long after the logical date that response landed.
+    """
+    rows = loadable_rows(check_responses(responses), *RESPONSE_ORDER).where(is_positive("price_usd"))
+    delivery = F.struct(*RESPONSE_ORDER, "price_usd")
+    ends = rows.groupBy(*DAILY_KEY).agg(F.min(delivery).alias("oldest"), F.max(delivery).alias("newest"))
+    compared = ends.selectExpr(
+        *DAILY_KEY,
+        "oldest.fetch_id AS first_fetch_id",
+        "newest.fetch_id AS last_fetch_id",
+        f"datediff({utc_date('newest.landed_at')}, date) AS days_late",
+        "oldest.price_usd AS first_price_usd",
+        "newest.price_usd AS last_price_usd",
+    )
+    revised = compared.withColumn("change_pct", percent_change("last_price_usd", "first_price_usd"))
+    return revised.where(F.abs("change_pct") > tolerance_pct)

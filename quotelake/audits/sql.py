@@ -54,6 +54,16 @@ SELECT fetch_id, watchlist_id, dt, count(instant) AS quotes, count(*) FILTER (da
        count(*) FILTER (day > dt + 1) AS n_ahead, min(instant) AS oldest, max(instant) AS newest
 FROM quotes GROUP BY ALL HAVING n_stale + n_ahead > 0"""
 
+PRICE_REVISIONS = f"""
+WITH {LOADABLE}
+SELECT coin_id, date, first(fetch_id ORDER BY landed_at, fetch_id) AS first_fetch_id,
+       last(fetch_id ORDER BY landed_at, fetch_id) AS last_fetch_id,
+       ((max(landed_at) AT TIME ZONE 'UTC')::DATE - date)::INT AS days_late,
+       first(price_usd ORDER BY landed_at, fetch_id) AS first_price_usd,
+       last(price_usd ORDER BY landed_at, fetch_id) AS last_price_usd,
+       (last_price_usd - first_price_usd) / first_price_usd * 100 AS change_pct
+FROM loadable WHERE price_usd > 0 AND isfinite(price_usd) GROUP BY coin_id, date HAVING abs(change_pct) > 5"""
+
 REQUEST_COVERAGE = f"""
 WITH {ELEMENTS},
 asked AS (SELECT DISTINCT watchlist_id, unnest(coin_ids) AS coin_id FROM watchlists),
@@ -80,6 +90,33 @@ SELECT dt, count(*) AS fetches, count(*) FILTER (class = 'mock') AS n_mock, coun
        count(DISTINCT watchlist_id) FILTER (tries > 1) AS refetched
 FROM fetches GROUP BY dt"""
 
+RETRIES = r"""
+WITH attempts AS (
+    SELECT DISTINCT *, (mode = 'mock' OR status_code < 400) IS TRUE AS ok,
+           CASE WHEN regexp_matches(requested_at_utc, 'T.*(Z|[+-]\d\d(:?\d\d)?)$')
+                THEN epoch_us(try_cast(requested_at_utc AS TIMESTAMPTZ)) END AS micros
+    FROM fetch_log
+),
+until_success AS (
+    SELECT * FROM attempts QUALIFY count(*) FILTER (ok) OVER (
+        PARTITION BY watchlist_id, dt ORDER BY micros NULLS FIRST, fetch_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) = 0
+)
+SELECT watchlist_id, dt, count(*) FILTER (NOT ok) AS failures,
+       count(*) FILTER (NOT ok AND status_code = 429) AS rate_limited, max(fetch_id) FILTER (ok) AS recovered_by,
+       (max(micros) FILTER (ok) - min(micros) FILTER (NOT ok)) / 1e6 AS recovery_seconds
+FROM until_success GROUP BY watchlist_id, dt HAVING failures > 0"""
+
+LANDING_DELAYS = """
+WITH served AS (
+    SELECT dt, min(landed_at) AS served_at, (epoch_us(served_at) - epoch_us(dt + 1)) / 3600e6 AS delay
+    FROM market_snapshots WHERE payload IS NOT NULL GROUP BY dt, watchlist_id
+)
+SELECT dt, count(*) AS watchlists, count(*) FILTER (delay <= 6) AS on_time, max(delay) AS worst_delay_hours,
+       max(served_at) AS complete_at
+FROM served GROUP BY dt"""
+
 MISSING_RESPONSES = """
 WITH seen AS (SELECT watchlist_id, dt FROM fetch_log UNION SELECT watchlist_id, dt FROM market_snapshots),
 starts AS (SELECT watchlist_id, min(dt) AS first_dt, (SELECT max(dt) FROM seen) AS last_dt FROM seen GROUP BY 1),
@@ -170,6 +207,18 @@ SELECT p.coin_id, p.date, p.price_usd, median(n.price_usd) AS typical_price, p.p
 FROM numbered p JOIN numbered n ON p.coin_id = n.coin_id AND abs(p.nth - n.nth) BETWEEN 1 AND 3
 GROUP BY p.coin_id, p.date, p.price_usd HAVING count(*) >= 3 AND (ratio > 5 OR ratio < 0.2)"""
 
+FROZEN_RUNS = f"""
+WITH {PRICED},
+runs AS (
+    SELECT *, max(date) OVER (PARTITION BY coin_id) AS final_date,
+           row_number() OVER (PARTITION BY coin_id ORDER BY date)
+           - row_number() OVER (PARTITION BY coin_id, price_usd ORDER BY date) AS run
+    FROM priced
+)
+SELECT coin_id, min(date) AS first_date, max(date) AS last_date, count(*) AS n_rows, price_usd,
+       bool_or(date = final_date) AS ongoing
+FROM runs GROUP BY coin_id, price_usd, run HAVING n_rows >= 5"""
+
 CHANGE_MISMATCHES = f"""
 WITH {RETURNS},
 compared AS (

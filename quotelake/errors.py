@@ -13,6 +13,10 @@ class ConcurrentWrite(LakeError):
     """Another job changed a table while this one was writing to it."""
 
 
+class BadRequest(LakeError, ValueError):
+    """A request names no coin, a currency other than dollars, or a page that cannot exist."""
+
+
 class NoPayload(LakeError):
     """A logical date has no raw document to load."""
 

@@ -17,12 +17,10 @@ def type_tag(value: str) -> str:
     return f"left(schema_of_variant({value}), 3)"
 
 
-def type_name(tag: str) -> str:
-    """The JSON name of a type tag: 'null', 'boolean', 'string', 'array', 'object' or 'number'."""
-    return (
-        f"CASE {tag} WHEN 'VOI' THEN 'null' WHEN 'BOO' THEN 'boolean' WHEN 'STR' THEN 'string'"
-        " WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' ELSE 'number' END"
-    )
+def type_name(value: str) -> str:
+    """The JSON type of a value that is present: 'null', 'boolean', 'string', 'array', 'object' or 'number'."""
+    names = "map('VOI', 'null', 'BOO', 'boolean', 'STR', 'string', 'ARR', 'array', 'OBJ', 'object')"
+    return f"coalesce({names}[{type_tag(value)}], 'number')"
 
 
 def is_number(value: str) -> str:

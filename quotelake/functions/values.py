@@ -1,5 +1,7 @@
 """Tests and formulas for amounts and ids, safe for null, NaN, infinity and zero."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def array_of(numbers: Iterable[float | int]) -> str:
+    """SQL for a constant array of doubles or bigints, which is built far faster than one literal per number."""
+    return f"array({', '.join(f'{n!r}D' if isinstance(n, float) else f'{n}L' for n in numbers)})"
+
+
 def varies(column: str) -> Column:
     """Aggregate: whether a group holds two different values. Exact, unlike a test of its variance."""
     return F.expr(f"min({column}) < max({column})")

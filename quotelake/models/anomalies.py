@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.instants import MICROS_PER_HOUR
-from quotelake.functions.values import log_or_null
+from quotelake.functions.values import array_of, log_or_null
 from quotelake.operators.skew import add_group_totals
+from quotelake.session import materialize
 
 AMOUNTS = (
     "current_price",
@@ -26,8 +27,7 @@ AMOUNTS = (
 )
 
 # The amounts stand for their logarithms here, so each difference is a ratio. The age is in hours.
-MEASURES = {
-    "price_against_coin": "IF(id <> '', current_price - usual_price, NULL)",
+WITHIN_RECORD = {
     "price_against_range": "current_price - (high_24h + low_24h) / 2",
     "range_width": "high_24h - low_24h",
     "cap_against_supply": "market_cap - current_price - circulating_supply",
@@ -35,19 +35,30 @@ MEASURES = {
     "turnover": "total_volume - market_cap",
     "quote_age": f"(unix_micros(received_at) - unix_micros(last_updated)) / {MICROS_PER_HOUR}",
 }
+MEASURES = ("price_against_coin", *WITHIN_RECORD)
 
 # Bins are this wide around zero and widen geometrically, so even the extremes of a double fit into BINS.
-# Bin 0 holds the missing values.
 RESOLUTION = 0.05
 BINS = 64
 
 
+def _bin(measure: str) -> str:
+    """SQL for the bin of a measure; bin 0 holds the missing values."""
+    return f"nvl(int(asinh(({measure}) / {RESOLUTION}) + {BINS / 2 + 0.5}), 0)"
+
+
 def _binned(records: DataFrame) -> DataFrame:
-    logs = (log_or_null(name).alias(name) for name in AMOUNTS)
-    distinct = records.select("record_id", "id", "dt", "received_at", "last_updated", *logs).distinct()
-    quotes = add_group_totals(distinct, ["id"], usual_price="approx_percentile(current_price, 0.5, 100)")
-    bins = (f"nvl(int(asinh(({sql}) / {RESOLUTION}) + {BINS / 2 + 0.5}), 0) AS {name}" for name, sql in MEASURES.items())
-    return quotes.selectExpr("record_id", "id AS coin_id", "dt", *bins)
+    """The distinct records with the bin of each measure. A price is set against its coin's median of the month."""
+    logs = records.withColumns({name: log_or_null(name) for name in AMOUNTS})
+    bins = (f"{_bin(sql)} AS {name}" for name, sql in WITHIN_RECORD.items())
+    distinct = logs.selectExpr("record_id", "id AS coin_id", "dt", "current_price", *bins).distinct()
+    quotes = add_group_totals(
+        distinct.withColumn("month", F.trunc("dt", "month")),
+        ["coin_id", "month"],
+        usual_price="approx_percentile(IF(coin_id <> '', current_price, NULL), 0.5, 100)",
+    )
+    against_coin = f"{_bin('current_price - usual_price')} AS price_against_coin"
+    return quotes.selectExpr("record_id", "coin_id", "dt", against_coin, *WITHIN_RECORD)
 
 
 def _learn_surprises(binned: DataFrame) -> dict[str, list[float]]:
@@ -61,13 +72,9 @@ def _learn_surprises(binned: DataFrame) -> dict[str, list[float]]:
 
 def score_records(records: DataFrame) -> DataFrame:
     """Each distinct record's ``score``, 0 for the most ordinary, and the measure that adds most to it."""
-    binned = _binned(records)
-    surprises = binned.withColumns(
-        {
-            name: F.expr(f"array({', '.join(f'{surprise!r}D' for surprise in table)})[{name}]")
-            for name, table in _learn_surprises(binned).items()
-        }
-    )
+    binned = materialize(_binned(records), "binned-records")
+    tables = _learn_surprises(binned)
+    surprises = binned.withColumns({name: F.expr(f"{array_of(table)}[{name}]") for name, table in tables.items()})
     strongest = ", ".join(f"struct({name} AS surprise, '{name}' AS measure)" for name in MEASURES)
     scored = surprises.selectExpr("*", f"{' + '.join(MEASURES)} AS score")
     reason = f"IF(score > 0, greatest({strongest}).measure, NULL) AS main_reason"

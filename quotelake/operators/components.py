@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.skew import join_lookup
-from quotelake.session import checkpoint
+from quotelake.session import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     The root is the least node of the component. Roots themselves, and so unlinked nodes, have no row.
     """
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = checkpoint(edges.distinct())
+    # Each pass is written as a table. A checkpoint would keep the planner's size estimate, which every
+    # self-join squares, until after a dozen passes the planner stalls on the sheer length of that number.
+    edges = materialize(edges.distinct(), "edges")
     while not _forms_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)), "edges")
     return edges

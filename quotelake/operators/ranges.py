@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.values import array_of
 from quotelake.operators.skew import join_lookup
 from quotelake.session import shuffle_partitions
 
@@ -33,7 +34,7 @@ def range_bounds(rows: DataFrame, value: str) -> list:
 
 def _add_range(rows: DataFrame, value: str, row_id: str, bounds: Sequence) -> DataFrame:
     """Add ``_range``, 2i just below bound i and 2i + 1 on it, and the ``_slice`` that scatters the latter."""
-    listed = f"array({', '.join(f'{bound!r}D' if isinstance(bound, float) else f'{bound}L' for bound in bounds)})"
+    listed = array_of(bounds)
     rows = rows.selectExpr("*", "0 AS _below")
     # A binary search, unrolled into one projection per step so that it stays in generated code.
     for bit in reversed(range(len(bounds).bit_length())):

@@ -50,6 +50,21 @@ def align(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.groupBy(*DAILY_KEY).agg(*(F.expr(f"max({c}) AS {c}") for c in both.columns if c not in DAILY_KEY))
 
 
+def runs_of(series: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per run of a coin's consecutive rows that agree in ``columns``.
+
+    A run has its number ``run``, counted from 1, its ``first_date``, ``last_date`` and ``n_rows``, and the
+    ``next_date`` on which another run starts, null for the coin's last.
+    """
+    values = f"struct({', '.join(columns)})"
+    marked = series.selectExpr("*", f"NOT {values} <=> lag({values}) OVER ({BY_DATE}) AS starts")
+    numbered = marked.selectExpr("*", f"int(count_if(starts) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)) AS run")
+    runs = numbered.groupBy("coin_id", "run", *columns).agg(
+        F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"), F.expr("count(1) AS n_rows")
+    )
+    return runs.selectExpr("*", "lead(first_date) OVER (PARTITION BY coin_id ORDER BY run) AS next_date")
+
+
 def priced(silver: DataFrame) -> DataFrame:
     """The silver rows with a real price, which leaves out zero-filled, null and broken ones."""
     return silver.where(is_positive("price_usd"))

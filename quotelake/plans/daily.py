@@ -32,6 +32,11 @@ class RunReport:
     empty_dates: tuple[date, ...] = ()
     """The dates of the run that loaded no row."""
 
+    def __str__(self) -> str:
+        refused = ", ".join(f"{count} {verdict}" for verdict, count in sorted(self.refused.items())) or "none"
+        empty = f"; no row for {', '.join(map(str, self.empty_dates))}" if self.empty_dates else ""
+        return f"{self.rows_upserted} rows upserted; responses refused: {refused}{empty}"
+
 
 def _land(lake: Lake, responses: DataFrame, fetch_log: DataFrame, dates: Collection[date] | None) -> Verdicts:
     landing, _ = run_together(

@@ -100,6 +100,11 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, daily_partitions: bool = False):
         self.spark, self.root, self.daily_partitions = spark, root.rstrip("/"), daily_partitions
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Lake":
+        """The lake at ``root``, where any new table is partitioned as silver is."""
+        return cls(spark, root, daily_partitions=not cls(spark, root).silver.current().by_month)
+
     def table(self, spec: TableSpec) -> Table:
         """The table ``spec`` of this lake. It comes into being with its first write."""
         if self.daily_partitions:

@@ -33,9 +33,13 @@ def _as_daily_rows(records: DataFrame) -> DataFrame:
 
 
 def compact(records: DataFrame) -> DataFrame:
-    """One silver row per coin and logical date from its last record, and the number of ``versions`` it had."""
-    rows = latest_per_key(_as_daily_rows(records), DAILY_KEY, RECORD_ORDER, versions="count(DISTINCT record_id)")
-    return rows.select(*DAILY_ROW, "versions")
+    """One silver row per coin and logical date from its last record, and the number of ``versions`` it had.
+
+    The versions are counted apart, from ids alone. In one aggregation, every record would be shuffled whole.
+    """
+    rows = _as_daily_rows(records)
+    versions = rows.groupBy(*DAILY_KEY).agg(F.count_distinct("record_id").alias("versions"))
+    return latest_per_key(rows, DAILY_KEY, RECORD_ORDER).join(versions, list(DAILY_KEY)).select(*DAILY_ROW, "versions")
 
 
 def closing_prices(records: DataFrame) -> DataFrame:

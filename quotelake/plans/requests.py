@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.errors import BadRequest
 from quotelake.functions.values import has_text
 from quotelake.operators.merge import latest_per_key
 from quotelake.operators.skew import join_lookup
@@ -17,6 +18,14 @@ KNOWN_CAP = "nanvl(market_cap, NULL)"
 LISTING_ORDER = f"{KNOWN_CAP} DESC NULLS LAST, coin_id"
 
 
+def check_request(coin_ids: Sequence[str], vs_currency: str = QUOTE_CURRENCY) -> None:
+    """Raise ``BadRequest`` unless a request names some coin and asks for dollars."""
+    if not coin_ids:
+        raise BadRequest("a request needs at least one coin id")
+    if vs_currency != QUOTE_CURRENCY:
+        raise BadRequest(f"prices are kept in {QUOTE_CURRENCY!r} only, not in {vs_currency!r}")
+
+
 def check_watchlists(watchlists: DataFrame) -> DataFrame:
     """Each watchlist's ``verdict`` as a request and, if that is 'ok', its ``ids`` and ``per_page`` parameters."""
     verdict = (
@@ -59,7 +68,7 @@ def listing_page(records: DataFrame, page: int, page_size: int) -> DataFrame:
     Every task keeps only its best ``page * page_size`` coins, so the market is never sorted whole.
     """
     if page < 1 or page_size < 1:
-        raise ValueError("page and page_size count from 1")
+        raise BadRequest("page and page_size count from 1")
     skipped = (page - 1) * page_size
     coins = current_records(records.where(has_text("id")))
     listed = coins.orderBy(F.expr(KNOWN_CAP).desc_nulls_last(), "coin_id")
@@ -75,8 +84,5 @@ def answer_request(
     per_page: int | None = None,
 ) -> DataFrame:
     """Answer one request for ``coin_ids``; by default a single page covers them all."""
-    if not coin_ids:
-        raise ValueError("a request needs at least one coin id")
-    if vs_currency != QUOTE_CURRENCY:
-        raise ValueError(f"prices are kept in {QUOTE_CURRENCY!r} only, not in {vs_currency!r}")
+    check_request(coin_ids, vs_currency)
     return listing_page(records.where(F.col("id").isin(*coin_ids)), page, per_page or len(coin_ids))

@@ -5,16 +5,20 @@ were asked for, and its rows get the fetch's logical date.
 """
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.errors import BadSavedResponse
-from quotelake.functions.instants import parse_instant
-from quotelake.operators.payloads import check_responses, loadable_rows
+from quotelake.functions.instants import now
+from quotelake.operators.payloads import add_shapes, check_responses, loadable_rows
 from quotelake.operators.skew import join_lookup
 from quotelake.plans.bronze import Verdicts, record_refusals, write_manifest
+from quotelake.plans.daily import RunReport, run_daily
 from quotelake.plans.lake import REPLAYED, Lake
+from quotelake.plans.requests import check_request
 from quotelake.schemas import FETCH
 from quotelake.session import cached, run_together
 from quotelake.sources.response_files import read_response_files, without_scheme
@@ -30,11 +34,30 @@ def _mock_fetches(fetch_log: DataFrame) -> DataFrame:
     return fetches.withColumn("file", F.expr(without_scheme("loaded_from")))
 
 
-def saved_responses(fetch_log: DataFrame, folder: str) -> DataFrame:
-    """The mock fetches as raw responses, for the daily job; the payload is null where the file is missing."""
-    files = read_response_files(fetch_log.sparkSession, folder)
-    answered = join_lookup(_mock_fetches(fetch_log), files, ["file"], "left")
-    return answered.selectExpr(*FETCH, f"{parse_instant('requested_at_utc')} AS landed_at", "payload")
+def run_daily_from_file(lake: Lake, path: str, day: date, coin_ids: Sequence[str], watchlist_id: int = 0) -> RunReport:
+    """Do the daily job for ``day`` with the saved response at ``path`` as the answer to a request for ``coin_ids``.
+
+    Raises ``BadSavedResponse``, before anything is written, if the file is missing or holds no JSON array.
+    """
+    check_request(coin_ids)
+    started = now()
+    fetch = read_response_files(lake.spark, path).withColumns(
+        {
+            "fetch_id": F.unix_micros(F.lit(started)),
+            "watchlist_id": F.lit(watchlist_id),
+            "dt": F.lit(day),
+            "landed_at": F.lit(started),
+            "mode": F.lit("mock"),
+            "requested_at_utc": F.lit(started.isoformat()),
+            "loaded_from": F.lit(path),
+            "coins": F.lit(list(coin_ids)),
+            "status_code": F.lit(None),
+            "url": F.lit(None),
+        }
+    )
+    if [row.shape for row in add_shapes(fetch).select("shape").take(2)] != ["array"]:
+        raise BadSavedResponse(f"{path} is not one file that holds a JSON array")
+    return run_daily(lake, fetch, fetch, day, started)
 
 
 def replay_saved_responses(lake: Lake, fetch_log: DataFrame, folder: str, strict: bool = False) -> Verdicts:

@@ -1,20 +1,26 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotelake.schemas import INPUTS, ddl
+from quotelake.sources import versions
+from quotelake.sources.folders import Folder
+from quotelake.sources.versions import Version
 
 
 def day(number: int) -> date:
@@ -59,6 +65,24 @@ def price_rows(coin: str, prices: Iterable[float | None], first_day: int = 0) ->
     return [{"coin_id": coin, "date": day(n), "price_usd": price} for n, price in enumerate(prices, first_day)]
 
 
+def load_row(row_id: int, coin: str | None, number: int, price: float | None, **more: object) -> dict:
+    """A submitted row for ``day(number)``; by default it is a load of its own, and later ids load later."""
+    row = {"row_id": row_id, "load_id": row_id, "loaded_at": hour(row_id), "coin_id": coin, "date": day(number)}
+    return row | {"price_usd": price} | more
+
+
+def record(record_id: int, coin: str | None, price: float | None, hours: float = 0, **more: object) -> dict:
+    """A polled record that was quoted and received at ``hour(hours)``."""
+    times = {"dt": hour(hours).date(), "received_at": hour(hours), "last_updated": hour(hours)}
+    return {"record_id": record_id, "id": coin, "current_price": price} | times | more
+
+
+def log_entry(fetch_id: int, dt: date = day(0), **more: object) -> dict:
+    """A successful live fetch of watchlist 1; later ids are requested later."""
+    entry = {"fetch_id": fetch_id, "watchlist_id": 1, "dt": dt, "mode": "api", "status_code": 200}
+    return entry | {"requested_at_utc": hour(fetch_id).isoformat()} | more
+
+
 def values(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with instants in UTC."""
     if isinstance(rows, DataFrame):
@@ -124,3 +148,34 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_publishing(table_name: str) -> Iterator[None]:
+    """Within the block, a job is stopped once it has written files for this table, before they take effect."""
+
+    def publish(folder: Folder, version: Version) -> None:
+        if version.number and folder.path.endswith(f"/{table_name}"):
+            raise Stopped(table_name)
+        versions.publish(folder, version)
+
+    with mock.patch("quotelake.sources.table.publish", publish):
+        yield
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution settles on for ``rows``."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
