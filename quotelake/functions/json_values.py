@@ -38,6 +38,12 @@ def as_text(value: str) -> str:
     return f"cast({value} AS string)"
 
 
+def as_label(value: str) -> str:
+    """The value as an id or a name. Spark prints the number 17.0 as 17, which would be another coin's id."""
+    text = as_text(value)
+    return f"IF({type_tag(value)} = 'DEC' AND try_cast({text} AS bigint) IS NOT NULL, {text} || '.0', {text})"
+
+
 def is_empty(value: str) -> str:
     """Whether the value is false, "", [] or {}."""
     text = as_text(value)

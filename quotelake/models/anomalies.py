@@ -1,13 +1,12 @@
 """Scoring polled records by how unusual they are.
 
-The method is the histogram-based outlier score (Goldstein and Dengel, 2012), on measures that mean the same
-for a coin worth billionths of a dollar as for one worth thousands. No threshold is set by hand: the feed
-itself shows which values are common, and a value that is missing is as unusual as missing ones are rare.
+Each record is reduced to measures that mean the same for a coin worth billionths of a dollar as for one
+worth thousands. No threshold is set by hand: a value is as unusual as the share of the feed that lies at
+least as far out (Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution
+Functions", 2022), and a missing value as the share of missing ones.
 """
 
-import math
-from collections import defaultdict
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +37,13 @@ WITHIN_RECORD = {
 MEASURES = ("price_against_coin", *WITHIN_RECORD)
 
 # Bins are this wide around zero and widen geometrically, so even the extremes of a double fit into BINS.
-RESOLUTION = 0.05
-BINS = 64
+RESOLUTION = 0.01
+BINS = 256
 
 
 def _bin(measure: str) -> str:
     """SQL for the bin of a measure; bin 0 holds the missing values."""
-    return f"nvl(int(asinh(({measure}) / {RESOLUTION}) + {BINS / 2 + 0.5}), 0)"
+    return f"nvl(int(4 * asinh(({measure}) / {4 * RESOLUTION}) + {BINS / 2 + 0.5}), 0)"
 
 
 def _binned(records: DataFrame) -> DataFrame:
@@ -61,21 +60,28 @@ def _binned(records: DataFrame) -> DataFrame:
     return quotes.selectExpr("record_id", "coin_id", "dt", against_coin, *WITHIN_RECORD)
 
 
-def _learn_surprises(binned: DataFrame) -> dict[str, list[float]]:
-    """Per measure and bin, the logarithm of how many times rarer it is than the measure's commonest bin."""
+def _learn_rarities(binned: DataFrame) -> np.ndarray:
+    """Per measure and bin, the n for which one record in n lies that far from the middle, to either side."""
     placed = binned.selectExpr(f"posexplode(array({', '.join(MEASURES)})) AS (measure, bin)")
-    counts = defaultdict(lambda: [1] * BINS)
+    counts = np.zeros((len(MEASURES), BINS))
     for measure, place, count in placed.groupBy("measure", "bin").count().collect():
-        counts[measure][place] += count
-    return {name: [math.log(max(counts[i]) / count) for count in counts[i]] for i, name in enumerate(MEASURES)}
+        counts[measure, place] = count
+    missing, known = np.hsplit(counts, [1])
+    tails = np.minimum(known.cumsum(axis=1), known[:, ::-1].cumsum(axis=1)[:, ::-1])
+    as_unusual = np.hstack([missing, 2 * tails])
+    return np.maximum(counts.sum(axis=1, keepdims=True) / np.maximum(as_unusual, 1), 1)
 
 
 def score_records(records: DataFrame) -> DataFrame:
-    """Each distinct record's ``score``, 0 for the most ordinary, and the measure that adds most to it."""
+    """Each distinct record's ``score``, 0 for the most ordinary, and the measure in which it is rarest.
+
+    The score is the logarithm of the mean rarity. In a sum of logarithms, the everyday scatter of the other
+    measures would drown a single clear fault.
+    """
     binned = materialize(_binned(records), "binned-records")
-    tables = _learn_surprises(binned)
-    surprises = binned.withColumns({name: F.expr(f"{array_of(table)}[{name}]") for name, table in tables.items()})
-    strongest = ", ".join(f"struct({name} AS surprise, '{name}' AS measure)" for name in MEASURES)
-    scored = surprises.selectExpr("*", f"{' + '.join(MEASURES)} AS score")
-    reason = f"IF(score > 0, greatest({strongest}).measure, NULL) AS main_reason"
+    tables = zip(MEASURES, _learn_rarities(binned).tolist())
+    rarities = binned.withColumns({name: F.expr(f"{array_of(table)}[{name}]") for name, table in tables})
+    scored = rarities.selectExpr("*", f"ln(({' + '.join(MEASURES)}) / {len(MEASURES)}) AS score")
+    rarest = ", ".join(f"struct({name} AS rarity, '{name}' AS measure)" for name in MEASURES)
+    reason = f"IF(score > 0, greatest({rarest}).measure, NULL) AS main_reason"
     return scored.selectExpr("record_id", "coin_id", "dt", "score", reason)

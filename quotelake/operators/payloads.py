@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import json_values as js
 from quotelake.operators.columns import add_once
-from quotelake.schemas import AMOUNT_COLUMNS, DAILY_ROW, ROI_FIELDS, SOURCE_FIELDS
+from quotelake.schemas import AMOUNT_COLUMNS, DAILY_ROW, LABEL_COLUMNS, ROI_FIELDS, SOURCE_FIELDS
 
-CLEANED_FIELDS = ("id", "symbol", "name", *AMOUNT_COLUMNS)
+CLEANED_FIELDS = (*LABEL_COLUMNS, *AMOUNT_COLUMNS)
 
 
 def object_of(fields: Iterable[str]) -> str:
@@ -59,7 +59,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     response loads only with the verdict 'ok'. The others, of which the first that applies is given, are
     'missing', 'bad_json', 'not_array', 'bad_amount', 'no_rows' and 'repeated_id'.
     """
-    values = [f"{js.as_text('e.id')} AS coin_id", *(f"{js.as_text(f'e.{f}')} AS {f}" for f in ("symbol", "name"))]
+    values = [f"{js.as_label(f'e.{field}')} AS {column}" for field, column in LABEL_COLUMNS.items()]
     values += [f"{js.amount(f'e.{field}')} AS {column}" for field, column in AMOUNT_COLUMNS.items()]
     rows = f"transform(filter(items, e -> {js.is_usable_id('e.id')}), e -> struct({', '.join(values)}))"
     cleaned = add_once(parse_arrays(responses, object_of(CLEANED_FIELDS)), "rows", rows)

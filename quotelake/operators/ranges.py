@@ -64,7 +64,9 @@ def add_running_max(rows: DataFrame, name: str, value: str, order: str, row_id:
     """
     ranged = _add_range(rows, order, row_id, bounds)
     closing = ranged.groupBy("_range").agg(F.expr(f"max({value}) AS _closing"))
-    earlier = "max(_closing) OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _earlier"
+    before = "max(_closing) OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    # The scattered rows on a bound cannot see one another, yet as ties they all count for each other.
+    earlier = f"greatest({before}, IF(_range % 2 = 1, _closing, NULL)) AS _earlier"
     # The summary has at most 2 * MAX_RANGES rows, whatever the size of the input.
     opening = F.broadcast(closing.selectExpr("_range", earlier))
     within = f"max({value}) OVER (PARTITION BY _range, _slice ORDER BY {order})"

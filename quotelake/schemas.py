@@ -35,7 +35,8 @@ SOURCE_FIELDS = {
 }
 ROI_FIELDS = {"times": "double", "currency": "string", "percentage": "double"}
 
-# The source fields that reach silver as amounts, and their names there.
+# The source fields that reach silver, as text or as amounts, and their names there.
+LABEL_COLUMNS = {"id": "coin_id", "symbol": "symbol", "name": "name"}
 AMOUNT_COLUMNS = {
     "current_price": "price_usd",
     "market_cap": "market_cap_usd",

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
@@ -177,5 +178,6 @@ def executed_plan(rows: DataFrame) -> str:
 
 def largest_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task produces."""
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    # All columns are fetched, or Spark would prune away the very steps that are to be measured.
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()

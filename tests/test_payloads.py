@@ -41,9 +41,9 @@ def test_fields_are_renamed_and_rows_take_the_logical_date(spark):
 
 
 def test_any_scalar_but_an_empty_one_is_an_id(spark):
-    ids = [" ", "0", "false", 17, -2.5, True, None, "", 0, 0.0, False, [], {}, ["x"], {"slug": "x"}]
+    ids = [" ", "0", "false", 17, 17.0, -2.5, True, None, "", 0, 0.0, False, [], {}, ["x"], {"slug": "x"}]
     kept = cleaned(spark, [{"id": value} for value in ids], "coin_id")
-    assert kept == [(" ",), ("-2.5",), ("0",), ("17",), ("false",), ("true",)]
+    assert kept == [(" ",), ("-2.5",), ("0",), ("17",), ("17.0",), ("false",), ("true",)]
 
 
 def test_missing_amounts_are_zero_and_numeric_ones_are_converted(spark):
