@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.instants import MICROS_PER_DAY
+from quotelake.functions.instants import MICROS_PER_DAY, date_literal
 from quotelake.functions.values import has_text, is_finite, is_positive
 from quotelake.operators.merge import latest_per_key
 from quotelake.plans.records import priced_records
@@ -43,8 +43,9 @@ def reconcile(records: DataFrame, silver: DataFrame, tolerance: float = 0.05) ->
     """The coin dates, within the dates that the records span, on which the two feeds disagree."""
     polled = priced_records(records).selectExpr("coin_id", "dt AS date", "current_price AS raw_price", *RECORD_ORDER)
     raw = latest_per_key(polled, DAILY_KEY, RECORD_ORDER)
-    first, last = records.agg(F.min("dt"), F.max("dt")).first()
-    stored = silver.where(F.col("date").between(first, last))
+    # As constants, the two dates prune the scan of silver.
+    first, last = map(date_literal, records.agg(F.min("dt"), F.max("dt")).first())
+    stored = silver.where(f"date BETWEEN {first} AND {last}")
     stored = stored.selectExpr(*DAILY_KEY, "price_usd AS silver_price", "true AS stored")
     status = (
         F.when(F.isnull("stored"), "only_raw")

@@ -3,7 +3,7 @@
 The functions take and return SQL text, so they also work inside lambda expressions.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -29,6 +29,11 @@ def utc_date(instant: str) -> str:
     return f"date_from_unix_date(int(unix_micros({floor_instant(instant, MICROS_PER_DAY)}) DIV {MICROS_PER_DAY}))"
 
 
+def date_literal(day: date | None) -> str:
+    """A date as SQL. PySpark's own literal fails on years before 1000, which feeds use as placeholders."""
+    return f"DATE '{day}'" if day else "date(NULL)"
+
+
 def now() -> datetime:
     """The current instant. A job takes it once, so that all rows it writes carry the same time."""
     return datetime.now(UTC)

@@ -36,14 +36,16 @@ WITHIN_RECORD = {
 }
 MEASURES = ("price_against_coin", *WITHIN_RECORD)
 
-# Bins are this wide around zero and widen geometrically, so even the extremes of a double fit into BINS.
+# Bins are RESOLUTION wide around zero and widen at a fixed rate, so even the extremes of a double fit into BINS.
 RESOLUTION = 0.01
+WIDENING = 0.25
 BINS = 256
 
 
 def _bin(measure: str) -> str:
     """SQL for the bin of a measure; bin 0 holds the missing values."""
-    return f"nvl(int(4 * asinh(({measure}) / {4 * RESOLUTION}) + {BINS / 2 + 0.5}), 0)"
+    steps = f"signum({measure}) * log1p(abs({measure}) * {WIDENING / RESOLUTION}) / {WIDENING}"
+    return f"nvl(int({steps} + {BINS / 2 + 0.5}), 0)"
 
 
 def _binned(records: DataFrame) -> DataFrame:

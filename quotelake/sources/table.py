@@ -91,7 +91,7 @@ class Table:
         if dates is None:
             return self._read(version, None)
         rows = self._read(version, _partitions_of(dates, version.by_month))
-        return rows.where(self._within(_partitions_of(dates, by_month=False), by_month=False))
+        return rows.where(self._within(set(map(str, dates)), by_month=False)) if version.by_month else rows
 
     def written_since(self, number: int) -> DataFrame:
         """The rows of all partitions that were written after the version with this number."""

@@ -4,14 +4,15 @@ Each record is stored once as a tick. A batch then recomputes the windows around
 stored ones, so redeliveries count once and a window is right whenever its ticks arrive.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.instants import MICROS_PER_HOUR, utc_date
+from quotelake.functions.instants import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 from quotelake.plans.lake import Lake
 from quotelake.plans.records import priced_records, timed_quotes
 from quotelake.session import cached, run_together
@@ -23,6 +24,11 @@ from quotelake.streaming.tables import CANDLES, LATE_TICKS, QUOTED_TICKS, RECEIV
 MAX_DELAY_HOURS = 2
 
 
+def _with_neighbours(dates: Iterable[date]) -> set[date]:
+    numbers = {day.toordinal() + step for day in dates for step in (-1, 0, 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
 @dataclass(frozen=True)
 class Rollup:
     """Windows of ``hours``, a day at most, that start every ``step_hours`` from midnight UTC."""
@@ -42,19 +48,18 @@ class Rollup:
         dates, firsts, lasts = zip(*spans)
         length, step = self.hours * MICROS_PER_HOUR, self.step_hours * MICROS_PER_HOUR
         first_start, last_start = min(firsts) // step * step + step - length, max(lasts) // step * step
-        start_dates = self._across_midnight(set(dates), -1)
 
         store = lake.table(self.ticks)
         store.insert_new(ticks, dates)
-        nearby = store.read(self._across_midnight(start_dates, 1)).where(
+        nearby = store.read(_with_neighbours(dates) if self.hours > self.step_hours else dates).where(
             f"at >= timestamp_micros({first_start}) AND at < timestamp_micros({last_start + length})"
         )
-        # Windows that reach beyond the ticks just read are incomplete here, and the batch did not change them.
-        complete = F.unix_micros(self.start_column).between(first_start, last_start) & F.col("date").isin(start_dates)
-        lake.table(self.windows).upsert(self._summarise(nearby).where(complete), start_dates)
-
-    def _across_midnight(self, dates: set[date], days: int) -> set[date]:
-        return dates | {day + timedelta(days) for day in dates} if self.hours > self.step_hours else dates
+        # Other windows may reach beyond the ticks just read, and the batch did not change them.
+        start = F.unix_micros(self.start_column)
+        days = [first // MICROS_PER_DAY for first in firsts]
+        starts_on_one, ends_on_one = (F.floor(at / MICROS_PER_DAY).isin(days) for at in (start, start + length - step))
+        touched = start.between(first_start, last_start) & (starts_on_one | ends_on_one)
+        lake.table(self.windows).upsert(self._summarise(nearby).where(touched))
 
     def _summarise(self, ticks: DataFrame) -> DataFrame:
         window = F.window("at", f"{self.hours} hours", f"{self.step_hours} hours")

@@ -5,7 +5,8 @@ All of it is made up for the tests, including the access keys and the corrupted
 
 import json
 import math
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
+from itertools import product
 from random import Random
 
 from tests.support import day, hour
@@ -23,6 +24,9 @@ NOT_ARRAYS = [None, "", " ", "null", "7", '"[]"', '{"id": "x"}', "<html>", '[{"i
 INSTANTS = ["2024-03-01T23:59:59.999Z", "2024-03-03T01:00:00+02:00", "2024-03-05T00:00:00Z", "2024-02-29T22:00:00-03:00"]
 NOT_INSTANTS = [None, "unknown", "2024-03-01", "2024-02-30T00:00:00Z", "now", 1709251200]
 
+# What feeds send when they have no time to give.
+PLACEHOLDERS = [datetime(*parts, tzinfo=UTC) for parts in [(1, 1, 2), (1969, 12, 31, 23), (9999, 12, 31, 23, 59, 59)]]
+
 
 class Maker(Random):
     """A seeded source of rows for each table."""
@@ -77,6 +81,9 @@ class Maker(Random):
                 row = self.daily_row(coin, number, self.randint(8, 12), self.choice(SYMBOLS), self.choice(NAMES))
                 row["date"] = self.sometimes(0.04, [None], row["date"])
                 rows.append(row | {"row_id": len(rows), "load_id": load_id, "loaded_at": loaded_at})
+        for load_id, undated in enumerate([date.min, date.max], 100):
+            row = {"coin_id": "new", "date": undated, "price_usd": 2.0, "loaded_at": PLACEHOLDERS[0]}
+            rows.append(row | {"row_id": len(rows), "load_id": load_id})
         return self.with_copies(rows)
 
     def market_records(self) -> list[dict]:
@@ -103,7 +110,16 @@ class Maker(Random):
             rows.append(row)
         crowd = [{"record_id": 3000 + n, "id": f"rare{n}", "market_cap": self.number(n % 3, 0.4)} for n in range(25)]
         nameless = {"record_id": 4000, "dt": day(20)}
-        return self.with_copies(rows + [{"dt": day(1), "received_at": hour(0)} | row for row in [*crowd, nameless]])
+        mistimed = [
+            {"record_id": 2**63 - n, "id": "17", "current_price": n, "received_at": received, "last_updated": quoted}
+            for n, (received, quoted) in enumerate(product(PLACEHOLDERS, repeat=2), 1)
+        ]
+        simultaneous = [
+            {"record_id": 5000 + n, "id": self.choice(COINS), "current_price": 100 + n, "last_updated": hour(7)}
+            for n in range(80)
+        ]
+        special = [*crowd, nameless, *mistimed, *simultaneous]
+        return self.with_copies(rows + [{"dt": day(1), "received_at": hour(0)} | row for row in special])
 
     def element(self, coin: str) -> object:
         fields = {
