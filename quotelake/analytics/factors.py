@@ -15,22 +15,16 @@ from quotelake.functions.values import clamp
 from quotelake.operators.series import return_vectors
 from quotelake.session import materialize
 
-# The most numbers in a block of vectors or of coins. Up to 512 dates, a single pass is exact.
+# The most numbers in a block of vectors. Up to 512 dates, a single pass is exact.
 BLOCK_CELLS = 512 * 512
 TOLERANCE = 1e-11
 
 
-def _unit_rows(batches: Iterator[pd.DataFrame], days: range) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Coins, a block at a time, with their rows of X: zero where there is no return, and of length 1."""
-    height = max(1, BLOCK_CELLS // len(days))
-    for batch in batches:
-        for top in range(0, len(batch), height):
-            coins = batch.iloc[top : top + height]
-            rows = np.zeros((len(coins), len(days)))
-            for row, start, returns in zip(rows, coins["first_day"] - days.start, coins["returns"]):
-                row[start : start + len(returns)] = returns
-            rows = np.nan_to_num(rows, copy=False)
-            yield coins, rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _unit_rows(coins: pd.DataFrame, days: range) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each coin's row of X, of length 1, as the columns that it spans and its values there."""
+    for start, returns in zip(coins["first_day"] - days.start, coins["returns"]):
+        row = np.where(np.isnan(returns), 0, returns)
+        yield slice(start, start + len(row)), row / np.linalg.norm(row)
 
 
 def _multiply(vectors: DataFrame, days: range, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,8 +34,9 @@ def _multiply(vectors: DataFrame, days: range, block: np.ndarray) -> tuple[np.nd
 
     def partial_product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         product = np.zeros(shape)
-        for _, rows in _unit_rows(batches, days):
-            product += rows.T @ np.column_stack([rows @ shared.value, np.ones(len(rows))])
+        for coins in batches:
+            for span, row in _unit_rows(coins, days):
+                product[span] += np.outer(row, np.append(row @ shared.value[span], 1))
         yield pd.DataFrame({"cell": np.arange(product.size), "value": product.ravel()})
 
     partials = vectors.select("first_day", "returns").mapInPandas(partial_product, "cell bigint, value double")
@@ -69,15 +64,16 @@ def _leading_direction(vectors: DataFrame, days: range) -> np.ndarray:
 def factor_loadings(silver: DataFrame, min_returns: int = 20) -> DataFrame:
     """How closely each coin follows the market factor, from -1 to 1. Coins that never move are left out."""
     vectors = materialize(return_vectors(silver, min_returns).where("exists(returns, r -> r <> 0)"), "return-vectors")
-    [[first, end]] = vectors.selectExpr("min(first_day)", "max(first_day + size(returns))").collect()
+    first, end = vectors.selectExpr("min(first_day)", "max(first_day + size(returns))").first()
     if first is None:
         return vectors.selectExpr("coin_id", "n_returns", "double(NULL) AS loading")
     days = range(first, end)
     factor = _leading_direction(vectors, days)
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for coins, rows in _unit_rows(batches, days):
-            yield coins[["coin_id", "n_returns"]].assign(loading=rows @ factor)
+        for coins in batches:
+            loadings = [row @ factor[span] for span, row in _unit_rows(coins, days)]
+            yield coins[["coin_id", "n_returns"]].assign(loading=loadings)
 
     loadings = vectors.mapInPandas(project, "coin_id string, n_returns bigint, loading double")
     return loadings.withColumn("loading", clamp(F.col("loading"), -1.0, 1.0))

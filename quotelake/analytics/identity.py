@@ -66,4 +66,5 @@ def stitched_metrics(silver: DataFrame) -> DataFrame:
     members = priced(silver).join(groups, "coin_id")
     preferred = F.expr("min(struct(coin_id <> current_id, coin_id, price_usd)) AS quote")
     days = members.groupBy("current_id", "date").agg(preferred)
-    return add_metrics(days.selectExpr("current_id AS coin_id", "date", "quote.coin_id AS quoted_as", "quote.price_usd"))
+    stitched = days.selectExpr("current_id AS coin_id", "date", "quote.coin_id AS quoted_as", "quote.price_usd")
+    return add_metrics(stitched)

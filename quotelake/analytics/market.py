@@ -18,8 +18,8 @@ def top_movers(silver: DataFrame, places: int = 10) -> DataFrame:
     moved = daily_returns(silver).where("daily_return <> 0")
     directed = moved.selectExpr("*", "IF(daily_return > 0, 'gainer', 'loser') AS direction")
     position = "row_number() OVER (PARTITION BY date, direction ORDER BY abs(daily_return) DESC, coin_id) AS position"
-    ranked = directed.selectExpr("date", "direction", position, "coin_id", "price_usd", "100 * daily_return AS return_pct")
-    return ranked.where(f"position <= {places}")
+    best = directed.selectExpr("*", position, "100 * daily_return AS return_pct").where(f"position <= {places}")
+    return best.select("date", "direction", "position", "coin_id", "price_usd", "return_pct")
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def most_quoted(records: DataFrame, share: float = 0.005) -> DataFrame:
     second scan counts the candidates, with all other ids in one group, so the reported counts are exact.
     """
     ids = identified(records).select("coin_id")
-    [[candidates]] = ids.freqItems(["coin_id"], share / 2).collect()
+    candidates = ids.freqItems(["coin_id"], share / 2).first()[0]
     counts = ids.groupBy(F.when(F.col("coin_id").isin(candidates), F.col("coin_id")).alias("coin_id")).count()
     totalled = counts.selectExpr("coin_id", "count AS est_rows", "sum(count) OVER () AS total_rows")
     return totalled.where(f"coin_id IS NOT NULL AND est_rows > {share} * total_rows")

@@ -3,7 +3,9 @@
 from quotelake.operators.sql import PRICED, PRICED_RECORDS, RETURNS, metrics_of
 
 _NUMBERED = f"""{PRICED},
-numbered AS (SELECT coin_id, date, price_usd, row_number() OVER (PARTITION BY coin_id ORDER BY date) AS nth FROM priced)"""
+numbered AS (
+    SELECT coin_id, date, price_usd, row_number() OVER (PARTITION BY coin_id ORDER BY date) AS nth FROM priced
+)"""
 _MEMBERS = "members AS (SELECT DISTINCT watchlist_id, unnest(coin_ids) AS coin_id FROM watchlists)"
 _CORRELATION = """
 CASE WHEN min(a.log_return) < max(a.log_return) AND min(b.log_return) < max(b.log_return)

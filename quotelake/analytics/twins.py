@@ -4,6 +4,7 @@ Returns are hashed by the sides of random hyperplanes on which they fall (Charik
 Techniques from Rounding Algorithms", 2002), so similar coins tend to share a bucket and others rarely do.
 Coins live through different dates, so each is hashed once per span of the calendar. Only coins that meet
 in a bucket and have similar fingerprints become candidates, and each candidate is then measured exactly.
+Buckets get finer as coins get more, so only true look-alikes can crowd one, and their pairs are the result.
 """
 
 import math
@@ -22,8 +23,9 @@ from quotelake.session import checkpoint, materialize
 SPAN_DAYS = 40
 SPAN_STEP = SPAN_DAYS // 2
 
-# The chance that one span finds a pair which only just qualifies. Pairs share several spans.
-SPAN_RECALL = 0.9
+# The chance that one span finds a pair which only just qualifies. Even a short overlap has two, giving 94%.
+SPAN_RECALL = 0.75
+MIN_TABLES = 24
 MAX_TABLES = 512
 FINGERPRINT_WORDS = 4
 FINGERPRINT_BITS = 64 * FINGERPRINT_WORDS
@@ -45,8 +47,9 @@ class Hashing:
         needed = -math.log(1 - SPAN_RECALL)
         # Where the tables would grow too many, the buckets grow instead; the recall stays.
         bits = min(coins.bit_length() + 2, int(math.log(needed / MAX_TABLES, agree)))
+        tables = max(math.ceil(needed / agree**bits), MIN_TABLES)
         distance = FINGERPRINT_BITS * (1 - agree)
-        return cls(math.ceil(needed / agree**bits), bits, int(distance + 2 * math.sqrt(distance * agree)))
+        return cls(tables, bits, int(distance + 2 * math.sqrt(distance * agree)))
 
 
 def _spans(first_day: int, returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +101,7 @@ def correlated_pairs(silver: DataFrame, min_correlation: float = 0.95, min_days:
     """
     vectors = materialize(return_vectors(silver, min_days), "return-vectors")
     # Dates that only one coin of a pair has make it look less alike, so patchy data needs a wider search.
-    [[coins, coverage]] = vectors.selectExpr("count(1)", "approx_percentile(n_returns / size(returns), 0.1)").collect()
+    coins, coverage = vectors.selectExpr("count(1)", "approx_percentile(n_returns / size(returns), 0.25)").first()
     hashing = Hashing.tuned(coins, min_correlation * (coverage or 1))
 
     coded = checkpoint(_hashed(vectors, hashing)).selectExpr("*", "posexplode(codes) AS (table, code)")

@@ -10,6 +10,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import catalog
@@ -46,7 +47,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _create(args: Namespace) -> None:
     """Create the silver and gold tables if they are absent."""
-    Lake(_session(args), args.lake, args.daily_partitions).create_tables(args.silver_from, args.gold_from)
+    Lake(_session(args), args.lake, args.large).create_tables(args.silver_from, args.gold_from)
 
 
 def _daily(args: Namespace) -> None:
@@ -127,7 +128,7 @@ def _sql(args: Namespace) -> None:
 
 
 def _superseded(args: Namespace) -> None:
-    """List the folders that no table reads any more. Nothing is removed."""
+    """List the folders and files that no table reads any more. Nothing is removed."""
     for table in catalog.stored_tables(_lake(args)):
         for folder in table.superseded():
             print(folder)
@@ -167,7 +168,7 @@ def build_parser() -> ArgumentParser:
     option = command("create", _create, "lake")
     option("--silver-from", help="existing Parquet data that silver starts from; it is read in place")
     option("--gold-from", help="the same for gold")
-    option("--daily-partitions", action="store_true", help="partition by day instead of by month, for a large lake")
+    option("--large", action="store_true", help="partition by day instead of by month, and compress raw documents")
 
     command("daily", _daily, "lake", "inputs", "date")
     command("catch-up", _catch_up, "lake", "inputs", "range")
@@ -224,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("quotelake").setLevel(logging.INFO)
     try:
         args.run(args)
-    except LakeError as error:
+    except (LakeError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

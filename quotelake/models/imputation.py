@@ -85,6 +85,6 @@ def impute_prices(silver: DataFrame, held_out_days: Collection[int] = (10, 20, 3
     missing = examples.where("surprise IS NULL").withColumn("level", clamp(F.col("bridge") + correction, *LOG_RANGE))
 
     errors = (f"approx_percentile(abs({guess} - truth), 0.5)" for guess in ("level", "carried"))
-    [scores] = missing.where("held_out AND carried IS NOT NULL").selectExpr(*errors).collect()
+    scores = missing.where("held_out AND carried IS NOT NULL").selectExpr(*errors).first()
     estimates = missing.selectExpr(*DAILY_KEY, "held_out", "exp(level) AS estimate")
     return Evaluated(estimates, "median absolute log error of the imputed prices", *scores)

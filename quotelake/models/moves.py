@@ -54,7 +54,7 @@ def forecast_size(silver: DataFrame, test_from: date) -> Evaluated:
     predictions = test.select(*DAILY_KEY, "actual_move", F.least(root * root, F.lit(MAX_MOVE)).alias("predicted_move"))
     median = training.selectExpr("approx_percentile(actual_move, 0.5)").scalar()
     errors = (F.avg(F.abs(guess - F.col("actual_move"))) for guess in (F.col("predicted_move"), median))
-    [scores] = predictions.agg(*errors).collect()
+    scores = predictions.agg(*errors).first()
     return Evaluated(predictions, "mean absolute error of the predicted moves", *scores)
 
 

@@ -1,5 +1,7 @@
 """Clustering coins by how they trade."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.values import is_positive, varies
 from quotelake.models.linear import feature_vector
 from quotelake.operators.series import daily_returns
-from quotelake.session import materialize
+from quotelake.session import materialize, run_together
 
 FEATURES = ("mean_move", "up_share", "log_volume")
 
@@ -25,15 +27,19 @@ def trading_profiles(silver: DataFrame, min_returns: int) -> DataFrame:
     return profiles.where(f"n_returns >= {min_returns}").drop("n_returns")
 
 
-def segment_coins(silver: DataFrame, segments: int = 5, min_returns: int = 20, seed: int = 1) -> DataFrame:
-    """The trading profiles with a ``segment`` from k-means on their standardised features."""
+def segment_coins(silver: DataFrame, segments: int = 5, min_returns: int = 20, starts: int = 3) -> DataFrame:
+    """The trading profiles with a ``segment`` from k-means on their standardised features.
+
+    One run can settle on poor clusters, so several ``starts`` are fitted side by side and the tightest is kept.
+    """
     profiles = materialize(trading_profiles(silver, min_returns), "profiles")
     spreads = (F.when(varies(name), F.stddev_pop(name)) for name in FEATURES)
-    [[coins, *deviations]] = profiles.agg(F.count("*"), *spreads).collect()
+    coins, *deviations = profiles.agg(F.count("*"), *spreads).first()
     if not coins:
         return profiles.withColumn("segment", F.lit(0))
     # Distances do not depend on the origin, so scaling is all that standardising takes.
     scaled = (F.col(name) / deviation if deviation else F.lit(0.0) for name, deviation in zip(FEATURES, deviations))
     points = profiles.select("*", feature_vector(*scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    estimators = [KMeans(k=segments, seed=n, maxIter=100, tol=0.01, predictionCol="segment") for n in range(starts)]
+    models = run_together(silver.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

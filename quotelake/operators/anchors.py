@@ -89,8 +89,9 @@ def add_anchors(ticks: DataFrame, order: Sequence[str], threshold: float) -> Dat
             yield pd.Series(before)
 
     in_order = ticks.repartitionByRange("coin_id", *order).sortWithinPartitions("coin_id", *order)
+    numbered = in_order.withColumns({"stretch": F.spark_partition_id(), "anchor": F.nvl("anchor", "price")})
     # The cuts come from a sample, so they are pinned for the two passes to agree on them.
-    stretches = checkpoint(in_order.withColumns({"stretch": F.spark_partition_id(), "anchor": F.nvl("anchor", "price")}))
+    stretches = checkpoint(numbered)
     # One row per stretch, so the number of tasks bounds the broadcast.
     started = stretches.join(F.broadcast(_anchors_at_cuts(stretches, threshold)), ["stretch", "coin_id"], "left")
     tick = F.struct("coin_id", "price", F.nvl("handed", "anchor").alias("anchor"))

@@ -27,8 +27,8 @@ def range_bounds(rows: DataFrame, value: str) -> list:
     Any bounds give the right result, so they may come from a cheaper frame than the one they are used on.
     """
     ranges = min(RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
-    cuts = ", ".join(f"{i / ranges!r}D" for i in range(1, ranges))
-    [[bounds]] = rows.selectExpr(f"approx_percentile({value}, array({cuts}), {10 * ranges})").collect()
+    cuts = array_of(i / ranges for i in range(1, ranges))
+    bounds = rows.selectExpr(f"approx_percentile({value}, {cuts}, {10 * ranges})").first()[0]
     return sorted(set(bounds or ()))
 
 

@@ -87,28 +87,29 @@ GOLD = TableSpec(
 )
 
 # From this much input on, one day of rows fills files of a good size by itself.
-DAILY_PARTITIONS_FROM_BYTES = 16 * 2**30
+LARGE_FROM_BYTES = 16 * 2**30
 
 
 class Lake:
     """A folder with one sub-folder per table.
 
-    Derived tables are partitioned by month, so that a small lake is not all tiny files. A large lake
-    takes ``daily_partitions``, so that a day's upsert rewrites one day and not a month.
+    Derived tables are partitioned by month, so that a small lake is not all tiny files. A ``large`` lake
+    partitions them by day, so that a day's upsert rewrites no more than that. It also compresses its raw
+    documents, having enough files to keep all cores busy without splitting any.
     """
 
-    def __init__(self, spark: SparkSession, root: str, daily_partitions: bool = False):
-        self.spark, self.root, self.daily_partitions = spark, root.rstrip("/"), daily_partitions
+    def __init__(self, spark: SparkSession, root: str, large: bool = False):
+        self.spark, self.root, self.large = spark, root.rstrip("/"), large
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Lake":
-        """The lake at ``root``, where any new table is partitioned as silver is."""
-        return cls(spark, root, daily_partitions=not cls(spark, root).silver.current().by_month)
+        """The lake at ``root``, which is large if its silver table was created that way."""
+        return cls(spark, root, large=not cls(spark, root).silver.current().by_month)
 
     def table(self, spec: TableSpec) -> Table:
         """The table ``spec`` of this lake. It comes into being with its first write."""
-        if self.daily_partitions:
-            spec = replace(spec, by_month=False)
+        if self.large:
+            spec = replace(spec, by_month=False, write_options={"compression": "gzip"} if spec.format == "json" else {})
         return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
     @property
@@ -134,6 +135,6 @@ class Lake:
 
 
 def scratch_lake(spark: SparkSession, data_dir: str, *inputs: str) -> Lake:
-    """A new, empty lake in the shared folder, partitioned to suit the size of the named input tables."""
+    """A new, empty lake in the shared folder, laid out to suit the size of the named input tables."""
     size = sum(Folder(spark, input_path(data_dir, name)).size() for name in inputs)
-    return Lake(spark, scratch_folder(spark, "lake"), daily_partitions=size >= DAILY_PARTITIONS_FROM_BYTES)
+    return Lake(spark, scratch_folder(spark, "lake"), large=size >= LARGE_FROM_BYTES)

@@ -18,7 +18,7 @@ from quotelake.operators.merge import enforce_key, key_violations_raised, upsert
 from quotelake.schemas import Columns, ddl
 from quotelake.session import cached
 from quotelake.sources.folders import Folder
-from quotelake.sources.versions import Version, latest_version, publish, version_of
+from quotelake.sources.versions import Version, earlier_versions, latest_version, publish, version_of
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -51,6 +51,8 @@ class TableSpec:
     newer_by: tuple[str, ...] = ()
     """The columns by which an upserted row must be no older than the stored one to replace it."""
     format: str = "parquet"
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    """Options for Spark's writer that a reader need not know, such as the compression."""
 
 
 class Table:
@@ -142,10 +144,12 @@ class Table:
         return len(scattered)
 
     def superseded(self) -> list[str]:
-        """The folders that the current version no longer reads, for a retention policy to expire."""
+        """The folders and version files that are no longer read, for a retention policy to expire."""
         version = self.current()
         unread = set(self._folder.matching("write=*/*=*")) - set(self._folders(version, None))
-        return [f"{self.path}/{name}" for name in sorted(unread) if version_of(name) <= version.number]
+        # A folder with a later number may belong to a write that is still running.
+        folders = [name for name in sorted(unread) if version_of(name) <= version.number]
+        return [f"{self.path}/{name}" for name in folders + earlier_versions(self._folder)]
 
     def _partitioning(self, version: Version) -> tuple[str, str]:
         """The name of the partition folders and the SQL that gives a row's partition."""
@@ -240,7 +244,7 @@ class Table:
         write = version.next_write()
         with key_violations_raised(self.spec.name):
             writer = rows.write.partitionBy(name).options(**FORMAT_OPTIONS[self.spec.format])
-            writer.save(f"{self.path}/write={write}", self.spec.format)
+            writer.save(f"{self.path}/write={write}", self.spec.format, **self.spec.write_options)
         written = {folder.rpartition("=")[2] for folder in self._folder.matching(f"write={write}/{name}=*")}
 
         if partitions is None:

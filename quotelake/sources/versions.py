@@ -58,6 +58,11 @@ def latest_version(table: Folder) -> Version | None:
     return Version(**json.loads(table.read_text(f"_versions/{name}"))) if name else None
 
 
+def earlier_versions(table: Folder) -> list[str]:
+    """The files of all versions but the current one."""
+    return table.matching("_versions/*.json")[:-1]
+
+
 def publish(table: Folder, version: Version) -> None:
     """Make ``version`` the current one, unless another job has taken its number."""
     if not table.publish_text(f"_versions/{version.number:08d}.json", json.dumps(asdict(version))):

@@ -27,7 +27,7 @@ def start_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A stream runs in a session of its own, to which all frames of the batch must belong.
-        batch_lake = Lake(batch.sparkSession, lake.root, lake.daily_partitions)
+        batch_lake = Lake(batch.sparkSession, lake.root, lake.large)
         merge_batch(batch_lake, batch)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             for spec in appends_to:

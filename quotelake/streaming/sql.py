@@ -39,7 +39,9 @@ FROM placed GROUP BY ALL"""
 
 PRICE_ALERTS = f"""
 WITH RECURSIVE {PRICED_RECORDS},
-numbered AS (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY received_at, record_id) AS nth FROM priced_records),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY received_at, record_id) AS nth FROM priced_records
+),
 anchors AS (
     SELECT coin_id, nth + 1 AS nth, current_price AS anchor FROM numbered WHERE nth = 1
     UNION ALL

@@ -21,7 +21,12 @@ USABLE_AMOUNTS = [None, False, True, "", [], {}, 0, -7, 1e21, 2.5e-9, "12.5", "
 UNUSABLE_AMOUNTS = ["n/a", "1,204.5", " ", "true", "[]", "1d", "0x1p3", [1], [None], {"usd": 1}]
 NOT_OBJECTS = [None, 7, "text", '{"id": "quoted"}', True, [], [{"id": "inner"}]]
 NOT_ARRAYS = [None, "", " ", "null", "7", '"[]"', '{"id": "x"}', "<html>", '[{"id": "x"', "[] []", "[]]", "[],1"]
-INSTANTS = ["2024-03-01T23:59:59.999Z", "2024-03-03T01:00:00+02:00", "2024-03-05T00:00:00Z", "2024-02-29T22:00:00-03:00"]
+INSTANTS = [
+    "2024-03-01T23:59:59.999Z",
+    "2024-03-03T01:00:00+02:00",
+    "2024-03-05T00:00:00Z",
+    "2024-02-29T22:00:00-03:00",
+]
 NOT_INSTANTS = [None, "unknown", "2024-03-01", "2024-02-30T00:00:00Z", "now", 1709251200]
 
 # What feeds send when they have no time to give.
@@ -61,7 +66,8 @@ class Maker(Random):
             price, labels = 10.0, (self.choice(SYMBOLS), self.choice(NAMES))
             first, last = (-80, 25) if coin in COINS[::2] else sorted(self.sample(range(-80, 25), 2))
             for number in range(first, last + 1):
-                price = {"flat": 0.1, "pegged": self.choice([0.99, 1, 1.01])}.get(coin, price * self.choice([0.8, 1, 1.25]))
+                steady = {"flat": 0.1, "pegged": self.choice([0.99, 1, 1.01])}
+                price = steady.get(coin, price * self.choice([0.8, 1, 1.25]))
                 labels = self.sometimes(0.03, [(self.choice(SYMBOLS), self.choice(NAMES))], labels)
                 if number != -40 and self.random() > 0.06:
                     row = self.daily_row(coin, number, round(price, 6), *labels)
@@ -77,7 +83,8 @@ class Maker(Random):
         for load_id in self.sample(range(100), 60):
             loaded_at = hour(self.randint(0, 4))
             for _ in range(self.randint(1, 5)):
-                coin, number = self.sometimes(0.04, [None], self.choice([*COINS[:4], "new"])), self.choice(range(-80, 41, 20))
+                coin = self.sometimes(0.04, [None], self.choice([*COINS[:4], "new"]))
+                number = self.choice(range(-80, 41, 20))
                 row = self.daily_row(coin, number, self.randint(8, 12), self.choice(SYMBOLS), self.choice(NAMES))
                 row["date"] = self.sometimes(0.04, [None], row["date"])
                 rows.append(row | {"row_id": len(rows), "load_id": load_id, "loaded_at": loaded_at})
@@ -145,7 +152,8 @@ class Maker(Random):
     def fetches(self) -> tuple[list[dict], list[dict]]:
         log, responses = [], []
         for fetch_id in [*range(-3, 220), 2**40, 2**62]:
-            fetch = {"fetch_id": fetch_id, "watchlist_id": self.randint(0, 14), "dt": day(self.choice([-1, 0, 1, 3, 4]))}
+            watchlist_id, dt = self.randint(0, 14), day(self.choice([-1, 0, 1, 3, 4]))
+            fetch = {"fetch_id": fetch_id, "watchlist_id": watchlist_id, "dt": dt}
             asked = hour(self.randint(0, 5))
             spellings = [asked.isoformat(), asked.strftime("%Y-%m-%dT%H:%M:%S.000Z"), "yesterday", ""]
             entry = {

@@ -7,6 +7,7 @@ import pytest
 
 from quotelake.analytics import factors, indicators, queries, sketches, sql
 from quotelake.analytics.benchmarks import betas, cross_rates
+from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, day, frame, price_rows, record, run_sql, values, write_table
 
 
@@ -96,7 +97,7 @@ def test_correlated_pairs_that_are_hard_to_find(spark, tmp_path, kind):
         if kind == "short overlap":
             first, second = first[: 62 + number % 50], second[number % 50 :]
         rows += [row for row in first + second if kind != "patchy" or random.random() > 0.12]
-    write_table(tmp_path / "daily_market.parquet", "daily_market", rows)
+    write_table(tmp_path / "daily_market.parquet", "daily_market", rows + awkward_tables()["daily_market"])
     assert_nearly_all_pairs_found(spark, str(tmp_path))
 
 

@@ -1,7 +1,9 @@
 """Landing responses and their metadata. The access key and the broken bodies are made up for the tests."""
 
+import pytest
+
 from quotelake.plans.bronze import archive_responses, land_responses, write_manifest
-from quotelake.plans.lake import MANIFEST, REFUSED_RESPONSES
+from quotelake.plans.lake import MANIFEST, REFUSED_RESPONSES, Lake
 from tests.support import day, files_under, frame, hour, log_entry, quotes, response, settings, values
 
 
@@ -9,11 +11,15 @@ def land(lake, *responses):
     return land_responses(lake, frame(lake.spark, "market_snapshots", responses))
 
 
-def test_a_document_is_stored_exactly_as_it_came(lake):
+@pytest.mark.parametrize(("large", "suffix"), [(False, ".json"), (True, ".json.gz")])
+def test_a_document_is_stored_exactly_as_it_came(spark, tmp_path, large, suffix):
+    lake = Lake(spark, str(tmp_path), large)
     text = ' \r\n[ {"id": "café \\u00e9 \U0001f600  ",\n\t"price": 1.50E+1} ]\n'
     land(lake, response(1, text))
     assert values(lake.bronze.read(), "dt", "landed_at", "payload") == [(day(0), hour(1), text)]
-    assert "/dt=2024-03-01/" in lake.bronze.read().inputFiles()[0]
+    [file] = lake.bronze.read().inputFiles()
+    assert "/dt=2024-03-01/" in file
+    assert file.endswith(suffix)
 
 
 def test_a_rerun_replaces_only_its_own_document(lake):
@@ -40,6 +46,7 @@ def test_the_archive_keeps_every_response_once(spark, lake):
 
 
 def test_no_query_string_reaches_the_files_of_the_manifest(spark, lake):
+    # The key is made up for the test.
     entry = log_entry(1, url="https://host.example/markets?ids=a&key=MADE-UP-KEY")
     with settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
         write_manifest(lake, frame(spark, "fetch_log", [entry, entry]))
@@ -51,7 +58,8 @@ def test_no_query_string_reaches_the_files_of_the_manifest(spark, lake):
 def test_the_manifest_keeps_the_latest_success_of_either_mode(spark, lake):
     write_manifest(lake, frame(spark, "fetch_log", [log_entry(1), log_entry(2, day(1))]))
     replay = log_entry(3, mode="mock", status_code=None, loaded_from="/saved.json", coins=["b", None, "a"])
-    write_manifest(lake, frame(spark, "fetch_log", [replay, log_entry(4, status_code=429), log_entry(5, status_code=None)]))
+    failures = [log_entry(4, status_code=429), log_entry(5, status_code=None)]
+    write_manifest(lake, frame(spark, "fetch_log", [replay, *failures]))
     assert values(lake.table(MANIFEST).read(), "fetch_id", "mode", "requested_at", "loaded_from", "coins") == [
         (2, "api", hour(2), None, None),
         (3, "mock", hour(3), "/saved.json", ["b", None, "a"]),

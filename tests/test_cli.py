@@ -33,7 +33,7 @@ def run(spark, lake, tmp_path, monkeypatch, capsys):
 
 
 def test_the_life_of_a_lake(run, lake, tmp_path):
-    run(f"create LAKE --daily-partitions --silver-from {tmp_path}/daily_market.parquet")
+    run(f"create LAKE --large --silver-from {tmp_path}/daily_market.parquet")
     assert run("daily LAKE INPUTS --date 2024-03-01") == "1 rows upserted; responses refused: none\n"
     assert "no row for 2024-03-02" in run("catch-up LAKE INPUTS --first 2024-03-02")
     assert run("correct LAKE INPUTS") == "1 rows upserted; 0 loads refused\n"
@@ -50,6 +50,8 @@ def test_the_life_of_a_lake(run, lake, tmp_path):
 def test_a_refusal_ends_with_a_message_and_status_1(run, caplog):
     run("daily LAKE INPUTS --date 2024-03-02", status=1)
     assert "there is no payload for 2024-03-02" in caplog.text
+    run("query validate_requests INPUTS", status=1)
+    assert "watchlists.parquet" in caplog.text
 
 
 def test_responses_come_from_files_too(run, lake, tmp_path):

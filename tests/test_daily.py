@@ -57,9 +57,9 @@ def test_one_date_fills_every_layer_and_reports_what_it_did(lake, fetches):
     assert values(lake.gold.read(), "coin_id", "ma_30", "updated_at") == [("a", 20.0, hour(30)), ("b", 1.0, hour(30))]
 
 
-@pytest.mark.parametrize("daily_partitions", [False, True])
-def test_dates_may_run_in_any_order_and_again(spark, tmp_path, fetches, daily_partitions):
-    lake = Lake(spark, str(tmp_path), daily_partitions)
+@pytest.mark.parametrize("large", [False, True])
+def test_dates_may_run_in_any_order_and_again(spark, tmp_path, fetches, large):
+    lake = Lake(spark, str(tmp_path), large)
     for number in (0, 3, -1, 0):
         run_daily(lake, *fetches, day(number))
     assert gold_of(lake) == FINAL_GOLD

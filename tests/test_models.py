@@ -16,7 +16,32 @@ from quotelake.models.moves import forecast_size, predict_direction
 from quotelake.models.queries import DEFAULT_CUT_OFF, DEFAULT_TEST_FROM
 from quotelake.models.segments import FEATURES
 from quotelake.sources.inputs import read_input
-from tests.support import assert_same_rows, day, frame, price_rows, run_sql, values
+from tests.awkward import BROKEN_NUMBERS
+from tests.support import assert_same_rows, day, frame, price_rows, record, run_sql, values, write_table
+
+
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory):
+    """A small market with something to learn, and with gaps and broken values in one row of 25.
+
+    Coins differ in how much they move, all tend to carry on, and every third one fades and vanishes.
+    """
+    random, rows = np.random.default_rng(7), []
+    market = random.normal(0, 0.02, 122)
+    for number in range(90):
+        noise = market + random.normal(0, 0.005 * 2 ** (number % 5), 122)
+        prices = np.exp(np.cumsum(noise + 0.5 * np.append(0, noise[:-1])))
+        lifetime = 35 + 2 * number % 70 if number % 3 == 0 else math.inf
+        for age, row in enumerate(price_rows(f"coin{number}", prices.tolist(), -91)):
+            volume = row["price_usd"] * 10 ** (number % 4 + 3) * min(1, (lifetime - age) / 25) ** 3
+            row |= {"volume_24h_usd": volume, "market_cap_usd": row["price_usd"] * 1e7}
+            if random.random() < 0.02:
+                row[random.choice(["price_usd", "volume_24h_usd"])] = random.choice(BROKEN_NUMBERS)
+            if age < lifetime and random.random() > 0.02:
+                rows.append(row)
+    folder = tmp_path_factory.mktemp("planted")
+    write_table(folder / "daily_market.parquet", "daily_market", rows)
+    return str(folder)
 
 
 def beside_truth(predictions, data_dir, statement, *exact):
@@ -44,7 +69,7 @@ def assert_same_predictions(one, other, *columns):
     assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], rel=1e-8)
 
 
-@pytest.mark.parametrize(("tables", "share"), [("sample_dir", 1.0), ("large_dir", 0.95)])
+@pytest.mark.parametrize(("tables", "share"), [("planted_dir", 0.95), ("sample_dir", 1.0), ("large_dir", 0.95)])
 def test_predicted_moves_beat_the_median(spark, request, tables, share):
     data_dir = request.getfixturevalue(tables)
     result = forecast_size(read_input(spark, data_dir, "daily_market"), DEFAULT_TEST_FROM)
@@ -54,7 +79,7 @@ def test_predicted_moves_beat_the_median(spark, request, tables, share):
     assert (result.score, result.baseline) == pytest.approx((error, baseline), rel=1e-3)
 
 
-@pytest.mark.parametrize(("tables", "least"), [("sample_dir", 0.5), ("large_dir", 0.55)])
+@pytest.mark.parametrize(("tables", "least"), [("planted_dir", 0.6), ("sample_dir", 0.5), ("large_dir", 0.55)])
 def test_predicted_directions_beat_chance(spark, request, tables, least):
     data_dir = request.getfixturevalue(tables)
     result = predict_direction(read_input(spark, data_dir, "daily_market"), DEFAULT_TEST_FROM)
@@ -63,13 +88,15 @@ def test_predicted_directions_beat_chance(spark, request, tables, least):
     assert result.score == pytest.approx(roc_by_ranks(rows.prob_up, rows.went_up), abs=1e-3)
 
 
-def test_vanishing_coins_get_higher_risks(spark, large_dir):
-    result = predict_vanishing(read_input(spark, large_dir, "daily_market"), DEFAULT_CUT_OFF)
-    rows = beside_truth(result.predictions, large_dir, sql.ACTIVE_COINS, "coin_id", "vanished")
+@pytest.mark.parametrize("tables", ["planted_dir", "large_dir"])
+def test_vanishing_coins_get_higher_risks(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    result = predict_vanishing(read_input(spark, data_dir, "daily_market"), DEFAULT_CUT_OFF)
+    rows = beside_truth(result.predictions, data_dir, sql.ACTIVE_COINS, "coin_id", "vanished")
     assert roc_by_ranks(rows.risk, rows.vanished) >= 0.75
 
 
-@pytest.mark.parametrize(("tables", "share"), [("sample_dir", 1.0), ("large_dir", 0.85)])
+@pytest.mark.parametrize(("tables", "share"), [("planted_dir", 0.85), ("sample_dir", 1.0), ("large_dir", 0.85)])
 def test_imputed_prices_beat_repeating_the_last_one(spark, request, tables, share):
     data_dir = request.getfixturevalue(tables)
     estimates = queries.impute_missing_prices(spark, data_dir)
@@ -128,7 +155,7 @@ def test_estimates_do_not_depend_on_the_held_out_prices(spark, sample_dir):
     assert_same_predictions(*(impute_prices(rows).predictions for rows in variants), "coin_id", "date", "estimate")
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+@pytest.mark.parametrize("tables", ["planted_dir", "sample_dir", "large_dir"])
 def test_segments_are_five_tight_clusters(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = beside_truth(queries.coin_segments(spark, data_dir), data_dir, sql.TRADING_PROFILES, "coin_id", *FEATURES)
@@ -158,6 +185,14 @@ def test_corrupted_records_score_higher_and_name_their_fault(spark, sample_dir):
     assert list(rows.main_reason[kinds == 3].mode()) == ["quote_age"]
 
 
+def test_the_further_a_price_is_off_the_higher_its_score(spark):
+    prices = [1.0] * 200 + [10.0, 1000.0, None, math.nan, -1.0]
+    records = [record(n, "a", price) for n, price in enumerate(prices)]
+    scored = values(score_records(frame(spark, "market_records", records * 2)), "record_id", "main_reason", "score")
+    assert [reason for _, reason, _ in scored] == [None] * 200 + ["price_against_coin"] * 5
+    assert 0 == scored[0][2] < scored[200][2] < scored[201][2]
+
+
 def test_awkward_records_all_get_a_finite_score(spark, awkward_dir):
     scores = values(queries.quote_anomaly_scores(spark, awkward_dir), "record_id", "score")
     assert len(scores) == read_input(spark, awkward_dir, "market_records").select("record_id").distinct().count()

@@ -26,7 +26,8 @@ def replay_of(fetch_id, path, coins=None):
 
 
 def test_a_replay_takes_all_records_whatever_was_asked_for(spark, lake, saved):
-    entries = [replay_of(1, saved / "a+b.json", ["a", None, "c"]), replay_of(2, f"file://{saved}/a+b.json"), log_entry(3)]
+    path = saved / "a+b.json"
+    entries = [replay_of(1, path, ["a", None, "c"]), replay_of(2, f"file://{path}"), log_entry(3)]
     replay_saved_responses(lake, frame(spark, "fetch_log", entries + entries), str(saved))
     assert values(lake.table(REPLAYED).read(), "date", "coin_id", "price_usd", "requested") == [
         (day(1), "a", 1.0, True),
@@ -64,7 +65,8 @@ def test_a_bad_replay_writes_nothing(lake, saved, name, coins, error):
 
 
 def test_a_store_of_date_folders_is_imported_with_its_metadata(spark, lake, tmp_path):
-    metadata = {"mode": "api", "requested_at_utc": hour(1).isoformat(), "status_code": 200, "url": "https://h?key=MADE-UP"}
+    url = "https://host.example"
+    metadata = {"mode": "api", "requested_at_utc": hour(1).isoformat(), "status_code": 200, "url": f"{url}?key=MADE-UP"}
     for number, price in enumerate([4, 5]):
         folder = tmp_path / "store" / f"dt={day(number)}"
         folder.mkdir(parents=True)
@@ -72,4 +74,4 @@ def test_a_store_of_date_folders_is_imported_with_its_metadata(spark, lake, tmp_
         (folder / "meta.json").write_text(json.dumps(metadata, indent=1))
     catch_up(lake, *read_dated_files(spark, str(tmp_path / "store"), "market.json", "meta.json"))
     assert values(lake.gold.read(), "date", "return_1d_pct") == [(day(0), None), (day(1), 25.0)]
-    assert values(lake.table(MANIFEST).read(), "dt", "url") == [(day(0), "https://h"), (day(1), "https://h")]
+    assert values(lake.table(MANIFEST).read(), "dt", "url") == [(day(0), url), (day(1), url)]

@@ -105,7 +105,7 @@ def test_stops_restarts_and_redeliveries_do_not_change_the_result(lake, tmp_path
 
 @pytest.mark.parametrize("stream", ["candles", "averages"])
 def test_windows_are_whole_when_batches_cover_different_days(spark, tmp_path, stream):
-    lake, inbox = Lake(spark, str(tmp_path / "lake"), daily_partitions=True), tmp_path / "inbox"
+    lake, inbox = Lake(spark, str(tmp_path / "lake"), large=True), tmp_path / "inbox"
     batches = [[0, 5.5, 23.75, 47, 72], [24], [23.5], [6, 71.5]]
     for number, hours in enumerate(batches):
         deliver(inbox, "market_records", [record(10 * number + n, "a", 1.0 + at, at) for n, at in enumerate(hours)])

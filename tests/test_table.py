@@ -91,7 +91,7 @@ def test_a_write_and_a_read_open_only_their_own_partitions(spark, silver):
 
 
 @pytest.mark.parametrize("write", [Table.upsert, Table.insert_new])
-@pytest.mark.parametrize("row", [(None, day(0), 1.0), ("c", None, 1.0), ("b", day(0), 2.0)], ids=["id", "date", "twice"])
+@pytest.mark.parametrize("row", [(None, day(0), 1.0), ("c", None, 1.0), ("b", day(0), 2.0)])
 def test_a_null_or_repeated_key_is_refused_whole(spark, lake, write, row):
     broken = frame(spark, PRICES, [("b", day(0), 2.0), row])
     with pytest.raises(KeyViolation):
@@ -158,12 +158,13 @@ def test_appended_rows_are_compacted_and_the_old_folders_listed(spark, silver):
     for price, coins in enumerate(["a", "ab", "bc"]):
         silver.insert_new(frame(spark, PRICES, [(coin, day(0), float(price)) for coin in coins]))
     scattered, expected = silver.read(), [("a", day(0), 0.0), ("b", day(0), 1.0), ("c", day(0), 2.0)]
-    assert silver.superseded() == []
+    assert [Path(path).name for path in silver.superseded()] == ["00000001.json", "00000002.json"]
     assert [silver.compact(), silver.compact()] == [1, 0]
     assert prices(silver) == values(scattered, "coin_id", "date", "price_usd") == expected
     [current] = silver.read().inputFiles()
-    assert len(silver.superseded()) == 3
-    assert all(Path(folder).is_dir() and folder not in current for folder in silver.superseded())
+    folders = [path for path in silver.superseded() if Path(path).is_dir()]
+    assert len(folders) == 3
+    assert not any(folder in current for folder in folders)
 
 
 def test_a_table_without_partitions(spark, lake):
@@ -176,10 +177,10 @@ def test_a_table_without_partitions(spark, lake):
 
 def test_a_reopened_lake_keeps_its_partitioning(spark, tmp_path):
     root = str(tmp_path / "a lake, with spaces")
-    Lake(spark, root, daily_partitions=True).create_tables()
+    Lake(spark, root, large=True).create_tables()
     Lake(spark, root).silver.upsert(frame(spark, PRICES, [("a", day(1), 1.0)]))
     reopened = Lake.open(spark, root)
-    assert reopened.daily_partitions
+    assert reopened.large
     assert "/date=2024-03-02/" in reopened.silver.read().inputFiles()[0]
 
 
