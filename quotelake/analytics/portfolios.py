@@ -31,10 +31,13 @@ def portfolio_values(watchlists: DataFrame, silver: DataFrame, worst: float = -0
 def held_correlations(watchlists: DataFrame, silver: DataFrame, min_days: int = 20) -> DataFrame:
     """The return correlation of the coins that stand together on a list, and on how many lists they do.
 
-    Coins with too short a history are dropped before any pair is formed, and a pair is measured once
-    however many lists hold it.
+    The pairs are the result, so they must all be formed, but no more often than need be: lists with the same
+    coins are folded into one first, coins with too short a history are dropped, and each pair is measured once.
     """
     vectors = materialize(return_vectors(silver, min_days), "return-vectors")
-    members = join_lookup(watchlist_members(watchlists), vectors, ["coin_id"], "left_semi")
-    pairs = meetings(members, "watchlist_id").groupBy("coin_a", "coin_b").agg(F.expr("count(1) AS watchlists"))
+    lists = watchlists.groupBy(F.sort_array(F.array_distinct("coin_ids")).alias("coin_ids")).agg(
+        F.expr("min(watchlist_id) AS watchlist_id"), F.expr("count(1) AS copies")
+    )
+    members = join_lookup(watchlist_members(lists, "copies"), vectors, ["coin_id"], "left_semi")
+    pairs = meetings(members, "watchlist_id").groupBy("coin_a", "coin_b").agg(F.expr("sum(copies_a) AS watchlists"))
     return correlate(pairs, vectors).where(f"n_days >= {min_days}")

@@ -45,7 +45,9 @@ def join_salted(
     slices = F.broadcast(hottest.selectExpr(*keys, f"least(ceil(count / {rows_per_slice}), {most}) AS _slices"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(slices, keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_slices")
+        sliced = side.join(slices, keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_slices")
+        # Left to itself, Spark would broadcast a small side or merge its partitions, and so undo the salt.
+        return sliced.repartition(most, *keys, "_salt")
 
     left = salted(rows, f"pmod(xxhash64({spread_by}), nvl(_slices, 1))")
     right = salted(partners, "explode(sequence(0L, nvl(_slices, 1) - 1))")

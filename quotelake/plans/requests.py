@@ -42,9 +42,9 @@ def check_watchlists(watchlists: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_members(watchlists: DataFrame) -> DataFrame:
-    """One row per watchlist and distinct coin on it."""
-    members = watchlists.selectExpr("watchlist_id", "explode(array_distinct(coin_ids)) AS coin_id")
+def watchlist_members(watchlists: DataFrame, *carried: str) -> DataFrame:
+    """One row per watchlist and distinct coin on it, with any ``carried`` columns of the list."""
+    members = watchlists.selectExpr("watchlist_id", *carried, "explode(array_distinct(coin_ids)) AS coin_id")
     return members.where("coin_id IS NOT NULL")
 
 

@@ -172,11 +172,12 @@ class Maker(Random):
         return self.with_copies(log), responses
 
     def watchlists(self) -> list[dict]:
+        recurring = [None, [], [None], COINS, COINS[::-1] * 2]
         return [
             {
                 "watchlist_id": watchlist_id,
                 "vs_currency": self.sometimes(0.3, ["USD", "eur", None], "usd"),
-                "coin_ids": self.sometimes(0.2, [None, [], [None]], self.choices([*COINS, "unknown", None], k=8)),
+                "coin_ids": self.sometimes(0.4, recurring, self.choices([*COINS, "unknown", None], k=8)),
             }
             for watchlist_id in range(2, 40)
         ]
