@@ -101,7 +101,7 @@ def correlated_pairs(silver: DataFrame, min_correlation: float = 0.95, min_days:
     """
     vectors = materialize(return_vectors(silver, min_days), "return-vectors")
     # Dates that only one coin of a pair has make it look less alike, so patchy data needs a wider search.
-    coins, coverage = vectors.selectExpr("count(1)", "approx_percentile(n_returns / size(returns), 0.25)").first()
+    coins, coverage = vectors.selectExpr("count(1)", "approx_percentile(n_returns / size(returns), 0.25, 100)").first()
     hashing = Hashing.tuned(coins, min_correlation * (coverage or 1))
 
     coded = checkpoint(_hashed(vectors, hashing)).selectExpr("*", "posexplode(codes) AS (table, code)")

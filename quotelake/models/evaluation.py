@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,11 @@ class Evaluated:
         return self.predictions
 
 
+def median(value: str) -> Column:
+    """Aggregate: the median to within a thousandth of its rank, which keeps each task's sketch small."""
+    return F.expr(f"approx_percentile({value}, 0.5, 1000)")
+
+
 def area_under_roc(predictions: DataFrame, chance: str, outcome: str) -> float | None:
     """How often a true ``outcome`` was given a higher ``chance`` than a false one, ties counting half."""
     steps = predictions.groupBy(F.expr(f"floor({chance} * {CHANCE_STEPS})")).agg(

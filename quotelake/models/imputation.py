@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import clamp, log_or_null
-from quotelake.models.evaluation import Evaluated
+from quotelake.models.evaluation import Evaluated, median
 from quotelake.models.linear import fit_value
 from quotelake.operators.series import BY_DATE
 from quotelake.schemas import DAILY_KEY
@@ -84,7 +84,7 @@ def impute_prices(silver: DataFrame, held_out_days: Collection[int] = (10, 20, 3
     correction = fit_value(examples.where("surprise IS NOT NULL"), FEATURES, "surprise")
     missing = examples.where("surprise IS NULL").withColumn("level", clamp(F.col("bridge") + correction, *LOG_RANGE))
 
-    errors = (f"approx_percentile(abs({guess} - truth), 0.5)" for guess in ("level", "carried"))
-    scores = missing.where("held_out AND carried IS NOT NULL").selectExpr(*errors).first()
+    errors = (median(f"abs({guess} - truth)") for guess in ("level", "carried"))
+    scores = missing.where("held_out AND carried IS NOT NULL").agg(*errors).first()
     estimates = missing.selectExpr(*DAILY_KEY, "held_out", "exp(level) AS estimate")
     return Evaluated(estimates, "median absolute log error of the imputed prices", *scores)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import clamp
-from quotelake.models.evaluation import Evaluated, area_under_roc
+from quotelake.models.evaluation import Evaluated, area_under_roc, median
 from quotelake.models.linear import fit_chance, fit_value
 from quotelake.operators.series import BY_DATE, daily_returns
 from quotelake.schemas import DAILY_KEY
@@ -52,8 +52,8 @@ def forecast_size(silver: DataFrame, test_from: date) -> Evaluated:
 
     root = F.greatest(fit_value(training, features, "root"), F.lit(0.0))
     predictions = test.select(*DAILY_KEY, "actual_move", F.least(root * root, F.lit(MAX_MOVE)).alias("predicted_move"))
-    median = training.selectExpr("approx_percentile(actual_move, 0.5)").scalar()
-    errors = (F.avg(F.abs(guess - F.col("actual_move"))) for guess in (F.col("predicted_move"), median))
+    baseline = training.agg(median("actual_move")).scalar()
+    errors = (F.avg(F.abs(guess - F.col("actual_move"))) for guess in (F.col("predicted_move"), baseline))
     scores = predictions.agg(*errors).first()
     return Evaluated(predictions, "mean absolute error of the predicted moves", *scores)
 

@@ -19,17 +19,19 @@ MAX_RANGES = 8192
 
 # Ranges are hashed to tasks, so it takes several per task to load them evenly.
 RANGES_PER_TASK = 4
+SAMPLES_PER_RANGE = 40
 
 
 def range_bounds(rows: DataFrame, value: str) -> list:
     """Ascending bounds that cut the finite number ``value`` into ranges of about equal size.
 
-    Any bounds give the right result, so they may come from a cheaper frame than the one they are used on.
+    Any bounds give the right result, so they may come from a cheaper frame than the one they are used on. They
+    are read off a sample of fixed size; a percentile sketch from every task would swamp the one that merges them.
     """
-    ranges = min(RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
-    cuts = array_of(i / ranges for i in range(1, ranges))
-    bounds = rows.selectExpr(f"approx_percentile({value}, {cuts}, {10 * ranges})").first()[0]
-    return sorted(set(bounds or ()))
+    wanted = SAMPLES_PER_RANGE * min(RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    sample = rows.select(value).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    ordered = sorted(number for (number,) in sample.collect())
+    return sorted(set(ordered[::SAMPLES_PER_RANGE]))
 
 
 def _add_range(rows: DataFrame, value: str, row_id: str, bounds: Sequence) -> DataFrame:

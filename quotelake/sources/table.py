@@ -125,11 +125,13 @@ class Table:
             else:
                 self._write(version, new, partitions, append=True)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` fall into with ``combine(their stored rows, rows)``."""
         version = self.current()
         with self._touched(version, rows, None) as (rows, partitions):
-            self._write(version, self._checked(combine(self._read(version, partitions), rows)), partitions)
+            self._write(version, self._checked(combine(self._read(version, partitions), rows)), partitions, notes)
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace all rows with ones that were derived from keyed tables, and so need no check of their key."""

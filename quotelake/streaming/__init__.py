@@ -2,5 +2,5 @@
 
 A correction may come months late and still counts, so no watermark could ever release Spark's own state.
 The jobs keep their state in the lake's tables instead, and each micro-batch opens only the partitions
-that it falls into. Every batch is idempotent, so repeating one after a stop changes nothing.
+that it falls into. A batch that is repeated after a stop finishes its writes and doubles nothing.
 """

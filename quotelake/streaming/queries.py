@@ -48,7 +48,7 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low and close prices per coin, without the records that came late."""
     lake = scratch_lake(spark, data_dir, "market_records")
     windows.keep_candles(lake, stream_input(spark, data_dir, "market_records")).awaitTermination()
-    return lake.table(tables.CANDLES).read().drop("date")
+    return lake.table(tables.CANDLES).read().select(*tables.CANDLE)
 
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:

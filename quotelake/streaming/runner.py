@@ -11,6 +11,12 @@ from quotelake.sources.table import TableSpec
 BATCHES_PER_COMPACTION = 32
 
 
+def _compact_if_due(lake: Lake, tables: Sequence[TableSpec], batch_id: int) -> None:
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        for spec in tables:
+            lake.table(spec).compact()
+
+
 def start_stream(
     lake: Lake,
     name: str,
@@ -29,9 +35,7 @@ def start_stream(
         # A stream runs in a session of its own, to which all frames of the batch must belong.
         batch_lake = Lake(batch.sparkSession, lake.root, lake.large)
         merge_batch(batch_lake, batch)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            for spec in appends_to:
-                batch_lake.table(spec).compact()
+        _compact_if_due(batch_lake, appends_to, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)

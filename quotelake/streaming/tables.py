@@ -33,23 +33,21 @@ DISTINCT_QUOTES = _dated("distinct_quotes", {**QUOTE, "record_id": "bigint"}, *Q
 
 # A price and the instant by which it is put into windows.
 TICK = {"record_id": "bigint", "coin_id": "string", "at": "timestamp", "price": "double"}
-QUOTED_TICKS = _dated("quoted_ticks", TICK, "record_id")
-RECEIVED_TICKS = _dated("received_ticks", TICK, "record_id")
+QUOTED_TICKS = _dated("quoted_ticks", {**TICK, "stored_by": "bigint"}, "record_id")
+RECEIVED_TICKS = _dated("received_ticks", {**TICK, "stored_by": "bigint"}, "record_id")
 LATE_TICKS = _dated("late_ticks", {**TICK, "received_at": "timestamp"}, "record_id")
-CANDLES = _dated(
-    "hourly_candles",
-    {
-        "coin_id": "string",
-        "hour_start": "timestamp",
-        "open_price": "double",
-        "high_price": "double",
-        "low_price": "double",
-        "close_price": "double",
-        "records": "bigint",
-    },
-    "coin_id",
-    "hour_start",
-)
+CANDLE = {
+    "coin_id": "string",
+    "hour_start": "timestamp",
+    "open_price": "double",
+    "high_price": "double",
+    "low_price": "double",
+    "close_price": "double",
+    "records": "bigint",
+}
+# Which ticks opened and closed a candle, so that later ones can be merged into it.
+CANDLE_ENDS = dict.fromkeys(("first_tick", "last_tick"), "struct<at:timestamp,record_id:bigint>")
+CANDLES = _dated("hourly_candles", CANDLE | CANDLE_ENDS, "coin_id", "hour_start")
 SLIDING_AVERAGES = _dated(
     "sliding_averages",
     {"coin_id": "string", "window_start": "timestamp", "records": "bigint", "avg_price": "double"},

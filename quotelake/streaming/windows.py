@@ -1,21 +1,20 @@
 """Prices summarised per coin and time window: hourly candles and a sliding daily average.
 
-Each record is stored once as a tick. A batch then recomputes the windows around its own ticks from the
-stored ones, so redeliveries count once and a window is right whenever its ticks arrive.
+Each record is stored once as a tick, which weeds out redeliveries. Only the new ticks are then summarised and
+merged into the stored windows, so a window is right whenever its ticks arrive and is never recomputed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.instants import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
+from quotelake.functions.instants import MICROS_PER_HOUR, utc_date
 from quotelake.plans.lake import Lake
 from quotelake.plans.records import priced_records, timed_quotes
-from quotelake.session import cached, run_together
+from quotelake.session import run_together
 from quotelake.sources.table import TableSpec
 from quotelake.streaming.runner import start_stream
 from quotelake.streaming.tables import CANDLES, LATE_TICKS, QUOTED_TICKS, RECEIVED_TICKS, SLIDING_AVERAGES
@@ -24,71 +23,72 @@ from quotelake.streaming.tables import CANDLES, LATE_TICKS, QUOTED_TICKS, RECEIV
 MAX_DELAY_HOURS = 2
 
 
-def _with_neighbours(dates: Iterable[date]) -> set[date]:
-    numbers = {day.toordinal() + step for day in dates for step in (-1, 0, 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
-
-
 @dataclass(frozen=True)
 class Rollup:
-    """Windows of ``hours``, a day at most, that start every ``step_hours`` from midnight UTC."""
+    """Windows of one ``length`` that start at every ``step`` from midnight UTC."""
 
     ticks: TableSpec
     windows: TableSpec
     start_column: str
-    hours: int
-    step_hours: int
-    aggregates: tuple[str, ...]
+    length: str
+    step: str
+    measures: Mapping[str, tuple[str, str]]
+    """Per column, SQL for its value in a window of one tick, and the aggregate that merges windows."""
 
     def absorb(self, lake: Lake, ticks: DataFrame) -> None:
-        """Store the distinct ``ticks`` that are new, and upsert the windows that they may fall into."""
-        spans = ticks.groupBy("date").agg(F.expr("unix_micros(min(at))"), F.expr("unix_micros(max(at))")).collect()
-        if not spans:
-            return
-        dates, firsts, lasts = zip(*spans)
-        length, step = self.hours * MICROS_PER_HOUR, self.step_hours * MICROS_PER_HOUR
-        first_start, last_start = min(firsts) // step * step + step - length, max(lasts) // step * step
-
-        store = lake.table(self.ticks)
-        store.insert_new(ticks, dates)
-        nearby = store.read(_with_neighbours(dates) if self.hours > self.step_hours else dates).where(
-            f"at >= timestamp_micros({first_start}) AND at < timestamp_micros({last_start + length})"
+        """Store those of ``ticks`` that are new, and count each into its windows exactly once.
+
+        A tick carries the number of the write that stored it, and the windows note the last write that they
+        hold. A batch that is repeated after a stop thus finds just the ticks that are still to be counted.
+        """
+        store, windows = lake.table(self.ticks), lake.table(self.windows)
+        this_write = store.current().number + 1
+        store.insert_new(ticks.dropDuplicates(["record_id"]).withColumn("stored_by", F.lit(this_write)))
+
+        counted = windows.current().notes.get("ticks_version", 0)
+        uncounted = store.written_since(counted).where(F.col("stored_by") > counted)
+        windows.merge(
+            self._merged(self._one_tick_windows(uncounted)),
+            lambda stored, new: self._merged(stored.unionByName(new)),
+            notes={"ticks_version": this_write},
         )
-        # Other windows may reach beyond the ticks just read, and the batch did not change them.
-        start = F.unix_micros(self.start_column)
-        days = [first // MICROS_PER_DAY for first in firsts]
-        starts_on_one, ends_on_one = (F.floor(at / MICROS_PER_DAY).isin(days) for at in (start, start + length - step))
-        touched = start.between(first_start, last_start) & (starts_on_one | ends_on_one)
-        lake.table(self.windows).upsert(self._summarise(nearby).where(touched))
 
-    def _summarise(self, ticks: DataFrame) -> DataFrame:
-        window = F.window("at", f"{self.hours} hours", f"{self.step_hours} hours")
-        placed = ticks.withColumn(self.start_column, window["start"])
-        summaries = placed.groupBy("coin_id", self.start_column).agg(*map(F.expr, self.aggregates))
-        return summaries.withColumn("date", F.expr(utc_date(self.start_column)))
+    def _one_tick_windows(self, ticks: DataFrame) -> DataFrame:
+        start = F.window("at", self.length, self.step)["start"].alias(self.start_column)
+        return ticks.select("coin_id", start, *(F.expr(sql).alias(name) for name, (sql, _) in self.measures.items()))
+
+    def _merged(self, windows: DataFrame) -> DataFrame:
+        aggregates = (F.expr(sql).alias(name) for name, (_, sql) in self.measures.items())
+        merged = windows.groupBy(*self.windows.keys).agg(*aggregates)
+        return merged.withColumn("date", F.expr(utc_date(self.start_column)))
 
 
 HOURLY_CANDLES = Rollup(
     QUOTED_TICKS,
     CANDLES,
     "hour_start",
-    hours=1,
-    step_hours=1,
-    aggregates=(
-        "min_by(price, struct(at, record_id)) AS open_price",
-        "max(price) AS high_price",
-        "min(price) AS low_price",
-        "max_by(price, struct(at, record_id)) AS close_price",
-        "count(1) AS records",
-    ),
+    length="1 hour",
+    step="1 hour",
+    measures={
+        "open_price": ("price", "min_by(open_price, first_tick)"),
+        "high_price": ("price", "max(high_price)"),
+        "low_price": ("price", "min(low_price)"),
+        "close_price": ("price", "max_by(close_price, last_tick)"),
+        "records": ("1L", "sum(records)"),
+        "first_tick": ("struct(at, record_id)", "min(first_tick)"),
+        "last_tick": ("struct(at, record_id)", "max(last_tick)"),
+    },
 )
 DAILY_AVERAGES = Rollup(
     RECEIVED_TICKS,
     SLIDING_AVERAGES,
     "window_start",
-    hours=24,
-    step_hours=6,
-    aggregates=("count(1) AS records", "avg(price) AS avg_price"),
+    length="24 hours",
+    step="6 hours",
+    measures={
+        "records": ("1L", "sum(records)"),
+        "avg_price": ("price", "sum(records * avg_price) / sum(records)"),
+    },
 )
 
 
@@ -98,16 +98,15 @@ def _as_ticks(records: DataFrame, time: str, *carried: str) -> DataFrame:
     )
 
 
-def _update_candles(lake: Lake, batch: DataFrame) -> None:
-    is_late = f"unix_micros(received_at) - unix_micros(at) > {MAX_DELAY_HOURS * MICROS_PER_HOUR}"
-    with cached(batch.dropDuplicates(["record_id"])) as ticks:
-        # Late quotes may be months old, so they are filed by arrival to keep each write to few partitions.
-        late = ticks.where(is_late).withColumn("date", F.expr(utc_date("received_at")))
-        run_together(
-            lake.spark,
-            lambda: HOURLY_CANDLES.absorb(lake, ticks.where(f"NOT {is_late}")),
-            lambda: lake.table(LATE_TICKS).insert_new(late),
-        )
+def _update_candles(lake: Lake, ticks: DataFrame) -> None:
+    is_late = F.unix_micros("received_at") - F.unix_micros("at") > MAX_DELAY_HOURS * MICROS_PER_HOUR
+    # Late quotes may be months old, so they are filed by arrival to keep each write to few partitions.
+    late = ticks.where(is_late).dropDuplicates(["record_id"]).withColumn("date", F.expr(utc_date("received_at")))
+    run_together(
+        lake.spark,
+        lambda: HOURLY_CANDLES.absorb(lake, ticks.where(~is_late)),
+        lambda: lake.table(LATE_TICKS).insert_new(late),
+    )
 
 
 def keep_candles(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -116,12 +115,7 @@ def keep_candles(lake: Lake, records: DataFrame, every: str | None = None) -> St
     return start_stream(lake, "candles", ticks, _update_candles, every, appends_to=[QUOTED_TICKS, LATE_TICKS])
 
 
-def _update_averages(lake: Lake, batch: DataFrame) -> None:
-    with cached(batch.dropDuplicates(["record_id"])) as ticks:
-        DAILY_AVERAGES.absorb(lake, ticks)
-
-
 def keep_averages(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each coin's mean price over windows of 24 hours of arrival time that start every 6 hours."""
     ticks = _as_ticks(priced_records(records), "received_at")
-    return start_stream(lake, "averages", ticks, _update_averages, every, appends_to=[RECEIVED_TICKS])
+    return start_stream(lake, "averages", ticks, DAILY_AVERAGES.absorb, every, appends_to=[RECEIVED_TICKS])

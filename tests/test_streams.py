@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from quotelake.sources.table import TableSpec
 from quotelake.streaming import runner, sql, tables
 from tests.awkward import awkward_tables
 from tests.support import (
+    Stopped,
     assert_same_rows,
     frame,
     load_row,
@@ -91,6 +93,9 @@ def test_stops_restarts_and_redeliveries_do_not_change_the_result(lake, tmp_path
     for spec in case.writes:
         with stop_before_publishing(spec.name), pytest.raises(StreamingQueryException, match="Stopped"):
             drain(lake, stream, inbox)
+    # This time the batch makes all of its writes, but stops before Spark has noted that it is done.
+    with mock.patch.object(runner, "_compact_if_due", side_effect=Stopped), pytest.raises(StreamingQueryException):
+        drain(lake, stream, inbox)
     deliver_all(2, 0)
     drain(lake, stream, inbox)
 
@@ -104,7 +109,8 @@ def test_stops_restarts_and_redeliveries_do_not_change_the_result(lake, tmp_path
 
 
 @pytest.mark.parametrize("stream", ["candles", "averages"])
-def test_windows_are_whole_when_batches_cover_different_days(spark, tmp_path, stream):
+def test_windows_are_whole_across_days_batches_and_compactions(spark, tmp_path, monkeypatch, stream):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     lake, inbox = Lake(spark, str(tmp_path / "lake"), large=True), tmp_path / "inbox"
     batches = [[0, 5.5, 23.75, 47, 72], [24], [23.5], [6, 71.5]]
     for number, hours in enumerate(batches):
