@@ -31,10 +31,12 @@ class Verdicts:
 
     @property
     def dates(self) -> set[date]:
+        """The dates that had any response."""
         return {day for day, _ in self.counts}
 
     @property
     def taken_dates(self) -> set[date]:
+        """The dates on which a response was taken."""
         return {day for day, verdict in self.counts if verdict == "ok"}
 
     @property
@@ -62,21 +64,28 @@ def land_responses(lake: Lake, responses: DataFrame) -> Verdicts:
     Only the folders of dates that get a document are written.
     """
     shapes = add_shapes(responses).selectExpr(*BRONZE.columns, "IF(shape = 'array', 'ok', shape) AS verdict")
-    with cached(shapes):
-        verdicts = Verdicts.of(shapes)
-        documents = latest_per_key(shapes.where("verdict = 'ok'").drop("verdict"), BRONZE.keys, BRONZE.newer_by)
+    documents = latest_per_key(shapes.where("verdict = 'ok'").drop("verdict"), BRONZE.keys, BRONZE.newer_by)
+    # Only the verdicts are cached. Large bodies would strain the executors more than parsing them again does.
+    with cached(shapes.drop("payload")) as checked:
+        verdicts = Verdicts.of(checked)
         run_together(
             lake.spark,
             lambda: lake.bronze.upsert(documents, verdicts.taken_dates),
-            lambda: record_refusals(lake, shapes, verdicts),
+            lambda: record_refusals(lake, checked, verdicts),
         )
     return verdicts
 
 
 def archive_responses(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Keep every response in date folders, reruns and broken ones too, and return the archive as stored."""
+    """Keep every response in date folders, reruns and broken ones too, and return the archive as stored.
+
+    Each response has a ``fetch_id`` of its own, so the first write need not shuffle the bodies by key.
+    """
     archive = lake.table(ARCHIVE)
-    archive.insert_new(responses)
+    if archive.exists():
+        archive.insert_new(responses)
+    else:
+        archive.overwrite(responses)
     return archive.read()
 
 

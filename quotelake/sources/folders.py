@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark and Hadoop read as a pattern when they list a path.
+GLOB_CHARACTERS = "{}[]*?"
+
 
 class Folder:
     """A folder on the store that its path names: local, HDFS or an object store."""
@@ -49,6 +52,7 @@ class Folder:
         return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
         stream = self._files.open(self._resolve(name))
         try:
             return bytes(stream.readAllBytes()).decode()

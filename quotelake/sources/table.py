@@ -17,7 +17,7 @@ from quotelake.functions.instants import ISO_MICROSECONDS
 from quotelake.operators.merge import enforce_key, key_violations_raised, upsert
 from quotelake.schemas import Columns, ddl
 from quotelake.session import cached
-from quotelake.sources.folders import Folder
+from quotelake.sources.folders import GLOB_CHARACTERS, Folder
 from quotelake.sources.versions import Version, earlier_versions, latest_version, publish, version_of
 
 FORMAT_OPTIONS = {
@@ -63,6 +63,8 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        if set(path) & set(GLOB_CHARACTERS):
+            raise LakeError(f"a table's path must hold none of {GLOB_CHARACTERS}, or its files are not found: {path}")
         self.spark, self.spec = spark, spec
         self._folder = Folder(spark, path)
         self.path = self._folder.path

@@ -154,6 +154,11 @@ def test_a_table_cannot_start_from_data_that_is_not_there(lake, tmp_path):
     assert not lake.silver.exists()
 
 
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(LakeError, match="path"):
+        Lake(spark, str(tmp_path / "lake[1]")).create_tables()
+
+
 def test_appended_rows_are_compacted_and_the_old_folders_listed(spark, silver):
     for price, coins in enumerate(["a", "ab", "bc"]):
         silver.insert_new(frame(spark, PRICES, [(coin, day(0), float(price)) for coin in coins]))
