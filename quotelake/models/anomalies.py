@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.instants import MICROS_PER_HOUR
 from quotelake.functions.values import array_of, log_or_null
-from quotelake.operators.skew import add_group_totals
+from quotelake.operators.skew import join_salted
 from quotelake.session import materialize
 
 AMOUNTS = (
@@ -41,6 +41,9 @@ RESOLUTION = 0.01
 WIDENING = 0.25
 BINS = 256
 
+# A coin with more records than this in a month is scored by several tasks.
+RECORDS_PER_SLICE = 20_000
+
 
 def _bin(measure: str) -> str:
     """SQL for the bin of a measure; bin 0 holds the missing values."""
@@ -53,11 +56,10 @@ def _binned(records: DataFrame) -> DataFrame:
     logs = records.withColumns({name: log_or_null(name) for name in AMOUNTS})
     bins = (f"{_bin(sql)} AS {name}" for name, sql in WITHIN_RECORD.items())
     distinct = logs.selectExpr("record_id", "id AS coin_id", "dt", "current_price", *bins).distinct()
-    quotes = add_group_totals(
-        distinct.withColumn("month", F.trunc("dt", "month")),
-        ["coin_id", "month"],
-        usual_price="approx_percentile(IF(coin_id <> '', current_price, NULL), 0.5, 100)",
-    )
+    grouped = distinct.selectExpr("*", "struct(coin_id, trunc(dt, 'month')) AS coin_month")
+    usual_price = F.expr("approx_percentile(IF(coin_id <> '', current_price, NULL), 0.5, 100) AS usual_price")
+    medians = grouped.groupBy("coin_month").agg(usual_price)
+    quotes = join_salted(grouped, medians, ["coin_month"], "record_id", RECORDS_PER_SLICE)
     against_coin = f"{_bin('current_price - usual_price')} AS price_against_coin"
     return quotes.selectExpr("record_id", "coin_id", "dt", against_coin, *WITHIN_RECORD)
 

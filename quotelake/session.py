@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and micro-batches repeat the same plans, so their generated code is kept and shared.
@@ -28,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_changing_settings = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
@@ -73,7 +76,15 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several actions use it. A lost part is computed again."""
-    frame.persist()
+    # By default a cached frame keeps every shuffle partition however small, and each would become a file.
+    settings = frame.sparkSession.conf
+    with _changing_settings:
+        before = settings.get(MERGE_CACHED_PARTITIONS)
+        settings.set(MERGE_CACHED_PARTITIONS, "true")
+        try:
+            frame.persist()
+        finally:
+            settings.set(MERGE_CACHED_PARTITIONS, before)
     try:
         yield frame
     finally:
