@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.errors import LakeError
+from quotelake.sources.folders import temporary_folder
 
 # Results do not depend on these settings, so the library works in any session.
 SESSION_SETTINGS = {
@@ -30,8 +31,11 @@ SESSION_SETTINGS = {
 }
 
 MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_settings = Lock()
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
@@ -67,26 +71,48 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _as_table(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to a scratch Parquet table, so that later passes read only what they need of it."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, label)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _as_table(frame, scratch_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function that materializes frames for the length of a block, after which their tables are removed.
+
+    Spark releases the shuffle files behind each table once it is written, so a job of many steps needs the disk of
+    its largest step and not that of all. Whatever is read after the block must be made with ``materialize``.
+    """
+    with temporary_folder(spark, f"{shared_folder(spark)}/quotelake/{label}") as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with _switched_on(spark, RELEASE_SHUFFLE_FILES):
+                return _as_table(frame, f"{folder}/{uuid.uuid4().hex}")
+
+        yield store
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several actions use it. A lost part is computed again."""
     # By default a cached frame keeps every shuffle partition however small, and each would become a file.
-    settings = frame.sparkSession.conf
-    with _changing_settings:
-        before = settings.get(MERGE_CACHED_PARTITIONS)
-        settings.set(MERGE_CACHED_PARTITIONS, "true")
-        try:
-            frame.persist()
-        finally:
-            settings.set(MERGE_CACHED_PARTITIONS, before)
+    with _changing_settings, _switched_on(frame.sparkSession, MERGE_CACHED_PARTITIONS):
+        frame.persist()
     try:
         yield frame
     finally:

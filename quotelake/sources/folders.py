@@ -1,6 +1,8 @@
 """The few file-system calls that tables need, made through Hadoop so that any cluster store works."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,15 @@ class Folder:
         finally:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove that folder, and no other, when the block ends."""
+    made = Folder(spark, f"{prefix}-{uuid.uuid4().hex}")
+    path = made._to_path(made.path)
+    made._files.mkdirs(path)
+    try:
+        yield made.path
+    finally:
+        made._files.delete(path, True)

@@ -35,22 +35,24 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(input_path(data_dir, f"{{{name}}}" if single_file else name))
 
 
-def _spread(responses: DataFrame, data_dir: str) -> DataFrame:
-    """Spread the responses over all cores if their table is too small for its scan to reach them all.
+def spread_small_scan(rows: DataFrame, data_dir: str, name: str, key: str) -> DataFrame:
+    """Spread the ``rows`` of an input table over all cores if it is too small for its scan to reach them all.
 
     Parsing costs far more than scanning, so a few well-compressed files would leave the cluster idle.
     """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    table = Folder(responses.sparkSession, input_path(data_dir, "market_snapshots"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    table = Folder(rows.sparkSession, input_path(data_dir, name))
     narrow = table.size() < cores * ROW_GROUP_BYTES and table.file_count() < cores
-    return responses.repartition(cores, "fetch_id") if narrow else responses
+    return rows.repartition(cores, key) if narrow else rows
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw responses, laid out for parsing."""
-    return _spread(read_input(spark, data_dir, "market_snapshots"), data_dir)
+    responses = read_input(spark, data_dir, "market_snapshots")
+    return spread_small_scan(responses, data_dir, "market_snapshots", "fetch_id")
 
 
 def stream_responses(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The raw responses as a stream, laid out for parsing."""
-    return _spread(stream_input(spark, data_dir, "market_snapshots", batch_bytes), data_dir)
+    responses = stream_input(spark, data_dir, "market_snapshots", batch_bytes)
+    return spread_small_scan(responses, data_dir, "market_snapshots", "fetch_id")

@@ -1,12 +1,14 @@
 """Shared scratch space and concurrent steps."""
 
+from pathlib import Path
 from threading import Event
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from quotelake.errors import LakeError
-from quotelake.session import checkpoint, materialize, run_together, shared_folder
+from quotelake.session import RELEASE_SHUFFLE_FILES, checkpoint, materialize, run_together, shared_folder, workspace
 from tests.support import values
 
 
@@ -17,6 +19,17 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark, "numbers") as store:
+        passing = store(spark.range(3).repartition(2))
+        lasting = materialize(passing, "numbers")
+        files = [Path(urlparse(file).path) for file in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert values(lasting) == [(0,), (1,), (2,)]
+    assert spark.conf.get(RELEASE_SHUFFLE_FILES) == "false"
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock()
