@@ -55,6 +55,10 @@ def _holds(text: str, pattern: str) -> str:
 
 _KNOWN_WORDS = quoted("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 
+# Host and file names say nothing about the value beside them.
+_DOTTED_NAME = quoted(r"\w+(?:\.\w+)+")
+_NEARBY_PROSE = f"regexp_replace(concat(finding.before, ' ', finding.after), {_DOTTED_NAME}, '')"
+
 # SQL over a ``finding`` (value, before, after) and the ``path`` of its text.
 FEATURES = {
     "length": "length(finding.value)",
@@ -71,7 +75,7 @@ FEATURES = {
     "assigned": _holds("finding.before", r"""[=:] ?["']?\z"""),
     "named_as_credential": _holds("finding.before", rf"(?i)(?:{'|'.join(CREDENTIAL_WORDS)})(?: is)?\W*\z"),
     "named_as_harmless": _holds("finding.before", rf"(?i)(?<![a-z])(?:{'|'.join(HARMLESS_WORDS)})\d*(?: is)?\W*\z"),
-    "called_a_sample": mentions("concat(finding.before, ' ', finding.after)", SAMPLE_WORDS),
+    "called_a_sample": mentions(_NEARBY_PROSE, SAMPLE_WORDS),
 }
 FEATURE_ARRAY = f"array({', '.join(f'double({sql})' for sql in FEATURES.values())})"
 
