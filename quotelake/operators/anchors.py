@@ -8,10 +8,11 @@ into stretches of equal size, which cut through such a coin, and are followed in
    the path is fixed, so a short table of those prices covers all cases.
 2. The tables of each coin are chained, which gives the true anchor at every cut.
 3. All stretches are walked side by side from their true anchors.
+
+No step loops over prices in Python. Array operations find the next break after every price at once, and paths are
+followed by doubling their steps.
 """
 
-from bisect import insort
-from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,23 +24,56 @@ from quotelake.session import checkpoint
 
 EXITS = "stretch int, coin_id string, anchor double, extremes array<double>, exits array<double>"
 
+# The prices that are searched at once.
+BLOCK = 2**14
+
+
+def first_breaks(prices: np.ndarray, anchors: np.ndarray, starts: np.ndarray, threshold: float) -> np.ndarray:
+    """For each anchor, the first place from its start on where a price breaks away; if none, the number of prices."""
+    end = len(prices)
+    # Level k has the lowest and highest of the 2**k prices from each place on. Past the end, everything breaks.
+    levels = [np.tile(np.append(prices, np.inf), (2, 1))]
+    while 2 ** len(levels) <= end:
+        (lows, highs), ahead = levels[-1], np.minimum(np.arange(end + 1) + 2 ** (len(levels) - 1), end)
+        levels.append(np.array([np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])]))
+    for level, extremes in reversed(list(enumerate(levels))):
+        starts = starts + 2**level * (np.abs(extremes[:, starts] - anchors) < threshold * anchors).all(axis=0)
+    return starts
+
+
+def _next_breaks(prices: np.ndarray, threshold: float) -> np.ndarray:
+    return first_breaks(prices, prices, np.arange(1, len(prices) + 1), threshold)
+
 
 def exit_table(prices: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The new highs and lows among ``prices``, and the final anchor if each is the first to become one."""
     higher, lower = prices[1:] > np.maximum.accumulate(prices)[:-1], prices[1:] < np.minimum.accumulate(prices)[:-1]
-    is_extreme = np.concatenate([[True], higher | lower])
-    # All paths are followed at once. Their anchors are kept in order, so those that break away lie at the ends.
-    anchors, successor = deque(), list(range(len(prices)))
-    for place, (price, starts_path) in enumerate(zip(prices.tolist(), is_extreme.tolist())):
-        paths = len(anchors)
-        for end, take in ((0, anchors.popleft), (-1, anchors.pop)):
-            while anchors and abs(price - anchors[end][0]) >= threshold * anchors[end][0]:
-                successor[take()[1]] = place
-        if starts_path or len(anchors) < paths:
-            insort(anchors, (price, place))
-    for place in reversed(range(len(prices))):
-        successor[place] = successor[successor[place]]
-    return prices[is_extreme], prices[successor][is_extreme]
+    is_extreme, exits = np.concatenate([[True], higher | lower]), prices[:0]
+    for start in range(0, len(prices), BLOCK):
+        block = prices[start : start + BLOCK]
+        following = _next_breaks(block, threshold)
+        last = np.where(following < len(block), following, np.arange(len(block)))
+        for _ in range(len(block).bit_length()):
+            last = last[last]
+        entries = first_breaks(block, exits, np.zeros(len(exits), int), threshold)
+        exits = np.where(entries < len(block), block[last[entries % len(block)]], exits)
+        exits = np.append(exits, block[last[is_extreme[start : start + BLOCK]]])
+    return prices[is_extreme], exits
+
+
+def anchors_after(prices: np.ndarray, starts: np.ndarray, anchors: np.ndarray, threshold: float) -> np.ndarray:
+    """The anchor in force after each price, for series that begin at ``starts`` with these ``anchors``."""
+    end, places = len(prices), np.arange(len(prices))
+    sizes = np.diff(starts, append=end)
+    following, entries = _next_breaks(prices, threshold), first_breaks(prices, anchors, starts, threshold)
+    steps = np.append(np.where(following < np.repeat(starts + sizes, sizes), following, end), end)
+    moved = np.zeros(end + 1, bool)
+    moved[entries[entries < starts + sizes]] = True
+    for _ in range(end.bit_length()):
+        moved[steps[moved]] = True
+        steps = steps[steps]
+    latest = np.maximum.accumulate(np.where(moved[:end], places, -1))
+    return np.where(latest >= np.repeat(starts, sizes), prices[latest], np.repeat(anchors, sizes))
 
 
 def _anchors_at_cuts(stretches: DataFrame, threshold: float) -> DataFrame:
@@ -79,13 +113,15 @@ def add_anchors(ticks: DataFrame, order: Sequence[str], threshold: float) -> Dat
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         current = anchor = None
         for batch in batches:
-            before = []
-            for coin, price, start in zip(*(batch[name].tolist() for name in ("coin_id", "price", "anchor"))):
-                if coin != current:
-                    current, anchor = coin, start
-                before.append(anchor)
-                if abs(price - anchor) >= threshold * anchor:
-                    anchor = price
+            coins = batch["coin_id"].to_numpy()
+            starts = np.flatnonzero(np.append(True, coins[1:] != coins[:-1]))
+            anchors = batch["anchor"].to_numpy()[starts]
+            if coins[0] == current:
+                anchors[0] = anchor
+            after = anchors_after(batch["price"].to_numpy(), starts, anchors, threshold)
+            before = np.roll(after, 1)
+            before[starts] = anchors
+            current, anchor = coins[-1], after[-1]
             yield pd.Series(before)
 
     in_order = ticks.repartitionByRange("coin_id", *order).sortWithinPartitions("coin_id", *order)
