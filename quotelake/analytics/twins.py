@@ -5,18 +5,25 @@ Techniques from Rounding Algorithms", 2002), so similar coins tend to share a bu
 Coins live through different dates, so each is hashed once per span of the calendar. Only coins that meet
 in a bucket and have similar fingerprints become candidates, and each candidate is then measured exactly.
 Buckets get finer as coins get more, so only true look-alikes can crowd one, and their pairs are the result.
+
+A missing date costs two returns but no price level, so the move across a gap is spread over its days. That keeps a
+gappy coin close to its twin, though less close than a complete one. Coins are therefore put in classes by how complete
+they are, and each class has a search of its own, as wide as it needs, in which it also meets all more complete coins.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotelake.operators.pairs import correlate, meetings
-from quotelake.operators.series import return_vectors
+from quotelake.functions.values import array_of
+from quotelake.operators.pairs import MEMBERS_PER_SLICE, correlate
+from quotelake.operators.series import BY_DATE, priced, return_vectors
+from quotelake.operators.skew import join_salted
 from quotelake.session import checkpoint, materialize
 
 # Spans overlap by half, so any 60 days in a row hold a whole one.
@@ -26,30 +33,47 @@ SPAN_STEP = SPAN_DAYS // 2
 # The chance that one span finds a pair which only just qualifies. Even a short overlap has two, giving 94%.
 SPAN_RECALL = 0.75
 MIN_TABLES = 24
-MAX_TABLES = 512
 FINGERPRINT_WORDS = 4
 FINGERPRINT_BITS = 64 * FINGERPRINT_WORDS
 COINS_PER_BLOCK = 64
 
+# The share of days with a price for which each class is searched. The last also takes all coins that have less.
+COVERAGES = (0.95, 0.85, 0.75, 0.6, 0.45)
+
 
 @dataclass(frozen=True)
 class Hashing:
-    """The number of hash ``tables``, the ``bits`` of a bucket, and how far a pair's fingerprints may differ."""
+    """The number of hash ``tables`` of one class, and the ``bits`` of a bucket."""
 
     tables: int
     bits: int
-    max_distance: int
 
     @classmethod
     def tuned(cls, coins: int, cosine: float) -> "Hashing":
-        """Settings that keep the buckets of unrelated coins small, yet find spans with this ``cosine``."""
-        agree = 1 - math.acos(min(cosine, 0.99)) / math.pi
-        needed = -math.log(1 - SPAN_RECALL)
-        # Where the tables would grow too many, the buckets grow instead; the recall stays.
-        bits = min(coins.bit_length() + 2, int(math.log(needed / MAX_TABLES, agree)))
-        tables = max(math.ceil(needed / agree**bits), MIN_TABLES)
-        distance = FINGERPRINT_BITS * (1 - agree)
-        return cls(tables, bits, int(distance + 2 * math.sqrt(distance * agree)))
+        """Settings that leave most buckets without any of the class's ``coins``, yet find spans with this ``cosine``."""
+        agree, bits = 1 - math.acos(min(cosine, 0.99)) / math.pi, coins.bit_length() + 2
+        return cls(max(math.ceil(-math.log(1 - SPAN_RECALL) / agree**bits), MIN_TABLES), bits)
+
+
+def _bridged_moves(silver: DataFrame, min_returns: int) -> DataFrame:
+    """Each coin's daily log ``moves`` from ``first_day`` on, and its ``coverage``: the share of days with a price.
+
+    A long gap only takes some spans away and leaves the others as they are, so it counts as a short one.
+    """
+    steps = priced(silver).selectExpr(
+        "coin_id",
+        "unix_date(date) AS day",
+        f"datediff(date, lag(date) OVER ({BY_DATE})) AS days",
+        f"ln(price_usd) - ln(lag(price_usd) OVER ({BY_DATE})) AS move",
+    )
+    packed = steps.where("days IS NOT NULL").groupBy("coin_id").agg(
+        F.expr("count_if(days = 1) AS n_returns"),
+        F.expr("min(day - days + 1) AS first_day"),
+        F.expr(f"1 / avg(least(days, {SPAN_STEP // 2})) AS coverage"),
+        F.expr("flatten(sort_array(collect_list(struct(day, array_repeat(move / days, days) AS run))).run) AS moves"),
+    )
+    grade = f"size(filter({array_of(COVERAGES[:-1])}, least -> coverage < least)) AS grade"
+    return packed.where(f"n_returns >= {min_returns}").selectExpr("*", grade)
 
 
 def _spans(first_day: int, returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,28 +94,48 @@ def _spans(first_day: int, returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return first_span + np.flatnonzero(telling), np.where(present, centred, 0)
 
 
-def _hashed(vectors: DataFrame, hashing: Hashing) -> DataFrame:
-    """One row per coin and span, with its ``fingerprint`` and its ``codes``, one for each hash table."""
+def _hashed(moves: DataFrame, searches: Mapping[int, Hashing]) -> DataFrame:
+    """One row per coin, span and ``search`` that it takes part in, with a ``fingerprint`` and one code per table."""
 
     def hash_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = (SPAN_DAYS, FINGERPRINT_BITS + hashing.tables * hashing.bits)
-        planes = np.random.default_rng(0).standard_normal(size)
+        random = np.random.default_rng(0)
+        marks = random.standard_normal((SPAN_DAYS, FINGERPRINT_BITS))
+        planes = {grade: random.standard_normal((SPAN_DAYS, own.tables * own.bits)) for grade, own in searches.items()}
         for batch in batches:
             for top in range(0, len(batch), COINS_PER_BLOCK):
                 coins = batch.iloc[top : top + COINS_PER_BLOCK]
-                numbers, spans = zip(*map(_spans, coins["first_day"], coins["returns"]))
-                marks, sides = np.hsplit(np.vstack(spans) @ planes > 0, [FINGERPRINT_BITS])
-                codes = sides.reshape(-1, hashing.tables, hashing.bits) @ (1 << np.arange(hashing.bits))
-                yield pd.DataFrame(
-                    {
-                        "coin_id": coins["coin_id"].to_numpy().repeat([len(part) for part in numbers]),
-                        "span": np.concatenate(numbers),
-                        "fingerprint": pd.Series(list(np.packbits(marks, axis=1).view(np.int64)), dtype=object),
-                        "codes": pd.Series(list(codes), dtype=object),
-                    }
-                )
-
-    return vectors.mapInPandas(hash_spans, "coin_id string, span int, fingerprint array<bigint>, codes array<bigint>")
+                numbers, parts = zip(*map(_spans, coins["first_day"], coins["moves"]))
+                rows = coins.loc[coins.index.repeat(list(map(len, numbers))), ["coin_id", "grade", "coverage"]]
+                spans = np.vstack(parts)
+                fingerprints = list(np.packbits(spans @ marks > 0, axis=1).view(np.int64))
+                rows = rows.assign(span=np.concatenate(numbers), fingerprint=fingerprints)
+                for grade, own in searches.items():
+                    if (taking_part := (rows["grade"] <= grade).to_numpy()).any():
+                        sides = (spans[taking_part] @ planes[grade] > 0).reshape(-1, own.tables, own.bits)
+                        yield rows[taking_part].assign(search=grade, codes=list(sides @ (1 << np.arange(own.bits))))
+
+    carried = "coin_id string, grade int, coverage double"
+    return moves.mapInPandas(hash_spans, f"{carried}, span int, fingerprint array<long>, search int, codes array<long>")
+
+
+def candidate_pairs(silver: DataFrame, min_correlation: float, min_days: int) -> DataFrame:
+    """The pairs that share a bucket in some span, with fingerprints as close as their coverage lets twins have."""
+    moves = materialize(_bridged_moves(silver, min_days), "moves")
+    sizes = sorted(moves.groupBy("grade").count().collect())
+    searches = {grade: Hashing.tuned(coins, min_correlation * COVERAGES[grade]) for grade, coins in sizes}
+    coded = checkpoint(_hashed(moves, searches)).selectExpr("*", "posexplode(codes) AS (table, code)")
+    coded = coded.selectExpr("*", "xxhash64(search, span, table, code) AS bucket")
+    # Only the buckets that hold a coin of the search's own class give pairs.
+    guests, hosts = (
+        rows.selectExpr("bucket", f"struct(grade, coin_id, coverage, fingerprint) AS {side}")
+        for rows, side in ((coded, "a"), (coded.where("grade = search"), "b"))
+    )
+    met = join_salted(guests, hosts, ["bucket"], "a.coin_id", MEMBERS_PER_SLICE)
+
+    distance = " + ".join(f"bit_count(a.fingerprint[{i}] ^ b.fingerprint[{i}])" for i in range(FINGERPRINT_WORDS))
+    expected = f"{FINGERPRINT_BITS} * acos({min_correlation} * sqrt(a.coverage * b.coverage)) / pi()"
+    alike = met.where(f"(a.grade < b.grade OR a.coin_id < b.coin_id) AND {distance} <= {expected} + 2 * sqrt({expected})")
+    return alike.selectExpr("least(a.coin_id, b.coin_id) AS coin_a", "greatest(a.coin_id, b.coin_id) AS coin_b").distinct()
 
 
 def correlated_pairs(silver: DataFrame, min_correlation: float = 0.95, min_days: int = 60) -> DataFrame:
@@ -100,13 +144,5 @@ def correlated_pairs(silver: DataFrame, min_correlation: float = 0.95, min_days:
     A pair may be missed, but every reported one qualifies and carries its true figures.
     """
     vectors = materialize(return_vectors(silver, min_days), "return-vectors")
-    # Dates that only one coin of a pair has make it look less alike, so patchy data needs a wider search.
-    coins, coverage = vectors.selectExpr("count(1)", "approx_percentile(n_returns / size(returns), 0.25, 100)").first()
-    hashing = Hashing.tuned(coins, min_correlation * (coverage or 1))
-
-    coded = checkpoint(_hashed(vectors, hashing)).selectExpr("*", "posexplode(codes) AS (table, code)")
-    members = coded.selectExpr("xxhash64(span, table, code) AS bucket", "coin_id", "fingerprint")
-    distance = " + ".join(f"bit_count(fingerprint_a[{i}] ^ fingerprint_b[{i}])" for i in range(FINGERPRINT_WORDS))
-    alike = meetings(members, "bucket").where(f"{distance} <= {hashing.max_distance}")
-    measured = correlate(alike.select("coin_a", "coin_b").distinct(), vectors)
+    measured = correlate(candidate_pairs(silver, min_correlation, min_days), vectors)
     return measured.where(f"n_days >= {min_days} AND correlation >= {min_correlation}")
