@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.instants import MICROS_PER_DAY, MICROS_PER_HOUR, parse_instant
+from quotelake.operators.payloads import add_shapes
 from quotelake.operators.skew import join_lookup
 from quotelake.plans.bronze import succeeded
 
@@ -71,17 +72,20 @@ def retries(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-def landing_delays(responses: DataFrame, deadline_hours: float = 6.0) -> DataFrame:
-    """Per logical date, how many watchlists had a payload within ``deadline_hours`` of the date's end in UTC.
+def landing_delays(fetch_log: DataFrame, responses: DataFrame, deadline_hours: float = 6.0) -> DataFrame:
+    """Per logical date, how many ``watchlists`` were served, and how many within ``deadline_hours`` of its end in UTC.
 
-    ``complete_at`` is when the last of them got its first one: a job started earlier missed some.
+    Only a JSON array serves, as bronze takes nothing else. ``complete_at`` is when the last watchlist got its first
+    one: a job started earlier missed some. ``unserved`` counts those that were fetched and never got one.
     """
-    delivered = responses.where("payload IS NOT NULL")
-    served = delivered.groupBy("dt", "watchlist_id").agg(F.expr("min(landed_at) AS served_at"))
+    answers = add_shapes(responses).selectExpr("dt", "watchlist_id", "IF(shape = 'array', landed_at, NULL) AS at")
+    events = answers.unionByName(fetch_log.select("dt", "watchlist_id"), allowMissingColumns=True)
+    fetched = events.groupBy("dt", "watchlist_id").agg(F.expr("min(at) AS served_at"))
     delay = f"(unix_micros(served_at) - (unix_date(dt) + 1) * {MICROS_PER_DAY}) / {MICROS_PER_HOUR}"
-    return served.groupBy("dt").agg(
-        F.expr("count(1) AS watchlists"),
+    return fetched.groupBy("dt").agg(
+        F.expr("count(served_at) AS watchlists"),
         F.expr(f"count_if({delay} <= {deadline_hours}) AS on_time"),
+        F.expr("count_if(served_at IS NULL) AS unserved"),
         F.expr(f"max({delay}) AS worst_delay_hours"),
         F.expr("max(served_at) AS complete_at"),
     )

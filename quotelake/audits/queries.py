@@ -48,7 +48,7 @@ def fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logical date, how many watchlists were served on time and when the date was complete."""
-    return fetches.landing_delays(read_input(spark, data_dir, "market_snapshots"))
+    return fetches.landing_delays(read_input(spark, data_dir, "fetch_log"), read_responses(spark, data_dir))
 
 
 def missing_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

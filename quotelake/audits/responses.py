@@ -94,17 +94,22 @@ def coverage(watchlists: DataFrame, responses: DataFrame) -> DataFrame:
 def revisions(responses: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
     """The coin dates whose first real price a later response moved by more than ``tolerance_pct``.
 
-    Silver keeps only the latest, so this is where a re-fetch has rewritten history. ``days_late`` tells how
-    long after the logical date that response landed.
+    Silver keeps only the latest, so the newest side is what silver holds, a zero-filled price included. ``days_late``
+    tells how long after the logical date that response landed. A date's own fetch runs on the day after it, so only
+    a later one is ``refetched``; the others may be ordinary polls.
     """
-    rows = loadable_rows(check_responses(responses), *RESPONSE_ORDER).where(is_positive("price_usd"))
+    rows = loadable_rows(check_responses(responses), *RESPONSE_ORDER)
     delivery = F.struct(*RESPONSE_ORDER, "price_usd")
-    ends = rows.groupBy(*DAILY_KEY).agg(F.min(delivery).alias("oldest"), F.max(delivery).alias("newest"))
+    ends = rows.groupBy(*DAILY_KEY).agg(
+        F.min(F.when(is_positive("price_usd"), delivery)).alias("oldest"), F.max(delivery).alias("newest")
+    )
+    days_late = f"datediff({utc_date('newest.landed_at')}, date)"
     compared = ends.selectExpr(
         *DAILY_KEY,
         "oldest.fetch_id AS first_fetch_id",
         "newest.fetch_id AS last_fetch_id",
-        f"datediff({utc_date('newest.landed_at')}, date) AS days_late",
+        f"{days_late} AS days_late",
+        f"{days_late} > 1 AS refetched",
         "oldest.price_usd AS first_price_usd",
         "newest.price_usd AS last_price_usd",
     )

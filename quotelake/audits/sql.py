@@ -55,14 +55,14 @@ SELECT fetch_id, watchlist_id, dt, count(instant) AS quotes, count(*) FILTER (da
 FROM quotes GROUP BY ALL HAVING n_stale + n_ahead > 0"""
 
 PRICE_REVISIONS = f"""
-WITH {LOADABLE}
-SELECT coin_id, date, first(fetch_id ORDER BY landed_at, fetch_id) AS first_fetch_id,
+WITH {LOADABLE}, rows AS (SELECT *, price_usd > 0 AND isfinite(price_usd) AS is_real FROM loadable)
+SELECT coin_id, date, first(fetch_id ORDER BY landed_at, fetch_id) FILTER (is_real) AS first_fetch_id,
        last(fetch_id ORDER BY landed_at, fetch_id) AS last_fetch_id,
-       ((max(landed_at) AT TIME ZONE 'UTC')::DATE - date)::INT AS days_late,
-       first(price_usd ORDER BY landed_at, fetch_id) AS first_price_usd,
+       ((max(landed_at) AT TIME ZONE 'UTC')::DATE - date)::INT AS days_late, days_late > 1 AS refetched,
+       first(price_usd ORDER BY landed_at, fetch_id) FILTER (is_real) AS first_price_usd,
        last(price_usd ORDER BY landed_at, fetch_id) AS last_price_usd,
        (last_price_usd - first_price_usd) / first_price_usd * 100 AS change_pct
-FROM loadable WHERE price_usd > 0 AND isfinite(price_usd) GROUP BY coin_id, date HAVING abs(change_pct) > 5"""
+FROM rows GROUP BY coin_id, date HAVING abs(change_pct) > 5"""
 
 REQUEST_COVERAGE = f"""
 WITH {ELEMENTS},
@@ -108,14 +108,16 @@ SELECT watchlist_id, dt, count(*) FILTER (NOT ok) AS failures,
        (max(micros) FILTER (ok) - min(micros) FILTER (NOT ok)) / 1e6 AS recovery_seconds
 FROM until_success GROUP BY watchlist_id, dt HAVING failures > 0"""
 
-LANDING_DELAYS = """
-WITH served AS (
-    SELECT dt, min(landed_at) AS served_at, (epoch_us(served_at) - epoch_us(dt + 1)) / 3600e6 AS delay
-    FROM market_snapshots WHERE payload IS NOT NULL GROUP BY dt, watchlist_id
+LANDING_DELAYS = f"""
+WITH {ELEMENTS},
+fetched AS (SELECT dt, watchlist_id FROM fetch_log UNION SELECT dt, watchlist_id FROM market_snapshots),
+served AS (
+    SELECT dt, watchlist_id, min(landed_at) AS served_at, (epoch_us(served_at) - epoch_us(dt + 1)) / 3600e6 AS delay
+    FROM arrays GROUP BY dt, watchlist_id
 )
-SELECT dt, count(*) AS watchlists, count(*) FILTER (delay <= 6) AS on_time, max(delay) AS worst_delay_hours,
-       max(served_at) AS complete_at
-FROM served GROUP BY dt"""
+SELECT dt, count(served_at) AS watchlists, count(*) FILTER (delay <= 6) AS on_time,
+       count(*) - count(served_at) AS unserved, max(delay) AS worst_delay_hours, max(served_at) AS complete_at
+FROM fetched LEFT JOIN served USING (dt, watchlist_id) GROUP BY dt"""
 
 MISSING_RESPONSES = """
 WITH seen AS (SELECT watchlist_id, dt FROM fetch_log UNION SELECT watchlist_id, dt FROM market_snapshots),
