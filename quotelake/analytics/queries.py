@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.analytics import benchmarks, factors, identity, indicators, market, portfolios, sketches, twins
+from quotelake.analytics import backtest, benchmarks, factors, identity, indicators, market, portfolios, sketches, twins
+from quotelake.plans.lake import scratch_lake
 from quotelake.sources.inputs import read_input
 
 DEFAULT_BENCHMARK = "zorvanth"
@@ -18,6 +19,11 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.crossovers(read_input(spark, data_dir, "daily_market"))
 
 
+def backtest_average_strategy(spark: SparkSession, data_dir: str, fee: float = backtest.FEE) -> DataFrame:
+    """What holding each coin only while its 7-row average is above its 30-row one would have earned."""
+    return backtest.backtest(scratch_lake(spark), read_input(spark, data_dir, "daily_market"), fee)
+
+
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's return over 7, 30 and 90 calendar days, on every date."""
     return indicators.trailing_returns(read_input(spark, data_dir, "daily_market"))

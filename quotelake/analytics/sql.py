@@ -252,3 +252,25 @@ FROM returns a JOIN returns b ON a.date = b.date AND a.coin_id < b.coin_id
 GROUP BY 1, 2 HAVING n_days >= 60 AND correlation >= 0.95"""
 
 DAILY_RETURNS = f"WITH {RETURNS} SELECT coin_id, date, daily_return, log_return FROM returns"
+
+BACKTEST_OUTCOMES = f"""
+WITH RECURSIVE {PRICED},
+rows AS (
+    SELECT coin_id, price_usd, row_number() OVER w AS nth, lag(ma_7 > ma_30 * (1 + 1e-9)) OVER w AS signalled
+    FROM ({metrics_of("priced")}) WINDOW w AS (PARTITION BY coin_id ORDER BY date)
+),
+walk AS (
+    SELECT coin_id, 30::BIGINT AS nth, false AS invested, 1::DOUBLE AS holding, 1::DOUBLE AS staked, 0::BIGINT AS trades,
+           0::BIGINT AS wins, price_usd AS first_price, price_usd AS price
+    FROM rows WHERE nth = 31
+    UNION ALL
+    SELECT r.coin_id, r.nth, signalled,
+           CASE WHEN signalled = invested THEN holding WHEN signalled THEN holding * 0.999 / price_usd
+                ELSE holding * price_usd * 0.999 END,
+           CASE WHEN invested THEN staked ELSE holding END, trades + (signalled > invested)::INT,
+           wins + (signalled < invested AND holding * price_usd * 0.999 > staked)::INT, first_price, price_usd
+    FROM walk JOIN rows r ON r.coin_id = walk.coin_id AND r.nth = walk.nth + 1
+)
+SELECT coin_id, trades, wins AS winning_trades, invested,
+       CASE WHEN invested THEN holding * price ELSE holding END AS final_value, 0.999 * price / first_price AS hold_value
+FROM walk QUALIFY nth = max(nth) OVER (PARTITION BY coin_id)"""

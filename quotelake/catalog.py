@@ -58,9 +58,6 @@ def start(
 ) -> StreamingQuery:
     """Start the stream ``name`` on the input tables under ``data_dir``, going on from where it last stopped."""
     follow, inputs = STREAMS[name]
-    if follow is alerts.watch_prices:
-        # Files that wait together need not lie in order of arrival, so alerts take them as one batch.
-        batch_bytes = None
     return follow(lake, *(stream_input(lake.spark, data_dir, table, batch_bytes) for table in inputs), every)
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import catalog
 from quotelake.errors import LakeError
 from quotelake.functions.instants import now
-from quotelake.plans import bronze, corrections, daily, gold, requests, saved_responses
-from quotelake.plans.lake import Lake
+from quotelake.plans import bronze, corrections, daily, gold, imports, repairs, requests, saved_responses
+from quotelake.plans.lake import REFUSED_LOADS, Lake
 from quotelake.schemas import QUOTE_CURRENCY
 from quotelake.session import build_session
 from quotelake.sources.inputs import BATCH_BYTES, read_input, read_responses
@@ -63,10 +63,11 @@ def _catch_up(args: Namespace) -> None:
 
 
 def _import_files(args: Namespace) -> None:
-    """Do the daily job for responses that lie as files in dt=YYYY-MM-DD folders."""
+    """Load the responses that lie as files in dt=YYYY-MM-DD folders, and update gold."""
     lake = _lake(args)
-    fetches = read_dated_files(lake.spark, args.root, args.payload_name, args.metadata_name, args.watchlist_id)
-    print(daily.catch_up(lake, *fetches, args.first, args.last))
+    folders = read_dated_files(lake.spark, args.root, args.payload_name, args.metadata_name, args.watchlist_id)
+    print(imports.import_folders(lake, folders.where(daily.within(args.first, args.last)), now()))
+    gold.update_gold(lake, now())
 
 
 def _replay(args: Namespace) -> None:
@@ -83,13 +84,27 @@ def _correct(args: Namespace) -> None:
     """Merge the waiting loads into silver and update gold."""
     lake = _lake(args).create_tables()
     print(corrections.apply_loads(lake, read_input(lake.spark, args.inputs, "market_loads"), args.last_wins))
-    gold.update_gold(lake.silver, lake.gold, now())
+    gold.update_gold(lake, now())
+
+
+def _withdraw(args: Namespace) -> None:
+    """Undo applied loads: restore the rows they overwrote, delete those they alone brought, and repair gold."""
+    lake = _lake(args)
+    loads, before = (read_input(lake.spark, args.inputs, name) for name in ("market_loads", "daily_market"))
+    applied = corrections.accepted_rows(loads, lake.table(REFUSED_LOADS).read())
+    print(repairs.withdraw_loads(lake, applied, loads.where(loads.load_id.isin(args.load_ids)), before, now()))
+
+
+def _backfill(args: Namespace) -> None:
+    """Mend the missed dates and unusable prices of silver from polled quotes, and update gold."""
+    lake = _lake(args).create_tables()
+    print(repairs.backfill_holes(lake, read_input(lake.spark, args.inputs, "market_records"), now()))
 
 
 def _gold(args: Namespace) -> None:
     """Bring gold in step with silver."""
     lake = _lake(args).create_tables()
-    (gold.recompute_gold if args.full else gold.update_gold)(lake.silver, lake.gold, now())
+    print(f"{(gold.recompute_gold if args.full else gold.update_gold)(lake, now())} gold rows written")
 
 
 def _quarantine(args: Namespace) -> None:
@@ -174,9 +189,9 @@ def build_parser() -> ArgumentParser:
     command("catch-up", _catch_up, "lake", "inputs", "range")
 
     option = command("import-files", _import_files, "lake", "range")
-    option("root", help="the folder that holds the date folders")
-    option("--payload-name", default="market.json", help="the file name of a response")
-    option("--metadata-name", default="meta.json", help="the file name of its request metadata")
+    option("root", help="the folder that holds the date folders, or watchlist_id=N folders that do")
+    option("--payload-name", default=imports.PAYLOAD_NAME, help="the file name of a response")
+    option("--metadata-name", default=imports.METADATA_NAME, help="the file name of its request metadata")
     option("--watchlist-id", type=int, default=0, help="the watchlist to file the responses under")
 
     option = command("replay", _replay, "lake", "date")
@@ -189,6 +204,11 @@ def build_parser() -> ArgumentParser:
     option = command("correct", _correct, "lake", "inputs")
     option("--last-wins", action="store_true", help="take the last row of a key that a load repeats")
 
+    option = command("withdraw", _withdraw, "lake", "inputs")
+    option("load_ids", nargs="+", type=int, help="all loads to be left out; daily_market must be silver before them")
+
+    command("backfill", _backfill, "lake", "inputs")
+
     option = command("gold", _gold, "lake")
     option("--full", action="store_true", help="recompute all history, not only what changed")
 

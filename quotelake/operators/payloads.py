@@ -16,6 +16,21 @@ from quotelake.schemas import AMOUNT_COLUMNS, DAILY_ROW, LABEL_COLUMNS, ROI_FIEL
 
 CLEANED_FIELDS = (*LABEL_COLUMNS, *AMOUNT_COLUMNS)
 
+# What Spark's JSON parser takes at most: bytes of a document, characters of a string, digits, and depth of nesting.
+MAX_BYTES, MAX_STRING, MAX_DIGITS, MAX_DEPTH = 128 * 2**20, 20_000_000, 1000, 999
+
+
+def _beyond_limits(payload: str) -> str:
+    """Whether a text that did not parse is too large for the parser in some way, and so may well be valid."""
+    bare = rf"""regexp_replace({payload}, r'"(?:[^"\\]++|\\.)*+"', '')"""
+    depth = rf"""aggregate(
+        split(regexp_replace({bare}, r'[^\[\]{{}}]+', ''), ''), array(0, 0),
+        (so_far, mark) -> array(so_far[0] + IF(mark IN ('[', '{{'), 1, -1), array_max(so_far)), ends -> ends[1])"""
+    return (
+        f"(octet_length({payload}) > {MAX_BYTES} OR {payload} RLIKE '\"[^\"]{{{MAX_STRING + 1}}}'"
+        f" OR {bare} RLIKE '(?<![0-9.])[0-9.]{{{MAX_DIGITS + 1}}}' OR {depth} > {MAX_DEPTH})"
+    )
+
 
 def object_of(fields: Iterable[str]) -> str:
     """The element type that picks ``fields`` out of an object, and is null for any other element."""
@@ -25,7 +40,7 @@ def object_of(fields: Iterable[str]) -> str:
 def parse_arrays(responses: DataFrame, element: str = "variant") -> DataFrame:
     """Add ``items``, the elements of ``payload`` as type ``element``, and the payload's ``shape``.
 
-    The shape is 'array', or else 'missing', 'bad_json' or 'not_array', and then ``items`` is null.
+    The shape is 'array', or else 'missing', 'not_array', 'beyond_limits' or 'bad_json', and then ``items`` is null.
     """
     # JSON may repeat a key and the last value counts, but by default Spark rejects the document.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -36,7 +51,7 @@ def parse_arrays(responses: DataFrame, element: str = "variant") -> DataFrame:
     parsed = add_once(listed, "items", f"IF({complete}, try_variant_get(_listed, '$[0]', 'array<{element}>'), NULL)")
     shape = (
         "CASE WHEN items IS NOT NULL THEN 'array' WHEN payload IS NULL THEN 'missing'"
-        f" WHEN {complete} THEN 'not_array' ELSE 'bad_json' END"
+        f" WHEN {complete} THEN 'not_array' WHEN {_beyond_limits('payload')} THEN 'beyond_limits' ELSE 'bad_json' END"
     )
     return parsed.selectExpr("*", f"{shape} AS shape").drop("_listed")
 
@@ -57,7 +72,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
 
     Elements that are no object or have no usable id are skipped, and missing amounts become 0. A
     response loads only with the verdict 'ok'. The others, of which the first that applies is given, are
-    'missing', 'bad_json', 'not_array', 'bad_amount', 'no_rows' and 'repeated_id'.
+    'missing', 'beyond_limits', 'bad_json', 'not_array', 'bad_amount', 'no_rows' and 'repeated_id'.
     """
     values = [f"{js.as_label(f'e.{field}')} AS {column}" for field, column in LABEL_COLUMNS.items()]
     values += [f"{js.amount(f'e.{field}')} AS {column}" for field, column in AMOUNT_COLUMNS.items()]

@@ -75,13 +75,14 @@ corrected AS (
     UNION ALL SELECT coin_id, date, price_usd FROM daily_market ANTI JOIN corrections USING (coin_id, date)
 )"""
 
-# Over fetch_log: the distinct fetches that succeeded, with the instant of their request.
-REQUESTS = r"""
-requests AS (
+# Over fetch_log: the distinct fetches with the instant of their request, and those that succeeded.
+LOGGED = r"""
+logged AS (
     SELECT DISTINCT *, CASE WHEN regexp_matches(requested_at_utc, 'T.*(Z|[+-]\d\d(:?\d\d)?)$')
                             THEN try_cast(requested_at_utc AS TIMESTAMPTZ) END AS requested_at
-    FROM fetch_log WHERE mode = 'mock' OR status_code < 400
+    FROM fetch_log
 )"""
+REQUESTS = f"{LOGGED}, requests AS (SELECT * FROM logged WHERE mode = 'mock' OR status_code < 400)"
 
 
 def metrics_of(series: str, key: str = "coin_id", value: str = "price_usd") -> str:

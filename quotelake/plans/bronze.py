@@ -1,22 +1,27 @@
 """Landing raw responses and their request metadata."""
 
 import logging
+import math
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.instants import parse_instant
+from quotelake.functions.instants import date_literal, parse_instant
 from quotelake.operators.merge import latest_per_key
 from quotelake.operators.payloads import add_shapes, skipped_elements
-from quotelake.plans.lake import ARCHIVE, BRONZE, MANIFEST, QUARANTINE, REFUSED_RESPONSES, Lake
-from quotelake.session import cached, run_together
+from quotelake.plans.lake import ARCHIVE, BRONZE, DOCUMENT_REQUESTS, MANIFEST, QUARANTINE, REFUSED_RESPONSES, Lake
+from quotelake.session import cached, run_together, shuffle_partitions
+from quotelake.sources.table import dates_in
 
 log = logging.getLogger(__name__)
 
+# What tells one body from all others while landing: a response, or the stored document that it competes with.
+BODY_KEY = (*BRONZE.keys, *BRONZE.newer_by, "incoming")
+
 
 @dataclass(frozen=True)
 class Verdicts:
@@ -57,25 +62,63 @@ def record_refusals(lake: Lake, checked: DataFrame, verdicts: Verdicts) -> None:
         log.warning("refused responses %s are listed in %s", dict(verdicts.refused), table.path)
 
 
-def land_responses(lake: Lake, responses: DataFrame) -> Verdicts:
+def _bodies_of(winners: DataFrame, bodies: DataFrame, verdicts: Verdicts) -> DataFrame:
+    """The bodies that ``winners`` name, after the one shuffle that also groups them by date for the write.
+
+    A join would spread the bodies by its own key. Instead each date is cut into slices by its share of the
+    responses, and a winner is sorted in just before its body.
+    """
+    tasks, total = shuffle_partitions(bodies.sparkSession), sum(verdicts.counts.values())
+    shares = {day: count / total for (day, verdict), count in verdicts.counts.items() if verdict == "ok"}
+    cut = (f"WHEN dt = {date_literal(day)} THEN {math.ceil(tasks * s)}" for day, s in shares.items() if tasks * s > 1)
+    slices = f"CASE WHEN dt IS NULL THEN 1 {' '.join(cut)} ELSE 1 END"
+    both = winners.withColumn("won", F.lit(True)).unionByName(bodies, allowMissingColumns=True)
+    dealt = both.withColumn("slice", F.expr(f"pmod(xxhash64(fetch_id), {slices})")).repartition("dt", "slice")
+    chosen = f"lag(won) OVER (PARTITION BY {', '.join(BODY_KEY)}, slice ORDER BY won NULLS LAST) AS chosen"
+    return dealt.selectExpr("*", chosen).where("chosen")
+
+
+def land_responses(
+    lake: Lake, responses: DataFrame, fetch_log: DataFrame | None = None, fetch_key: Sequence[str] = ("fetch_id",)
+) -> Verdicts:
     """Store the latest JSON array of each watchlist and date in bronze, exactly as it came.
 
-    Any other response is refused and leaves the stored document in place, and so does an older one.
-    Only the folders of dates that get a document are written.
+    Any other response is refused and leaves the stored document in place, and so does an older one. Only the folders
+    of dates that get a document are written. With a ``fetch_log``, each new document's own entry, the one with its
+    ``fetch_key``, is stored too. Winners are chosen from the verdicts, so a body is parsed once and shuffled once.
     """
-    shapes = add_shapes(responses).selectExpr(*BRONZE.columns, "IF(shape = 'array', 'ok', shape) AS verdict")
-    documents = latest_per_key(shapes.where("verdict = 'ok'").drop("verdict"), BRONZE.keys, BRONZE.newer_by)
-    # Only the verdicts are cached. Large bodies would strain the executors more than parsing them again does.
-    with cached(shapes.drop("payload")) as checked:
+    shapes = add_shapes(responses).selectExpr(*BODY_KEY[:-1], "IF(shape = 'array', 'ok', shape) AS verdict")
+    with cached(shapes) as checked:
         verdicts = Verdicts.of(checked)
+        dates = verdicts.taken_dates
+        stored = lake.bronze.read(dates).withColumn("incoming", F.lit(False))
+        offered = checked.where("verdict = 'ok'").withColumn("incoming", F.lit(True))
+        rivals = offered.select(*BODY_KEY).union(stored.select(*BODY_KEY))
+        winners = latest_per_key(rivals, BRONZE.keys, (*BRONZE.newer_by, "incoming"))
+        bodies = responses.select(*BRONZE.columns).withColumn("incoming", F.lit(True)).union(stored)
+
+        def store_requests() -> None:
+            if fetch_log is not None:
+                entries = _requests(fetch_log, fetch_key)
+                described = winners.where("incoming").join(entries, list(fetch_key), "left")
+                lake.table(DOCUMENT_REQUESTS).upsert(described.fillna(False, "logged"), dates)
+
         run_together(
             lake.spark,
-            lambda: lake.bronze.upsert(documents, verdicts.taken_dates),
+            lambda: lake.bronze.replace_dates(_bodies_of(winners, bodies, verdicts), dates, grouped=True),
+            store_requests,
             lambda: record_refusals(lake, checked, verdicts),
         )
     return verdicts
 
 
+def traced_documents(lake: Lake) -> DataFrame:
+    """Each stored document with the request that produced it; all null, and not ``logged``, if that is unknown."""
+    keys = ["watchlist_id", "dt", "fetch_id"]
+    requests = lake.table(DOCUMENT_REQUESTS).read().drop("landed_at")
+    return lake.bronze.read().select(*keys).join(requests, keys, "left").fillna(False, "logged")
+
+
 def archive_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     """Keep every response in date folders, reruns and broken ones too, and return the archive as stored.
 
@@ -94,20 +137,42 @@ def succeeded() -> Column:
     return F.expr("nvl(mode = 'mock' OR status_code < 400, false)")
 
 
-def successful_requests(fetch_log: DataFrame) -> DataFrame:
-    """The fetches that succeeded, with ``requested_at`` as a timestamp and no query string in ``url``.
+def _without_access_key(fetch_log: DataFrame) -> DataFrame:
+    """The log with ``requested_at`` as a timestamp, the ``requested_ids``, and no query string in ``url``.
 
     The query string carries the access key, so it is cut off before anything can be written or shuffled.
     """
-    cleaned = {"requested_at": parse_instant("requested_at_utc"), "url": "substring_index(url, '?', 1)"}
-    columns = [f"{cleaned.get(name, name)} AS {name}" for name in MANIFEST.columns]
-    return fetch_log.where(succeeded()).selectExpr(*columns)
+    listed = "try_url_decode(regexp_extract(url, r'^[^?#]*\\?(?:[^#]*?&)??ids(?:=([^&#]*))?(?![^&#])', 1))"
+    cleaned = {
+        "requested_at": parse_instant("requested_at_utc"),
+        "requested_ids": f"IF(mode = 'mock', coins, split(nullif({listed}, ''), ','))",
+        "url": "substring_index(url, '?', 1)",
+    }
+    return fetch_log.withColumns({name: F.expr(sql) for name, sql in cleaned.items()})
+
+
+def _requests(fetch_log: DataFrame, fetch_key: Sequence[str]) -> DataFrame:
+    described = [name for name in DOCUMENT_REQUESTS.columns if name not in BODY_KEY]
+    return _without_access_key(fetch_log).withColumn("logged", F.lit(True)).select(*fetch_key, *described).distinct()
+
+
+def successful_requests(fetch_log: DataFrame) -> DataFrame:
+    """The fetches that succeeded, in the columns of the manifest."""
+    return _without_access_key(fetch_log.where(succeeded())).select(*MANIFEST.columns)
+
+
+def _manifest_entries(fetch_log: DataFrame) -> DataFrame:
+    return latest_per_key(successful_requests(fetch_log), MANIFEST.keys, MANIFEST.newer_by)
+
+
+def write_manifest(lake: Lake, fetch_log: DataFrame) -> None:
+    """Replace the manifest of the log's dates by the latest successful fetch of each watchlist, live or replayed."""
+    lake.table(MANIFEST).replace_dates(_manifest_entries(fetch_log), dates_in(fetch_log, "dt"))
 
 
-def write_manifest(lake: Lake, fetch_log: DataFrame, dates: Collection[date] | None = None) -> int:
-    """Store the metadata of the latest successful fetch of each watchlist and date, live or replayed."""
-    entries = latest_per_key(successful_requests(fetch_log), MANIFEST.keys, MANIFEST.newer_by)
-    return lake.table(MANIFEST).upsert(entries, dates)
+def add_to_manifest(lake: Lake, fetch_log: DataFrame, dates: Collection[date]) -> None:
+    """Note single fetches of these ``dates`` in the manifest, and leave the entries of other watchlists alone."""
+    lake.table(MANIFEST).upsert(_manifest_entries(fetch_log), dates)
 
 
 def quarantine(lake: Lake, responses: DataFrame) -> int:

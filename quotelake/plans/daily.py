@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.instants import now
-from quotelake.plans.bronze import Verdicts, land_responses, write_manifest
+from quotelake.plans.bronze import land_responses
 from quotelake.plans.gold import recompute_gold, update_gold
 from quotelake.plans.lake import Lake
-from quotelake.plans.silver import load_documents
-from quotelake.session import run_together
+from quotelake.plans.silver import LoadResult, load_documents
 
 log = logging.getLogger(__name__)
 
@@ -28,21 +27,28 @@ class RunReport:
     """What a run did. The refused responses themselves are in the lake's ``refused_responses`` table."""
 
     rows_upserted: int
+    keys_written: int
+    gold_rows: int
     refused: Counter[str]
     empty_dates: tuple[date, ...] = ()
     """The dates of the run that loaded no row."""
 
+    @classmethod
+    def of(cls, load: LoadResult, gold_rows: int, unlanded: Counter[str], dates: Collection[date]) -> "RunReport":
+        """The report on a run over ``dates`` whose landing refused the ``unlanded`` responses."""
+        empty_dates = tuple(sorted(set(dates) - load.verdicts.taken_dates))
+        return cls(load.rows_upserted, load.keys_written, gold_rows, unlanded + load.verdicts.refused, empty_dates)
+
     def __str__(self) -> str:
         refused = ", ".join(f"{count} {verdict}" for verdict, count in sorted(self.refused.items())) or "none"
         empty = f"; no row for {', '.join(map(str, self.empty_dates))}" if self.empty_dates else ""
-        return f"{self.rows_upserted} rows upserted; responses refused: {refused}{empty}"
+        written = f"{self.rows_upserted} rows upserted for {self.keys_written} keys; {self.gold_rows} gold rows written"
+        return f"{written}; responses refused: {refused}{empty}"
 
 
-def _land(lake: Lake, responses: DataFrame, fetch_log: DataFrame, dates: Collection[date] | None) -> Verdicts:
-    landing, _ = run_together(
-        lake.spark, lambda: land_responses(lake, responses), lambda: write_manifest(lake, fetch_log, dates)
-    )
-    return landing
+def within(first: date | None, last: date | None) -> str:
+    """SQL for whether ``dt`` lies from ``first`` through ``last``; None leaves that end open."""
+    return f"dt BETWEEN DATE '{first or date.min}' AND DATE '{last or date.max}'"
 
 
 def _calendar(first: date | None, last: date | None, seen: Collection[date]) -> list[date]:
@@ -63,10 +69,9 @@ def run_daily(
     """
     run_time = run_time or now()
     of_day = F.col("dt") == day
-    landing = _land(lake.create_tables(), responses.where(of_day), fetch_log.where(of_day), [day])
+    landing = land_responses(lake.create_tables(), responses.where(of_day), fetch_log.where(of_day))
     load = load_documents(lake, lake.bronze.read([day]), run_time).require_rows(str(day))
-    update_gold(lake.silver, lake.gold, run_time)
-    report = RunReport(load.rows_upserted, landing.refused + load.verdicts.refused)
+    report = RunReport.of(load, update_gold(lake, run_time), landing.refused, [day])
     log.info("%s: %s", day, report)
     return report
 
@@ -85,21 +90,18 @@ def catch_up(
     reported and does not hold up the others.
     """
     run_time = run_time or now()
-    in_range = f"dt BETWEEN DATE '{first or date.min}' AND DATE '{last or date.max}'"
-    landing = _land(lake.create_tables(), responses.where(in_range), fetch_log.where(in_range), None)
+    in_range = within(first, last)
+    landing = land_responses(lake.create_tables(), responses.where(in_range), fetch_log.where(in_range))
     dates = _calendar(first, last, landing.dates)
     load = load_documents(lake, lake.bronze.read(dates), run_time)
-    update_gold(lake.silver, lake.gold, run_time)
-    empty_dates = tuple(sorted(set(dates) - load.verdicts.taken_dates))
-    if empty_dates:
-        log.warning("no row was loaded for %s", ", ".join(map(str, empty_dates)))
-    return RunReport(load.rows_upserted, landing.refused + load.verdicts.refused, empty_dates)
+    report = RunReport.of(load, update_gold(lake, run_time), landing.refused, dates)
+    if report.empty_dates:
+        log.warning("no row was loaded for %s", ", ".join(map(str, report.empty_dates)))
+    return report
 
 
 def rebuild(lake: Lake, run_time: datetime | None = None) -> RunReport:
     """Load all of bronze into silver and recompute gold, as after losing both. Bronze is only read."""
     run_time = run_time or now()
     load = load_documents(lake.create_tables(), lake.bronze.read(), run_time)
-    recompute_gold(lake.silver, lake.gold, run_time)
-    empty_dates = tuple(sorted(load.verdicts.dates - load.verdicts.taken_dates))
-    return RunReport(load.rows_upserted, load.verdicts.refused, empty_dates)
+    return RunReport.of(load, recompute_gold(lake, run_time), Counter(), load.verdicts.dates)

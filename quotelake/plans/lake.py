@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 
 from quotelake.schemas import DAILY_KEY, DAILY_ROW, DEFAULT_SOURCE, FETCH, INPUTS, ORIGIN, RESPONSE_ORDER, SILVER_ROW
 from quotelake.session import scratch_folder
-from quotelake.sources.folders import Folder
-from quotelake.sources.inputs import input_path
 from quotelake.sources.table import Table, TableSpec
 
 # Raw data lies in one folder per logical date, as JSON lines that hold each body as untouched text.
@@ -37,6 +35,27 @@ MANIFEST = TableSpec(
     partition_by="dt",
     newer_by=("requested_at", "fetch_id"),
 )
+# The request behind each bronze document. Unlike the manifest's entry, it is always that of the very same fetch.
+DOCUMENT_REQUESTS = TableSpec(
+    "document_requests",
+    {
+        **FETCH,
+        "landed_at": "timestamp",
+        "logged": "boolean",
+        **{name: MANIFEST.columns[name] for name in ("mode", "requested_at", "loaded_from", "status_code", "url")},
+        "requested_ids": "array<string>",
+    },
+    keys=BRONZE.keys,
+    partition_by="dt",
+    newer_by=RESPONSE_ORDER,
+)
+BROKEN_METADATA = TableSpec(
+    "broken_metadata",
+    {"watchlist_id": "bigint", "dt": "date", "problem": "string"},
+    keys=BRONZE.keys,
+    partition_by="dt",
+    by_month=True,
+)
 RECORD_PAGES = TableSpec(
     "record_pages",
     {
@@ -70,12 +89,13 @@ REPLAYED = TableSpec(
 )
 SILVER = TableSpec(
     "silver",
-    {**SILVER_ROW, **ORIGIN},
+    {**SILVER_ROW, **ORIGIN, "stored_by": "bigint"},
     keys=DAILY_KEY,
     partition_by="date",
     by_month=True,
     defaults={"source": f"'{DEFAULT_SOURCE}'", "ingested_at": "current_timestamp()"},
     insert_only=("source",),
+    version_column="stored_by",
 )
 GOLD = TableSpec(
     "gold",
@@ -85,9 +105,24 @@ GOLD = TableSpec(
     by_month=True,
     defaults={"updated_at": "current_timestamp()"},
 )
-
-# From this much input on, one day of rows fills files of a good size by itself.
-LARGE_FROM_BYTES = 16 * 2**30
+# Each coin's latest prices, so that a new date's gold rows need no look into the history of silver.
+PRICE_TAILS = TableSpec(
+    "price_tails", {"coin_id": "string", "tail": "array<struct<date:date,price_usd:double>>"}, keys=("coin_id",)
+)
+OPEN_HOLES = TableSpec(
+    "open_holes",
+    {"coin_id": "string", "date": "date", "has_row": "boolean"},
+    keys=DAILY_KEY,
+    partition_by="date",
+    by_month=True,
+)
+TRADES = TableSpec(
+    "trades",
+    {"coin_id": "string", "date": "date", "side": "string", "price_usd": "double"},
+    keys=DAILY_KEY,
+    partition_by="date",
+    by_month=True,
+)
 
 
 class Lake:
@@ -95,7 +130,8 @@ class Lake:
 
     Derived tables are partitioned by month, so that a small lake is not all tiny files. A ``large`` lake
     partitions them by day, so that a day's upsert rewrites no more than that. It also compresses its raw
-    documents, having enough files to keep all cores busy without splitting any.
+    documents, having enough files to keep all cores busy without splitting any. The layout is the owner's
+    choice, and changes no stored value.
     """
 
     def __init__(self, spark: SparkSession, root: str, large: bool = False):
@@ -134,7 +170,7 @@ class Lake:
         return self
 
 
-def scratch_lake(spark: SparkSession, data_dir: str, *inputs: str) -> Lake:
-    """A new, empty lake in the shared folder, laid out to suit the size of the named input tables."""
-    size = sum(Folder(spark, input_path(data_dir, name)).size() for name in inputs)
-    return Lake(spark, scratch_folder(spark, "lake"), large=size >= LARGE_FROM_BYTES)
+def scratch_lake(spark: SparkSession) -> Lake:
+    """A new, empty lake in the shared folder. It is large if the session sets ``spark.quotelake.large``."""
+    large = spark.conf.get("spark.quotelake.large", "false").lower() == "true"
+    return Lake(spark, scratch_folder(spark, "lake"), large)

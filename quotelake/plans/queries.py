@@ -4,7 +4,7 @@ The inputs are never written to. A job that writes runs in a new lake under ``sp
 from the stored silver and gold tables where it needs them, and returns what it reads back from that lake.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from quotelake.errors import NoPayload
 from quotelake.functions.instants import now
 from quotelake.operators.payloads import typed_records
-from quotelake.plans import bronze, corrections, daily, gold, records, requests
+from quotelake.plans import bronze, corrections, daily, gold, records, repairs, requests
 from quotelake.plans.lake import MANIFEST, QUARANTINE, RECORD_PAGES, Lake, scratch_lake
 from quotelake.plans.silver import load_documents
-from quotelake.schemas import DAILY_ROW, METRICS_ROW, SILVER_ROW
+from quotelake.schemas import DAILY_KEY, DAILY_ROW, METRICS_ROW, SILVER_ROW
 from quotelake.sources.inputs import input_path, read_input, read_responses
 
 # The write time of the jobs that return it, unless the caller gives another; fixed so that results repeat.
@@ -23,7 +23,7 @@ DEFAULT_RUN_TIME = datetime(2024, 4, 10, tzinfo=UTC)
 
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    lake = scratch_lake(spark, data_dir, "daily_market")
+    lake = scratch_lake(spark)
     lake.silver.create(input_path(data_dir, "daily_market"))
     return lake
 
@@ -34,14 +34,27 @@ def _stored_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def daily_run(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """Gold after the daily job for the logical date ``day``, by default the newest that has a response."""
+def _run_daily(lake: Lake, data_dir: str, day: date | None, run_time: datetime) -> DataFrame:
+    spark = lake.spark
     day = day or read_input(spark, data_dir, "market_snapshots").agg(F.max("dt")).first()[0]
     if day is None:
         raise NoPayload("there are no responses")
-    lake = _stored_lake(spark, data_dir)
-    daily.run_daily(lake, read_responses(spark, data_dir), read_input(spark, data_dir, "fetch_log"), day)
-    return lake.gold.read().select(*METRICS_ROW)
+    daily.run_daily(lake, read_responses(spark, data_dir), read_input(spark, data_dir, "fetch_log"), day, run_time)
+    return lake.gold.read()
+
+
+def daily_run(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Gold after the daily job for the logical date ``day``, by default the newest that has a response."""
+    return _run_daily(_stored_lake(spark, data_dir), data_dir, day, now()).select(*METRICS_ROW)
+
+
+def incremental_daily_run(
+    spark: SparkSession, data_dir: str, day: date | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Gold after the daily job on a lake whose gold was current the day before; only affected rows are rewritten."""
+    lake = _lake_with_silver(spark, data_dir)
+    gold.update_gold(lake, run_time - timedelta(days=1))
+    return _run_daily(lake, data_dir, day, run_time)
 
 
 def catch_up_run(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -53,7 +66,7 @@ def catch_up_run(spark: SparkSession, data_dir: str, first: date | None = None,
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as rebuilt from the landed responses alone, with no stored silver or gold."""
-    lake = scratch_lake(spark, data_dir, "market_snapshots")
+    lake = scratch_lake(spark)
     bronze.land_responses(lake, read_responses(spark, data_dir))
     daily.rebuild(lake)
     return lake.gold.read().select(*METRICS_ROW)
@@ -61,7 +74,7 @@ def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all responses and list the stored documents with their length and SHA-256."""
-    lake = scratch_lake(spark, data_dir, "market_snapshots")
+    lake = scratch_lake(spark)
     bronze.land_responses(lake, read_responses(spark, data_dir))
     return lake.bronze.read().selectExpr(
         "watchlist_id",
@@ -72,22 +85,29 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trace_document_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all responses and tell for each stored document when, how and for which coins it was requested."""
+    lake = scratch_lake(spark)
+    bronze.land_responses(lake, read_responses(spark, data_dir), read_input(spark, data_dir, "fetch_log"))
+    return bronze.traced_documents(lake)
+
+
 def write_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the whole fetch log: one entry per watchlist and date, without the access key."""
-    lake = scratch_lake(spark, data_dir, "fetch_log")
+    lake = scratch_lake(spark)
     bronze.write_manifest(lake, read_input(spark, data_dir, "fetch_log"))
     return lake.table(MANIFEST).read()
 
 
 def read_bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every archived response, with all source fields in their declared types."""
-    lake = scratch_lake(spark, data_dir, "market_snapshots")
+    lake = scratch_lake(spark)
     return typed_records(bronze.archive_responses(lake, read_input(spark, data_dir, "market_snapshots")))
 
 
 def quarantine_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every array element that cleaning skips, with its place and the reason."""
-    lake = scratch_lake(spark, data_dir, "market_snapshots")
+    lake = scratch_lake(spark)
     bronze.quarantine(lake, read_responses(spark, data_dir))
     return lake.table(QUARANTINE).read()
 
@@ -105,7 +125,7 @@ def create_tables_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame
 
     Like every job's, the creation that follows finds the tables there and leaves them alone.
     """
-    lake = scratch_lake(spark, data_dir, "daily_market").create_tables()
+    lake = scratch_lake(spark).create_tables()
     lake.silver.insert_new(read_input(spark, data_dir, "daily_market").select(*DAILY_ROW))
     return lake.create_tables().silver.read().select(*SILVER_ROW)
 
@@ -127,18 +147,37 @@ def silver_upsert_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_gold(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Gold after recomputing all silver history and upserting it over the stored rows."""
     lake = _stored_lake(spark, data_dir)
-    gold.recompute_gold(lake.silver, lake.gold, run_time)
+    gold.recompute_gold(lake, run_time)
     return lake.gold.read()
 
 
 def scoped_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting rows to silver, refresh only the gold rows they affect, and return those."""
     lake, run_time = _stored_lake(spark, data_dir), now()
-    with corrections.rows_applied(lake.silver, read_input(spark, data_dir, "market_loads")) as change:
-        gold.refresh_gold(lake.silver, lake.gold, change, run_time)
+    corrections.apply_rows(lake.silver, read_input(spark, data_dir, "market_loads"))
+    gold.refresh_gold(lake, lake.silver.written_since(0), run_time)
     return lake.gold.read().where(F.col("updated_at") == run_time).select(*METRICS_ROW)
 
 
+def roll_back_loads(spark: SparkSession, data_dir: str, source: str = "manual") -> DataFrame:
+    """Apply all waiting rows, withdraw every load with a row from ``source``, and tell what became of each key."""
+    lake, loads = _lake_with_silver(spark, data_dir), read_input(spark, data_dir, "market_loads")
+    corrections.apply_rows(lake.silver, loads)
+    gold.recompute_gold(lake, now())
+    withdrawn = loads.where(F.col("source") == source)
+    repair = repairs.withdraw_loads(lake, loads, withdrawn, read_input(spark, data_dir, "daily_market"), now())
+    rows = lake.gold.read().join(repair.keys, list(DAILY_KEY), "full_outer").fillna("kept", "action")
+    return rows.select(*DAILY_KEY, "action", *(name for name in METRICS_ROW if name not in DAILY_KEY))
+
+
+def backfill_silver_holes(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Silver with its missed dates and unusable prices mended from the quotes polled on those dates."""
+    lake = _stored_lake(spark, data_dir)
+    repair = repairs.backfill_holes(lake, read_input(spark, data_dir, "market_records"), run_time)
+    rows = lake.silver.read().join(repair.keys.where("action <> 'open'"), list(DAILY_KEY), "left")
+    return rows.selectExpr(*SILVER_ROW, "action AS repair")
+
+
 def gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return and the moving averages of every stored silver row, computed without writing anything."""
     return gold.daily_metrics(read_input(spark, data_dir, "daily_market"))
@@ -161,7 +200,7 @@ def event_series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serialize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled records written back as raw JSON documents that the load can replay."""
-    lake = scratch_lake(spark, data_dir, "market_records")
+    lake = scratch_lake(spark)
     records.export_records(lake, read_input(spark, data_dir, "market_records"))
     return lake.table(RECORD_PAGES).read()
 

@@ -15,7 +15,7 @@ from quotelake.errors import BadSavedResponse
 from quotelake.functions.instants import now
 from quotelake.operators.payloads import add_shapes, check_responses, loadable_rows
 from quotelake.operators.skew import join_lookup
-from quotelake.plans.bronze import Verdicts, record_refusals, write_manifest
+from quotelake.plans.bronze import Verdicts, add_to_manifest, record_refusals
 from quotelake.plans.daily import RunReport, run_daily
 from quotelake.plans.lake import REPLAYED, Lake
 from quotelake.plans.requests import check_request
@@ -26,7 +26,7 @@ from quotelake.sources.response_files import read_response_files, without_scheme
 log = logging.getLogger(__name__)
 
 # The verdicts that mean the file itself is wrong, as opposed to the records in it.
-FILE_ERRORS = ("missing", "bad_json", "not_array")
+FILE_ERRORS = ("missing", "beyond_limits", "bad_json", "not_array")
 
 
 def _mock_fetches(fetch_log: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def run_daily_from_file(lake: Lake, path: str, day: date, coin_ids: Sequence[str
             "loaded_from": F.lit(path),
             "coins": F.lit(list(coin_ids)),
             "status_code": F.lit(None),
-            "url": F.lit(None),
+            "url": F.lit(None).cast("string"),
         }
     )
     if [row.shape for row in add_shapes(fetch).select("shape").take(2)] != ["array"]:
@@ -83,6 +83,6 @@ def replay_saved_responses(lake: Lake, fetch_log: DataFrame, folder: str, strict
             lake.spark,
             lambda: lake.table(REPLAYED).upsert(rows, verdicts.taken_dates),
             lambda: record_refusals(lake, checked, verdicts),
-            lambda: write_manifest(lake, fetches, verdicts.dates),
+            lambda: add_to_manifest(lake, fetches, verdicts.dates),
         )
     return verdicts

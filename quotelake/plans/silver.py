@@ -21,10 +21,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load of raw documents did."""
+    """What a load of raw documents did. A key that several documents hold is as many upserted rows, but one key."""
 
     verdicts: Verdicts
     rows_upserted: int
+    keys_written: int
 
     def require_rows(self, what: str) -> "LoadResult":
         """Fail unless a row was loaded, so that later steps never run on a silently empty load."""
@@ -46,10 +47,11 @@ def load_documents(lake: Lake, documents: DataFrame, run_time: datetime, silver:
         verdicts = Verdicts.of(checked)
         rows = latest_per_key(loadable_rows(checked, *RESPONSE_ORDER), DAILY_KEY, RESPONSE_ORDER)
         rows = rows.withColumnsRenamed(dict(zip(RESPONSE_ORDER, ORIGIN))).withColumn("ingested_at", F.lit(run_time))
-        upserted, _ = run_together(
+        written, offered, _ = run_together(
             lake.spark,
             lambda: target.upsert(rows, verdicts.taken_dates) if verdicts.taken_dates else 0,
+            lambda: checked.where("verdict = 'ok'").selectExpr("nvl(sum(kept), 0)").first()[0],
             lambda: record_refusals(lake, checked, verdicts),
         )
-    log.info("upserted %d rows into %s", upserted, target.path)
-    return LoadResult(verdicts, upserted)
+    log.info("upserted %d rows for %d keys into %s", offered, written, target.path)
+    return LoadResult(verdicts, offered, written)

@@ -1,6 +1,6 @@
 """What the lake's jobs return, stated in DuckDB's SQL over the input tables. The tests compare the two."""
 
-from quotelake.operators.sql import CORRECTED, ELEMENTS, LOADABLE, REQUESTS, metrics_of
+from quotelake.operators.sql import CORRECTED, ELEMENTS, LOADABLE, LOGGED, REQUESTS, metrics_of
 
 _RUN_TIME = "TIMESTAMPTZ '2024-04-10 00:00:00+00'"
 _AMOUNTS = "price_usd, market_cap_usd, volume_24h_usd, price_change_24h_pct"
@@ -46,6 +46,68 @@ affected AS (
 )
 SELECT * FROM ({metrics_of("corrected")}) SEMI JOIN affected USING (coin_id, date)"""
 
+GOLD_AFTER_NEXT_DAY = f"""
+WITH {_LOADED_FROM_DOCUMENTS},
+written AS (SELECT *, true AS fresh FROM loaded WHERE date = (SELECT max(dt) FROM market_snapshots)),
+silver AS (
+    SELECT * FROM written
+    UNION ALL SELECT coin_id, date, price_usd, false FROM daily_market ANTI JOIN written USING (coin_id, date)
+),
+stamps AS (
+    SELECT coin_id, date, CASE WHEN bool_or(fresh) OVER (PARTITION BY coin_id ORDER BY date ROWS 29 PRECEDING)
+                               THEN {_RUN_TIME} ELSE {_RUN_TIME} - INTERVAL 24 HOURS END AS updated_at
+    FROM silver
+)
+SELECT * FROM ({metrics_of("silver")}) JOIN stamps USING (coin_id, date)"""
+
+GOLD_WITHOUT_MANUAL_LOADS = f"""
+WITH {CORRECTED},
+manual AS (SELECT load_id FROM market_loads WHERE source = 'manual'),
+remaining AS (
+    SELECT coin_id, date, price_usd FROM market_loads ANTI JOIN manual USING (load_id)
+    WHERE coin_id IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY coin_id, date ORDER BY loaded_at DESC, row_id DESC) = 1
+),
+repaired AS (
+    SELECT * FROM remaining
+    UNION ALL SELECT coin_id, date, price_usd FROM daily_market ANTI JOIN remaining USING (coin_id, date)
+),
+won AS (SELECT coin_id, date, true AS had_won FROM corrections SEMI JOIN manual USING (load_id))
+SELECT coin_id, date, CASE WHEN stays IS NULL THEN 'deleted' WHEN had_won THEN 'restored' ELSE 'kept' END AS action,
+       price_usd, return_1d_pct, ma_7, ma_30
+FROM (SELECT coin_id, date FROM corrected) LEFT JOIN won USING (coin_id, date)
+LEFT JOIN (SELECT *, true AS stays FROM ({metrics_of("repaired")})) USING (coin_id, date)"""
+
+BACKFILLED_SILVER = f"""
+WITH lives AS (SELECT coin_id, min(date) AS first_date, max(date) AS last_date FROM daily_market GROUP BY coin_id),
+donors AS (
+    SELECT coin_id, symbol, name, dt AS date, current_price AS price_usd, coalesce(market_cap, 0) AS market_cap_usd,
+           coalesce(total_volume, 0) AS volume_24h_usd, coalesce(price_change_percentage_24h, 0) AS price_change_24h_pct
+    FROM market_records JOIN lives ON id = coin_id AND dt BETWEEN first_date AND last_date
+    WHERE current_price > 0 AND isfinite(current_price)
+    QUALIFY row_number() OVER (PARTITION BY id, dt ORDER BY received_at DESC, record_id DESC) = 1
+),
+stored AS (SELECT coin_id, date, source, coalesce(price_usd > 0 AND isfinite(price_usd), false) AS sound FROM daily_market),
+mended AS (
+    SELECT donors.*, CASE WHEN sound IS NULL THEN 'backfill' ELSE source END AS source, {_RUN_TIME} AS ingested_at,
+           CASE WHEN sound IS NULL THEN 'inserted' ELSE 'replaced' END AS repair
+    FROM donors LEFT JOIN stored USING (coin_id, date) WHERE sound IS NOT true
+)
+SELECT * FROM mended UNION ALL SELECT *, NULL FROM daily_market ANTI JOIN mended USING (coin_id, date)"""
+
+TRACED_DOCUMENTS = f"""
+WITH {ELEMENTS}, {_DOCUMENTS}, {LOGGED},
+entries AS (
+    SELECT *, [p FOR p IN string_split(regexp_extract(url, '[?]([^#]*)', 1), '&') IF p = 'ids' OR p ^@ 'ids='][1] AS ids
+    FROM logged
+)
+SELECT d.watchlist_id, d.dt, fetch_id, mode IS NOT NULL AS logged, mode, requested_at, loaded_from, status_code,
+       string_split(url, '?')[1] AS url,
+       CASE WHEN mode = 'mock' THEN coins
+            WHEN regexp_full_match(ids, 'ids=([^%]|%[0-9a-fA-F]{{2}})+')
+            THEN string_split(try(url_decode(replace(ids[5:], '+', ' '))), ',') END AS requested_ids
+FROM documents d LEFT JOIN entries USING (fetch_id)"""
+
 LANDED_DOCUMENTS = f"""
 WITH {ELEMENTS}, {_DOCUMENTS}
 SELECT watchlist_id, dt, fetch_id, json_array_length(document)::BIGINT AS elements, sha256(payload) AS payload_sha256

@@ -61,15 +61,23 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole or not at all. Returns False if the name is already taken."""
-        target, draft = self._resolve(name), self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def holds(self, name: str) -> bool:
+        """Whether this folder holds anything of that name."""
+        return self._files.exists(self._resolve(name))
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file, or write it anew. A reader may find it half done."""
+        stream = self._files.create(self._resolve(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._files.exists(target) and self._files.rename(draft, target)
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a new file appear whole or not at all. Returns False if the name is already taken."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        return not self.holds(name) and self._files.rename(self._resolve(draft), self._resolve(name))
 
 
 @contextmanager

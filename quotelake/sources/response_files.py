@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.schemas import INPUTS, ddl
+from quotelake.functions.instants import parse_instant
+from quotelake.schemas import FETCH, INPUTS, ddl
 from quotelake.sources.folders import Folder
 
 # The file's path with the escapes of its URI undone; there, a plus sign stands for itself.
@@ -25,21 +26,33 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_dated_files(
     spark: SparkSession, root: str, payload_name: str, metadata_name: str, watchlist_id: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """The responses and the fetch log of a store with one ``dt=YYYY-MM-DD`` folder per logical date.
+) -> DataFrame:
+    """One row per ``dt=YYYY-MM-DD`` folder under ``root`` that holds a response file, a metadata file or both.
 
-    Each folder holds one response, ``payload_name``, and its request metadata, ``metadata_name``. The two
-    frames have the columns of the input tables, so every job takes them. Such a store knows one list of
-    coins and no fetch ids; the date's day number serves as one.
+    A row has the columns of both a response and a fetch log entry, null where a file is absent, and the ``problem`` of
+    its metadata file: 'absent', 'unreadable' or null. ``root`` is the store of the watchlist ``watchlist_id``, or holds
+    several stores in folders named ``watchlist_id=N``. Such stores know neither fetch ids nor arrival times, so the
+    watchlist stands for the fetch of a date, and the time of the request for that of the response.
     """
 
-    def files_named(name: str) -> DataFrame:
-        reader = spark.read.schema("value string, dt date").options(wholetext=True, pathGlobFilter=name)
-        fetch = ["bigint(unix_date(dt)) AS fetch_id", f"bigint({watchlist_id:d}) AS watchlist_id", "dt"]
-        return reader.load(root, "text").selectExpr(*fetch, "_metadata.file_modification_time AS landed_at", "value")
-
-    responses = files_named(payload_name).withColumnRenamed("value", "payload")
-    metadata = files_named(metadata_name)
-    fields = {name: kind for name, kind in INPUTS["fetch_log"].items() if name not in metadata.columns}
-    parsed = metadata.withColumn("meta", F.from_json("value", ddl(fields), {"mode": "FAILFAST"}))
-    return responses, parsed.select("fetch_id", "watchlist_id", "dt", "meta.*")
+    def files_named(name: str, column: str) -> DataFrame:
+        files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=name)
+        named = f"try_cast(regexp_extract({FILE_PATH}, '/watchlist_id=([^/]+)/dt=[^/]+/[^/]+$') AS bigint)"
+        dated = files.selectExpr(
+            f"nvl({named}, {watchlist_id:d}L) AS watchlist_id",
+            f"try_cast(regexp_extract({FILE_PATH}, '/dt=([0-9]{{4}}-[0-9][0-9]-[0-9][0-9])/[^/]+$') AS date) AS dt",
+            f"value AS {column}",
+        )
+        return dated.where("dt IS NOT NULL")
+
+    fields = {name: kind for name, kind in INPUTS["fetch_log"].items() if name not in FETCH}
+    parsed = F.from_json("text", ddl(fields | {"broken": "string"}), {"columnNameOfCorruptRecord": "broken"})
+    metadata = files_named(metadata_name, "text").withColumn("meta", parsed)
+    folders = files_named(payload_name, "payload").join(metadata, ["watchlist_id", "dt"], "full_outer")
+    problem = "CASE WHEN text IS NULL THEN 'absent' WHEN meta IS NULL OR meta.broken IS NOT NULL THEN 'unreadable' END"
+    entries = folders.selectExpr("*", f"{problem} AS problem").selectExpr(
+        "watchlist_id AS fetch_id",
+        *("watchlist_id", "dt", "payload", "problem"),
+        *(f"IF(problem IS NULL, meta.{name}, NULL) AS {name}" for name in fields),
+    )
+    return entries.selectExpr("*", f"{parse_instant('requested_at_utc')} AS landed_at")

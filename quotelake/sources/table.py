@@ -22,7 +22,14 @@ from quotelake.sources.versions import Version, earlier_versions, latest_version
 
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"timestampFormat": ISO_MICROSECONDS, "timeZone": "UTC", "lineSep": "\n", "mode": "FAILFAST"},
+    "json": {
+        "timestampFormat": ISO_MICROSECONDS,
+        "timeZone": "UTC",
+        "lineSep": "\n",
+        "mode": "FAILFAST",
+        # By default the reader refuses a string of over 20 million characters, which the writer does not.
+        "maxStringLen": str(2**31 - 1),
+    },
 }
 
 # Rows reach the write spread by key, so each task makes a file in each partition. Beyond this many
@@ -50,6 +57,8 @@ class TableSpec:
     """The columns that an upsert sets for a new key and never changes."""
     newer_by: tuple[str, ...] = ()
     """The columns by which an upserted row must be no older than the stored one to replace it."""
+    version_column: str | None = None
+    """A column that the table sets to the number of the version which last wrote the row."""
     format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     """Options for Spark's writer that a reader need not know, such as the compression."""
@@ -98,15 +107,15 @@ class Table:
         return rows.where(self._within(set(map(str, dates)), by_month=False)) if version.by_month else rows
 
     def written_since(self, number: int) -> DataFrame:
-        """The rows of all partitions that were written after the version with this number."""
-        version = self.current()
+        """The rows written after the version with this number; without a version column, their whole partitions."""
+        version, column = self.current(), self.spec.version_column
         newer = {part for part, writes in version.writes.items() if any(version_of(w) > number for w in writes)}
-        return self._read(version, newer)
+        return self._read(version, newer).where(f"`{column}` > {number}" if column else "true")
 
     def upsert(self, rows: DataFrame, dates: Collection[date] | None = None, notes: dict | None = None) -> int:
         """Insert new keys and update stored ones as the spec says; returns how many rows were offered."""
         version, spec, offered = self.current(), self.spec, Observation()
-        with self._touched(version, self._checked(rows), dates) as (rows, partitions):
+        with self._touched(version, self._checked(version, rows), dates) as (rows, partitions):
             rows = rows.observe(offered, F.expr("count(1) AS rows"))
             if not self._is_empty(version, partitions):
                 rows = upsert(self._read(version, partitions), rows, spec.keys, spec.insert_only, spec.newer_by)
@@ -116,7 +125,7 @@ class Table:
     def insert_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Append the rows whose key is not stored yet, so that offering them again changes nothing."""
         version = self.current()
-        with self._touched(version, self._checked(rows), dates) as (rows, partitions):
+        with self._touched(version, self._checked(version, rows), dates) as (rows, partitions):
             if self._is_empty(version, partitions):
                 self._write(version, rows, partitions)
                 return
@@ -133,11 +142,32 @@ class Table:
         """Replace the partitions that ``rows`` fall into with ``combine(their stored rows, rows)``."""
         version = self.current()
         with self._touched(version, rows, None) as (rows, partitions):
-            self._write(version, self._checked(combine(self._read(version, partitions), rows)), partitions, notes)
+            combined = combine(self._read(version, partitions), rows)
+            self._write(version, self._checked(version, combined), partitions, notes)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: dict | None = None) -> None:
+        """In one write, remove the stored rows with these ``keys`` and add ``rows``, whose keys are among them."""
+        version = self.current()
+        with self._touched(version, keys, None) as (keys, partitions):
+            kept = self._read(version, partitions).join(keys, list(self.spec.keys), "left_anti")
+            self._write(version, self._checked(version, rows).unionByName(kept), partitions, notes)
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], grouped: bool = False) -> None:
+        """Make ``rows``, which are unique on the key, all that the table holds for ``dates``.
+
+        ``grouped`` tells that each task already has the rows of only a few dates, so they need no shuffle for that.
+        """
+        version = self.current()
+        rows, partitions = self._typed(version, rows), _partitions_of(dates, version.by_month)
+        if version.by_month:
+            other_dates = f"NOT ({self._within(set(map(str, dates)), by_month=False)})"
+            rows = rows.union(self._read(version, partitions).where(other_dates))
+        self._write(version, rows, partitions, regroup=False if grouped else None)
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace all rows with ones that were derived from keyed tables, and so need no check of their key."""
-        self._write(self.current(), self._typed(rows), None, notes)
+        version = self.current()
+        self._write(version, self._typed(version, rows), None, notes)
 
     def compact(self) -> int:
         """Rewrite the partitions that appends have spread over several folders; returns their number."""
@@ -201,14 +231,16 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return scans[0] if len(scans) == 1 else scans[0].union(scans[1])
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
+    def _typed(self, version: Version, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's columns and types, with defaults for the columns that they lack."""
         given, spec = set(rows.columns), self.spec
         values = {name: f"`{name}`" if name in given else spec.defaults.get(name, "NULL") for name in spec.columns}
+        if spec.version_column:
+            values[spec.version_column] = str(version.number + 1)
         return rows.selectExpr(*(f"cast({values[name]} AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        return enforce_key(self._typed(rows), self.spec.keys)
+    def _checked(self, version: Version, rows: DataFrame) -> DataFrame:
+        return enforce_key(self._typed(version, rows), self.spec.keys)
 
     @contextmanager
     def _touched(
@@ -235,13 +267,14 @@ class Table:
         partitions: Partitions,
         notes: dict | None = None,
         append: bool = False,
-        regroup: bool = False,
+        regroup: bool | None = None,
     ) -> bool:
         """Write ``rows`` and publish them as the content of ``partitions``; returns whether there were any."""
         name, partition = self._partitioning(version)
         rows = rows.withColumn(name, F.expr(partition))
-        many = len(partitions) > MAX_FILES_PER_TASK if partitions is not None else not version.by_month
-        if many or regroup:
+        if regroup is None:
+            regroup = len(partitions) > MAX_FILES_PER_TASK if partitions is not None else not version.by_month
+        if regroup:
             # Rebalancing cuts a large partition into many tasks and packs small ones, so files come out even.
             rows = rows.hint("rebalance", name)
 

@@ -8,18 +8,25 @@ only once a new pointer names it::
     silver/write=00000002-9a41.../month=2024-03-01/part-....parquet
     silver/_versions/00000002.json
 
-Files are never changed or removed, so a DataFrame read before a write stays valid after it.
+These files are never changed or removed, so a DataFrame read before a write stays valid after it.
 """
 
 import json
 import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+
 from quotelake.errors import ConcurrentWrite
 from quotelake.sources.folders import Folder
 
+# Now and then a version leaves its number here, so that finding the latest need not list a long history.
+HINT = "_versions/recent"
+VERSIONS_PER_HINT = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -52,18 +59,36 @@ def version_of(write: str) -> int:
     return int(write.removeprefix("write=").partition("-")[0])
 
 
+def _file_of(number: int) -> str:
+    return f"_versions/{number:08d}.json"
+
+
+def _latest_number(table: Folder) -> int | None:
+    """Count up from the hint. If that is absent, half written or names an expired version, list them all."""
+    with suppress(Py4JJavaError, ValueError):
+        if table.holds(HINT) and table.holds(_file_of(number := int(table.read_text(HINT)))):
+            while table.holds(_file_of(number + 1)):
+                number += 1
+            return number
+    name = table.last_matching("_versions/*.json")
+    return int(name.removesuffix(".json")) if name else None
+
+
 def latest_version(table: Folder) -> Version | None:
     """The current version, or None if the table does not exist."""
-    name = table.last_matching("_versions/*.json")
-    return Version(**json.loads(table.read_text(f"_versions/{name}"))) if name else None
+    number = _latest_number(table)
+    return None if number is None else Version(**json.loads(table.read_text(_file_of(number))))
 
 
 def earlier_versions(table: Folder) -> list[str]:
-    """The files of all versions but the current one."""
-    return table.matching("_versions/*.json")[:-1]
+    """The files of the versions that are neither the current one nor on the way to it from the hint."""
+    hinted = f"_versions/{table.read_text(HINT)}.json" if table.holds(HINT) else None
+    return [name for name in table.matching("_versions/*.json")[:-1] if hinted is None or name < hinted]
 
 
 def publish(table: Folder, version: Version) -> None:
     """Make ``version`` the current one, unless another job has taken its number."""
-    if not table.publish_text(f"_versions/{version.number:08d}.json", json.dumps(asdict(version))):
+    if not table.publish_text(_file_of(version.number), json.dumps(asdict(version))):
         raise ConcurrentWrite(f"another job wrote version {version.number} of {table.path}")
+    if version.number and version.number % VERSIONS_PER_HINT == 0:
+        table.write_text(HINT, f"{version.number:08d}")

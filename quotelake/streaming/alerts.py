@@ -1,11 +1,18 @@
-"""Alerts on large price moves. Batches must come in order of arrival; within a batch any order will do."""
+"""Alerts on large price moves.
 
+Records that come in order only ever append alerts. Every record is also kept as a tick, which tells a redelivery from
+a record that is merely late. A late one changes all that followed it, so its coin is replayed from its last alert
+before that record, and the alerts from there on are replaced. Any order of files thus ends in the same alerts.
+"""
+
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.instants import utc_date
+from quotelake.functions.instants import date_literal, utc_date
 from quotelake.functions.values import percent_change
 from quotelake.operators.anchors import add_anchors
 from quotelake.operators.merge import latest_per_key
@@ -14,28 +21,51 @@ from quotelake.plans.lake import Lake
 from quotelake.plans.records import priced_records
 from quotelake.schemas import RECORD_ORDER
 from quotelake.session import cached
+from quotelake.sources.table import dates_in
 from quotelake.streaming.runner import start_stream
-from quotelake.streaming.tables import ALERTS, ANCHORS
+from quotelake.streaming.tables import ALERTS, ANCHORS, WATCHED_TICKS
+
+POSITION = f"struct({', '.join(RECORD_ORDER)})"
+
+
+def _with_replays(lake: Lake, unseen: DataFrame) -> DataFrame:
+    """The ``unseen`` ticks and, for coins with a late one, the stored ticks since the alert that came before it."""
+    late = unseen.where("late").groupBy("coin_id").agg(F.expr(f"min({POSITION}) AS since"))
+    earlier = join_lookup(lake.table(ALERTS).read(), late, ["coin_id"]).where(f"{POSITION} < since")
+    restarts = latest_per_key(earlier.select("coin_id", "current_price", "date", *RECORD_ORDER), ["coin_id"], RECORD_ORDER)
+    restarts = late.join(restarts.selectExpr("*", f"{POSITION} AS restart").drop(*RECORD_ORDER), "coin_id", "left")
+    (first,) = restarts.selectExpr(f"min(nvl(date, {date_literal(date.min)}))").first()
+    stored = lake.table(WATCHED_TICKS).read().where(f"date >= {date_literal(first)}")
+    ticks = join_lookup(unseen.unionByName(stored, True), restarts.drop("date"), ["coin_id"], "left")
+    wanted = ticks.where(f"IF(since IS NULL, late IS NOT NULL, restart IS NULL OR {POSITION} > restart)")
+    return wanted.selectExpr(*WATCHED_TICKS.columns, "IF(since IS NULL, anchor, current_price) AS anchor")
 
 
 def _raise_alerts(lake: Lake, batch: DataFrame, threshold: float) -> None:
-    anchors = lake.table(ANCHORS)
-    position = f"struct({', '.join(RECORD_ORDER)})"
-    known = anchors.read().selectExpr("coin_id", "anchor", f"{position} AS seen")
-    ticks = join_lookup(batch.distinct(), known, ["coin_id"], "left")
-    unseen = ticks.where(f"seen IS NULL OR {position} > seen").drop("seen")
-
-    with cached(add_anchors(unseen, RECORD_ORDER, threshold)) as anchored:
-        alerts = anchored.where("moved").selectExpr(
-            "*", "price AS current_price", "anchor AS anchor_price", f"{utc_date('received_at')} AS date"
-        )
-        # Alerts go first. Should the job stop before the anchors follow, the batch gives the same alerts again.
-        lake.table(ALERTS).insert_new(alerts.withColumn("move_pct", percent_change("price", "anchor")))
-        after = anchored.selectExpr("coin_id", "IF(moved, price, anchor) AS anchor", *RECORD_ORDER)
-        anchors.upsert(latest_per_key(after, ANCHORS.keys, RECORD_ORDER))
+    ticks, anchors, table = lake.table(WATCHED_TICKS), lake.table(ANCHORS), lake.table(ALERTS)
+    dates = dates_in(batch)
+    known = anchors.read().selectExpr("coin_id", "anchor", f"{POSITION} AS seen")
+    unseen = join_lookup(batch.distinct().join(ticks.read(dates), "record_id", "left_anti"), known, ["coin_id"], "left")
+
+    with cached(unseen.selectExpr("*", f"nvl({POSITION} <= seen, false) AS late").drop("seen")) as unseen:
+        in_order = unseen.where("late").isEmpty()
+        with cached(add_anchors(unseen if in_order else _with_replays(lake, unseen), RECORD_ORDER, threshold)) as walked:
+            alerts = walked.where("moved").selectExpr("*", "price AS current_price", "anchor AS anchor_price")
+            alerts = alerts.withColumn("move_pct", percent_change("price", "anchor"))
+            if in_order:
+                table.insert_new(alerts, dates)
+            else:
+                table.replace_keys(walked.select("record_id", "date"), alerts)
+            after = walked.selectExpr("coin_id", "IF(moved, price, anchor) AS anchor", *RECORD_ORDER)
+            anchors.upsert(latest_per_key(after, ANCHORS.keys, RECORD_ORDER))
+        # Ticks go last. A batch that is repeated after a stop finds them unseen, and at worst replays them.
+        ticks.insert_new(unseen, dates)
 
 
 def watch_prices(lake: Lake, records: DataFrame, every: str | None = None, threshold: float = 0.1) -> StreamingQuery:
     """Append an alert whenever a coin has moved by ``threshold`` since its last alert, or since its first price."""
-    ticks = priced_records(records).selectExpr("coin_id", *RECORD_ORDER, "current_price AS price")
-    return start_stream(lake, "alerts", ticks, partial(_raise_alerts, threshold=threshold), every, appends_to=[ALERTS])
+    ticks = priced_records(records).selectExpr(
+        "coin_id", *RECORD_ORDER, "current_price AS price", f"{utc_date('received_at')} AS date"
+    )
+    raise_alerts = partial(_raise_alerts, threshold=threshold)
+    return start_stream(lake, "alerts", ticks, raise_alerts, every, appends_to=[ALERTS, WATCHED_TICKS])

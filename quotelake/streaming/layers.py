@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.instants import now
-from quotelake.plans.corrections import rows_applied
+from quotelake.plans.corrections import apply_rows
 from quotelake.plans.gold import update_gold
 from quotelake.plans.lake import Lake
 from quotelake.plans.silver import load_documents
@@ -22,8 +22,8 @@ def follow_responses(lake: Lake, responses: DataFrame, every: str | None = None)
 
 
 def _apply_corrections(lake: Lake, rows: DataFrame) -> None:
-    with rows_applied(lake.table(STREAMED_SILVER), rows) as change:
-        update_gold(lake.silver, lake.gold, now(), change)
+    apply_rows(lake.table(STREAMED_SILVER), rows)
+    update_gold(lake, now())
 
 
 def follow_corrections(lake: Lake, loads: DataFrame, every: str | None = None) -> StreamingQuery:

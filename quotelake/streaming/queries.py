@@ -16,59 +16,58 @@ from quotelake.streaming import alerts, fetches, layers, quotes, tables, windows
 
 def stream_snapshots_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as built from the stream of responses, each row with the fetch that it came from."""
-    lake = scratch_lake(spark, data_dir, "market_snapshots")
+    lake = scratch_lake(spark)
     layers.follow_responses(lake, stream_responses(spark, data_dir)).awaitTermination()
     return lake.silver.read().selectExpr(*DAILY_ROW, "origin_id AS fetch_id")
 
 
 def stream_loads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the stream of corrections has been applied to the stored silver table."""
-    lake = scratch_lake(spark, data_dir, "daily_market").create_tables(input_path(data_dir, "daily_market"))
+    lake = scratch_lake(spark).create_tables(input_path(data_dir, "daily_market"))
     layers.follow_corrections(lake, stream_input(spark, data_dir, "market_loads")).awaitTermination()
     # The first batch builds gold, so this only has work to do if no file was waiting.
-    update_gold(lake.silver, lake.gold, now())
+    update_gold(lake, now())
     return lake.gold.read().select(*METRICS_ROW)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each coin's newest quote."""
-    lake = scratch_lake(spark, data_dir, "market_records")
+    lake = scratch_lake(spark)
     quotes.keep_board(lake, stream_input(spark, data_dir, "market_records")).awaitTermination()
-    return lake.table(tables.QUOTE_BOARD).read()
+    return lake.table(tables.QUOTE_BOARD).read().drop("bucket")
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct quote of the record stream, once."""
-    lake = scratch_lake(spark, data_dir, "market_records")
+    lake = scratch_lake(spark)
     quotes.keep_distinct_quotes(lake, stream_input(spark, data_dir, "market_records")).awaitTermination()
     return lake.table(tables.DISTINCT_QUOTES).read().drop("date")
 
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low and close prices per coin, without the records that came late."""
-    lake = scratch_lake(spark, data_dir, "market_records")
+    lake = scratch_lake(spark)
     windows.keep_candles(lake, stream_input(spark, data_dir, "market_records")).awaitTermination()
     return lake.table(tables.CANDLES).read().select(*tables.CANDLE)
 
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's 24-hour average price, every six hours."""
-    lake = scratch_lake(spark, data_dir, "market_records")
+    lake = scratch_lake(spark)
     windows.keep_averages(lake, stream_input(spark, data_dir, "market_records")).awaitTermination()
     return lake.table(tables.SLIDING_AVERAGES).read().drop("date")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for prices 10% or more away from their coin's last alert."""
-    lake = scratch_lake(spark, data_dir, "market_records")
-    # The files that are already waiting need not lie in order of arrival, so they form one batch.
-    alerts.watch_prices(lake, stream_input(spark, data_dir, "market_records", batch_bytes=None)).awaitTermination()
+    lake = scratch_lake(spark)
+    alerts.watch_prices(lake, stream_input(spark, data_dir, "market_records")).awaitTermination()
     return lake.table(tables.ALERTS).read().drop("date")
 
 
 def stream_fetch_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests paired with their responses, and either side that stayed alone for an hour."""
-    lake = scratch_lake(spark, data_dir, "fetch_log")
+    lake = scratch_lake(spark)
     streams = (stream_input(spark, data_dir, name) for name in ("fetch_log", "market_snapshots"))
     fetches.match_fetches(lake, *streams).awaitTermination()
     return lake.table(tables.FETCH_OUTCOMES).read().drop("block")

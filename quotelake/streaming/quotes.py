@@ -18,7 +18,8 @@ def _update_board(lake: Lake, quotes: DataFrame) -> None:
 
 def keep_board(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each coin's newest quote by the source's own time, which a late record never sets back."""
-    return start_stream(lake, "board", timed_quotes(records).select(*QUOTE_BOARD.columns), _update_board, every)
+    quotes = timed_quotes(records).select(*(name for name in QUOTE_BOARD.columns if name != "bucket"))
+    return start_stream(lake, "board", quotes, _update_board, every)
 
 
 def _append_unseen(lake: Lake, records: DataFrame) -> None:

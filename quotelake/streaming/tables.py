@@ -6,26 +6,39 @@ from quotelake.plans.lake import SILVER
 from quotelake.schemas import ORIGIN, RECORD_ORDER, Columns
 from quotelake.sources.table import TableSpec
 
+# A table with one row per coin is cut into this many partitions, so that a small batch rewrites only a few.
+COIN_BUCKETS = 16
+COIN_BUCKET = f"pmod(xxhash64(coin_id), {COIN_BUCKETS})"
+
 
 def _dated(name: str, columns: Columns, *keys: str) -> TableSpec:
     """A table partitioned by ``date``, the UTC date of its rows' time."""
     return TableSpec(name, {**columns, "date": "date"}, keys, partition_by="date", by_month=True)
 
 
+def _ticks(name: str, columns: Columns) -> TableSpec:
+    """A dated table of records, each with the number of the version that stored it."""
+    return replace(_dated(name, {**columns, "stored_by": "bigint"}, "record_id"), version_column="stored_by")
+
+
+def _per_coin(name: str, columns: Columns, newer_by: tuple[str, ...]) -> TableSpec:
+    """A table with the newest row of each coin."""
+    columns = {"coin_id": "string", **columns, "bucket": "int"}
+    return TableSpec(name, columns, ("coin_id",), "bucket", defaults={"bucket": COIN_BUCKET}, newer_by=newer_by)
+
+
 # The silver table as the streams write to it. Batches come in any order, so an older row never replaces a newer.
 STREAMED_SILVER = replace(SILVER, newer_by=tuple(ORIGIN))
 
-QUOTE_BOARD = TableSpec(
+QUOTE_BOARD = _per_coin(
     "quote_board",
     {
-        "coin_id": "string",
         "record_id": "bigint",
         "last_updated": "timestamp",
         "current_price": "double",
         "market_cap": "double",
         "total_volume": "double",
     },
-    keys=("coin_id",),
     newer_by=("last_updated", "record_id"),
 )
 QUOTE = {"coin_id": "string", "last_updated": "timestamp", "current_price": "double"}
@@ -33,8 +46,8 @@ DISTINCT_QUOTES = _dated("distinct_quotes", {**QUOTE, "record_id": "bigint"}, *Q
 
 # A price and the instant by which it is put into windows.
 TICK = {"record_id": "bigint", "coin_id": "string", "at": "timestamp", "price": "double"}
-QUOTED_TICKS = _dated("quoted_ticks", {**TICK, "stored_by": "bigint"}, "record_id")
-RECEIVED_TICKS = _dated("received_ticks", {**TICK, "stored_by": "bigint"}, "record_id")
+QUOTED_TICKS = _ticks("quoted_ticks", TICK)
+RECEIVED_TICKS = _ticks("received_ticks", TICK)
 LATE_TICKS = _dated("late_ticks", {**TICK, "received_at": "timestamp"}, "record_id")
 CANDLE = {
     "coin_id": "string",
@@ -67,12 +80,9 @@ ALERTS = _dated(
     },
     "record_id",
 )
-ANCHORS = TableSpec(
-    "alert_anchors",
-    {"coin_id": "string", "anchor": "double", "received_at": "timestamp", "record_id": "bigint"},
-    keys=("coin_id",),
-    newer_by=RECORD_ORDER,
-)
+ARRIVAL = {"received_at": "timestamp", "record_id": "bigint"}
+ANCHORS = _per_coin("alert_anchors", {"anchor": "double", **ARRIVAL}, RECORD_ORDER)
+WATCHED_TICKS = _dated("watched_ticks", {"coin_id": "string", **ARRIVAL, "price": "double"}, "record_id")
 
 FETCH_OUTCOMES = TableSpec(
     "fetch_outcomes",

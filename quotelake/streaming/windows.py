@@ -43,10 +43,10 @@ class Rollup:
         """
         store, windows = lake.table(self.ticks), lake.table(self.windows)
         this_write = store.current().number + 1
-        store.insert_new(ticks.dropDuplicates(["record_id"]).withColumn("stored_by", F.lit(this_write)))
+        store.insert_new(ticks.dropDuplicates(["record_id"]))
 
         counted = windows.current().notes.get("ticks_version", 0)
-        uncounted = store.written_since(counted).where(F.col("stored_by") > counted)
+        uncounted = store.written_since(counted)
         windows.merge(
             self._merged(self._one_tick_windows(uncounted)),
             lambda stored, new: self._merged(stored.unionByName(new)),

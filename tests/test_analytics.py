@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from quotelake.analytics import factors, indicators, queries, sketches, sql
+from quotelake.analytics import backtest, factors, indicators, queries, sketches, sql, twins
 from quotelake.analytics.benchmarks import betas, cross_rates
+from quotelake.plans.lake import TRADES
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, day, frame, price_rows, record, run_sql, values, write_table
 
@@ -101,6 +102,43 @@ def test_correlated_pairs_that_are_hard_to_find(spark, tmp_path, kind):
     assert_nearly_all_pairs_found(spark, str(tmp_path))
 
 
+def gappy_minority(loners, pairs, is_missing):
+    """Unrelated coins without gaps, and pairs of twins of which one lacks some dates."""
+    random, rows = np.random.default_rng(5), []
+    for number in range(loners + pairs):
+        returns = random.normal(0, 0.05, 120)
+        rows += price_rows(f"a{number}", prices_from(returns))
+        if number < pairs:
+            twin = price_rows(f"b{number}", prices_from(returns + random.normal(0, 0.007, 120)))
+            rows += [row for place, row in enumerate(twin) if not is_missing(place, random.random())]
+    return rows
+
+
+@pytest.mark.parametrize("is_missing", [lambda _, lot: lot < 0.2, lambda place, _: place % 5 == 4], ids=["random", "fifth"])
+def test_correlated_pairs_of_a_gappy_minority(spark, tmp_path, is_missing):
+    write_table(tmp_path / "daily_market.parquet", "daily_market", gappy_minority(300, 60, is_missing))
+    assert_nearly_all_pairs_found(spark, str(tmp_path))
+
+
+def test_the_candidates_for_correlated_pairs_grow_with_the_coins_and_not_with_their_pairs(spark):
+    def candidates(scale):
+        silver = frame(spark, "daily_market", gappy_minority(100 * scale, 20 * scale, lambda _, lot: lot < 0.2))
+        return twins.candidate_pairs(silver, 0.95, 60).count()
+
+    assert all(18 * scale <= candidates(scale) <= 25 * scale for scale in (1, 4, 16))
+
+
+def test_a_backtest_trades_a_row_after_the_signal_and_pays_its_fees(spark, lake):
+    swing = [10.0] * 30 + [20.0, 25.0, 40.0] + [1.0] * 5 + [50.0, 80.0, 100.0]
+    silver = price_rows("swing", swing) + price_rows("flat", [0.1] * 31) + price_rows("young", [1.0] * 30)
+    outcomes = backtest.backtest(lake, frame(spark, "daily_market", silver), fee=0.5)
+    ledger = [(day(31), "buy", 25.0), (day(38), "sell", 50.0), (day(39), "buy", 80.0)]
+    assert values(lake.table(TRADES).read(), "date", "side", "price_usd") == ledger
+    assert values(outcomes) == [("flat", 0, 0, False, 1.0, 0.5), ("swing", 2, 0, True, 0.3125, 2.5)]
+    free = backtest.outcomes(backtest.positions(frame(spark, "daily_market", price_rows("swing", swing))), fee=0)
+    assert values(free) == [("swing", 2, 1, True, 2.5, 5.0)]
+
+
 def test_distinct_coins_are_within_five_percent(spark, data_dir):
     estimated = values(queries.approx_distinct_coins(spark, data_dir))
     exact = values(run_sql(data_dir, sql.EXACT_DISTINCT_COINS))

@@ -1,10 +1,16 @@
 """Landing responses and their metadata. The access key and the broken bodies are made up for the tests."""
 
+import hashlib
+from unittest import mock
+
 import pytest
 
-from quotelake.plans.bronze import archive_responses, land_responses, write_manifest
+from quotelake.plans.bronze import archive_responses, land_responses, traced_documents, write_manifest
+from quotelake.plans.daily import rebuild
 from quotelake.plans.lake import MANIFEST, REFUSED_RESPONSES, Lake
-from tests.support import day, files_under, frame, hour, log_entry, quotes, response, settings, values
+from quotelake.sources.inputs import read_input
+from quotelake.sources.table import Table
+from tests.support import day, executed_plan, files_under, frame, hour, log_entry, quotes, response, settings, values
 
 
 def land(lake, *responses):
@@ -39,6 +45,64 @@ def test_a_bad_or_older_response_replaces_nothing(lake):
     assert refused == [(3, "missing"), (4, "bad_json"), (5, "not_array")]
 
 
+def test_a_very_large_document_lands_reads_back_and_loads(lake):
+    texts = ['[{"id": "small"}]', "[" + ", ".join(f'{{"id": {n + 1}, "x": "{"y" * 10**6}"}}' for n in range(25)) + "]"]
+    land(lake, *(response(number, text, watchlist_id=number) for number, text in enumerate(texts)))
+    digests = values(lake.bronze.read().selectExpr("fetch_id", "sha2(payload, 256)"))
+    assert digests == [(number, hashlib.sha256(text.encode()).hexdigest()) for number, text in enumerate(texts)]
+    assert rebuild(lake).rows_upserted == 26
+
+
+def test_a_payload_beyond_the_limits_of_the_parser_is_told_from_a_malformed_one(lake):
+    beyond = [f'[{{"id": "a", "x": {"7" * 1100}}}]', "[" * 1100 + "]" * 1100]
+    malformed = [f'["{"7" * 1100}{"[" * 1100}"', "[" + "[]," * 2000]
+    verdicts = land(lake, *(response(number, text) for number, text in enumerate(beyond + malformed)))
+    assert verdicts.refused == {"beyond_limits": 2, "bad_json": 2}
+
+
+def test_bodies_reach_their_files_with_one_shuffle_and_no_second_parse(spark, lake, sample_dir):
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        mock.patch.object(Table, "replace_dates", lambda _table, rows, *_, **how: seen.append((executed_plan(rows), how))),
+    ):
+        seen = []
+        land_responses(lake, read_input(spark, sample_dir, "market_snapshots"))
+    [(plan, how)] = seen
+    beside_the_verdicts = plan[: plan.index("InMemoryRelation")] + plan[plan.rindex("Project") :]
+    assert how == {"grouped": True} and "parseJson" in plan and "parseJson" not in beside_the_verdicts
+    assert plan[: plan.index("Union")].count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "ids"),
+    [
+        ("?key=MADE-UP-KEY&grids=x&ids=b%2CA+a,,b&ids=c", ["b", "A a", "", "b"]),
+        ("?ids=%C3%A9#ids=x", ["é"]),
+        ("?ids=&ids=a", None),
+        ("?ids=%zz", None),
+        ("", None),
+    ],
+)
+def test_a_document_keeps_the_request_of_its_own_fetch(spark, lake, query, ids):
+    entries = [log_entry(1), log_entry(2, status_code=500, url=f"https://host.example{query}"), log_entry(3)]
+    entries += [entries[1], log_entry(4, watchlist_id=2)]
+    arrivals = [[response(1, []), response(4, [], watchlist_id=2)], [response(2, []), response(5, [], watchlist_id=2)]]
+    with settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        for responses in arrivals:
+            responses = frame(spark, "market_snapshots", [*responses, response(3, "<html>")])
+            land_responses(lake, responses, frame(spark, "fetch_log", entries))
+    traced = values(traced_documents(lake), "fetch_id", "logged", "status_code", "url", "requested_ids")
+    assert traced == [(2, True, 500, "https://host.example", ids), (5, False, None, None, None)]
+    assert b"MADE-UP-KEY" not in b"".join(files_under(lake.root).values())
+
+
+def test_writing_a_date_of_the_manifest_again_replaces_its_entries(spark, lake):
+    first = [log_entry(1), log_entry(2, watchlist_id=2), log_entry(3, day(1)), log_entry(4, day(2))]
+    write_manifest(lake, frame(spark, "fetch_log", first))
+    write_manifest(lake, frame(spark, "fetch_log", [log_entry(0), log_entry(5, day(2), status_code=500)]))
+    assert values(lake.table(MANIFEST).read(), "fetch_id") == [(0,), (3,)]
+
+
 def test_the_archive_keeps_every_response_once(spark, lake):
     responses = frame(spark, "market_snapshots", [response(1, None), response(2, ""), response(3, quotes(a=1))])
     archive_responses(lake, responses)

@@ -34,9 +34,10 @@ def run(spark, lake, tmp_path, monkeypatch, capsys):
 
 def test_the_life_of_a_lake(run, lake, tmp_path):
     run(f"create LAKE --large --silver-from {tmp_path}/daily_market.parquet")
-    assert run("daily LAKE INPUTS --date 2024-03-01") == "1 rows upserted; responses refused: none\n"
+    report = run("daily LAKE INPUTS --date 2024-03-01")
+    assert report == "1 rows upserted for 1 keys; 2 gold rows written; responses refused: none\n"
     assert "no row for 2024-03-02" in run("catch-up LAKE INPUTS --first 2024-03-02")
-    assert run("correct LAKE INPUTS") == "1 rows upserted; 0 loads refused\n"
+    assert run("correct LAKE INPUTS") == "1 rows upserted for 1 keys; 0 loads refused\n"
     assert values(lake.gold.read(), "date", "return_1d_pct") == [(day(-1), None), (day(0), 500.0), (day(2), -50.0)]
     assert "500.0" in run("sql LAKE 'SELECT max(return_1d_pct) FROM gold JOIN silver USING (coin_id, date)'")
     assert run("quarantine LAKE") == "1 elements quarantined\n"
@@ -47,6 +48,15 @@ def test_the_life_of_a_lake(run, lake, tmp_path):
     assert values(lake.gold.read(), "date", "price_usd") == [(day(-1), 1.0), (day(0), 2.0), (day(2), 3.0)]
 
 
+def test_loads_are_withdrawn_and_holes_reported(run, lake, tmp_path):
+    run(f"create LAKE --silver-from {tmp_path}/daily_market.parquet")
+    run("correct LAKE INPUTS")
+    assert run("withdraw 1 LAKE INPUTS") == "1 deleted\n"
+    run("daily LAKE INPUTS --date 2024-03-03")
+    assert run("backfill LAKE INPUTS") == "2 open\n"
+    assert values(lake.gold.read(), "date", "ma_7") == [(day(-1), 1.0), (day(2), 2.0)]
+
+
 def test_a_refusal_ends_with_a_message_and_status_1(run, caplog):
     run("daily LAKE INPUTS --date 2024-03-02", status=1)
     assert "there is no payload for 2024-03-02" in caplog.text

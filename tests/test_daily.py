@@ -5,7 +5,7 @@ import pytest
 from quotelake.errors import NoPayload, NothingLoaded
 from quotelake.plans.bronze import land_responses
 from quotelake.plans.daily import catch_up, rebuild, run_daily
-from quotelake.plans.lake import MANIFEST, REFUSED_RESPONSES, Lake
+from quotelake.plans.lake import DOCUMENT_REQUESTS, REFUSED_RESPONSES, Lake
 from tests.support import (
     Stopped,
     day,
@@ -47,9 +47,9 @@ def gold_of(lake):
 
 def test_one_date_fills_every_layer_and_reports_what_it_did(lake, fetches):
     report = run_daily(lake, *fetches, day(0), hour(30))
-    assert str(report) == "2 rows upserted; responses refused: 1 bad_json"
+    assert str(report) == "3 rows upserted for 2 keys; 2 gold rows written; responses refused: 1 bad_json"
     assert values(lake.bronze.read(), "fetch_id") == [(2,), (3,)]
-    assert values(lake.table(MANIFEST).read(), "dt", "watchlist_id") == [(day(0), 1), (day(0), 2)]
+    assert values(lake.table(DOCUMENT_REQUESTS).read(), "fetch_id", "requested_at") == [(2, hour(2)), (3, hour(3))]
     assert values(lake.silver.read(), "coin_id", "price_usd", "source", "ingested_at", "origin_id") == [
         ("a", 20.0, "market_api", hour(30), 3),
         ("b", 1.0, "market_api", hour(30), 2),
@@ -74,7 +74,7 @@ def test_a_date_without_rows_fails_before_gold(lake, fetches, number, error):
 
 def test_catching_up_reports_empty_dates_and_goes_on(lake, fetches):
     report = catch_up(lake, *fetches)
-    assert (report.rows_upserted, report.empty_dates) == (4, (day(1), day(2)))
+    assert (report.rows_upserted, report.keys_written, report.empty_dates) == (5, 4, (day(1), day(2)))
     assert values(lake.table(REFUSED_RESPONSES).read(), "fetch_id", "verdict") == [(4, "bad_json"), (5, "bad_amount")]
     assert gold_of(lake) == FINAL_GOLD
 
@@ -84,7 +84,7 @@ def test_catching_up_keeps_to_its_range(lake, fetches):
     assert gold_of(lake) == [("a", day(3), None, 30.0)]
 
 
-@pytest.mark.parametrize("table", ["bronze", "manifest", "silver", "gold"])
+@pytest.mark.parametrize("table", ["bronze", "document_requests", "silver", "gold"])
 def test_a_stop_at_any_write_is_mended_by_running_again(lake, fetches, table):
     catch_up(lake, *fetches, last=day(-1))
     with stop_before_publishing(table), pytest.raises(Stopped):

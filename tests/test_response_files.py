@@ -4,12 +4,12 @@ import json
 
 import pytest
 
-from quotelake.errors import BadRequest, BadSavedResponse
-from quotelake.plans.daily import catch_up
-from quotelake.plans.lake import MANIFEST, REFUSED_RESPONSES, REPLAYED
+from quotelake.errors import BadRequest, BadSavedResponse, NoPayload
+from quotelake.plans.imports import import_folders, imported_rows
+from quotelake.plans.lake import BROKEN_METADATA, DOCUMENT_REQUESTS, MANIFEST, REFUSED_RESPONSES, REPLAYED
 from quotelake.plans.saved_responses import replay_saved_responses, run_daily_from_file
 from quotelake.sources.response_files import read_dated_files
-from tests.support import day, frame, hour, log_entry, quotes, values
+from tests.support import day, files_under, frame, hour, log_entry, quotes, values
 
 
 @pytest.fixture
@@ -51,7 +51,7 @@ def test_a_missing_file_or_one_without_an_array_is_an_error(spark, lake, saved,
 def test_the_daily_job_runs_from_a_saved_file(lake, saved):
     assert run_daily_from_file(lake, str(saved / "a+b.json"), day(5), ["c"]).rows_upserted == 2
     assert values(lake.gold.read(), "coin_id", "date", "ma_7") == [("a", day(5), 1.0), ("b", day(5), 2.5)]
-    assert values(lake.table(MANIFEST).read(), "mode", "coins") == [("mock", ["c"])]
+    assert values(lake.table(DOCUMENT_REQUESTS).read(), "mode", "requested_ids") == [("mock", ["c"])]
 
 
 @pytest.mark.parametrize(
@@ -64,14 +64,43 @@ def test_a_bad_replay_writes_nothing(lake, saved, name, coins, error):
     assert not lake.silver.exists()
 
 
-def test_a_store_of_date_folders_is_imported_with_its_metadata(spark, lake, tmp_path):
-    url = "https://host.example"
-    metadata = {"mode": "api", "requested_at_utc": hour(1).isoformat(), "status_code": 200, "url": f"{url}?key=MADE-UP"}
-    for number, price in enumerate([4, 5]):
-        folder = tmp_path / "store" / f"dt={day(number)}"
+def imported(lake, root):
+    return import_folders(lake, read_dated_files(lake.spark, str(root), "market.json", "meta.json"), hour(0))
+
+
+def test_stores_are_imported_though_some_of_their_files_are_broken_or_absent(lake, tmp_path):
+    def metadata(hours):
+        return json.dumps({"mode": "api", "requested_at_utc": hour(hours).isoformat(), "url": "/a?key=MADE-UP"}, indent=1)
+
+    folders = {
+        (1, 0): (quotes(a=1), metadata(5)),
+        (2, 0): (quotes(a=2, b=2), metadata(4)),
+        (1, 1): (quotes(a=3, b=3), metadata(6)[:-9]),
+        (2, 1): (quotes(a=4), None),
+        (1, 2): (None, metadata(7)),
+        (2, 2): ({"error": "made up"}, "[1]"),
+    }
+    for (watchlist, number), (payload, meta) in folders.items():
+        folder = tmp_path / "stores" / f"watchlist_id={watchlist}" / f"dt={day(number)}"
         folder.mkdir(parents=True)
-        (folder / "market.json").write_text(json.dumps(quotes(a=price), indent=1))
-        (folder / "meta.json").write_text(json.dumps(metadata, indent=1))
-    catch_up(lake, *read_dated_files(spark, str(tmp_path / "store"), "market.json", "meta.json"))
-    assert values(lake.gold.read(), "date", "return_1d_pct") == [(day(0), None), (day(1), 25.0)]
-    assert values(lake.table(MANIFEST).read(), "dt", "url") == [(day(0), url), (day(1), url)]
+        for name, text in (("market.json", payload and json.dumps(payload, indent=1)), ("meta.json", meta)):
+            if text:
+                (folder / name).write_text(text)
+    files = files_under(tmp_path / "stores")
+
+    assert imported(lake, tmp_path / "stores") == imported(lake, tmp_path / "stores")
+    assert values(imported_rows(lake), "date", "coin_id", "price_usd", "watchlist_id", "requested_at", "url") == [
+        (day(0), "a", 1.0, 1, hour(5), "/a"),
+        (day(0), "b", 2.0, 2, hour(4), "/a"),
+        (day(1), "a", 4.0, 2, None, None),
+        (day(1), "b", 3.0, 1, None, None),
+    ]
+    broken = [(1, day(1), "unreadable"), (2, day(1), "absent"), (2, day(2), "unreadable")]
+    assert values(lake.table(BROKEN_METADATA).read()) == broken
+    assert values(lake.table(REFUSED_RESPONSES).read(), "watchlist_id", "verdict") == [(1, "missing"), (2, "not_array")]
+    assert files_under(tmp_path / "stores") == files
+
+
+def test_an_import_without_any_response_fails(lake, saved):
+    with pytest.raises(NoPayload):
+        imported(lake, saved)

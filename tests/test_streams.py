@@ -46,7 +46,7 @@ CASES = {
     "quotes": Case(tables.DISTINCT_QUOTES, sql.DISTINCT_QUOTES, (tables.DISTINCT_QUOTES,)),
     "candles": Case(tables.CANDLES, sql.HOURLY_CANDLES, (tables.QUOTED_TICKS, tables.CANDLES)),
     "averages": Case(tables.SLIDING_AVERAGES, sql.SLIDING_AVERAGES, (tables.RECEIVED_TICKS, tables.SLIDING_AVERAGES)),
-    "alerts": Case(tables.ALERTS, sql.PRICE_ALERTS, (tables.ALERTS, tables.ANCHORS)),
+    "alerts": Case(tables.ALERTS, sql.PRICE_ALERTS, (tables.ALERTS, tables.ANCHORS, tables.WATCHED_TICKS)),
     "fetches": Case(tables.FETCH_OUTCOMES, sql.FETCH_OUTCOMES, (tables.FETCH_OUTCOMES,)),
 }
 FILES = 3
@@ -61,12 +61,10 @@ def drain(lake, stream, inbox):
     catalog.start(lake, stream, str(inbox), batch_bytes=1).awaitTermination()
 
 
-def files_of(stream, name):
-    """The awkward rows cut into files: in order of arrival for the alerts, else by chance."""
+def files_of(name):
+    """The awkward rows cut into files by chance."""
     rows = awkward_tables()[name]
     Random(name).shuffle(rows)
-    if stream == "alerts":
-        rows.sort(key=lambda row: [row[column] for column in RECORD_ORDER])
     return [rows[len(rows) * n // FILES : len(rows) * (n + 1) // FILES] for n in range(FILES)]
 
 
@@ -78,7 +76,7 @@ def assert_holds(lake, spec, expected):
 @pytest.mark.parametrize("stream", CASES)
 def test_stops_restarts_and_redeliveries_do_not_change_the_result(lake, tmp_path, awkward_dir, stream):
     case, inbox = CASES[stream], tmp_path / "inbox"
-    files = {name: files_of(stream, name) for name in catalog.STREAMS[stream][1]}
+    files = {name: files_of(name) for name in catalog.STREAMS[stream][1]}
     if stream == "corrections":
         lake.create_tables(input_path(awkward_dir, "daily_market"))
 
@@ -120,6 +118,29 @@ def test_windows_are_whole_across_days_batches_and_compactions(spark, tmp_path,
     assert_holds(lake, CASES[stream].result, run_sql(str(inbox), CASES[stream].statement))
 
 
+def test_records_in_order_append_alerts_and_a_late_one_is_replayed(lake, tmp_path):
+    def alerts_after(*prices):
+        deliver(tmp_path, "market_records", [record(number, "a", price, number) for number, price in prices])
+        drain(lake, "alerts", tmp_path)
+        return values(lake.table(tables.ALERTS).read(), "record_id", "anchor_price")
+
+    assert alerts_after((1, 100.0), (2, 200.0)) == [(2, 100.0)]
+    [first_file] = lake.table(tables.ALERTS).read().inputFiles()
+    assert alerts_after((2, 200.0), (4, 205.0), (6, 230.0)) == [(2, 100.0), (6, 200.0)]
+    assert first_file in lake.table(tables.ALERTS).read().inputFiles()
+    assert alerts_after((3, 222.0)) == [(2, 100.0), (3, 200.0)]
+    assert alerts_after((7, 199.0)) == [(2, 100.0), (3, 200.0), (7, 222.0)]
+
+
+def test_one_new_quote_rewrites_only_a_part_of_the_board(lake, tmp_path):
+    for records in ([record(n, f"coin{n}", 1.0) for n in range(200)], [record(200, "coin7", 2.0, 1)]):
+        deliver(tmp_path, "market_records", records)
+        drain(lake, "board", tmp_path)
+    board = lake.table(tables.QUOTE_BOARD)
+    assert board.written_since(1).count() < 30
+    assert values(board.read().selectExpr("count(1)", "sum(current_price)")) == [(200, 201.0)]
+
+
 def test_a_batch_job_in_between_does_not_let_an_older_response_win(spark, lake, tmp_path):
     deliver(tmp_path, "market_snapshots", [response(5, quotes(a=5))])
     drain(lake, "responses", tmp_path)

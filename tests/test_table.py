@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,8 @@ from quotelake.operators.merge import latest_per_key, upsert
 from quotelake.plans import queries
 from quotelake.plans.lake import SILVER, Lake
 from quotelake.schemas import DAILY_ROW, INPUTS
+from quotelake.sources import versions
+from quotelake.sources.folders import Folder
 from quotelake.sources.inputs import read_input
 from quotelake.sources.table import Table, TableSpec
 from tests.support import (
@@ -172,6 +175,17 @@ def test_appended_rows_are_compacted_and_the_old_folders_listed(spark, silver):
     assert not any(folder in current for folder in folders)
 
 
+def test_the_latest_version_is_found_without_listing_the_history(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(20):
+        versions.publish(folder, versions.Version(True, number=number))
+    with mock.patch.object(Folder, "last_matching", side_effect=AssertionError):
+        assert versions.latest_version(folder).number == 19
+    assert len(versions.earlier_versions(folder)) == versions.VERSIONS_PER_HINT
+    folder.write_text(versions.HINT, "")
+    assert versions.latest_version(folder).number == 19
+
+
 def test_a_table_without_partitions(spark, lake):
     table = lake.table(TableSpec("plain", {"key": "int", "value": "int"}, keys=("key",)))
     table.upsert(frame(spark, "key int, value int", [(1, 1), (2, 2)]))
