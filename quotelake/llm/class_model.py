@@ -180,7 +180,9 @@ def score_texts(documents: DataFrame, model: ClassModel, keep: Sequence[str] = (
     schema = f"{kept}, _words long, _steps double, _log_counts double, _rare array<binary>"
     in_task = partial(_score_in_task, model.frequent, model.clustering.class_of, steps)
     begun = documents.selectExpr(*keep, TEXT_BYTES).mapInArrow(in_task, schema)
-    begun = materialize(begun.selectExpr("*", "size(_rare) AS _n_rare", "monotonically_increasing_id() AS _row"), "sums")
+    begun = begun.selectExpr("*", "size(_rare) AS _n_rare", "monotonically_increasing_id() AS _row")
+    # Written out, the row numbers stay the same if a task is run again.
+    begun = materialize(begun, "sums")
 
     counted = begun.selectExpr("_row", "explode(_rare) AS word").join(model.vocabulary, "word")
     # Decimals add up alike in any order.

@@ -31,15 +31,16 @@ def is_held_out(folds: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> 1")
 
 
-def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Leave out the rows without an id, and of rows that share one keep the greatest, comparing column by column.
+def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
+    """Leave out the rows without an id, and of rows that share one keep that with the greatest ``content``.
 
     Ids are usually unique. A look at that column alone shows it, and spares the shuffle of all the others.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("_row")).select("_row.*")
+    packed = rows.select(key, F.struct("*").alias("row"))
+    return packed.groupBy(key).agg(F.expr(f"max_by(row, struct(row.{content}, to_json(row))) AS row")).select("row.*")
 
 
 def bounded_sample(rows: DataFrame, total: int, size: int, *keys: str) -> DataFrame:

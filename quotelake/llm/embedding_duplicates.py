@@ -154,7 +154,7 @@ def embedding_components(
     """
     vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"IF({USABLE}, embedding, NULL) AS vector")
     with workspace(embeddings.sparkSession, "embeddings") as store:
-        vectors = store(one_row_per_id(vectors, "vec_id"))
+        vectors = store(one_row_per_id(vectors, "vec_id", "vector"))
         usable = vectors.where("vector IS NOT NULL")
         distinct = store(usable.groupBy("vector").agg(F.expr("min(vec_id) AS vec_id"), F.expr("count(*) AS copies")))
         found = _links_between(distinct, threshold, recall, sample_size, tile_rows, store)

@@ -130,15 +130,16 @@ def mix_sources(
     block may be short. The plan depends on the ``seed`` and not on how the input is ordered or partitioned.
 
     Null is a source of its own, the last. A null or empty text has size 0 and is never taken. Rows without an id are
-    left out, and of rows that share one the greatest counts. An empty table gives an empty mix.
+    left out, and of rows that share one the greatest text counts. An empty table gives an empty mix.
     """
     spark = documents.sparkSession
-    documents = one_row_per_id(documents, "doc_id")
+    documents = one_row_per_id(documents, "doc_id", "text")
     size = f"bigint(regexp_count(nvl(text, ''), {quoted(WORD_PATTERN)})) AS size"
     sizes = materialize(documents.selectExpr("doc_id", "source", size), "sizes")
     with workspace(spark, "sources") as store:
         sources = sizes.groupBy("source").agg(F.expr("sum(size) AS source_size"))
-        sources = store(sources.repartitionByRange(F.asc_nulls_last("source")).withColumn("part", F.spark_partition_id()))
+        sources = sources.repartitionByRange(F.asc_nulls_last("source"))
+        sources = store(sources.withColumn("part", F.spark_partition_id()))
         sources = _add_offset(sources, "source_no", "1", [], "part", "source NULLS LAST")
         sources = store(sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
 
@@ -150,5 +151,6 @@ def mix_sources(
 
     stretch_bits = (8 * shuffle_partitions(spark)).bit_length()
     sizes = join_lookup(sizes, sources, ["source"])
-    spans = _schedule(sources, stretch_bits).join(_blocks(sizes, block_words, seed, stretch_bits), ["source_no", "block"])
+    blocks = _blocks(sizes, block_words, seed, stretch_bits)
+    spans = _schedule(sources, stretch_bits).join(blocks, ["source_no", "block"])
     return Mix(documents, sizes.select("doc_id", "size", "source", "source_size", "target"), spans.drop("source_no"))

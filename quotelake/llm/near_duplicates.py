@@ -202,12 +202,12 @@ def near_duplicate_classes(
     class. Rows without an id are left out, and of rows that share one the greatest text counts. An empty table gives
     no rows. ``block_bytes`` bounds a task's memory and does not change the result.
     """
-    documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
+    documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     classes = documents.select("doc_id").join(_duplicates(documents, likeness, block_bytes), "doc_id", "left")
     return classes.selectExpr("doc_id", "nvl(class_id, doc_id) AS class_id", "class_id IS NULL AS kept")
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The documents that ``near_duplicate_classes`` keeps, one row for each class, with all their columns."""
-    documents = one_row_per_id(documents, "doc_id")
+    documents = one_row_per_id(documents, "doc_id", "text")
     return documents.join(_duplicates(documents, likeness, BLOCK_BYTES).select("doc_id"), "doc_id", "left_anti")

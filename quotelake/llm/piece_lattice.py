@@ -99,7 +99,7 @@ class PieceLattice:
             origins, sizes = origins[unfinished], sizes[unfinished] - 1
         return totals
 
-    def _draw_last_pieces(self, longest: np.ndarray, totals: np.ndarray, at: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    def _last_pieces(self, longest: np.ndarray, totals: np.ndarray, at: np.ndarray, lots: np.ndarray) -> np.ndarray:
         """For each position, the piece into whose share the uniform lot falls, counting from the longest."""
         drawn, rows = longest[at], np.arange(len(at))
         pieces = drawn
@@ -122,7 +122,7 @@ class PieceLattice:
         origins, places, left = origins[distinct.indices.to_numpy()], np.cumsum(sizes) - sizes - 1, sizes
         while len(left):
             lots = (mix(seeds + left.view(np.uint64) * GOLDEN) >> np.uint64(11)).view(np.int64) / 2**53
-            ending[places + left] = pieces = self._draw_last_pieces(longest, totals, origins + left, lots)
+            ending[places + left] = pieces = self._last_pieces(longest, totals, origins + left, lots)
             left = left - self.lengths[pieces]
             more = np.flatnonzero(left > 0)
             origins, places, left, seeds = origins[more], places[more], left[more], seeds[more]

@@ -25,7 +25,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 
 def _log_probabilities(scores: np.ndarray, is_text: np.ndarray) -> np.ndarray:
-    """A unigram model's scores are log probabilities. A BPE model's are whole ranks, which Zipf's law turns into some."""
+    """A unigram model's scores are log probabilities. A BPE model's are ranks, which Zipf's law turns into some."""
     own = scores[is_text]
     if np.array_equal(own, np.round(own)):
         shares = 1 / (1 + np.argsort(np.argsort(-own, kind="stable")))

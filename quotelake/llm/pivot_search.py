@@ -44,7 +44,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding")
     rows = add_once(rows, "scaled", f"transform(embedding, x -> {scale} * double(x))")
     usable = rows.where("aggregate(scaled, 0D, (total, x) -> total + pow(abs(x) + 1, 2)) < 9.2e18")
-    return one_row_per_id(usable.selectExpr("vec_id", "transform(scaled, x -> floor(x)) AS vector"), "vec_id")
+    return one_row_per_id(usable.selectExpr("vec_id", "transform(scaled, x -> floor(x)) AS vector"), "vec_id", "vector")
 
 
 def _spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:

@@ -141,7 +141,7 @@ def remove_repeats(
     A null text is empty, and a text shorter than ``width`` is kept whole even if it is a copy. Rows without an id are
     left out, and of rows that share an id the greatest text counts. An empty table gives no rows.
     """
-    texts = one_row_per_id(documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_BYTES), "doc_id")
+    texts = one_row_per_id(documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_BYTES), "doc_id", "text")
     with workspace(documents.sparkSession, "repeats") as store:
         # A later copy of a whole text loses every window and is the first holder of none, so it need not be indexed.
         digests = texts.selectExpr("doc_id", "length(text) AS size", "unhex(sha2(text, 256)) AS digest")

@@ -34,6 +34,8 @@ def _one_of(salt: str, texts: Sequence[str]) -> str:
 
 def _shapes() -> dict[str, str]:
     """SQL for a value of each shape, over the row number ``id`` and the shapes before it."""
+    name, word = _either("case", "words[0]", "upper(words[1])"), _either("case", "word", "initcap(word)")
+    maybe_prefix = _one_of("prefix", ("", "", *KEY_PREFIXES))
     return {
         "noise": "sha2(string(id), 512)",
         "words": f"array({', '.join(_one_of(f'word{n}', DICTIONARY) for n in range(3))})",
@@ -44,10 +46,10 @@ def _shapes() -> dict[str, str]:
         "prefixed": f"concat({_one_of('prefix', KEY_PREFIXES)}, {_either('case', 'plain', 'upper(plain)')})",
         "typed": f"concat(left(plain, {_number('head', 3, 7)}), {_one_of('sign', '!#$%*@')}, right(plain, 5))",
         "uuid": "regexp_replace(left(noise, 32), '(.{8})(.{4})(.{4})(.{4})(.*)', '$1-$2-$3-$4-$5')",
-        "placeholder": f"replace({_one_of('form', PLACEHOLDERS)}, '%s', {_either('case', 'words[0]', 'upper(words[1])')})",
-        "masked": f"concat({_one_of('prefix', ('', '', *KEY_PREFIXES))}, repeat({_one_of('mask', 'xX*0')}, length(plain)))",
+        "placeholder": f"replace({_one_of('form', PLACEHOLDERS)}, '%s', {name})",
+        "masked": f"concat({maybe_prefix}, repeat({_one_of('mask', 'xX*0')}, length(plain)))",
         "identifier": f"""concat_ws({_one_of("glue", ("", "_", "-", ".", "/"))},
-            transform(words, word -> {_either("case", "word", "initcap(word)")}), string({_number("year", 1, 2030)}))""",
+            transform(words, word -> {word}), string({_number("year", 1, 2030)}))""",
         "phrase": f"translate(lower(left(plain, {_number('length', 8, 20)})), '0123456789', 'aeiouaeiou')",
         "figure": f"left(translate(noise, 'abcdef', ''), {_number('length', 8, 20)})",
     }

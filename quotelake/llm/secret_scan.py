@@ -54,6 +54,7 @@ def _holds(text: str, pattern: str) -> str:
 
 
 _KNOWN_WORDS = quoted("|".join(sorted(DICTIONARY, key=len, reverse=True)))
+_UNKNOWN_PART = f"regexp_replace(lower(finding.value), {_KNOWN_WORDS}, '')"
 
 # Host and file names say nothing about the value beside them.
 _DOTTED_NAME = quoted(r"\w+(?:\.\w+)+")
@@ -68,7 +69,7 @@ FEATURES = {
     "digits": _share("[0-9]"),
     "separators": _share("[_./:-]"),
     "brackets": _holds("finding.value", r"[<>{}()\[\]]"),
-    "dictionary_coverage": f"1 - length(regexp_replace(lower(finding.value), {_KNOWN_WORDS}, '')) / length(finding.value)",
+    "dictionary_coverage": f"1 - length({_UNKNOWN_PART}) / length(finding.value)",
     "key_prefix": _holds("finding.value", f"^(?:{'|'.join(KEY_PREFIXES)})"),
     "sample_path": mentions("path", SAMPLE_WORDS),
     "settings_path": mentions("path", SETTINGS_WORDS),

@@ -95,7 +95,8 @@ def test_scores_equal_the_formulas_also_for_odd_rows(spark, training, model):
 
 def test_word_order_counts(spark, model):
     rows = documents(spark, [(1, "the cat sees one dog bit"), (2, "sees cat the bit dog one")])
-    (_, base, grammatical), (_, same_base, scrambled) = values(score_texts(rows, model), "doc_id", "base_score", "score")
+    scores = values(score_texts(rows, model), "doc_id", "base_score", "score")
+    (_, base, grammatical), (_, same_base, scrambled) = scores
     assert base == pytest.approx(same_base)
     assert scrambled < base < grammatical
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from quotelake.llm import queries
+from quotelake.llm.corpus import read_embeddings
 from quotelake.llm.embedding_duplicates import embedding_components
 from quotelake.llm.quantizer import fit_quantizer
 from tests.llm.support import embeddings, least_reachable
@@ -75,5 +76,5 @@ def test_tables_without_a_pair(spark, rows):
 
 
 def test_the_query_equals_brute_force(spark, large_dir):
-    vectors = [vector for _, vector in values(spark.read.parquet(f"{large_dir}/embeddings.parquet"), "vec_id", "embedding")]
+    vectors = [vector for _, vector in values(read_embeddings(spark, large_dir))]
     assert values(queries.near_duplicate_embeddings(spark, large_dir)) == brute_force(np.array(vectors))

@@ -1,6 +1,7 @@
 """The source mix: its targets, its blocks and the evenness of its schedule."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -42,7 +43,8 @@ def rows():
     dice = random.Random(2)
     sources = ["hot"] * 120 + ["Zulu", "é", "\U0001f600", "￮", "", None] * 15
     ordinary = [(n, "w\t" * dice.randint(1, 60), source) for n, source in enumerate(sources)]
-    return [*ordinary, (900, None, "blank"), (901, " ", "hot"), (902, "w " * 3000, "hot"), ordinary[0], (None, "w", "x")]
+    odd = [(900, None, "blank"), (901, " ", "hot"), (902, "w " * 3000, "hot"), ordinary[0], (None, "w", "x")]
+    return ordinary + odd
 
 
 def small_blocks(rows):
@@ -61,7 +63,8 @@ def spans(mix):
 
 def test_every_source_gives_its_target(mix, rows):
     taken = mix.taken().collect()
-    assert sorted((row.doc_id, row.size) for row in taken) == sorted({(n, len((t or "").split())) for n, t, _ in rows[:-1]})
+    sizes = {(doc_id, len((text or "").split())) for doc_id, text, _ in rows if doc_id is not None}
+    assert sorted((row.doc_id, row.size) for row in taken) == sorted(sizes)
     assert_targets_met(taken)
 
 
@@ -113,7 +116,8 @@ def test_a_corpus_without_words(spark, rows):
 
 def test_the_query_meets_its_targets_without_python(spark, sample_dir):
     mixed = queries.source_mix(spark, sample_dir)
-    assert not {"Python", "Arrow", "Pandas"} & set(executed_plan(mixed).replace("Eval", " ").replace("In", " ").split())
+    assert not re.search("Python|Arrow|Pandas", executed_plan(mixed))
     rows = mixed.collect()
-    assert {row.doc_id: row.size for row in rows} == {n: len(t.encode().split()) for n, t in stored_texts(sample_dir).items()}
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in stored_texts(sample_dir).items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
     assert_targets_met(rows)

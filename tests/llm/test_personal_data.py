@@ -51,7 +51,8 @@ def test_the_report_equals_the_plain_patterns_on_tangled_texts(spark, tmp_path):
     parts += ["4111 1111 1111 1111", "+44 20 7946 0958", "9" * 12]
     texts = [None, "", *("".join(dice.choices(parts, k=dice.randint(1, 30))) for _ in range(1500))]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
-    assert values(queries.personal_data_report(spark, str(tmp_path))) == [plain_report(*row) for row in enumerate(texts)]
+    expected = [plain_report(*row) for row in enumerate(texts)]
+    assert values(queries.personal_data_report(spark, str(tmp_path))) == expected
 
 
 def test_the_report_equals_the_plain_patterns_on_the_sample(spark, sample_dir):

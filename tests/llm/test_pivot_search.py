@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, values
 
 
 def brute_force(rows, is_query, k):
-    usable = ((n, v) for n, v in rows if n is not None and v is not None and None not in v and all(map(math.isfinite, v)))
+    usable = ((n, v) for n, v in rows if None not in (n, v) and None not in v and all(map(math.isfinite, v)))
     vectors = {n: [math.floor(64 * float(np.float32(x))) for x in vector] for n, vector in usable}
     found = []
     for query in filter(is_query, vectors):

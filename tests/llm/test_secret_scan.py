@@ -38,7 +38,7 @@ def test_the_expression_gives_the_probabilities_of_the_fitted_forest(spark):
 def test_the_forest_keeps_secrets_and_removes_false_positives(spark, forest):
     secrets = [f'token = "{HEX}"', f"Authorization: Bearer {MIXED}", f"use ghp_{MIXED} now", "DB_PASSWORD=x7Kq!93bTz"]
     harmless = [f"commit {HEX}", f'sha256: "{HEX}"', 'api_key = "your_api_key_here"', 'password: "${DB_PASSWORD}"']
-    harmless += ['token = "xxxxxxxxxxxxxxxxxxxxxxxx"', "class UserSessionFactoryHandler2", "see report_output_2024_data"]
+    harmless += [f'token = "{"x" * 24}"', "class UserSessionFactoryHandler2", "see report_output_2024_data"]
     found = find_secrets(documents(spark, enumerate(secrets + harmless)), forest)
     counts = values(found.selectExpr("doc_id", "n_candidates", "size(secrets)"))
     assert counts == [(n, 1, int(n < len(secrets))) for n in range(len(secrets + harmless))]
@@ -75,6 +75,6 @@ def test_redaction_keeps_every_row_and_searches_long_texts_whole(spark, forest):
 
 
 def test_the_query_finds_the_tokens_of_the_sample_and_nothing_else(spark, large_dir):
-    texts = stored_texts(large_dir)
-    found = {row.doc_id: [(s.start, s.end) for s in row.secrets] for row in queries.secret_report(spark, large_dir).collect()}
+    texts, report = stored_texts(large_dir), queries.secret_report(spark, large_dir).collect()
+    found = {row.doc_id: [(secret.start, secret.end) for secret in row.secrets] for row in report}
     assert found == {n: [m.span(1) for m in re.finditer('(?i)token = "([0-9a-f]{40})"', t)] for n, t in texts.items()}

@@ -40,7 +40,7 @@ def best_first(scores, offset=0):
 
 @given(st.lists(st.integers(-6, 5), max_size=25))
 def test_the_scan_finds_every_maximal_segment(scores):
-    rising = [(place, total - own, total) for place, (own, total) in enumerate(zip(scores, accumulate(scores))) if own > 0]
+    rising = [(n, total - own, total) for n, (own, total) in enumerate(zip(scores, accumulate(scores))) if own > 0]
     found = maximal_segments(rise[1:] for rise in rising)
     assert [(rising[s.first][0], rising[s.last][0], s.after - s.before) for s in found] == best_first(scores)
 
