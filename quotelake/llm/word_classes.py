@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from quotelake.llm.batches import Batches, binary_array, flat_bytes, runs_of
 from quotelake.session import shuffle_partitions
 
-# ``neighbours`` packs 32-bit numbers, twice the neighbouring unit plus one if it follows, and ``counts`` 64-bit ones.
-NEIGHBOURS = "unit int, neighbours binary, counts binary"
+# ``neighbours`` packs 64-bit numbers: a count, and in the low bits twice the neighbouring unit, plus one if it follows.
+NEIGHBOURS = "unit int, neighbours binary"
 
 RESTING_SHARE = 3
 
@@ -40,17 +40,16 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbour_rows(units: np.ndarray, sizes: np.ndarray, neighbours: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    packed = binary_array(neighbours.astype(np.int32), sizes), binary_array(counts.astype(np.int64), sizes)
-    return pa.record_batch([units.astype(np.int32), *packed], ["unit", "neighbours", "counts"])
+def _neighbour_bits(units: int) -> int:
+    return (2 * units - 1).bit_length()
 
 
-def _unpacked(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _unpacked(units: int, batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    bits = _neighbour_bits(units)
     for batch in batches:
-        (neighbours, offsets), (counts, _) = flat_bytes(batch["neighbours"]), flat_bytes(batch["counts"])
-        cuts = offsets[1:-1] // 4
-        parts = np.split(neighbours.view(np.int32), cuts), np.split(counts.view(np.int64), cuts)
-        yield from zip(batch["unit"].to_pylist(), *parts)
+        data, offsets = flat_bytes(batch["neighbours"])
+        for unit, packed in zip(batch["unit"].to_pylist(), np.split(data.view(np.int64), offsets[1:-1] // 8)):
+            yield unit, packed & (2**bits - 1), packed >> bits
 
 
 def count_neighbours(sequence: np.ndarray, units: int) -> pa.RecordBatch:
@@ -60,16 +59,18 @@ def count_neighbours(sequence: np.ndarray, units: int) -> pa.RecordBatch:
     keys, counts = np.unique(both_ways, return_counts=True)
     owners, neighbours = np.divmod(keys, 2 * units)
     starts, sizes = runs_of(owners)
-    return _neighbour_rows(owners[starts], sizes, neighbours, counts)
+    packed = binary_array(counts << _neighbour_bits(units) | neighbours, sizes)
+    return pa.record_batch({"unit": owners[starts].astype(np.int32), "neighbours": packed})
 
 
 def _add_up(units: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     def finished(unit: int, totals: np.ndarray) -> pa.RecordBatch:
         seen = np.flatnonzero(totals > 0)
-        return _neighbour_rows(np.array([unit]), np.array([len(seen)]), seen, totals[seen])
+        packed = totals[seen] << _neighbour_bits(units) | seen
+        return pa.record_batch({"unit": pa.array([unit], pa.int32()), "neighbours": [packed.tobytes()]})
 
     current, totals = None, None
-    for unit, neighbours, counts in _unpacked(batches):
+    for unit, neighbours, counts in _unpacked(units, batches):
         if unit != current:
             if current is not None:
                 yield finished(current, totals)
@@ -88,7 +89,7 @@ def total_neighbours(partial_counts: DataFrame, units: int) -> DataFrame:
 def _contexts(class_of: np.ndarray, batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Each unit, how often each class stands before and after it, and how often it follows itself."""
     slots = (2 * class_of[:, None] + [0, 1]).ravel()
-    for unit, neighbours, counts in _unpacked(batches):
+    for unit, neighbours, counts in _unpacked(len(class_of), batches):
         by_slot = np.bincount(slots[neighbours], counts, slots[-1] + 1)
         yield unit, by_slot[0::2], by_slot[1::2], counts[neighbours == 2 * unit].sum()
 
