@@ -42,12 +42,11 @@ def daily_summary(silver: DataFrame) -> DataFrame:
 def cap_ranks(silver: DataFrame) -> DataFrame:
     """Every coin's rank and share by market cap on every date, and the places it gained since the day before."""
     caps = silver.where(is_positive("market_cap_usd")).selectExpr(*DAILY_KEY, "market_cap_usd AS cap")
-    ranked = add_rank(caps, "cap_rank", "date", "cap", "coin_id", range_bounds(caps, "cap"), descending=True)
-    # One row per date, so the calendar bounds the broadcast.
-    totals = F.broadcast(caps.groupBy("date").agg(F.expr("sum(cap) AS total")))
+    bounds = range_bounds(caps, "cap")
+    ranked = add_rank(caps, "cap_rank", "date", "cap", "coin_id", bounds, descending=True, total="total")
     follows = f"datediff(date, lag(date) OVER ({BY_DATE})) = 1"
     gained = f"IF({follows}, lag(cap_rank) OVER ({BY_DATE}) - cap_rank, NULL) AS places_gained"
-    return ranked.join(totals, "date").selectExpr(*DAILY_KEY, "cap_rank", "cap / total * 100 AS share_pct", gained)
+    return ranked.selectExpr(*DAILY_KEY, "cap_rank", "cap / total * 100 AS share_pct", gained)
 
 
 def cap_index(silver: DataFrame, size: int = 100, max_factor: float = 5.0) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.merge import latest_per_key
-from quotelake.operators.skew import join_lookup
-from quotelake.plans.corrections import NULL_KEY, keyed_rows, refused_loads
+from quotelake.plans.corrections import NULL_KEY, accepted_rows, keyed_rows
 from quotelake.schemas import DAILY_KEY, DAILY_VALUES, LOAD_ORDER
+from quotelake.session import materialize
 
 
 def key_violations(loads: DataFrame) -> DataFrame:
@@ -26,18 +26,19 @@ def row_counts(loads: DataFrame, silver: DataFrame) -> DataFrame:
 
     Of the accepted rows for a key that silver lacks, the first inserts. All other accepted rows update.
     """
-    refused = refused_loads(loads)
-    accepted = join_lookup(loads, refused, ["load_id"], "left_anti")
+    keys = loads.groupBy("load_id", *DAILY_KEY).agg(F.expr("count(DISTINCT row_id) AS n"))
+    sizes = keys.groupBy("load_id").agg(F.expr("sum(n) AS rows_in"), F.expr(f"any({NULL_KEY} OR n > 1) AS refused"))
+    sizes = materialize(sizes, "load-sizes")
+    accepted = accepted_rows(loads, sizes.where("refused"))
     first_writers = accepted.groupBy(*DAILY_KEY).agg(F.min_by("load_id", F.struct(*LOAD_ORDER)).alias("load_id"))
     inserts = first_writers.join(silver, list(DAILY_KEY), "left_anti").groupBy("load_id").agg(F.expr("count(1) AS n"))
-    sizes = loads.groupBy("load_id").agg(F.expr("count(DISTINCT row_id) AS rows_in"))
-    return sizes.join(refused, "load_id", "left").join(inserts, "load_id", "left").selectExpr(
+    return sizes.join(inserts, "load_id", "left").selectExpr(
         "load_id",
         "rows_in",
-        "violation IS NULL AS accepted",
+        "NOT refused AS accepted",
         "nvl(n, 0) AS inserted",
-        "IF(violation IS NULL, rows_in - nvl(n, 0), 0) AS updated",
-        "IF(violation IS NULL, rows_in, 0) AS rows_upserted",
+        "IF(refused, 0, rows_in - nvl(n, 0)) AS updated",
+        "IF(refused, 0, rows_in) AS rows_upserted",
     )
 
 

@@ -48,15 +48,27 @@ def _add_range(rows: DataFrame, value: str, row_id: str, bounds: Sequence) -> Da
 
 
 def add_rank(
-    rows: DataFrame, name: str, group: str, value: str, row_id: str, bounds: Sequence, descending: bool = False
+    rows: DataFrame,
+    name: str,
+    group: str,
+    value: str,
+    row_id: str,
+    bounds: Sequence,
+    descending: bool = False,
+    total: str | None = None,
 ) -> DataFrame:
-    """Add the bigint column ``name``: the SQL rank of the non-null number ``value`` within ``group``."""
+    """Add the bigint column ``name``: the SQL rank of the non-null number ``value`` within ``group``.
+
+    If ``total`` names a column, it gets the group's sum of ``value``, which costs no further pass.
+    """
     ranged = _add_range(rows, value, row_id, bounds)
     direction = "DESC" if descending else "ASC"
     earlier = f"sum(count) OVER (PARTITION BY {group} ORDER BY _range {direction}) - count AS _earlier"
-    offsets = ranged.groupBy(group, "_range").count().selectExpr(group, "_range", earlier)
+    summary = ranged.groupBy(group, "_range").agg(F.expr("count(1) AS count"), F.expr(f"try_sum({value}) AS sum"))
+    offsets = summary.selectExpr(group, "_range", earlier, f"try_sum(sum) OVER (PARTITION BY {group}) AS _total")
     within = f"rank() OVER (PARTITION BY {group}, _range, _slice ORDER BY {value} {direction})"
-    return join_lookup(ranged, offsets, [group, "_range"]).selectExpr(*rows.columns, f"_earlier + {within} AS {name}")
+    added = [f"_earlier + {within} AS {name}", *([f"_total AS {total}"] if total else [])]
+    return join_lookup(ranged, offsets, [group, "_range"]).selectExpr(*rows.columns, *added)
 
 
 def add_running_max(rows: DataFrame, name: str, value: str, order: str, row_id: str, bounds: Sequence) -> DataFrame:

@@ -10,6 +10,10 @@ from quotelake.operators.ranges import add_rank, range_bounds
 from quotelake.operators.series import add_metrics
 from quotelake.plans.lake import RECORD_PAGES, Lake
 from quotelake.schemas import AMOUNT_COLUMNS, DAILY_KEY, DAILY_ROW, RECORD_ORDER, ROI_FIELDS, SOURCE_FIELDS
+from quotelake.sources.table import dates_in
+
+# Pages are made and written in runs of this many, so a date with many records is spread over tasks and files.
+PAGES_PER_RUN = 256
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -74,14 +78,16 @@ def record_pages(records: DataFrame, page_size: int = 200) -> DataFrame:
     numbered = add_rank(distinct, "nth", "dt", "record_id", "record_id", range_bounds(records, "record_id"))
     in_order = F.expr("sort_array(collect_list(struct(record_id, record))).record")
     options = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROSECONDS, "timeZone": "UTC"}
-    return numbered.groupBy("dt", F.expr(f"int((nth - 1) DIV {page_size} + 1)").alias("page")).agg(
+    paged = numbered.selectExpr("*", f"int((nth - 1) DIV {page_size} + 1) AS page", f"page DIV {PAGES_PER_RUN} AS run")
+    pages = paged.repartition("dt", "run").groupBy("dt", "run", "page").agg(
         F.expr("count(1) AS records"),
         F.expr("min(record_id) AS first_record_id"),
         F.expr("max(record_id) AS last_record_id"),
         F.to_json(in_order, options).alias("payload"),
     )
+    return pages.drop("run")
 
 
 def export_records(lake: Lake, records: DataFrame, page_size: int = 200) -> None:
     """Write the pages of ``records`` to date folders, replacing all earlier pages of those dates."""
-    lake.table(RECORD_PAGES).merge(record_pages(records, page_size), lambda _stored, pages: pages)
+    lake.table(RECORD_PAGES).replace_dates(record_pages(records, page_size), dates_in(records, "dt"), grouped=True)
