@@ -5,6 +5,7 @@ schema would lose the whole document to one stray element. Everything here works
 checking and cleaning need no shuffle.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from quotelake.functions import json_values as js
 from quotelake.operators.columns import add_once
 from quotelake.schemas import AMOUNT_COLUMNS, DAILY_ROW, LABEL_COLUMNS, ROI_FIELDS, SOURCE_FIELDS
+from quotelake.session import ALLOW_REPEATED_JSON_KEYS
+
+log = logging.getLogger(__name__)
 
 CLEANED_FIELDS = (*LABEL_COLUMNS, *AMOUNT_COLUMNS)
 
@@ -42,8 +46,8 @@ def parse_arrays(responses: DataFrame, element: str = "variant") -> DataFrame:
 
     The shape is 'array', or else 'missing', 'not_array', 'beyond_limits' or 'bad_json', and then ``items`` is null.
     """
-    # JSON may repeat a key and the last value counts, but by default Spark rejects the document.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if responses.sparkSession.conf.get(ALLOW_REPEATED_JSON_KEYS) != "true":
+        log.warning("objects that repeat a key will count as bad JSON; call session.prepare_for_responses first")
     # The parser ignores whatever follows the first value. In a list behind which the payload's own hash
     # must turn up as the second entry, only exactly one complete value gets through.
     listed = add_once(responses, "_listed", "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))")

@@ -16,6 +16,7 @@ from quotelake.plans import bronze, corrections, daily, gold, records, repairs,
 from quotelake.plans.lake import MANIFEST, QUARANTINE, RECORD_PAGES, Lake, scratch_lake
 from quotelake.plans.silver import load_documents
 from quotelake.schemas import DAILY_KEY, DAILY_ROW, METRICS_ROW, SILVER_ROW
+from quotelake.session import prepare_for_responses
 from quotelake.sources.inputs import input_path, read_input, read_responses
 
 # The write time of the jobs that return it, unless the caller gives another; fixed so that results repeat.
@@ -34,6 +35,11 @@ def _stored_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _archived(lake: Lake, data_dir: str) -> DataFrame:
+    prepare_for_responses(lake.spark)
+    return bronze.archive_responses(lake, read_input(lake.spark, data_dir, "market_snapshots"))
+
+
 def _run_daily(lake: Lake, data_dir: str, day: date | None, run_time: datetime) -> DataFrame:
     spark = lake.spark
     day = day or read_input(spark, data_dir, "market_snapshots").agg(F.max("dt")).first()[0]
@@ -102,7 +108,7 @@ def write_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every archived response, with all source fields in their declared types."""
     lake = scratch_lake(spark)
-    return typed_records(bronze.archive_responses(lake, read_input(spark, data_dir, "market_snapshots")))
+    return typed_records(_archived(lake, data_dir))
 
 
 def quarantine_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +121,7 @@ def quarantine_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Silver after loading every archived response, reruns included. Fails if no row loads."""
     lake = _lake_with_silver(spark, data_dir)
-    documents = bronze.archive_responses(lake, read_input(spark, data_dir, "market_snapshots"))
+    documents = _archived(lake, data_dir)
     load_documents(lake, documents, run_time).require_rows("any date")
     return lake.silver.read().select(*SILVER_ROW)
 

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.errors import LakeError
 from quotelake.sources.folders import temporary_folder
 
-# Results do not depend on these settings, so the library works in any session.
+# JSON may repeat a key and the last value counts, but by default Spark rejects the document.
+ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# Results depend on none of these settings but the first, so the library works in any session that has been prepared.
 SESSION_SETTINGS = {
+    ALLOW_REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -43,6 +47,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_for_responses(spark: SparkSession) -> None:
+    """Make the one setting that parsing responses needs, in a session that ``build_session`` did not make."""
+    spark.conf.set(ALLOW_REPEATED_JSON_KEYS, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.schemas import INPUTS, ddl
+from quotelake.session import prepare_for_responses
 from quotelake.sources.folders import Folder
 
 # The usual size of a Parquet row group, which is the least that a scan can give to one task.
@@ -47,12 +48,14 @@ def spread_small_scan(rows: DataFrame, data_dir: str, name: str, key: str) -> Da
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw responses, laid out for parsing."""
+    """The raw responses, with the session prepared and the rows laid out for parsing."""
+    prepare_for_responses(spark)
     responses = read_input(spark, data_dir, "market_snapshots")
     return spread_small_scan(responses, data_dir, "market_snapshots", "fetch_id")
 
 
 def stream_responses(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """The raw responses as a stream, laid out for parsing."""
+    """The raw responses as a stream, with the session prepared and the rows laid out for parsing."""
+    prepare_for_responses(spark)
     responses = stream_input(spark, data_dir, "market_snapshots", batch_bytes)
     return spread_small_scan(responses, data_dir, "market_snapshots", "fetch_id")

@@ -8,8 +8,18 @@ from urllib.parse import urlparse
 import pytest
 
 from quotelake.errors import LakeError
-from quotelake.session import RELEASE_SHUFFLE_FILES, checkpoint, materialize, run_together, shared_folder, workspace
-from tests.support import values
+from quotelake.operators.payloads import check_responses
+from quotelake.session import (
+    ALLOW_REPEATED_JSON_KEYS,
+    RELEASE_SHUFFLE_FILES,
+    checkpoint,
+    materialize,
+    prepare_for_responses,
+    run_together,
+    shared_folder,
+    workspace,
+)
+from tests.support import frame, response, settings, values
 
 
 def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
@@ -30,6 +40,15 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert spark.conf.get(RELEASE_SHUFFLE_FILES) == "false"
 
 
+def test_parsing_changes_no_setting_and_warns_of_a_session_that_is_not_prepared(spark, caplog):
+    responses = frame(spark, "market_snapshots", [response(1, '[{"id": "a", "id": "b"}]')])
+    with settings(spark, {ALLOW_REPEATED_JSON_KEYS: "false"}):
+        assert values(check_responses(responses), "verdict") == [("bad_json",)]
+        assert "prepare_for_responses" in caplog.text
+        prepare_for_responses(spark)
+        assert values(check_responses(responses), "verdict") == [("ok",)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock()
