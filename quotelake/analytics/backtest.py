@@ -18,7 +18,7 @@ MARGIN = 1e-9
 
 
 def positions(silver: DataFrame) -> DataFrame:
-    """Each real price after a coin's first 30: whether the rule is ``invested`` there, and the ``side`` of its trade."""
+    """Each real price after a coin's first 30: whether the rule is ``invested``, and the ``side`` of its trade."""
     warm_up = max(AVERAGE_ROWS)
     numbered = priced(silver).selectExpr(*DAILY_KEY, "price_usd", f"row_number() OVER ({BY_DATE}) AS nth")
     invested = f"lag(ma_7 > ma_30 * {1 + MARGIN}D) OVER ({BY_DATE}) AS invested"

@@ -260,8 +260,8 @@ rows AS (
     FROM ({metrics_of("priced")}) WINDOW w AS (PARTITION BY coin_id ORDER BY date)
 ),
 walk AS (
-    SELECT coin_id, 30::BIGINT AS nth, false AS invested, 1::DOUBLE AS holding, 1::DOUBLE AS staked, 0::BIGINT AS trades,
-           0::BIGINT AS wins, price_usd AS first_price, price_usd AS price
+    SELECT coin_id, 30::BIGINT AS nth, false AS invested, 1::DOUBLE AS holding, 1::DOUBLE AS staked,
+           0::BIGINT AS trades, 0::BIGINT AS wins, price_usd AS first_price, price_usd AS price
     FROM rows WHERE nth = 31
     UNION ALL
     SELECT r.coin_id, r.nth, signalled,
@@ -272,5 +272,6 @@ walk AS (
     FROM walk JOIN rows r ON r.coin_id = walk.coin_id AND r.nth = walk.nth + 1
 )
 SELECT coin_id, trades, wins AS winning_trades, invested,
-       CASE WHEN invested THEN holding * price ELSE holding END AS final_value, 0.999 * price / first_price AS hold_value
+       CASE WHEN invested THEN holding * price ELSE holding END AS final_value,
+       0.999 * price / first_price AS hold_value
 FROM walk QUALIFY nth = max(nth) OVER (PARTITION BY coin_id)"""

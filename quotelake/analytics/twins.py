@@ -50,7 +50,7 @@ class Hashing:
 
     @classmethod
     def tuned(cls, coins: int, cosine: float) -> "Hashing":
-        """Settings that leave most buckets without any of the class's ``coins``, yet find spans with this ``cosine``."""
+        """Settings that leave most buckets free of the class's ``coins``, yet find spans with this ``cosine``."""
         agree, bits = 1 - math.acos(min(cosine, 0.99)) / math.pi, coins.bit_length() + 2
         return cls(max(math.ceil(-math.log(1 - SPAN_RECALL) / agree**bits), MIN_TABLES), bits)
 
@@ -131,11 +131,13 @@ def candidate_pairs(silver: DataFrame, min_correlation: float, min_days: int) ->
         for rows, side in ((coded, "a"), (coded.where("grade = search"), "b"))
     )
     met = join_salted(guests, hosts, ["bucket"], "a.coin_id", MEMBERS_PER_SLICE)
+    met = met.where("a.grade < b.grade OR a.coin_id < b.coin_id")
 
     distance = " + ".join(f"bit_count(a.fingerprint[{i}] ^ b.fingerprint[{i}])" for i in range(FINGERPRINT_WORDS))
     expected = f"{FINGERPRINT_BITS} * acos({min_correlation} * sqrt(a.coverage * b.coverage)) / pi()"
-    alike = met.where(f"(a.grade < b.grade OR a.coin_id < b.coin_id) AND {distance} <= {expected} + 2 * sqrt({expected})")
-    return alike.selectExpr("least(a.coin_id, b.coin_id) AS coin_a", "greatest(a.coin_id, b.coin_id) AS coin_b").distinct()
+    alike = met.where(f"{distance} <= {expected} + 2 * sqrt({expected})")
+    pairs = alike.selectExpr("least(a.coin_id, b.coin_id) AS coin_a", "greatest(a.coin_id, b.coin_id) AS coin_b")
+    return pairs.distinct()
 
 
 def correlated_pairs(silver: DataFrame, min_correlation: float = 0.95, min_days: int = 60) -> DataFrame:

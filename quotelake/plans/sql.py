@@ -87,7 +87,9 @@ donors AS (
     WHERE current_price > 0 AND isfinite(current_price)
     QUALIFY row_number() OVER (PARTITION BY id, dt ORDER BY received_at DESC, record_id DESC) = 1
 ),
-stored AS (SELECT coin_id, date, source, coalesce(price_usd > 0 AND isfinite(price_usd), false) AS sound FROM daily_market),
+stored AS (
+    SELECT coin_id, date, source, coalesce(price_usd > 0 AND isfinite(price_usd), false) AS sound FROM daily_market
+),
 mended AS (
     SELECT donors.*, CASE WHEN sound IS NULL THEN 'backfill' ELSE source END AS source, {_RUN_TIME} AS ingested_at,
            CASE WHEN sound IS NULL THEN 'inserted' ELSE 'replaced' END AS repair

@@ -31,8 +31,9 @@ POSITION = f"struct({', '.join(RECORD_ORDER)})"
 def _with_replays(lake: Lake, unseen: DataFrame) -> DataFrame:
     """The ``unseen`` ticks and, for coins with a late one, the stored ticks since the alert that came before it."""
     late = unseen.where("late").groupBy("coin_id").agg(F.expr(f"min({POSITION}) AS since"))
-    earlier = join_lookup(lake.table(ALERTS).read(), late, ["coin_id"]).where(f"{POSITION} < since")
-    restarts = latest_per_key(earlier.select("coin_id", "current_price", "date", *RECORD_ORDER), ["coin_id"], RECORD_ORDER)
+    alerts = lake.table(ALERTS).read().select("coin_id", "current_price", "date", *RECORD_ORDER)
+    earlier = join_lookup(alerts, late, ["coin_id"]).where(f"{POSITION} < since")
+    restarts = latest_per_key(earlier.drop("since"), ["coin_id"], RECORD_ORDER)
     restarts = late.join(restarts.selectExpr("*", f"{POSITION} AS restart").drop(*RECORD_ORDER), "coin_id", "left")
     (first,) = restarts.selectExpr(f"min(nvl(date, {date_literal(date.min)}))").first()
     stored = lake.table(WATCHED_TICKS).read().where(f"date >= {date_literal(first)}")
@@ -49,7 +50,8 @@ def _raise_alerts(lake: Lake, batch: DataFrame, threshold: float) -> None:
 
     with cached(unseen.selectExpr("*", f"nvl({POSITION} <= seen, false) AS late").drop("seen")) as unseen:
         in_order = unseen.where("late").isEmpty()
-        with cached(add_anchors(unseen if in_order else _with_replays(lake, unseen), RECORD_ORDER, threshold)) as walked:
+        due = unseen if in_order else _with_replays(lake, unseen)
+        with cached(add_anchors(due, RECORD_ORDER, threshold)) as walked:
             alerts = walked.where("moved").selectExpr("*", "price AS current_price", "anchor AS anchor_price")
             alerts = alerts.withColumn("move_pct", percent_change("price", "anchor"))
             if in_order:

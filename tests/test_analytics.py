@@ -114,7 +114,7 @@ def gappy_minority(loners, pairs, is_missing):
     return rows
 
 
-@pytest.mark.parametrize("is_missing", [lambda _, lot: lot < 0.2, lambda place, _: place % 5 == 4], ids=["random", "fifth"])
+@pytest.mark.parametrize("is_missing", [lambda _, lot: lot < 0.2, lambda n, _: n % 5 == 4], ids=["random", "fifth"])
 def test_correlated_pairs_of_a_gappy_minority(spark, tmp_path, is_missing):
     write_table(tmp_path / "daily_market.parquet", "daily_market", gappy_minority(300, 60, is_missing))
     assert_nearly_all_pairs_found(spark, str(tmp_path))

@@ -61,11 +61,12 @@ def test_a_payload_beyond_the_limits_of_the_parser_is_told_from_a_malformed_one(
 
 
 def test_bodies_reach_their_files_with_one_shuffle_and_no_second_parse(spark, lake, sample_dir):
-    with (
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
-        mock.patch.object(Table, "replace_dates", lambda _table, rows, *_, **how: seen.append((executed_plan(rows), how))),
-    ):
-        seen = []
+    seen = []
+
+    def note_plan(_table, rows, _dates, **how):
+        seen.append((executed_plan(rows), how))
+
+    with mock.patch.object(Table, "replace_dates", note_plan):
         land_responses(lake, read_input(spark, sample_dir, "market_snapshots"))
     [(plan, how)] = seen
     beside_the_verdicts = plan[: plan.index("InMemoryRelation")] + plan[plan.rindex("Project") :]

@@ -70,7 +70,8 @@ def imported(lake, root):
 
 def test_stores_are_imported_though_some_of_their_files_are_broken_or_absent(lake, tmp_path):
     def metadata(hours):
-        return json.dumps({"mode": "api", "requested_at_utc": hour(hours).isoformat(), "url": "/a?key=MADE-UP"}, indent=1)
+        entry = {"mode": "api", "requested_at_utc": hour(hours).isoformat(), "url": "/a?key=MADE-UP"}
+        return json.dumps(entry, indent=1)
 
     folders = {
         (1, 0): (quotes(a=1), metadata(5)),

@@ -65,11 +65,20 @@ LINEAGE = [labelled("a", 0, "x", 1.0), labelled("b", 1, "x", 2.0), labelled("b",
 EXAMPLES = {
     "zero_fill_counts": (
         {"market_snapshots": [response(1, [*quotes(a=1, b=None, c="", d=" 2 ", e="n/a"), {"current_price": 1}])]},
-        [(day(0), "current_price", 1, 0, 1, 1, 1, 1, 2)]
-        + [(day(0), name, 0, 5, 0, 0, 0, 0, 5) for name in ("market_cap", "price_change_percentage_24h", "total_volume")],
+        [
+            (day(0), "current_price", 1, 0, 1, 1, 1, 1, 2),
+            (day(0), "market_cap", 0, 5, 0, 0, 0, 0, 5),
+            (day(0), "price_change_percentage_24h", 0, 5, 0, 0, 0, 0, 5),
+            (day(0), "total_volume", 0, 5, 0, 0, 0, 0, 5),
+        ],
     ),
     "payload_field_profile": (
-        {"market_snapshots": [response(1, [{"id": "a", "x": {"y": 1}}, {"id": "b"}]), response(2, [{"id": "c"}], day(3))]},
+        {
+            "market_snapshots": [
+                response(1, [{"id": "a", "x": {"y": 1}}, {"id": "b"}]),
+                response(2, [{"id": "c"}], day(3)),
+            ]
+        },
         [("id", "string", 3, 2, day(0), day(3), True), ("x", "object", 1, 1, day(0), day(0), False)],
     ),
     "misdated_snapshots": (
@@ -153,25 +162,40 @@ EXAMPLES = {
         [("a", day(4), day(9), 5, 2.0, True)],
     ),
     "reported_change_mismatch": (
-        {"daily_market": [row("a", n, 2.0**n, price_change_24h_pct=pct) for n, pct in enumerate([9.0, 99.5, 0.0, 97.0])]},
+        {"daily_market": [row("a", n, 2.0**n, price_change_24h_pct=pct) for n, pct in enumerate([9, 99.5, 0, 97])]},
         [("a", 2, 1, 3.0, day(3))],
     ),
     "gold_drift_audit": (
         {
             "daily_market": price_rows("a", [100.0] * 3),
-            "daily_metrics": [row("a", n, 100.0, ma_7=100.0, ma_30=mean) for n, mean in ((0, 100.5), (1, 102.0), (9, 1.0))],
+            "daily_metrics": [row("a", n, 100.0, ma_7=100.0, ma_30=ma) for n, ma in ((0, 100.5), (1, 102), (9, 1))],
         },
         [("a", 1, 1, 1, 1, day(1))],
     ),
     "validate_requests": (
-        {"watchlists": [watchlist(1, ["b", "a", "b"]), watchlist(2, []), watchlist(3, [None]), watchlist(4, ["a"], "USD")]},
-        [(1, "ok", "b,a,b", 3, 1), (2, "no_ids", None, None, 0), (3, "null_id", None, None, 0)]
-        + [(4, "bad_currency", None, None, 0)],
+        {
+            "watchlists": [
+                watchlist(1, ["b", "a", "b"]),
+                watchlist(2, []),
+                watchlist(3, [None]),
+                watchlist(4, ["a"], "USD"),
+            ]
+        },
+        [
+            (1, "ok", "b,a,b", 3, 1),
+            (2, "no_ids", None, None, 0),
+            (3, "null_id", None, None, 0),
+            (4, "bad_currency", None, None, 0),
+        ],
     ),
     "watchlist_market_page": (
         {
             "watchlists": [watchlist(1, ["a", "b", "a", "unknown"]), watchlist(2, ["a"], "eur")],
-            "market_records": [record(1, "a", 1.0, market_cap=9.0), record(2, "a", 2.0), record(3, "b", 3.0, market_cap=1.0)],
+            "market_records": [
+                record(1, "a", 1.0, market_cap=9.0),
+                record(2, "a", 2.0),
+                record(3, "b", 3.0, market_cap=1.0),
+            ],
         },
         [(1, "a", 2, None, 2.0, None), (1, "b", 1, None, 3.0, 1.0)],
     ),
@@ -181,7 +205,12 @@ EXAMPLES = {
     ),
     "calendar_filled_metrics": (
         {"daily_market": [row("a", 0, 2.0), row("a", 1, 0.0), row("a", 3, 6.0), row("a", 4)]},
-        [("a", day(n), 2.0, n, 0.0 if n else None, 2.0, 2.0) for n in range(3)] + [("a", day(3), 6.0, 0, 200.0, 3.0, 3.0)],
+        [
+            ("a", day(0), 2.0, 0, None, 2.0, 2.0),
+            ("a", day(1), 2.0, 1, 0.0, 2.0, 2.0),
+            ("a", day(2), 2.0, 2, 0.0, 2.0, 2.0),
+            ("a", day(3), 6.0, 0, 200.0, 3.0, 3.0),
+        ],
     ),
     "moving_average_crossovers": (
         {"daily_market": price_rows("a", [10.0] * 29 + [9.0, 32.0])},
@@ -189,7 +218,11 @@ EXAMPLES = {
     ),
     "trailing_returns": (
         {"daily_market": [row("a", 0, 1.0), row("a", 6, 2.0), row("a", 30, 5.0)]},
-        [("a", day(0), 1.0, None, None, None), ("a", day(6), 2.0, None, None, None), ("a", day(30), 5.0, 150.0, 400.0, None)],
+        [
+            ("a", day(0), 1.0, None, None, None),
+            ("a", day(6), 2.0, None, None, None),
+            ("a", day(30), 5.0, 150.0, 400.0, None),
+        ],
     ),
     "rolling_volatility": (
         {"daily_market": price_rows("a", [1.0, math.e, 1.0]) + price_rows("a", [1.0, 1.0], 31)},
@@ -200,14 +233,23 @@ EXAMPLES = {
         [("a", 75.0, day(0), day(2), day(5)), ("rising", 0.0, None, None, None)],
     ),
     "period_price_bars": (
-        {"daily_market": [row("a", -1, 2.0), row("a", 0, 1.0, volume_24h_usd=7.0), row("a", 1, 3.0, volume_24h_usd=-1.0)]},
+        {
+            "daily_market": [
+                row("a", -1, 2.0),
+                row("a", 0, 1.0, volume_24h_usd=7.0),
+                row("a", 1, 3.0, volume_24h_usd=-1.0),
+            ]
+        },
         [
             ("a", "month", day(-29), 2.0, 2.0, 2.0, 2.0, 1, None),
             ("a", "month", day(0), 1.0, 3.0, 1.0, 3.0, 2, 7.0),
             ("a", "week", day(-4), 2.0, 3.0, 1.0, 3.0, 3, 7.0),
         ],
     ),
-    "top_movers": ({"daily_market": MARKET}, [(day(1), "gainer", 1, "b", 8.0, 100.0), (day(1), "loser", 1, "a", 1.0, -50.0)]),
+    "top_movers": (
+        {"daily_market": MARKET},
+        [(day(1), "gainer", 1, "b", 8.0, 100.0), (day(1), "loser", 1, "a", 1.0, -50.0)],
+    ),
     "market_daily_summary": (
         {"daily_market": MARKET},
         [(day(0), 3, 40.0, 1.0, 0, 0, "a", 75.0), (day(1), 3, 50.0, 0.0, 1, 1, "a", 40.0)],
@@ -224,19 +266,26 @@ EXAMPLES = {
     ),
     "market_cap_index": ({"daily_market": MARKET}, [(day(0), 0, 1.0, 100.0), (day(1), 2, 0.875, 87.5)]),
     "watchlist_returns": (
-        {"watchlists": [watchlist(1, ["a", "b", "b", "c"])], "daily_market": [*MARKET, row("a", 2, 2.0), row("b", 2, 99.0)]},
+        {
+            "watchlists": [watchlist(1, ["a", "b", "b", "c"])],
+            "daily_market": [*MARKET, row("a", 2, 2.0), row("b", 2, 99.0)],
+        },
         [(1, day(1), 2, 1.25, 125.0), (1, day(2), 1, 2.0, 250.0)],
     ),
     "watchlist_correlations": (
         {
             "watchlists": [watchlist(1, ["b", "a"]), watchlist(2, ["a", "b", "a", "young"])],
-            "daily_market": price_rows("a", [1.0, 2.0] * 11) + price_rows("b", [3.0, 1.0] * 11) + price_rows("young", [1.0] * 20),
+            "daily_market": price_rows("a", [1, 2] * 11) + price_rows("b", [3, 1] * 11) + price_rows("young", [1] * 20),
         },
         [("a", "b", 2, 21, -1.0)],
     ),
     "coin_label_history": (
         {"daily_market": [labelled("a", n, label) for n, label in ((0, "x"), (1, None), (2, "x"), (5, "X"), (6, "x"))]},
-        [("a", 1, "x", "x", day(0), day(4), 2), ("a", 2, "X", "X", day(5), day(5), 1), ("a", 3, "x", "x", day(6), None, 1)],
+        [
+            ("a", 1, "x", "x", day(0), day(4), 2),
+            ("a", 2, "X", "X", day(5), day(5), 1),
+            ("a", 3, "x", "x", day(6), None, 1),
+        ],
     ),
     "symbol_collisions": (
         {"daily_market": [labelled("a", 0, "X"), row("b", 0, symbol="x", market_cap_usd=1.0), labelled("c", 0, "x ")]},
