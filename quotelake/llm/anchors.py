@@ -2,8 +2,8 @@
 
 A window is the string of a fixed width that starts at some byte. Its anchor is the least hash among its shorter
 substrings (Schleimer et al., "Winnowing", 2003), so equal windows have equal anchors wherever they stand. Neighbouring
-windows mostly share their anchor, and such a run of windows is a fragment. A fragment whose anchor occurs nowhere
-else holds no repeated window, and most do not; finding the others takes a shuffle of the anchors only.
+windows mostly share their anchor, and such a run of windows is a fragment. A fragment whose anchor no other
+document has holds no repeated window. That goes for most, and finding the others takes a shuffle of the anchors only.
 """
 
 import math
@@ -26,7 +26,7 @@ MAX_WINDOWS = 32
 STEP_BYTES = 2**16
 SHARD_BYTES = 2**24
 
-FIELDS = {"anchor": "long", "doc_id": "long", "start": "int", "windows": "tinyint", "repeated": "boolean"}
+FIELDS = {"anchor": "long", "doc_id": "long", "start": "int", "windows": "tinyint", "shared": "boolean"}
 
 
 def window_anchors(data: np.ndarray, width: int) -> np.ndarray:
@@ -61,39 +61,42 @@ def _runs(data: np.ndarray, offsets: np.ndarray, begin: int, width: int) -> tupl
     return tuple(column[within] for column in columns)
 
 
-def _repetitions(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which anchors occur more than once, and the positions of all occurrences but one of each."""
+def _shared(anchors: np.ndarray, doc_ids: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors occur in several documents or are ``known`` to, and the position of one witness of each anchor."""
     order = np.argsort(anchors)
-    again = np.flatnonzero(np.diff(anchors[order]) == 0)
-    repeated = np.zeros(len(anchors), bool)
-    repeated[order[again]] = repeated[order[again + 1]] = True
-    return repeated, order[again + 1]
+    starts, sizes = runs_of(anchors[order])
+    witnesses = np.empty(len(anchors), np.intp)
+    witnesses[order] = np.repeat(order[starts], sizes)
+    proven = np.zeros(len(anchors), bool)
+    proven[witnesses[known | (doc_ids != doc_ids[witnesses])]] = True
+    return proven[witnesses], order[starts]
 
 
 def _deal_anchors(width: int, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One row of parallel lists per shard. An anchor's shard gets one witness of it, however often it was seen."""
+    """One row of parallel lists per shard. Of an anchor already seen to be shared, its shard gets one witness."""
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
         total = len(data) - width + 1
         for first in range(0, total, SHARD_BYTES):
             steps = range(first, min(first + SHARD_BYTES, total), STEP_BYTES)
-            anchors, texts, starts, windows = map(np.concatenate, zip(*(_runs(data, offsets, s, width) for s in steps)))
+            runs = (_runs(data, offsets, begin, width) for begin in steps)
+            anchors, texts, starts, windows = map(np.concatenate, zip(*runs))
             doc_ids = batch["doc_id"].to_numpy()[texts]
-            repeated, settled = _repetitions(anchors)
-            lots = anchors.copy()
-            lots[settled] = mix(doc_ids[settled].view(np.uint64))
+            shared, witnesses = _shared(anchors, doc_ids, np.zeros(len(anchors), bool))
+            lots = np.where(shared, mix(doc_ids.view(np.uint64)), anchors)
+            lots[witnesses] = anchors[witnesses]
             shard = (lots % np.uint64(shards)).astype(np.min_scalar_type(shards))
             order = np.argsort(shard, kind="stable")
             firsts, sizes = runs_of(shard[order])
-            columns = anchors.view(np.int64), doc_ids, starts, windows, repeated
+            columns = anchors.view(np.int64), doc_ids, starts, windows, shared
             lists = [list_array(column[order], sizes) for column in columns]
             yield pa.record_batch([shard[order[firsts]].astype(np.int64), *lists], ["shard", *FIELDS])
 
 
 def _repeated_runs(shard: pa.Table) -> pa.Table:
-    """The runs of a shard whose anchor occurs more than once, listed by document."""
+    """The runs of a shard whose anchor occurs in several documents, listed by document."""
     anchors, doc_ids, starts, windows, known = (flat_items(shard[name]) for name in FIELDS)
-    rows = np.flatnonzero(known | _repetitions(anchors)[0])
+    rows = np.flatnonzero(_shared(anchors, doc_ids, known)[0])
     rows = rows[np.argsort(doc_ids[rows])]
     firsts, sizes = runs_of(doc_ids[rows])
     runs = pa.StructArray.from_arrays([starts[rows], windows[rows], anchors[rows]], ["start", "windows", "anchor"])
@@ -101,7 +104,7 @@ def _repeated_runs(shard: pa.Table) -> pa.Table:
 
 
 def repeated_runs(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
-    """Rows of ``doc_id`` and some of its ``runs``, which between them hold every window that occurs twice."""
+    """Rows of ``doc_id`` and some of its ``runs``, which between them hold every window that two texts have."""
     if width < MIN_WIDTH:
         raise ValueError(f"windows must be at least {MIN_WIDTH} bytes wide")
     shards = max(4 * shuffle_partitions(texts.sparkSession), math.ceil(total_bytes / SHARD_BYTES))
