@@ -15,7 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import GOLDEN, Batches, eight_bytes, flat_bytes, flat_items, list_array, mix, ranges, runs_of
+from quotelake.llm.batches import (
+    GOLDEN,
+    Batches,
+    binary_array,
+    eight_bytes,
+    flat_bytes,
+    flat_items,
+    list_array,
+    mix,
+    ranges,
+    runs_of,
+)
 from quotelake.llm.spans import let
 from quotelake.session import shuffle_partitions
 
@@ -29,12 +40,16 @@ SHARD_BYTES = 2**24
 FIELDS = {"anchor": "long", "doc_id": "long", "start": "int", "windows": "tinyint", "shared": "boolean"}
 
 
-def window_anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of each window of ``data``, taken over substrings of about half its width."""
-    gram = width // 16 * 8
+def first_gram(width: int) -> int:
+    """The length of the substrings that anchors are first taken over: about half a window."""
+    return width // 16 * 8
+
+
+def window_anchors(data: np.ndarray, width: int, gram: int) -> np.ndarray:
+    """The anchor of each window of ``data``, taken over its substrings of ``gram`` bytes, which are at least eight."""
     parts = mix(eight_bytes(data).copy())
     least = np.zeros(len(data) - gram + 1, np.uint64)
-    for inset in range(0, gram, 8):
+    for inset in [*range(0, gram - 8, 8), gram - 8]:
         least += parts[inset : inset + len(least)]
         least *= GOLDEN
     covered, wanted = 1, width - gram + 1
@@ -44,9 +59,9 @@ def window_anchors(data: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, begin: int, width: int) -> tuple[np.ndarray, ...]:
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, begin: int, width: int, gram: int) -> tuple[np.ndarray, ...]:
     """Anchor, text, start within the text and number of windows of the fragments in one step of ``data``."""
-    anchors = window_anchors(data[begin : begin + STEP_BYTES + width - 1], width)
+    anchors = window_anchors(data[begin : begin + STEP_BYTES + width - 1], width, gram)
     changes = np.concatenate([[True], anchors[1:] != anchors[:-1]])
     edges = np.concatenate([offsets, offsets - width + 1]) - begin
     changes[edges[(edges >= 0) & (edges < len(anchors))]] = True
@@ -79,7 +94,7 @@ def _deal_anchors(width: int, shards: int, batches: Batches) -> Iterator[pa.Reco
         total = len(data) - width + 1
         for first in range(0, total, SHARD_BYTES):
             steps = range(first, min(first + SHARD_BYTES, total), STEP_BYTES)
-            runs = (_runs(data, offsets, begin, width) for begin in steps)
+            runs = (anchor_runs(data, offsets, begin, width, first_gram(width)) for begin in steps)
             anchors, texts, starts, windows = map(np.concatenate, zip(*runs))
             doc_ids = batch["doc_id"].to_numpy()[texts]
             shared, witnesses = _shared(anchors, doc_ids, np.zeros(len(anchors), bool))
@@ -121,3 +136,22 @@ def cut_fragments(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
     fields = f"'anchor', run.anchor, 'fragment', {fragment}, 'starts', array(run.start)"
     fragments = let(f"transform(runs, run -> named_struct({fields}))", bytes="text")
     return texts.join(listed, "doc_id").selectExpr("doc_id", f"inline({fragments})")
+
+
+def _cut_again(width: int, gram: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = flat_bytes(batch["fragment"])
+        for begin in range(0, len(data) - width + 1, STEP_BYTES):
+            anchors, rows, insets, windows = anchor_runs(data, offsets, begin, width, gram)
+            lengths = windows.astype(np.int64) + width - 1
+            fragments = binary_array(data[ranges(offsets[rows] + insets, lengths)], lengths)
+            places = {name: batch[name].take(rows) for name in ("doc_id", "starts")}
+            yield pa.record_batch(places | {"anchor": anchors.view(np.int64), "fragment": fragments, "inset": insets})
+
+
+def cut_finer(fragments: DataFrame, width: int, gram: int) -> DataFrame:
+    """Cut fragments anew by anchors over ``gram`` bytes. A document's equal fragments become one, with all starts."""
+    schema = "doc_id long, starts array<int>, anchor long, fragment binary, inset int"
+    parts = fragments.mapInArrow(partial(_cut_again, width, gram), schema)
+    starts = F.expr("flatten(collect_list(transform(starts, start -> start + inset))) AS starts")
+    return parts.groupBy("doc_id", "anchor", "fragment").agg(starts)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.anchors import cut_fragments, repeated_runs
+from quotelake.llm.anchors import cut_finer, cut_fragments, first_gram, repeated_runs
 from quotelake.llm.batches import Batches, flat_bytes, offsets_of, portions, ranges, runs_of, whole_groups
 from quotelake.llm.collection_bwt import sort_suffixes
 from quotelake.llm.corpus import TEXT_BYTES, one_row_per_id
@@ -89,23 +89,12 @@ def _judge(fragments: DataFrame, crowded: DataFrame, width: int, size: int) -> D
     return ordered.mapInArrow(partial(_judge_collections, width, size), schema)
 
 
-def _open_windows(verdicts: DataFrame, width: int) -> DataFrame:
-    """Each window that is still open as a fragment and an anchor of its own, once per document."""
-    windows = verdicts.where("fragment IS NOT NULL").selectExpr("*", "explode(sequence(1, windows)) AS number")
-    windows = windows.selectExpr(
-        "doc_id",
-        f"substring(fragment, inset + number, {width}) AS fragment",
-        "transform(starts, start -> start + inset + number - 1) AS starts",
-    )
-    merged = windows.groupBy("doc_id", "fragment").agg(F.expr("flatten(collect_list(starts)) AS starts"))
-    return merged.selectExpr("xxhash64(fragment) AS anchor", "*")
-
-
-def _repeated_spans(fragments: DataFrame, width: int, size: int, store: Store) -> DataFrame:
+def _repeated_spans(fragments: DataFrame, width: int, gram: int, size: int, store: Store) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of the runs of windows that an earlier document holds.
 
-    An anchor with more than ``size`` fragments is judged in parts, and the firsts of the parts meet in a further
-    level. That divides the holders of a window by ``size``, so even a passage in every document takes few levels.
+    An anchor with more than ``size`` fragments is judged in parts, and the firsts of the parts meet in a further level,
+    under anchors of longer substrings. That divides the holders of a window by ``size`` and parts windows that differ,
+    so even a passage in every document takes few levels.
     """
     counts = fragments.groupBy("anchor").count().where(f"count > {size}")
     crowded = store(counts.selectExpr("anchor", f"ceil(count / {size}) AS parts"))
@@ -114,7 +103,13 @@ def _repeated_spans(fragments: DataFrame, width: int, size: int, store: Store) -
     spans = places.selectExpr("doc_id", "place + inset AS start", f"place + inset + windows + {width - 1} AS end")
     if crowded.isEmpty():
         return spans
-    return spans.union(_repeated_spans(store(_open_windows(verdicts, width)), width, size, store))
+    still_open = verdicts.where("fragment IS NOT NULL").selectExpr(
+        "doc_id",
+        "transform(starts, start -> start + inset) AS starts",
+        f"substring(fragment, inset + 1, windows + {width - 1}) AS fragment",
+    )
+    longer = width - (width - gram) // 3
+    return spans.union(_repeated_spans(store(cut_finer(still_open, width, longer)), width, longer, size, store))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -151,7 +146,8 @@ def remove_repeats(
         originals = texts.join(copies, "doc_id", "left_anti")
 
         runs = store(repeated_runs(originals, width, digests.agg(F.sum("size")).first()[0] or 0))
-        spans = _repeated_spans(store(cut_fragments(texts, runs, width)), width, collection_fragments, store)
+        fragments = store(cut_fragments(texts, runs, width))
+        spans = _repeated_spans(fragments, width, first_gram(width), collection_fragments, store)
         removed = materialize(_merge_spans(spans.union(copies)), "repeats")
 
     marked = texts.join(removed, "doc_id", "left").selectExpr("doc_id", "text", "nvl(removed, array()) AS removed")
