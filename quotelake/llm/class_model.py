@@ -172,7 +172,8 @@ def score_texts(documents: DataFrame, model: ClassModel, keep: Sequence[str] = (
 
     Returns ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (the log10 probability by smoothed word
     counts alone), ``score`` (that by the class model) and its ``perplexity`` per token. Every row gives one row, also
-    a repeated one or one without an id. A null or empty text is one token, its end.
+    a repeated one or one without an id. A null or empty text is one token, its end. Other columns are ignored,
+    and an empty table gives no rows.
     """
     # A step is a transition together with the divisor of the emission. The last class emits only the end.
     steps = np.log10(model.transitions() / np.append(model.class_masses()[:-1], 1))

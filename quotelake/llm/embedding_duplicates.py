@@ -150,7 +150,8 @@ def embedding_components(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Missing components
     of a shorter vector count as zero. Rows without an id are left out, and of rows that share one the greatest usable
-    vector counts. An empty table gives no rows. ``tile_rows`` bounds a task's memory and does not change the result.
+    vector counts. Other columns are ignored, and an empty table gives no rows. ``tile_rows`` bounds a task's memory
+    and does not change the result.
     """
     vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"IF({USABLE}, embedding, NULL) AS vector")
     with workspace(embeddings.sparkSession, "embeddings") as store:

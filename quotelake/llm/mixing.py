@@ -130,7 +130,8 @@ def mix_sources(
     block may be short. The plan depends on the ``seed`` and not on how the input is ordered or partitioned.
 
     Null is a source of its own, the last. A null or empty text has size 0 and is never taken. Rows without an id are
-    left out, and of rows that share one the greatest text counts. An empty table gives an empty mix.
+    left out, and of rows that share one the greatest text counts. A long text runs over many blocks, and ties in the
+    shuffle go to the smaller id. Other columns only pass through, and an empty table gives an empty mix.
     """
     spark = documents.sparkSession
     documents = one_row_per_id(documents, "doc_id", "text")

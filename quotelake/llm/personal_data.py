@@ -136,7 +136,8 @@ def find_personal_data(
 
     Matches of one kind are leftmost and do not overlap; one that fails its validator is dropped, and no part of it
     is tried again. Spans of different kinds may overlap. Every row gives one row, also a repeated one or one without
-    an id, and null and empty texts have no spans. Texts of any length are searched whole.
+    an id, and null and empty texts have no spans. Texts of any length are searched whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return add_once(documents.select("doc_id", "text"), "spans", _spans(recognizers, min_score)).drop("text")
 

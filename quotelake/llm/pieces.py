@@ -99,7 +99,8 @@ def encode(
     A segmentation is drawn in proportion to its probability to the power of ``sharpness``: 0 makes all equally likely,
     and a large value gives the best. The draw depends on ``seed``, the keys and the text alone, so reruns, retries and
     repeated rows agree; a null key is a key like any other. ``lossless`` tells that decoding gave the text back.
-    An empty text has no pieces, and a null text has null for them. Every row gives one row.
+    An empty text has no pieces, and a null text has null for them. Every row gives one row, however long its text,
+    so an empty table gives none. Other columns are ignored.
     """
     rows = documents.select(*keys, F.expr("binary(text) AS _text"), F.xxhash64(F.lit(seed), *keys).alias("_seed"))
     schema = f"{documents.select(*keys).schema.toDDL()}, piece_ids array<int>, n_pieces long, lossless boolean"

@@ -39,7 +39,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of floor(scale * x) for each component x of ``embedding``.
 
     Left out are rows without an id, null vectors, those with a null or non-finite component, and those so long that a
-    score could overflow 64 bits. Of the others that share an id, the greatest counts.
+    score could overflow 64 bits. Of the others that share an id, the greatest counts. Other columns are ignored.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding")
     rows = add_once(rows, "scaled", f"transform(embedding, x -> {scale} * double(x))")

@@ -134,7 +134,8 @@ def remove_repeats(
     change the result.
 
     A null text is empty, and a text shorter than ``width`` is kept whole even if it is a copy. Rows without an id are
-    left out, and of rows that share an id the greatest text counts. An empty table gives no rows.
+    left out, and of rows that share an id the greatest text counts. Other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = one_row_per_id(documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_BYTES), "doc_id", "text")
     with workspace(documents.sparkSession, "repeats") as store:

@@ -119,6 +119,7 @@ def find_secrets(documents: DataFrame, forest: Forest, path: str = "source", min
 
     The values themselves are not returned. ``path`` names the column that tells where a text is from. Every row gives
     one row, also a repeated one or one without an id; null texts and paths are empty, and texts are searched whole.
+    A score of exactly ``min_score`` counts. Other columns are ignored, and an empty table gives no rows.
     """
     judged = add_once(documents.selectExpr("doc_id", "text", f"{path} AS origin"), "judged", _judged(forest, "origin"))
     secrets = f"filter(judged, finding -> finding.score >= {min_score}D) AS secrets"
