@@ -3,6 +3,7 @@
 Each stage takes the session, all that the stage before it kept, and the folder of input tables. All but the last
 return the columns of the documents table and no others. Null and empty texts pass the first three stages, as one class
 of duplicates, and the mix takes none of them; rows without an id, and all but one row of an id, go with the duplicates.
+Texts of any length are handled whole, extra columns are dropped, and an empty table stays empty through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
