@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.batches import ROW_BYTES, Batches, as_matrix, portions, row_lists, slices
 from quotelake.llm.corpus import TEXT_BYTES, one_row_per_id
-from quotelake.llm.probminhash import Bag, probability_jaccard, signatures, weighted_shingles
+from quotelake.llm.probminhash import Bag, Overlaps, probability_jaccard, signatures, weighted_shingles
 from quotelake.operators.components import connected_components
 from quotelake.operators.skew import join_lookup
 from quotelake.session import Store, materialize, workspace
@@ -58,9 +58,13 @@ class Likeness:
         expected = self.registers * self.threshold
         return math.floor(expected - 5 * math.sqrt(expected * (1 - self.threshold)))
 
+    def reached_by(self, similarity: np.ndarray | float) -> np.ndarray | bool:
+        """Whether a similarity is enough. Rounding must not fail a pair right at the threshold."""
+        return similarity >= self.threshold - 1e-12
+
     def holds(self, first: Bag, second: Bag) -> bool:
-        """Whether two texts are near duplicates. Rounding must not fail a pair right at the threshold."""
-        return probability_jaccard(first, second) >= self.threshold - 1e-12
+        """Whether two texts are near duplicates."""
+        return self.reached_by(probability_jaccard(first, second))
 
 
 def _sign(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -141,7 +145,7 @@ def _search_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
     low, high, band = (tile[name][0].as_py() for name in ("low", "high", "band"))
     blocks, roots = tile["block"].to_numpy(), tile["root"].to_numpy().copy()
     signed = as_matrix(tile["signature"], likeness.registers).reshape(len(tile), likeness.bands, -1)
-    bag = cache(lambda row: weighted_shingles(tile["text"][row : row + 1], likeness.shingle_words).of(0))
+    overlaps = cache(lambda: Overlaps(weighted_shingles(tile["text"], likeness.shingle_words)))
     links, waiting = [], blocks == high
     for row in np.flatnonzero(blocks == low):
         waiting[row] = False
@@ -149,8 +153,9 @@ def _search_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
         agreeing = signed[others] == signed[row]
         close = agreeing.sum((1, 2)) >= likeness.least_agreement
         # A pair meets in every band that it shares, and is verified in the first of them.
-        for other in others[close][agreeing[close].all(2).argmax(1) == band]:
-            if roots[other] != roots[row] and likeness.holds(bag(row), bag(other)):
+        due = others[close][agreeing[close].all(2).argmax(1) == band]
+        for other in due[likeness.reached_by(overlaps().bounds(row, due))] if len(due) else ():
+            if roots[other] != roots[row] and likeness.holds(*map(overlaps().shingles.of, (row, other))):
                 links.append((roots[row], roots[other]))
                 roots[roots == roots[other]] = roots[row]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])

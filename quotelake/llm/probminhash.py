@@ -21,7 +21,7 @@ HALF = np.uint64(32)
 
 
 class Shingles(NamedTuple):
-    """The distinct shingles of several texts: ascending hashes per text, how often each occurs, and the texts' offsets."""
+    """The distinct shingles of several texts: ascending hashes per text, their counts, and the texts' offsets."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -92,3 +92,28 @@ def probability_jaccard(first: Bag, second: Bag) -> float:
     order = np.argsort(a / b, kind="stable")
     a, b = a[order], b[order]
     return float(np.sum(1 / ((weights.sum() - a.cumsum()) / a + (other_weights.sum() - b.sum() + b.cumsum()) / b)))
+
+
+class Overlaps:
+    """Upper bounds on the similarity of one text to many others, at one table look-up per shingle.
+
+    Taking all shared shingles as one can only raise the similarity, and leaves it as it is if none is repeated.
+    """
+
+    def __init__(self, shingles: Shingles):
+        self.shingles = shingles
+        self._codes = pa.array(shingles.hashes).dictionary_encode().indices.to_numpy()
+        self._totals = np.add.reduceat(shingles.weights, shingles.offsets[:-1])
+        self._table = np.zeros(self._codes.max() + 1, np.int64)
+
+    def bounds(self, text: int, others: np.ndarray) -> np.ndarray:
+        """The most that the similarity of ``text`` to each of the ``others`` can be."""
+        _, weights, offsets = self.shingles
+        own, sizes = slice(offsets[text], offsets[text + 1]), offsets[others + 1] - offsets[others]
+        theirs, starts = ranges(offsets[others], sizes), offsets_of(sizes)[:-1]
+        self._table[self._codes[own]] = weights[own]
+        found = self._table[self._codes[theirs]]
+        self._table[self._codes[own]] = 0
+        a = np.add.reduceat(found, starts) / self._totals[text]
+        b = np.add.reduceat(weights[theirs] * (found > 0), starts) / self._totals[others]
+        return a * b / np.maximum(a + b - a * b, 1e-300)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from quotelake.llm import queries
 from quotelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from quotelake.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from quotelake.llm.probminhash import Overlaps, probability_jaccard, signatures, weighted_shingles
 from tests.llm.support import documents, least_reachable, stored_texts, words
 from tests.support import values
 
@@ -50,9 +50,11 @@ def edited(dice, original, changes):
 
 @settings(deadline=None)
 @given(st.lists(st.text("abAé \n", max_size=40), min_size=2, max_size=2))
-def test_the_exact_similarity_equals_its_definition(texts):
+def test_the_exact_similarity_equals_its_definition_and_stays_within_its_bound(texts):
     shingles = weighted_shingles(pa.array(texts), 2)
-    assert probability_jaccard(shingles.of(0), shingles.of(1)) == pytest.approx(similarity(*(bag(t, 2) for t in texts)))
+    exact = probability_jaccard(shingles.of(0), shingles.of(1))
+    assert exact == pytest.approx(similarity(*(bag(text, 2) for text in texts)))
+    assert exact <= Overlaps(shingles).bounds(0, np.array([1]))[0] + 1e-13
 
 
 @pytest.mark.parametrize("texts", [["a a a a a a b c", "a b b b c d"], ["a b c d", "c d e"], ["a a b", "a a a a b b"]])
