@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from quotelake.operators.ranges import add_rank, range_bounds
+from quotelake.session import cached
 
-# Chances closer together than one part in this many count as tied, which bounds what is collected.
-CHANCE_STEPS = 10_000
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -37,11 +37,12 @@ def median(value: str) -> Column:
 
 def area_under_roc(predictions: DataFrame, chance: str, outcome: str) -> float | None:
     """How often a true ``outcome`` was given a higher ``chance`` than a false one, ties counting half."""
-    steps = predictions.groupBy(F.expr(f"floor({chance} * {CHANCE_STEPS})")).agg(
-        F.expr(f"count_if({outcome})"), F.expr(f"count_if(NOT {outcome})")
-    )
-    wins = all_true = all_false = 0
-    for _, true, false in sorted(steps.collect()):
-        wins += true * (all_false + false / 2)
-        all_true, all_false = all_true + true, all_false + false
-    return wins / (all_true * all_false) if all_true and all_false else None
+    counts = (F.expr(f"double(count_if({outcome})) AS hits"), F.expr(f"double(count_if(NOT {outcome})) AS misses"))
+    known = predictions.where(f"{outcome} IS NOT NULL")
+    rows = known.selectExpr(chance, outcome, "xxhash64(*) AS lot", "0 AS everyone")
+    with cached(rows):
+        ranked = add_rank(rows, "place", "everyone", chance, "lot", range_bounds(rows, chance))
+        # The Mann-Whitney statistic, with tied rows at the middle of the places that they share.
+        wins = "sum(hits * (place + (hits + misses - 1) / 2)) - sum(hits) * (sum(hits) + 1) / 2"
+        places = ranked.groupBy("place").agg(*counts)
+        return places.selectExpr(f"try_divide({wins}, sum(hits) * sum(misses))").first()[0]

@@ -85,7 +85,7 @@ def test_predicted_directions_beat_chance(spark, request, tables, least):
     result = predict_direction(read_input(spark, data_dir, "daily_market"), DEFAULT_TEST_FROM)
     rows = beside_truth(result.predictions, data_dir, sql.TESTED_MOVES, "coin_id", "date", "went_up")
     assert roc_by_ranks(rows.prob_up, rows.went_up) > least
-    assert result.score == pytest.approx(roc_by_ranks(rows.prob_up, rows.went_up), abs=1e-3)
+    assert result.score == pytest.approx(roc_by_ranks(rows.prob_up, rows.went_up), abs=1e-9)
 
 
 @pytest.mark.parametrize("tables", ["planted_dir", "large_dir"])
@@ -202,3 +202,8 @@ def test_awkward_records_all_get_a_finite_score(spark, awkward_dir):
 def test_ties_count_half_in_the_area_under_the_roc_curve(spark):
     rows = frame(spark, "chance double, outcome boolean", [(0.1, False), (0.5, False), (0.5, True), (0.9, True)])
     assert area_under_roc(rows, "chance", "outcome") == 3.5 / 4
+
+
+def test_the_area_under_the_roc_curve_tells_tiny_chances_apart(spark):
+    rows = frame(spark, "chance double, outcome boolean", [(1e-9, False), (2e-9, True), (3e-9, None)])
+    assert area_under_roc(rows, "chance", "outcome") == 1
