@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import Batches, flat_bytes, list_array, offsets_of, runs_of, slices
+from quotelake.llm.batches import Batches, as_matrix, flat_bytes, list_array, offsets_of, row_lists, runs_of, slices
 from quotelake.llm.corpus import bounded_sample
+from quotelake.llm.probminhash import signatures, weighted_shingles
 from quotelake.llm.segments import maximal_segments
 from quotelake.llm.words import WHITE_SPACE, Words, split_words
 from quotelake.session import workspace
@@ -33,6 +34,9 @@ MAX_EXPECTED = 0.5
 # The prior gives every word this count, and shares that many more by overall frequency.
 FLAT_PRIOR, SHARED_PRIOR = 0.5, 1000
 
+# Examples count as copies of each other if they agree in any of this many hashes of their runs of so many words.
+COPY_REGISTERS, COPY_SHINGLE_WORDS = 3, 5
+
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 WIDE_PUNCTUATION = "“”„‘’«»‹›…—–¿¡"
 SLICE_BYTES = 2**22
@@ -45,7 +49,8 @@ class Lexicon:
     """The telling ``words`` and the score of all ``others``.
 
     ``log_odds`` has a row for texts that were clean examples, one for toxic examples and one for all other texts.
-    The first two leave the text's own count out, so that calibration sees the examples as if they were new.
+    The first two leave the text's own count out, so that calibration sees the examples as if they were new. Where a
+    row has zero, the word is not telling by its counts.
     """
 
     words: pa.Array
@@ -69,6 +74,20 @@ def _words(texts: pa.Array) -> tuple[Words, pa.Array]:
     return words, pc.utf8_trim(pc.utf8_lower(words.values().view(pa.string())), WIDE_PUNCTUATION)
 
 
+def _sign(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, SLICE_BYTES):
+        signed = signatures(weighted_shingles(batch["text"], COPY_SHINGLE_WORDS), COPY_REGISTERS)
+        yield batch.drop_columns("text").append_column("signature", row_lists(signed))
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The labels of about one example per group of near copies, whose every word would otherwise seem toxic."""
+    signed = examples.mapInArrow(_sign, "doc_id long, toxic int, signature array<int>")
+    marks = signed.selectExpr("doc_id", "toxic", "posexplode(signature) AS (register, winner)")
+    firsts = marks.groupBy("toxic", "register", "winner").agg(F.expr("min(doc_id) AS doc_id"))
+    return firsts.groupBy("doc_id", "toxic").count().where(f"count >= {COPY_REGISTERS}").drop("count")
+
+
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each word occurs. Counting texts keeps one repeated line from deciding."""
     for batch in slices(batches, SLICE_BYTES):
@@ -84,20 +103,22 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _learn_lexicon(counts: DataFrame, min_evidence: float, max_words: int) -> Lexicon:
     all_toxic, all_clean = counts.selectExpr("nvl(sum(toxic), 0) + 1", "nvl(sum(clean), 0) + 1").first()
     share = all_toxic / (all_toxic + all_clean)
-    evidence = f"""2 * (nvl(toxic * ln(toxic / (toxic + clean) / {share}D), 0)
-                      + nvl(clean * ln(clean / (toxic + clean) / {1 - share}D), 0)) AS evidence"""
-    telling = counts.where(f"toxic > {share}D * (toxic + clean)").selectExpr("*", evidence)
-    telling = telling.where(f"evidence >= {min_evidence}").orderBy(F.desc("evidence"), "word").limit(max_words)
-    words, toxic, clean, _ = telling.toArrow().columns
-    toxic, clean = toxic.to_numpy(), clean.to_numpy()
 
-    def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        prior = FLAT_PRIOR + SHARED_PRIOR * (toxic + clean) / (all_toxic + all_clean)
-        return np.log((toxic + prior) / (all_toxic + SHARED_PRIOR) * (all_clean + SHARED_PRIOR) / (clean + prior))
+    def log_odds(toxic: str, clean: str) -> str:
+        both = f"({toxic} + {clean})"
+        evidence = f"""2 * (nvl({toxic} * ln({toxic} / {both} / {share}D), 0)
+                          + nvl({clean} * ln({clean} / {both} / {1 - share}D), 0))"""
+        prior = f"{FLAT_PRIOR} + {SHARED_PRIOR} * {both} / {all_toxic + all_clean}"
+        odds = f"({toxic} + {prior}) / {all_toxic + SHARED_PRIOR} / ({clean} + {prior}) * {all_clean + SHARED_PRIOR}"
+        return f"IF({toxic} > {share}D * {both} AND {evidence} >= {min_evidence}, ln({odds}), 0)"
 
-    rows = log_odds(toxic, np.maximum(clean - 1, 0)), log_odds(toxic - 1, clean), log_odds(toxic, clean)
-    others = math.log((1 - toxic.sum() / all_toxic) / (1 - clean.sum() / all_clean))
-    return Lexicon(words.combine_chunks().cast(pa.string()), np.array(rows), others)
+    rows = log_odds("toxic", "greatest(clean - 1, 0)"), log_odds("(toxic - 1)", "clean"), log_odds("toxic", "clean")
+    scored = counts.where("toxic > 1").selectExpr("*", f"array({', '.join(rows)}) AS log_odds")
+    best = scored.where("log_odds[0] > 0").orderBy(F.expr("-toxic * log_odds[0]"), "word").limit(max_words).toArrow()
+    table = as_matrix(best["log_odds"], len(rows)).T
+    toxic, clean = (best[name].to_numpy()[table[-1] > 0].sum() for name in ("toxic", "clean"))
+    others = math.log((1 - toxic / all_toxic) / (1 - clean / all_clean))
+    return Lexicon(best["word"].combine_chunks().cast(pa.string()), table, others)
 
 
 def _scan(lexicon: Lexicon, batch: pa.RecordBatch) -> pa.Array:
@@ -171,18 +192,19 @@ def train_toxicity_model(
     """Learn from the whole texts of up to ``max_examples`` of the labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``; values other than 0 and 1 are ignored, and of two for one id 1 counts.
-    The lexicon takes the ``max_words`` words that a G-test ties most strongly to toxic texts, if it reaches
-    ``min_evidence``. Without examples of both kinds no word does, and no text is rejected.
+    Copies and near copies with the same label count as one example.
+    The lexicon takes the ``max_words`` strongest of the words whose G-test for toxic use reaches ``min_evidence``.
+    Without examples of both kinds no word does, and no text is rejected.
     """
-    spark = documents.sparkSession
-    with workspace(spark, "toxicity") as store:
+    texts = documents.select(F.col("doc_id").cast("long"), _valid_text().alias("text"))
+    with workspace(documents.sparkSession, "toxicity") as store:
         known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        known = store(known.groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic")))
-        chosen = store(bounded_sample(known, known.count(), max_examples, "doc_id"))
-        examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        known = known.groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
+        # Both broadcasts have at most ``max_examples`` rows.
+        chosen = F.broadcast(bounded_sample(known, known.count(), max_examples, "doc_id"))
+        examples = texts.join(F.broadcast(store(_without_copies(texts.join(chosen, "doc_id")))), "doc_id")
 
-        counted = examples.select("toxic", _valid_text().alias("text"))
-        counted = counted.mapInArrow(_count_words, "word string, toxic long, clean long")
+        counted = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
         counts = store(counted.groupBy("word").agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean")))
         lexicon = _learn_lexicon(counts, min_evidence, max_words)
 

@@ -50,11 +50,12 @@ def model(spark):
     dice = random.Random(8)
     rows = [(n, prose(dice, 100, 3 * (n % 5 == 0))) for n in range(600)] + [(600, None), (601, ""), (None, "zonk")]
     known = [(n, int(n % 5 == 0)) for n in range(600)] + [(0, 0), (600, 0), (601, None), (None, 1), (1, 7), (999, 1)]
-    return train_toxicity_model(documents(spark, rows), labels(spark, known))
+    copies = [(n, f"{rows[0][1]} {prose(dice, n % 4)}") for n in range(1000, 1300)]
+    return train_toxicity_model(documents(spark, rows + copies), labels(spark, known + [(n, 1) for n, _ in copies]))
 
 
-def test_the_lexicon_holds_the_insults(model):
-    assert set(model.lexicon.words[:4].to_pylist()) == set(INSULTS)
+def test_the_lexicon_holds_the_insults_and_not_the_other_words_of_a_much_copied_toxic_text(model):
+    assert set(model.lexicon.words[:4].to_pylist()) == set(INSULTS) and len(model.lexicon.words) < 8
     assert model.lexicon.others < 0 < model.lexicon.log_odds[:, :4].min()
 
 
