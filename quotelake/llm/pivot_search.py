@@ -108,7 +108,7 @@ def _search_tile(pivots: np.ndarray, k: int, block: pa.Table, shard: pa.Table) -
     slack = DISTANCE_SLACK * max(table.max(initial=0), query_distances.max(initial=0))
 
     found, differences = [np.zeros((4, 0), np.int64)], np.empty_like(table)
-    for query_id, query, square, own in zip(block["query_id"].to_numpy(), queries, query_squares, query_distances):
+    for query_id, query, square, own in zip(block["vec_id"].to_numpy(), queries, query_squares, query_distances):
         np.abs(np.subtract(table, own[:, None], out=differences), out=differences)
         nearest = np.maximum(differences.max(0).astype(float) - slack, 0)
         bounds = ((square + squares) * (1 + 1e-12) - nearest**2) / 2
@@ -121,19 +121,14 @@ def _search_tile(pivots: np.ndarray, k: int, block: pa.Table, shard: pa.Table) -
 def search_tiles(index: PivotIndex, queries: DataFrame, k: int, block_rows: int, shard_rows: int) -> DataFrame:
     """Each query's k best in each shard of the index, and how many candidates were ``scored`` there to find them."""
     blocks, shards = math.ceil(max(queries.count(), 1) / block_rows), math.ceil(max(index.size, 1) / shard_rows)
-    asking = _with_distances(queries, index.pivots).selectExpr(
-        f"pmod(hash(vec_id), {blocks}) AS block",
-        f"explode(sequence(0, {shards - 1})) AS shard",
-        "vec_id AS query_id",
-        "vector",
-        "distances",
-    )
-    offered = index.table.selectExpr(
-        f"explode(sequence(0, {blocks - 1})) AS block", f"pmod(hash(vec_id), {shards}) AS shard", "*"
-    )
-    # A tile is small to send and long to search, so Spark must not merge tasks by their bytes.
+    # Tiles are numbered block by block. A query is in all tiles of its block, and a vector in all of its shard.
+    of_query = f"explode(transform(sequence(0, {shards - 1}), n -> pmod(hash(vec_id), {blocks}) * {shards} + n))"
+    of_vector = f"explode(sequence(pmod(hash(vec_id), {shards}), {blocks * shards - 1}, {shards}))"
+    asking = _with_distances(queries, index.pivots).selectExpr("*", f"{of_query} AS tile")
+    offered = index.table.selectExpr("*", f"{of_vector} AS tile")
+    # A tile is small to send and long to search, so tiles go to the tasks in turn and Spark must not merge those.
     tasks = min(blocks * shards, shuffle_partitions(queries.sparkSession))
-    left, right = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asking, offered))
+    left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (asking, offered))
     schema = "query_id long, vec_id long, score long, scored long"
     return left.cogroup(right).applyInArrow(partial(_search_tile, index.pivots, k), schema)
 
