@@ -106,7 +106,7 @@ def _search(index: DataFrame, quantizer: Quantizer, threshold: float, tile_rows:
     visitors = index.selectExpr("vec_id AS id", "vector AS query", "copies AS weight", "lists[0] AS home", "lists")
     visitors = visitors.withColumn("list", F.explode("lists")).join(layout, "list")
     visitors = visitors.selectExpr(
-        "list + 0 AS list",
+        "list",
         "explode(sequence(0, shards - 1)) AS shard",
         "pmod(hash(id), blocks) AS block",
         *("id", "query", "weight", "home"),
