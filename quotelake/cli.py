@@ -107,6 +107,13 @@ def _gold(args: Namespace) -> None:
     print(f"{(gold.recompute_gold if args.full else gold.update_gold)(lake, now())} gold rows written")
 
 
+def _manifest(args: Namespace) -> None:
+    """Write the manifest of a range of dates anew from the fetch log, by default of all."""
+    lake = _lake(args)
+    fetch_log = read_input(lake.spark, args.inputs, "fetch_log")
+    bronze.write_manifest(lake, fetch_log.where(daily.within(args.first, args.last)))
+
+
 def _quarantine(args: Namespace) -> None:
     """Store the elements of the landed documents that cleaning skips."""
     lake = _lake(args)
@@ -212,6 +219,8 @@ def build_parser() -> ArgumentParser:
     option = command("gold", _gold, "lake")
     option("--full", action="store_true", help="recompute all history, not only what changed")
 
+    command("manifest", _manifest, "lake", "inputs", "range")
+
     option = command("quarantine", _quarantine, "lake")
     option("--dates", nargs="+", type=date.fromisoformat, help="the logical dates, by default all")
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake import catalog, cli
+from quotelake.plans.lake import MANIFEST
 from tests.support import day, load_row, log_entry, price_rows, quotes, record, response, values, write_table
 
 
@@ -40,6 +41,8 @@ def test_the_life_of_a_lake(run, lake, tmp_path):
     assert run("correct LAKE INPUTS") == "1 rows upserted for 1 keys; 0 loads refused\n"
     assert values(lake.gold.read(), "date", "return_1d_pct") == [(day(-1), None), (day(0), 500.0), (day(2), -50.0)]
     assert "500.0" in run("sql LAKE 'SELECT max(return_1d_pct) FROM gold JOIN silver USING (coin_id, date)'")
+    run("manifest LAKE INPUTS --last 2024-03-01")
+    assert values(lake.table(MANIFEST).read(), "fetch_id") == [(1,)]
     assert run("quarantine LAKE") == "1 elements quarantined\n"
     assert f"{lake.silver.path}/write=00000001" in run("superseded LAKE")
 

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from quotelake import catalog
 from quotelake.plans.corrections import apply_loads
 from quotelake.plans.lake import GOLD, REFUSED_RESPONSES, SILVER, Lake
-from quotelake.schemas import RECORD_ORDER
 from quotelake.sources.inputs import input_path
 from quotelake.sources.table import TableSpec
 from quotelake.streaming import runner, sql, tables
