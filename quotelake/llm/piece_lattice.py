@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 
-from quotelake.llm.batches import GOLDEN, binary_array, flat_bytes, mix, portions
+from quotelake.llm.batches import GOLDEN, binary_array, flat_bytes, mix, portions, ranges
 
 NO_PIECE = -1
 
@@ -21,6 +21,10 @@ NO_PIECE = -1
 SEPARATOR = 0xFF
 PORTION_BYTES = 2**21
 
+# A stretch is filtered byte after byte. So that a run such as a megabyte of dashes cannot hold up its task, a piece
+# must end about this often within one.
+STRETCH_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class PieceTrie:
@@ -127,15 +131,26 @@ class PieceLattice:
             more = np.flatnonzero(left > 0)
             origins, places, left, seeds = origins[more], places[more], left[more], seeds[more]
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the stretches of the texts begin, and where the last one ends."""
+        opens = np.ones(len(data) + 1, bool)
+        opens[1:-1] = self.splits.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        opens[offsets] = True
+        cuts = np.flatnonzero(opens)
+        more = np.maximum(np.diff(cuts) // STRETCH_BYTES - 1, 0)
+        forced = np.repeat(cuts[:-1], more) + STRETCH_BYTES * ranges(1, more)
+        # A character has up to three further bytes, which the cut steps over.
+        for _ in range(3):
+            forced += data[forced] >> 6 == 0b10
+        opens[forced] = True
+        return np.flatnonzero(opens) if len(forced) else cuts
+
     def sample(self, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of one drawn segmentation per text, end to end, and how many each text has.
 
         A draw depends only on the text's seed and the position within it, never on the other texts.
         """
-        opens = np.ones(len(data) + 1, bool)
-        opens[1:-1] = self.splits.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        opens[offsets] = True
-        cuts = np.flatnonzero(opens)
+        cuts = self._cuts(data, offsets)
         sizes, per_text = np.diff(cuts), np.diff(np.searchsorted(cuts, offsets))
         seeds = np.repeat(seeds, per_text) + (cuts[:-1] - np.repeat(offsets[:-1], per_text)).view(np.uint64) * GOLDEN
 

@@ -69,6 +69,13 @@ def test_the_pieces_spell_any_bytes(model, lattice, texts):
     assert [b"".join(model.spellings[n] for n in way) for way in drawn(lattice, texts)] == texts
 
 
+def test_a_long_unbroken_run_is_spelled_in_long_pieces_and_whole_characters(model, lattice):
+    texts = ["-" * 2_000_000, "о" * 30_000, " " + "о" * 30_000]
+    ways = drawn(lattice, texts)
+    assert [b"".join(model.spellings[n] for n in way).decode() for way in ways] == texts
+    assert len(ways[0]) < 500_000 and not set().union(*ways) & set(model.byte_ids)
+
+
 def test_odd_rows_come_back_unchanged_without_a_shuffle(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, "twice")] * 2, (51, "a long text, " * 200_000)]
     encoded = encode(documents(spark, rows), model)
