@@ -1,5 +1,6 @@
 """Spark session set-up, shared scratch space and concurrent job submission."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -55,14 +56,16 @@ def prepare_for_responses(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting; it gets a temporary folder for the run.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise LakeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="quotelake-")
+        own = tempfile.TemporaryDirectory(prefix="quotelake-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     in_use = context.getCheckpointDir()
     if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
