@@ -105,7 +105,7 @@ def _deal_anchors(width: int, shards: int, batches: Batches) -> Iterator[pa.Reco
             firsts, sizes = runs_of(shard[order])
             columns = anchors.view(np.int64), doc_ids, starts, windows, shared
             lists = [list_array(column[order], sizes) for column in columns]
-            yield pa.record_batch([shard[order[firsts]].astype(np.int64), *lists], ["shard", *FIELDS])
+            yield pa.record_batch([shard[order[firsts]].astype(np.int32), *lists], ["shard", *FIELDS])
 
 
 def _repeated_runs(shard: pa.Table) -> pa.Table:
@@ -122,11 +122,13 @@ def repeated_runs(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
     """Rows of ``doc_id`` and some of its ``runs``, which between them hold every window that two texts have."""
     if width < MIN_WIDTH:
         raise ValueError(f"windows must be at least {MIN_WIDTH} bytes wide")
-    shards = max(4 * shuffle_partitions(texts.sparkSession), math.ceil(total_bytes / SHARD_BYTES))
+    tasks = shuffle_partitions(texts.sparkSession)
+    shards = tasks * max(math.ceil(total_bytes / SHARD_BYTES / tasks), 1)
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in FIELDS.items())
-    dealt = texts.mapInArrow(partial(_deal_anchors, width, shards), f"shard long, {lists}")
+    dealt = texts.mapInArrow(partial(_deal_anchors, width, shards), f"shard int, {lists}")
     schema = "doc_id long, runs array<struct<start int, windows tinyint, anchor long>>"
-    return dealt.groupBy("shard").applyInArrow(_repeated_runs, schema)
+    # Shards are few and even, so they go to the tasks in turn; hashed, some tasks would get several and others none.
+    return dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_repeated_runs, schema)
 
 
 def cut_fragments(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
