@@ -109,31 +109,30 @@ def _deal_anchors(width: int, shards: int, batches: Batches) -> Iterator[pa.Reco
 
 
 def _repeated_runs(shard: pa.Table) -> pa.Table:
-    """The runs of a shard whose anchor occurs in several documents, listed by document."""
+    """The runs of a shard whose anchor occurs in several documents."""
     anchors, doc_ids, starts, windows, known = (flat_items(shard[name]) for name in FIELDS)
     rows = np.flatnonzero(_shared(anchors, doc_ids, known)[0])
-    rows = rows[np.argsort(doc_ids[rows])]
-    firsts, sizes = runs_of(doc_ids[rows])
-    runs = pa.StructArray.from_arrays([starts[rows], windows[rows], anchors[rows]], ["start", "windows", "anchor"])
-    return pa.table({"doc_id": doc_ids[rows[firsts]], "runs": list_array(runs, sizes)})
+    return pa.table({"doc_id": doc_ids[rows], "start": starts[rows], "windows": windows[rows], "anchor": anchors[rows]})
 
 
 def repeated_runs(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
-    """Rows of ``doc_id`` and some of its ``runs``, which between them hold every window that two texts have."""
+    """``doc_id``, ``start``, ``windows`` and ``anchor`` of runs that hold every window which two texts have."""
     if width < MIN_WIDTH:
         raise ValueError(f"windows must be at least {MIN_WIDTH} bytes wide")
     tasks = shuffle_partitions(texts.sparkSession)
     shards = tasks * max(math.ceil(total_bytes / SHARD_BYTES / tasks), 1)
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in FIELDS.items())
     dealt = texts.mapInArrow(partial(_deal_anchors, width, shards), f"shard int, {lists}")
-    schema = "doc_id long, runs array<struct<start int, windows tinyint, anchor long>>"
+    schema = "doc_id long, start int, windows tinyint, anchor long"
     # Shards are few and even, so they go to the tasks in turn; hashed, some tasks would get several and others none.
     return dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_repeated_runs, schema)
 
 
 def cut_fragments(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
     """One row per run: ``anchor``, ``doc_id``, the bytes of the ``fragment``, and the ``starts`` where it stands."""
-    listed = runs.groupBy("doc_id").agg(F.expr("sort_array(flatten(collect_list(runs))) AS runs"))
+    # A document's runs lie in all shards, so listing them before the shuffle would gain nothing.
+    by_document = runs.repartition("doc_id").groupBy("doc_id")
+    listed = by_document.agg(F.expr("sort_array(collect_list(struct(start, windows, anchor))) AS runs"))
     fragment = f"substring(bytes, run.start + 1, run.windows + {width - 1})"
     fields = f"'anchor', run.anchor, 'fragment', {fragment}, 'starts', array(run.start)"
     fragments = let(f"transform(runs, run -> named_struct({fields}))", bytes="text")
