@@ -8,6 +8,7 @@ What is clustered are units, numbered from zero. The last unit is the boundary b
 The corpus is read once, into a table of each unit's neighbours whose size the number of units bounds.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.llm.batches import Batches, binary_array, flat_bytes, runs_of
 from quotelake.session import shuffle_partitions
@@ -22,6 +24,10 @@ from quotelake.session import shuffle_partitions
 # ``neighbours`` packs 64-bit numbers: a count, and in the low bits twice the neighbouring unit, plus one if it follows.
 NEIGHBOURS = "unit int, neighbours binary"
 
+# The commonest unit brings about one in this many of the neighbours to be added up.
+HOT_UNIT_SHARE = 64
+
+# One unit in this many rests in each sweep.
 RESTING_SHARE = 3
 
 
@@ -81,9 +87,15 @@ def _add_up(units: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def total_neighbours(partial_counts: DataFrame, units: int) -> DataFrame:
-    """Add the rows of ``count_neighbours`` up to one per unit. A unit has one row per slice at most, however common."""
-    dealt = partial_counts.repartition(shuffle_partitions(partial_counts.sparkSession), "unit")
-    return dealt.sortWithinPartitions("unit").mapInArrow(partial(_add_up, units), NEIGHBOURS)
+    """Add the rows of ``count_neighbours`` up to one per unit.
+
+    With so many tasks that a common unit would be more than one's share, its rows are first added up in parts.
+    """
+    tasks, sums = shuffle_partitions(partial_counts.sparkSession), partial_counts
+    for parts in sorted({math.ceil(tasks / HOT_UNIT_SHARE), 1}, reverse=True):
+        dealt = sums.repartition(tasks, "unit", F.expr(f"pmod(xxhash64(neighbours), {parts})"))
+        sums = dealt.sortWithinPartitions("unit").mapInArrow(partial(_add_up, units), NEIGHBOURS)
+    return sums
 
 
 def _contexts(class_of: np.ndarray, batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:

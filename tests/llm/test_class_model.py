@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotelake.llm import queries
+from quotelake.llm import queries, word_classes
 from quotelake.llm.class_model import score_texts, train_class_model
 from quotelake.llm.word_classes import Clustering, move_gains
 from tests.llm.support import documents, stored_texts
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 END = b""
 PARTS_OF_SPEECH = (["the", "one", "any"], ["cat", "dog", "owl", "elk"], ["sees", "bit", "heard"])
@@ -93,6 +93,14 @@ def test_scores_equal_the_formulas_also_for_odd_rows(spark, training, model):
     assert values(scored) == [(doc_id, *base_columns(text, counts), score(text)) for doc_id, text in rows]
 
 
+def test_the_model_does_not_depend_on_partitions_salts_or_the_words_in_tasks(spark, training, model, monkeypatch):
+    monkeypatch.setattr(word_classes, "HOT_UNIT_SHARE", 2)
+    rows = documents(spark, enumerate(training)).repartition(5)
+    again = train_class_model(rows, classes=4, words_alone=10, min_count_alone=2)
+    assert all(map(np.array_equal, again.clustering, model.clustering))
+    assert_same_rows(score_texts(rows, again), score_texts(rows, model))
+
+
 def test_word_order_counts(spark, model):
     rows = documents(spark, [(1, "the cat sees one dog bit"), (2, "sees cat the bit dog one")])
     scores = values(score_texts(rows, model), "doc_id", "base_score", "score")
