@@ -30,6 +30,9 @@ REJECT_FROM = 0.7
 # A passage is significant if a clean text of the same length is expected to hold fewer such passages than this.
 MAX_EXPECTED = 0.5
 
+# However many toxic examples have no passage, that alone never counts for more than this.
+MAX_FLOOR = 0.25
+
 # The prior gives every word this count, and shares that many more by overall frequency.
 FLAT_PRIOR, SHARED_PRIOR = 0.5, 1000
 
@@ -59,11 +62,12 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the ``rate`` K and ``decay`` λ of segments in clean text, and the logistic curve."""
+    """A lexicon, the ``rate`` K and ``decay`` λ of clean segments, and a logistic curve from ``floor`` to 1."""
 
     lexicon: Lexicon
     rate: float
     decay: float
+    floor: float
     slope: float
     intercept: float
 
@@ -171,14 +175,21 @@ def _weigh(scanned: DataFrame, rate: float, decay: float) -> DataFrame:
     return weighed.selectExpr("*", f"ln(1 + aggregate({terms}, 0D, (total, term) -> total + term)) AS evidence")
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression, with a slight ridge for examples that separate perfectly."""
+def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
+    """Floor, slope and intercept of a logistic regression, with a slight ridge for examples that separate perfectly.
+
+    Toxic examples without any evidence set the floor. Left in the regression, they would flatten the curve until the
+    weakest passage is enough.
+    """
+    unexplained = evidence == 0
+    floor = min(float((counts * toxic)[unexplained].sum() / (counts[unexplained].sum() + 1)), MAX_FLOOR)
+    toxic = toxic * ~unexplained
     inputs, weights, ridge = np.column_stack([evidence, np.ones(len(evidence))]), np.zeros(2), 0.01
     for _ in range(50):
         chances = (1 + np.tanh(inputs @ weights / 2)) / 2
         curvature = (inputs.T * counts * chances * (1 - chances)) @ inputs + ridge * np.eye(2)
         weights += np.linalg.solve(curvature, inputs.T @ (counts * (toxic - chances)) - ridge * weights)
-    return max(float(weights[0]), 0.0), min(float(weights[1]), 0.0)
+    return floor, max(float(weights[0]), 0.0), min(float(weights[1]), 0.0)
 
 
 def train_toxicity_model(
@@ -219,7 +230,8 @@ def train_toxicity_model(
 
 def _scored(documents: DataFrame, model: ToxicityModel, kept: Column) -> DataFrame:
     weighed = _weigh(documents.select(kept, _scanned(model.lexicon, F.lit(2))), model.rate, model.decay)
-    return weighed.selectExpr("*", f"1 / (1 + exp(-({model.slope}D * evidence + {model.intercept}D))) AS score")
+    rise = f"1 + exp(-({model.slope}D * evidence + {model.intercept}D))"
+    return weighed.selectExpr("*", f"least({model.floor}D + {1 - model.floor}D / ({rise}), 1D) AS score")
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -227,8 +239,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has a ``start`` and an exclusive ``end`` in code points, its ``log_odds``, and its ``surprise``: minus
     the logarithm of how many as strong a clean text would hold. Words are cut at white space and punctuation, in any
-    case. A text without passages, as a null or empty one, gets the lowest score, at most one half. Every row gives
-    one row, also a repeated one or one without an id.
+    case. A text without passages, as a null or empty one, gets the lowest score, which never rejects it. Every row
+    gives one row, also a repeated one or one without an id. Other columns are ignored, and an empty table gives none.
     """
     return _scored(documents, model, F.col("doc_id")).select("doc_id", "score", "passages")
 
