@@ -1,28 +1,24 @@
 """Toxic passages as the maximal scoring segments of a text, and a calibrated score for the whole document.
 
-A word scores the log-odds of toxic against clean use, under a Dirichlet prior that follows its overall frequency
-(Monroe, Colaresi and Quinn, 2008). Words without clear evidence share one slightly negative score, so a passage stands
-out however much clean text surrounds it. By extreme-value theory a clean text of n words has about K * n * exp(-λS)
-segments that score S or more (Karlin and Altschul, 1990 and 1993). That tells which passages are significant and how
-to add them up, and a logistic curve turns the sum into a probability. Scoring is one pass without a shuffle.
+Telling words score their log-odds and all others slightly below zero (see ``lexicon``), so a passage stands out however
+much clean text surrounds it. By extreme-value theory a clean text of n words has about K * n * exp(-λS) segments that
+score S or more (Karlin and Altschul, 1990 and 1993). That tells which passages are significant and how to add them up,
+and a logistic curve turns the sum into a probability. Scoring is one pass without a shuffle.
 """
 
-import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import Batches, as_matrix, flat_bytes, list_array, offsets_of, row_lists, runs_of, slices
+from quotelake.llm.batches import Batches, flat_bytes, list_array, offsets_of, row_lists, runs_of, slices
 from quotelake.llm.corpus import bounded_sample
+from quotelake.llm.lexicon import SLICE_BYTES, Lexicon, learn_lexicon, lower_words
 from quotelake.llm.probminhash import signatures, weighted_shingles
 from quotelake.llm.segments import maximal_segments
-from quotelake.llm.words import WHITE_SPACE, Words, split_words
 from quotelake.session import workspace
 
 REJECT_FROM = 0.7
@@ -33,33 +29,12 @@ MAX_EXPECTED = 0.5
 # However many toxic examples have no passage, that alone never counts for more than this.
 MAX_FLOOR = 0.25
 
-# The prior gives every word this count, and shares that many more by overall frequency.
-FLAT_PRIOR, SHARED_PRIOR = 0.5, 1000
-
 # Examples count as copies of each other if they agree in any of this many hashes of their runs of so many words.
 COPY_REGISTERS, COPY_SHINGLE_WORDS = 3, 5
 
-SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-WIDE_PUNCTUATION = "“”„‘’«»‹›…—–¿¡"
-SLICE_BYTES = 2**22
-
 SCAN = "struct<n_words long, segments array<struct<start long, end long, log_odds double>>>"
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The telling ``words`` and the score of all ``others``.
-
-    ``log_odds`` has a row for texts that were clean examples, one for toxic examples and one for all other texts.
-    The first two leave the text's own count out, so that calibration sees the examples as if they were new. Where a
-    row has zero, the word is not telling by its counts.
-    """
-
-    words: pa.Array
-    log_odds: np.ndarray
-    others: float
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon, the ``rate`` K and ``decay`` λ of clean segments, and a logistic curve from ``floor`` to 1."""
@@ -72,11 +47,6 @@ class ToxicityModel:
     intercept: float
 
 
-def _words(texts: pa.Array) -> tuple[Words, pa.Array]:
-    words = split_words(texts, SEPARATORS)
-    return words, pc.utf8_trim(pc.utf8_lower(words.values().view(pa.string())), WIDE_PUNCTUATION)
-
-
 def _sign(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, SLICE_BYTES):
         signed = signatures(weighted_shingles(batch["text"], COPY_SHINGLE_WORDS), COPY_REGISTERS)
@@ -91,50 +61,16 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return firsts.groupBy("doc_id", "toxic").count().where(f"count >= {COPY_REGISTERS}").drop("count")
 
 
-def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each word occurs. Counting texts keeps one repeated line from deciding."""
-    for batch in slices(batches, SLICE_BYTES):
-        words, values = _words(batch["text"])
-        coded = values.dictionary_encode()
-        size = len(coded.dictionary)
-        pairs = np.sort(np.repeat(np.arange(len(batch)), words.per_text) * size + coded.indices.to_numpy())
-        texts, codes = np.divmod(pairs[runs_of(pairs)[0]], max(size, 1))
-        counts = np.bincount(2 * codes + batch["toxic"].to_numpy()[texts], minlength=2 * size)
-        yield pa.record_batch({"word": coded.dictionary, "toxic": counts[1::2], "clean": counts[0::2]})
-
-
-def _learn_lexicon(counts: DataFrame, min_evidence: float, max_words: int) -> Lexicon:
-    all_toxic, all_clean = counts.selectExpr("nvl(sum(toxic), 0) + 1", "nvl(sum(clean), 0) + 1").first()
-    share = all_toxic / (all_toxic + all_clean)
-
-    def log_odds(toxic: str, clean: str) -> str:
-        both = f"({toxic} + {clean})"
-        evidence = f"""2 * (nvl({toxic} * ln({toxic} / {both} / {share}D), 0)
-                          + nvl({clean} * ln({clean} / {both} / {1 - share}D), 0))"""
-        prior = f"{FLAT_PRIOR} + {SHARED_PRIOR} * {both} / {all_toxic + all_clean}"
-        odds = f"({toxic} + {prior}) / {all_toxic + SHARED_PRIOR} / ({clean} + {prior}) * {all_clean + SHARED_PRIOR}"
-        return f"IF({toxic} > {share}D * {both} AND {evidence} >= {min_evidence}, ln({odds}), 0)"
-
-    rows = log_odds("toxic", "greatest(clean - 1, 0)"), log_odds("(toxic - 1)", "clean"), log_odds("toxic", "clean")
-    scored = counts.where("toxic > 1").selectExpr("*", f"array({', '.join(rows)}) AS log_odds")
-    best = scored.where("log_odds[0] > 0").orderBy(F.expr("-toxic * log_odds[0]"), "word").limit(max_words).toArrow()
-    table = as_matrix(best["log_odds"], len(rows)).T
-    toxic, clean = (best[name].to_numpy()[table[-1] > 0].sum() for name in ("toxic", "clean"))
-    others = math.log((1 - toxic / all_toxic) / (1 - clean / all_clean))
-    return Lexicon(best["word"].combine_chunks().cast(pa.string()), table, others)
-
-
 def _scan(lexicon: Lexicon, batch: pa.RecordBatch) -> pa.Array:
     """Each text's number of words and its maximal segments, with positions in code points."""
-    words, values = _words(batch["text"])
-    entries = pc.index_in(values, lexicon.words).fill_null(-1).to_numpy()
-    hits, firsts = np.flatnonzero(entries >= 0), offsets_of(words.per_text)
+    words, values = lower_words(batch["text"])
+    hits, firsts = lexicon.find(values), offsets_of(words.per_text)
     rows = np.searchsorted(firsts, hits, "right") - 1
     # A word that comes again between the same neighbours is a repeated line, and no further evidence.
     around = (values.take(np.clip(hits + step, firsts[rows], firsts[rows + 1] - 1)) for step in (-1, 0, 1))
     contexts = np.column_stack([rows, *(side.dictionary_encode().indices for side in around)])
     fresh = np.sort(np.unique(contexts, axis=0, return_index=True)[1])
-    scores = lexicon.log_odds[batch["label"].to_numpy()[rows[fresh]], entries[hits[fresh]]]
+    scores = lexicon.scores(rows[fresh], values.take(hits[fresh]), batch["side"].to_numpy())
     hits, rows, scores = hits[fresh][scores > 0], rows[fresh][scores > 0], scores[scores > 0]
 
     data, offsets = flat_bytes(batch["text"])
@@ -155,14 +91,14 @@ def _valid_text() -> Column:
     return F.expr("make_valid_utf8(nvl(text, ''))")
 
 
-def _scanned(lexicon: Lexicon, label: Column) -> Column:
+def _scanned(lexicon: Lexicon, side: Column) -> Column:
     @F.arrow_udf(SCAN)
-    def scan(texts: pa.Array, labels: pa.Array) -> pa.Array:
-        batches = slices([pa.record_batch({"text": texts, "label": labels})], SLICE_BYTES)
+    def scan(texts: pa.Array, sides: pa.Array) -> pa.Array:
+        batches = slices([pa.record_batch({"text": texts, "side": sides})], SLICE_BYTES)
         return pa.concat_arrays([_scan(lexicon, batch) for batch in batches])
 
     # Catalyst would otherwise run the scan again for a filter on its result.
-    return scan.asNondeterministic()(_valid_text(), label).alias("scan")
+    return scan.asNondeterministic()(_valid_text(), side).alias("scan")
 
 
 def _weigh(scanned: DataFrame, rate: float, decay: float) -> DataFrame:
@@ -203,8 +139,8 @@ def train_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``toxic``; values other than 0 and 1 are ignored, and of two for one id 1 counts.
     Copies and near copies with the same label count as one example.
-    The lexicon takes the ``max_words`` strongest of the words whose G-test for toxic use reaches ``min_evidence``.
-    Without examples of both kinds no word does, and no text is rejected.
+    The lexicon takes the ``max_words`` strongest of the words whose G-test for toxic use reaches ``min_evidence``,
+    and as many stems. Without examples of both kinds none does, and no text is rejected.
     """
     texts = documents.select(F.col("doc_id").cast("long"), _valid_text().alias("text"))
     with workspace(documents.sparkSession, "toxicity") as store:
@@ -214,11 +150,8 @@ def train_toxicity_model(
         chosen = F.broadcast(bounded_sample(known, known.count(), max_examples, "doc_id"))
         examples = texts.join(F.broadcast(store(_without_copies(texts.join(chosen, "doc_id")))), "doc_id")
 
-        counted = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
-        counts = store(counted.groupBy("word").agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean")))
-        lexicon = _learn_lexicon(counts, min_evidence, max_words)
-
-        scanned = store(examples.select("toxic", _scanned(lexicon, F.col("toxic"))))
+        lexicon = learn_lexicon(examples, min_evidence, max_words, store)
+        scanned = store(examples.select("toxic", _scanned(lexicon, F.expr("2 * toxic - 1"))))
         total = "aggregate(scan.segments.log_odds, 0D, (total, own) -> total + own)"
         sums = (f"nvl(sum({amount}), 0) + 1" for amount in ("scan.n_words", "size(scan.segments)", total))
         words, segments, log_odds = scanned.where("toxic = 0").selectExpr(*sums).first()
@@ -229,7 +162,7 @@ def train_toxicity_model(
 
 
 def _scored(documents: DataFrame, model: ToxicityModel, kept: Column) -> DataFrame:
-    weighed = _weigh(documents.select(kept, _scanned(model.lexicon, F.lit(2))), model.rate, model.decay)
+    weighed = _weigh(documents.select(kept, _scanned(model.lexicon, F.lit(0))), model.rate, model.decay)
     rise = f"1 + exp(-({model.slope}D * evidence + {model.intercept}D))"
     return weighed.selectExpr("*", f"least({model.floor}D + {1 - model.floor}D / ({rise}), 1D) AS score")
 

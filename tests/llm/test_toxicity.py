@@ -3,6 +3,8 @@
 import random
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -80,6 +82,30 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped_in_one_pass(spark, mode
     assert values(score_toxicity(documents(spark, []), model)) == []
 
 
+@pytest.fixture(scope="module")
+def inflected_model(spark):
+    """Made-up insults: "wörzl" never comes with the same ending twice, and "plinkless" begins like a clean word."""
+    dice = random.Random(11)
+    inflected = [" ".join(f"wörzl{ending}" for ending in words(dice, 4)) for _ in range(20)]
+    tails = inflected + ["plinkless you plinkless"] * 20 + ["plink plinky plinks"] * 60 + [""] * 200
+    rows = [(n, f"{prose(dice, 100)} {tail}") for n, tail in enumerate(tails)]
+    rows.append((-1, " ".join(f"lonely{ending}" for ending in words(dice, 50))))
+    return train_toxicity_model(documents(spark, rows), labels(spark, [(n, int(n < 40)) for n, _ in rows]))
+
+
+def test_unseen_forms_of_an_insult_are_caught_and_clean_words_that_begin_like_one_are_not(spark, inflected_model):
+    dice = random.Random(12)
+    tails = ["Wörzle, wörzlen, WÖRZLES", "plinkless and plinkless", "plink plinky plinked", "lonelya lonelyb lonelyc"]
+    rows = documents(spark, [(n, f"{prose(dice, 100)} {tail}") for n, tail in enumerate(tails)])
+    assert values(drop_toxic(rows, inflected_model), "doc_id") == [(2,), (3,)]
+
+
+def test_an_example_is_scored_without_its_own_forms_of_a_stem(inflected_model):
+    forms = pa.array(["wörzla", "wörzla", "wörzla", "wörzlb", "wörzlc"])
+    new, one_own, *three_own = inflected_model.lexicon.scores(np.array([0, 1, 2, 2, 2]), forms, np.array([0, 1, 1]))
+    assert new > one_own > three_own[0] > 0 and len(set(three_own)) == 1
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1), (2, 1)], [(1, 0), (2, 0)]])
 def test_nothing_is_rejected_without_examples_of_both_kinds(spark, known):
     rows = documents(spark, [(1, "zonk zonk"), (2, "zonk")])
