@@ -14,7 +14,10 @@ from quotelake.llm.spans import quoted
 CREDENTIAL_NAMES = ("token", "api_key", "apiKey", "secret", "CLIENT_SECRET", "password", "DB_PASSWD", "auth", "Bearer")
 HARMLESS_NAMES = ("sha1", "sha256", "md5", "commit", "checksum", "digest", "etag", "request_id", "uuid", "integrity")
 OTHER_NAMES = ("name", "class", "file", "url", "title", "see", "the", "bucket", "model")
-JOINERS = (' = "', '="', "='", '": "', ": '", "=", ": ", " ", " is ")
+JOINERS = (' = "', '="', "='", '": "', ": '", "=", " = ", ": ", " ", " is ")
+ACCOUNTS = ("postgres://app", "mysql://root", "redis://", "https://deploy", "amqp://worker")
+PRIVATE_BLOCKS = ("PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+PUBLIC_BLOCKS = ("CERTIFICATE", "CERTIFICATE REQUEST", "PUBLIC KEY", "PGP PUBLIC KEY BLOCK", "PGP SIGNATURE")
 PATHS = ("", "web", "forum", "src/app/main.py", "src/lib/client.js", ".env", "config/prod.yaml", "deploy/settings.json")
 SAMPLE_PATHS = ("docs/setup.md", "tests/fixtures/login.json", "examples/start.py")
 PLACEHOLDERS = ("your_%s_here", "<%s>", "${%s}", "{{%s}}", "change-me-%s", "example_%s_123", "os.environ[%s]", "[%s]")
@@ -32,6 +35,15 @@ def _one_of(salt: str, texts: Sequence[str]) -> str:
     return _either(salt, *map(quoted, texts))
 
 
+def _block(titles: Sequence[str]) -> str:
+    form = r"'-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----'"
+    return f"format_string({form}, {_one_of('title', titles)}, repeat(base64(unhex(noise)), {_number('lines', 1, 12)}))"
+
+
+def _named(names: Sequence[str], joiners: Sequence[str] = JOINERS) -> str:
+    return f"concat({_one_of('name', names)}, {_one_of('joiner', joiners)})"
+
+
 def _shapes() -> dict[str, str]:
     """SQL for a value of each shape, over the row number ``id`` and the shapes before it."""
     name, word = _either("case", "words[0]", "upper(words[1])"), _either("case", "word", "initcap(word)")
@@ -52,33 +64,47 @@ def _shapes() -> dict[str, str]:
             transform(words, word -> {word}), string({_number("year", 1, 2030)}))""",
         "phrase": f"translate(lower(left(plain, {_number('length', 8, 20)})), '0123456789', 'aeiouaeiou')",
         "figure": f"left(translate(noise, 'abcdef', ''), {_number('length', 8, 20)})",
+        "instant": f"concat(date_from_unix_date({_number('day', 0, 22_000)}), 'T12:', {_number('time', 10, 59)}, 'Z')",
+        "word": name,
+        "signed": "translate(concat('eyJ', plain, '.eyJ', encoded, plain, '.', reverse(encoded)), '+/=', '-_')",
+        "private_block": _block(PRIVATE_BLOCKS),
+        "public_block": _block(PUBLIC_BLOCKS),
     }
 
 
 def starter_findings(spark: SparkSession, count: int = 4000) -> DataFrame:
     """``count`` labelled findings for ``train_secret_filter``, the same in every run."""
-    any_name, any_path = CREDENTIAL_NAMES + OTHER_NAMES, PATHS + SAMPLE_PATHS
-    # The shape of the value, its names, its paths, a remark after it, and whether that makes it a secret.
+    credential, other, account = _named(CREDENTIAL_NAMES), _named(OTHER_NAMES), _named(ACCOUNTS, ":")
+    any_name, no_credential = _named(CREDENTIAL_NAMES + OTHER_NAMES), _named(HARMLESS_NAMES + OTHER_NAMES)
+    any_path = PATHS + SAMPLE_PATHS
+    # The shape of the value, what stands before it, its paths, a remark after it, and whether that makes it a secret.
     cases = (
-        ("random", CREDENTIAL_NAMES, any_path, "", True),
-        ("hex", CREDENTIAL_NAMES, PATHS, "", True),
+        ("random", credential, any_path, "", True),
+        ("hex", credential, PATHS, "", True),
         ("prefixed", any_name, any_path, "", True),
-        ("typed", CREDENTIAL_NAMES, PATHS, "", True),
-        ("uuid", CREDENTIAL_NAMES, PATHS, "", True),
-        ("random", HARMLESS_NAMES, any_path, "", False),
-        ("random", CREDENTIAL_NAMES, SAMPLE_PATHS, " # dummy value", False),
-        ("hex", OTHER_NAMES, any_path, "", False),
-        ("uuid", HARMLESS_NAMES + OTHER_NAMES, any_path, "", False),
-        ("placeholder", CREDENTIAL_NAMES, any_path, "", False),
-        ("masked", CREDENTIAL_NAMES, any_path, "", False),
+        ("signed", any_name, any_path, "", True),
+        ("private_block", any_name, any_path, "", True),
+        ("typed", credential, PATHS, "", True),
+        ("left(plain, 12)", account, any_path, "", True),
+        ("uuid", credential, PATHS, "", True),
+        ("random", _named(HARMLESS_NAMES), any_path, "", False),
+        ("random", credential, SAMPLE_PATHS, " # dummy value", False),
+        ("hex", other, any_path, "", False),
+        ("typed", no_credential, any_path, "", False),
+        ("uuid", no_credential, any_path, "", False),
+        ("public_block", any_name, any_path, "", False),
+        ("placeholder", credential, any_path, "", False),
+        ("word", account, any_path, "", False),
+        ("masked", credential, any_path, "", False),
         ("identifier", any_name, any_path, "", False),
-        ("phrase", OTHER_NAMES, any_path, "", False),
-        ("figure", HARMLESS_NAMES + OTHER_NAMES, any_path, "", False),
+        ("instant", any_name, any_path, "", False),
+        ("phrase", other, any_path, "", False),
+        ("figure", no_credential, any_path, "", False),
     )
     findings = ", ".join(
-        f"""named_struct('value', {shape}, 'before', concat({_one_of("name", names)}, {_one_of("joiner", JOINERS)}),
-            'after', {quoted(remark)}, 'path', {_one_of("path", paths)}, 'is_secret', {is_secret})"""
-        for shape, names, paths, remark, is_secret in cases
+        f"""named_struct('value', {shape}, 'before', {before}, 'after', {quoted(remark)},
+            'path', {_one_of("path", paths)}, 'is_secret', {is_secret})"""
+        for shape, before, paths, remark, is_secret in cases
     )
     values = spark.range(count, numPartitions=1).selectExpr("id", *(f"{sql} AS {n}" for n, sql in _shapes().items()))
     return values.selectExpr(f"inline(slice(array({findings}), int(id % {len(cases)}) + 1, 1))")

@@ -1,8 +1,9 @@
 """Finding keys, tokens and passwords in texts, with built-in functions alone and without a shuffle.
 
-A loose pattern proposes every assigned value and every long run of letters and digits. Most of those are no secrets:
-placeholders, names, checksums. A random forest, trained from labelled findings, tells them apart by their length, by
-how their characters change, by how much of them a dictionary covers, by the path and by the words next to them.
+A loose pattern proposes every assigned value, armoured block and long run of letters and digits. Most of those are no
+secrets: placeholders, names, checksums, certificates. A random forest, trained from labelled findings, tells them apart
+by their length, by how their characters change, by how much of them a dictionary covers, by the path and by the words
+next to them.
 """
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,24 @@ from quotelake.session import workspace
 
 MIN_SCORE = 0.5
 
-# A quoted value after = or :, a bare one after =, or 16 characters of a key's alphabet with a letter and a digit.
-CANDIDATE = (
-    r"""(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
-    r"""|(?<=\w=)[^\s"'&,;]{8,}+"""
-    r"""|(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]++={0,2}"""
-)
+# What is proposed. Of two forms that begin at the same place, the earlier one counts.
+FORMS = {
+    "armoured block, whole or cut short": (
+        r"-----BEGIN [A-Z0-9 ]{1,40}-----(?:\s++[\w-]++: .{0,100}+)*+(?:\s*+[\w+/\\]{16,}+)++"
+        r"(?:[\w\s+/\\=]{0,80}+-----END [A-Z0-9 ]{1,40}-----)?+"
+    ),
+    "signed web token": r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    "password in an address": r"(?<=:)(?<=://[^\s:/@]{0,32}:)[^\s/@]{6,}+(?=@)",
+    "quoted value": r"""(?<=["'])(?<=[=:] {0,8}["'])[^\s"']{8,}+(?=["'])""",
+    "bare value": r"""(?<=\w=)[^\s"'&,;]{8,}+""",
+    "spaced value with a digit": r"""(?<=[=:] )(?=[^\s"'&,;0-9]*+[0-9])[^\s"'&,;]{8,}+""",
+    "run of letters and digits": (
+        r"(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]++={0,2}"
+    ),
+}
+
+# An address is not proposed as a value, since that would hide the password or key within it.
+CANDIDATE = rf"(?![a-z][a-z0-9+]{{0,20}}+://)(?:{'|'.join(FORMS.values())})"
 
 # Words that name a credential, words that name a harmless random value, and words that mark a made-up one.
 CREDENTIAL_WORDS = ("token", "secret", "password", "passwd", "pwd", "key", "credential", "auth", "bearer")
@@ -60,6 +73,9 @@ _UNKNOWN_PART = f"regexp_replace(lower(finding.value), {_KNOWN_WORDS}, '')"
 _DOTTED_NAME = quoted(r"\w+(?:\.\w+)+")
 _NEARBY_PROSE = f"regexp_replace(concat(finding.before, ' ', finding.after), {_DOTTED_NAME}, '')"
 
+_KEY_START = rf"^(?:{'|'.join(KEY_PREFIXES)}|eyJ[\w-]++\.|-----BEGIN [A-Z0-9 ]*PRIVATE)"
+_CREDENTIAL_NAME = rf"(?i)(?:(?:{'|'.join(CREDENTIAL_WORDS)})(?: is)?\W*|://[^\s:/@]*:)\z"
+
 # SQL over a ``finding`` (value, before, after) and the ``path`` of its text.
 FEATURES = {
     "length": "length(finding.value)",
@@ -70,11 +86,12 @@ FEATURES = {
     "separators": _share("[_./:-]"),
     "brackets": _holds("finding.value", r"[<>{}()\[\]]"),
     "dictionary_coverage": f"1 - length({_UNKNOWN_PART}) / length(finding.value)",
-    "key_prefix": _holds("finding.value", f"^(?:{'|'.join(KEY_PREFIXES)})"),
+    "key_prefix": _holds("finding.value", _KEY_START),
+    "public_block": _holds("finding.value", "^-----BEGIN (?![A-Z0-9 ]*PRIVATE)"),
     "sample_path": mentions("path", SAMPLE_WORDS),
     "settings_path": mentions("path", SETTINGS_WORDS),
-    "assigned": _holds("finding.before", r"""[=:] ?["']?\z"""),
-    "named_as_credential": _holds("finding.before", rf"(?i)(?:{'|'.join(CREDENTIAL_WORDS)})(?: is)?\W*\z"),
+    "assigned": _holds("finding.before", r"""[=:] *["']?\z"""),
+    "named_as_credential": _holds("finding.before", _CREDENTIAL_NAME),
     "named_as_harmless": _holds("finding.before", rf"(?i)(?<![a-z])(?:{'|'.join(HARMLESS_WORDS)})\d*(?: is)?\W*\z"),
     "called_a_sample": mentions(_NEARBY_PROSE, SAMPLE_WORDS),
 }

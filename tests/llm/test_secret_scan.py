@@ -1,5 +1,6 @@
 """The secret scan and its forest. Every key and password here is made up for the tests."""
 
+import base64
 import hashlib
 import re
 
@@ -45,6 +46,40 @@ def test_the_forest_keeps_secrets_and_removes_false_positives(spark, forest):
     assert not re.search("Exchange|Python|Arrow", executed_plan(found))
 
 
+def block(title, headers=""):
+    body = base64.encodebytes(hashlib.shake_256(title.encode()).digest(1204)).decode()
+    return f"-----BEGIN {title}-----\n{headers}{body}-----END {title}-----"
+
+
+def test_keys_of_several_parts_are_redacted_whole_and_passwords_within_their_address(spark, forest):
+    encrypted = block("RSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX}\n\n")
+    places = [
+        ("before\n%s\nafter", block("OPENSSH PRIVATE KEY")),
+        ("%s", encrypted),
+        ("%s and so on", block("EC PRIVATE KEY")[:300]),
+        ('{"private_key": "%s"}', block("PRIVATE KEY").replace("\n", "\\n")),
+        ("the cookie held %s.", f"eyJ{MIXED}.eyJ{MIXED[::-1]}_{MIXED.swapcase()}.{MIXED}-{MIXED[5:]}"),
+        ("postgres://shop:%s@db.invalid:5432/main", MIXED[:10]),
+        ('url = "mongodb+srv://reader:%s@db.invalid/main"', MIXED[4:18]),
+        ('url = "https://api.invalid/v1?api_key=%s&page=2"', MIXED),
+        ("password: %s", "x7Kq!93bTz"),
+        ("password = %s", "x7Kq!93bTz"),
+        ("secret_key   =   '%s'", MIXED),
+    ]
+    harmless = [block("CERTIFICATE"), f'key = "{block("PUBLIC KEY")}"', "postgres://user:password@localhost/db"]
+    harmless += ["redis://:${REDIS_PASSWORD}@cache", "The secret: everything matters", "token = self.tokens[0]"]
+    harmless += ["token: 2024-03-31T10:00:00Z", "from -----BEGIN PRIVATE KEY----- down to -----END PRIVATE KEY-----"]
+    texts = [place % secret for place, secret in places] + harmless
+    redacted = redact_secrets(documents(spark, enumerate(texts)), forest, mark="%s")
+    assert values(redacted, "doc_id", "text") == list(enumerate([place for place, _ in places] + harmless))
+
+
+def test_long_runs_that_nearly_match_a_form_are_passed_over(spark, forest):
+    parts = ["-----BEGIN A-----\na: b\n", "eyJaaaaaaaa-", "a://b:c", ": aaaaaaaa", "a:"]
+    found = find_secrets(documents(spark, enumerate(part * 50_000 for part in parts)), forest)
+    assert values(found.selectExpr("sum(n_candidates)")) == [(0,)]
+
+
 def test_the_forest_is_accurate_on_findings_that_it_has_not_seen(spark, forest):
     unseen = starter_findings(spark, 6000).offset(4000)
     rows = unseen.selectExpr("is_secret AS doc_id", "concat(before, value, '\"', after) AS text", "path")
