@@ -24,7 +24,7 @@ from quotelake.llm.batches import ROW_BYTES, Batches, as_matrix, portions, row_l
 from quotelake.llm.corpus import TEXT_BYTES, one_row_per_id
 from quotelake.llm.probminhash import Bag, Overlaps, probability_jaccard, signatures, weighted_shingles
 from quotelake.operators.components import connected_components
-from quotelake.operators.skew import join_lookup
+from quotelake.operators.skew import join_lookup, join_salted
 from quotelake.session import Store, materialize, workspace
 
 LINKS = "a long, b long"
@@ -99,10 +99,10 @@ def _verify_pairs(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBat
             yield pairs.select(["a", "b"]).filter(alike)
 
 
-def _links_to_firsts(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    pairs = members.where("doc_id <> first").selectExpr("doc_id AS a", "first AS b").distinct()
-    for side in "ba":
-        pairs = pairs.join(candidates.selectExpr(f"doc_id AS {side}", f"text AS text_{side}"), side)
+def _links_to_firsts(pairs: DataFrame, candidates: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+    own, firsts = (candidates.selectExpr(f"doc_id AS {side}", f"text AS text_{side}") for side in "ab")
+    # The first text of a large group is repeated for every member, which is too much for one task.
+    pairs = join_salted(pairs, firsts, ["b"], "a", max(block_bytes // LEAST_TEXT_BYTES, 1)).join(own, "a")
     return pairs.mapInArrow(partial(_verify_pairs, likeness), LINKS)
 
 
@@ -188,7 +188,8 @@ def _duplicates(documents: DataFrame, likeness: Likeness, block_bytes: int) -> D
         wanted = sketches.drop("digest").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         candidates = store(texts.join(store(wanted), "doc_id"))
 
-        roots = connected_components(store(_links_to_firsts(members, candidates, likeness)))
+        pairs = store(members.where("doc_id <> first").selectExpr("doc_id AS a", "first AS b").distinct())
+        roots = connected_components(store(_links_to_firsts(pairs, candidates, likeness, block_bytes)))
         classes = store(_follow(candidates.selectExpr("doc_id", "size", "doc_id AS root"), roots))
         members = members.drop("first").join(classes, "doc_id")
         further = connected_components(store(_links_between_classes(members, candidates, likeness, block_bytes, store)))
