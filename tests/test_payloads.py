@@ -4,7 +4,7 @@ import json
 from datetime import UTC, datetime
 
 from quotelake.functions.instants import parse_instant, utc_date
-from quotelake.operators.payloads import check_responses, loadable_rows, skipped_elements, typed_records
+from quotelake.operators.payloads import MAX_STRING, check_responses, loadable_rows, skipped_elements, typed_records
 from quotelake.plans import queries, sql
 from quotelake.sources.inputs import read_responses
 from tests.support import day, executed_plan, frame, quotes, response, run_sql, values
@@ -27,6 +27,11 @@ def test_stray_elements_are_skipped_and_the_rest_loads(spark):
     assert cleaned(spark, elements, "coin_id", "price_usd") == [("a", 12.5)]
 
 
+def test_the_longest_string_loads_and_a_longer_one_is_beyond_the_limits(spark):
+    payloads = [[{"id": "a", "image": "x" * length}] for length in (MAX_STRING, MAX_STRING + 1)]
+    assert verdicts_of(spark, payloads) == ["ok", "beyond_limits"]
+
+
 def test_fields_are_renamed_and_rows_take_the_logical_date(spark):
     element = {
         "id": "a",
