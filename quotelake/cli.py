@@ -212,7 +212,7 @@ def build_parser() -> ArgumentParser:
     option("--last-wins", action="store_true", help="take the last row of a key that a load repeats")
 
     option = command("withdraw", _withdraw, "lake", "inputs")
-    option("load_ids", nargs="+", type=int, help="all loads to be left out; daily_market must be silver before them")
+    option("load_ids", nargs="+", type=int, help="the loads to undo; daily_market must be silver before all loads")
 
     command("backfill", _backfill, "lake", "inputs")
 

@@ -80,6 +80,7 @@ REFUSED_RESPONSES = TableSpec(
     "refused_responses", {**FETCH, "verdict": "string"}, keys=("dt", "fetch_id"), partition_by="dt", by_month=True
 )
 REFUSED_LOADS = TableSpec("refused_loads", {"load_id": "bigint", "violation": "string"}, keys=("load_id",))
+WITHDRAWN_LOADS = TableSpec("withdrawn_loads", {"load_id": "bigint"}, keys=("load_id",))
 REPLAYED = TableSpec(
     "replayed",
     {"fetch_id": "bigint", **DAILY_ROW, "requested": "boolean"},

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.instants import now
-from quotelake.plans.corrections import apply_rows
+from quotelake.plans.corrections import apply_rows, not_withdrawn
 from quotelake.plans.gold import update_gold
 from quotelake.plans.lake import Lake
 from quotelake.plans.silver import load_documents
@@ -22,7 +22,7 @@ def follow_responses(lake: Lake, responses: DataFrame, every: str | None = None)
 
 
 def _apply_corrections(lake: Lake, rows: DataFrame) -> None:
-    apply_rows(lake.table(STREAMED_SILVER), rows)
+    apply_rows(lake.table(STREAMED_SILVER), not_withdrawn(lake, rows))
     update_gold(lake, now())
 
 
