@@ -34,6 +34,9 @@ SLICE_BYTES = 2**19
 BLOCK_BYTES = 2**22
 LEAST_TEXT_BYTES = 2**12
 
+# The first text of a bucket is repeated for every member. Beyond this many, the members are spread over tasks.
+MEMBERS_PER_SLICE = 32
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -99,10 +102,9 @@ def _verify_pairs(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBat
             yield pairs.select(["a", "b"]).filter(alike)
 
 
-def _links_to_firsts(pairs: DataFrame, candidates: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+def _links_to_firsts(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     own, firsts = (candidates.selectExpr(f"doc_id AS {side}", f"text AS text_{side}") for side in "ab")
-    # The first text of a large group is repeated for every member, which is too much for one task.
-    pairs = join_salted(pairs, firsts, ["b"], "a", max(block_bytes // LEAST_TEXT_BYTES, 1)).join(own, "a")
+    pairs = join_salted(pairs, firsts, ["b"], "a", MEMBERS_PER_SLICE).join(own, "a")
     return pairs.mapInArrow(partial(_verify_pairs, likeness), LINKS)
 
 
@@ -189,7 +191,7 @@ def _duplicates(documents: DataFrame, likeness: Likeness, block_bytes: int) -> D
         candidates = store(texts.join(store(wanted), "doc_id"))
 
         pairs = store(members.where("doc_id <> first").selectExpr("doc_id AS a", "first AS b").distinct())
-        roots = connected_components(store(_links_to_firsts(pairs, candidates, likeness, block_bytes)))
+        roots = connected_components(store(_links_to_firsts(pairs, candidates, likeness)))
         classes = store(_follow(candidates.selectExpr("doc_id", "size", "doc_id AS root"), roots))
         members = members.drop("first").join(classes, "doc_id")
         further = connected_components(store(_links_between_classes(members, candidates, likeness, block_bytes, store)))
