@@ -33,7 +33,7 @@ MAX_FORMS = 3
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 WIDE_PUNCTUATION = "“”„‘’«»‹›…—–¿¡"
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**20
 
 # From words and the rows of their texts: the rows, the words or stems that they use, and what each use counts for.
 Uses = Callable[[np.ndarray, pa.Array], tuple[np.ndarray, pa.Array, np.ndarray]]
