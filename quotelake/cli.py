@@ -19,7 +19,8 @@ from quotelake.functions.instants import now
 from quotelake.plans import bronze, corrections, daily, gold, imports, repairs, requests, saved_responses
 from quotelake.plans.lake import REFUSED_LOADS, Lake
 from quotelake.schemas import QUOTE_CURRENCY
-from quotelake.session import build_session
+from quotelake.session import build_session, scratch_folder
+from quotelake.sources.folders import temporary_folder
 from quotelake.sources.inputs import BATCH_BYTES, read_input, read_responses
 from quotelake.sources.response_files import read_dated_files
 
@@ -65,8 +66,10 @@ def _catch_up(args: Namespace) -> None:
 def _import_files(args: Namespace) -> None:
     """Load the responses that lie as files in dt=YYYY-MM-DD folders, and update gold."""
     lake = _lake(args)
-    folders = read_dated_files(lake.spark, args.root, args.payload_name, args.metadata_name, args.watchlist_id)
-    print(imports.import_folders(lake, folders.where(daily.within(args.first, args.last)), now()))
+    names = args.payload_name, args.metadata_name
+    with temporary_folder(lake.spark, scratch_folder(lake.spark, "staging")) as staging:
+        folders = read_dated_files(lake.spark, args.root, *names, args.watchlist_id, staging)
+        print(imports.import_folders(lake, folders.where(daily.within(args.first, args.last)), now()))
     gold.update_gold(lake, now())
 
 

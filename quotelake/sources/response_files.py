@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.instants import parse_instant
 from quotelake.schemas import FETCH, INPUTS, ddl
+from quotelake.sources.file_trees import FILE_PATH, read_files_named
 from quotelake.sources.folders import Folder
 
-# The file's path with the escapes of its URI undone; there, a plus sign stands for itself.
-FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
 
 def without_scheme(path: str) -> str:
     """SQL for a path without its scheme and host, so that ``file:/a`` and ``/a`` compare equal."""
@@ -25,7 +23,12 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_dated_files(
-    spark: SparkSession, root: str, payload_name: str, metadata_name: str, watchlist_id: int = 0
+    spark: SparkSession,
+    root: str,
+    payload_name: str,
+    metadata_name: str,
+    watchlist_id: int = 0,
+    staging: str | None = None,
 ) -> DataFrame:
     """One row per ``dt=YYYY-MM-DD`` folder under ``root`` that holds a response file, a metadata file or both.
 
@@ -33,15 +36,18 @@ def read_dated_files(
     its metadata file: 'absent', 'unreadable' or null. ``root`` is the store of the watchlist ``watchlist_id``, or holds
     several stores in folders named ``watchlist_id=N``. Such stores know neither fetch ids nor arrival times, so the
     watchlist stands for the fetch of a date, and the time of the request for that of the response.
+
+    Many stores on HDFS or an object store need a ``staging`` folder that lasts as long as the rows are used. It gets
+    the files' text, access keys included, so it should be a temporary one.
     """
 
     def files_named(name: str, column: str) -> DataFrame:
-        files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=name)
-        named = f"try_cast(regexp_extract({FILE_PATH}, '/watchlist_id=([^/]+)/dt=[^/]+/[^/]+$') AS bigint)"
+        files = read_files_named(spark, root, name, staging)
+        named = "try_cast(regexp_extract(file, '/watchlist_id=([^/]+)/dt=[^/]+/[^/]+$') AS bigint)"
         dated = files.selectExpr(
             f"nvl({named}, {watchlist_id:d}L) AS watchlist_id",
-            f"try_cast(regexp_extract({FILE_PATH}, '/dt=([0-9]{{4}}-[0-9][0-9]-[0-9][0-9])/[^/]+$') AS date) AS dt",
-            f"value AS {column}",
+            "try_cast(regexp_extract(file, '/dt=([0-9]{4}-[0-9][0-9]-[0-9][0-9])/[^/]+$') AS date) AS dt",
+            f"text AS {column}",
         )
         return dated.where("dt IS NOT NULL")
 

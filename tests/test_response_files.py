@@ -1,5 +1,6 @@
 """Responses that come from files: saved ones, and stores of date folders. All are made up for the tests."""
 
+import gzip
 import json
 
 import pytest
@@ -8,6 +9,7 @@ from quotelake.errors import BadRequest, BadSavedResponse, NoPayload
 from quotelake.plans.imports import import_folders, imported_rows
 from quotelake.plans.lake import BROKEN_METADATA, DOCUMENT_REQUESTS, MANIFEST, REFUSED_RESPONSES, REPLAYED
 from quotelake.plans.saved_responses import replay_saved_responses, run_daily_from_file
+from quotelake.sources import file_trees
 from quotelake.sources.response_files import read_dated_files
 from tests.support import day, files_under, frame, hour, log_entry, quotes, values
 
@@ -105,3 +107,59 @@ def test_stores_are_imported_though_some_of_their_files_are_broken_or_absent(lak
 def test_an_import_without_any_response_fails(lake, saved):
     with pytest.raises(NoPayload):
         imported(lake, saved)
+
+
+@pytest.fixture
+def stores(tmp_path):
+    for watchlist in range(5):
+        folder = tmp_path / "stores" / f"watchlist_id={watchlist}" / f"dt={day(0)}"
+        folder.mkdir(parents=True)
+        (folder / "market.json").write_text(f"[{watchlist}]")
+    return tmp_path / "stores"
+
+
+def test_mounted_stores_are_listed_by_the_tasks_and_not_while_planning(spark, stores):
+    folders = read_dated_files(spark, str(stores), "market.json", "meta.json")
+    assert folders.inputFiles() == []
+    assert values(folders, "watchlist_id", "payload") == [(n, f"[{n}]") for n in range(5)]
+
+
+def test_stores_that_only_spark_can_open_are_listed_a_few_at_a_time(spark, stores, tmp_path, monkeypatch):
+    (stores / "old [copy]" / f"dt={day(1)}").mkdir(parents=True)
+    (stores / "old [copy]" / f"dt={day(1)}" / "market.json").write_text("[5]")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./stores", stores.as_uri())
+    scan, listed = file_trees._scan, []
+
+    def counting_scan(*arguments):
+        files = scan(*arguments)
+        listed.append(len(files.inputFiles()))
+        return files
+
+    monkeypatch.setattr(file_trees, "FOLDERS_PER_READ", 2)
+    monkeypatch.setattr(file_trees, "_scan", counting_scan)
+    folders = read_dated_files(spark, "viewfs://remote/stores", "market.json", "meta.json", 5, str(tmp_path / "parts"))
+    assert values(folders, "watchlist_id", "payload") == [(n, f"[{n}]") for n in range(6)]
+    assert max(listed) == 2
+
+
+@pytest.mark.parametrize(("name", "found"), [("a.json", 4), ("*.json", 5), ("a.json.gz", 1)])
+def test_a_mounted_tree_gives_what_sparks_own_reader_gives(spark, tmp_path, name, found):
+    contents = {
+        "a.json": b"top",
+        "x/y/z/deep + 50%/a.json": "two\r\nlines \u20ac\n".encode(),
+        "_key=1/a.json": b"\xef\xbb\xbf[]",
+        # Made up: bytes that are no UTF-8.
+        "broken/a.json": b"\xff\xfe",
+        "empty/a.json": b"",
+        "_temporary/a.json": b"hidden",
+        "x/.trash/a.json": b"hidden",
+        "x/b.json": b"other",
+        "x/a.json.gz": gzip.compress(b"packed"),
+    }
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    plain = spark.read.text(str(tmp_path), wholetext=True, recursiveFileLookup=True, pathGlobFilter=name)
+    expected = values(plain.selectExpr(file_trees.FILE_PATH, "hex(value)"))
+    assert values(file_trees.read_files_named(spark, str(tmp_path), name).selectExpr("file", "hex(text)")) == expected
+    assert len(expected) == found
