@@ -39,5 +39,6 @@ def held_correlations(watchlists: DataFrame, silver: DataFrame, min_days: int =
         F.expr("min(watchlist_id) AS watchlist_id"), F.expr("count(1) AS copies")
     )
     members = join_lookup(watchlist_members(lists, "copies"), vectors, ["coin_id"], "left_semi")
-    pairs = meetings(members, "watchlist_id").groupBy("coin_a", "coin_b").agg(F.expr("sum(copies_a) AS watchlists"))
-    return correlate(pairs, vectors).where(f"n_days >= {min_days}")
+    met = meetings(materialize(members, "members"), "watchlist_id")
+    pairs = met.groupBy("coin_a", "coin_b").agg(F.expr("sum(copies_a) AS watchlists"), F.expr("min(tile) AS tile"))
+    return correlate(pairs, vectors, "tile").where(f"n_days >= {min_days}")

@@ -1,42 +1,102 @@
 """Pairs of coins that meet in a group, and the exact correlation of their returns."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.values import correlation
-from quotelake.operators.skew import join_lookup, join_salted
+from quotelake.operators.skew import add_group_totals, join_lookup, join_salted
+from quotelake.session import materialize
 
 # A group with more members than this is paired up by several tasks.
 MEMBERS_PER_SLICE = 256
 
+# About how many returns a batch of tiles would fetch if no two of its pairs shared a coin.
+RETURNS_PER_BATCH = 2**23
+
+# About how many days of pairs are laid out at a time.
+DAYS_PER_STEP = 2**15
+
 
 def meetings(members: DataFrame, group: str) -> DataFrame:
     """One row each time two coins share a ``group``, as ``coin_a`` and the greater ``coin_b``.
 
-    The other columns of ``members`` come twice, ending in ``_a`` and ``_b``.
+    The other columns of ``members`` come twice, ending in ``_a`` and ``_b``. The pairs of one ``tile`` have few coins
+    between them: those of a small group, or of two slices of a large one.
     """
     carried = [name for name in members.columns if name not in (group, "coin_id")]
+    sized = add_group_totals(members, [group], _parts=f"ceil(count(1) / {MEMBERS_PER_SLICE})")
     left, right = (
-        members.selectExpr(group, f"coin_id AS coin_{side}", *(f"{name} AS {name}_{side}" for name in carried))
+        sized.selectExpr(
+            group,
+            f"coin_id AS coin_{side}",
+            f"pmod(xxhash64(coin_id), _parts) AS _part_{side}",
+            *(f"{name} AS {name}_{side}" for name in carried),
+        )
         for side in "ab"
     )
-    return join_salted(left, right, [group], "coin_a", MEMBERS_PER_SLICE).where("coin_a < coin_b")
+    met = join_salted(left, right, [group], "coin_a", MEMBERS_PER_SLICE).where("coin_a < coin_b")
+    tile = f"xxhash64({group}, least(_part_a, _part_b), greatest(_part_a, _part_b)) AS tile"
+    return met.selectExpr("*", tile).drop("_part_a", "_part_b")
 
 
-def correlate(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+def correlate(pairs: DataFrame, vectors: DataFrame, tile: str | None = None) -> DataFrame:
     """Add to distinct ``pairs`` the number of dates on which both have a return, and the correlation over those.
 
-    ``vectors`` are the coins' packed returns. Each pair fetches two of them and unrolls them inside its
-    task, so the days of a pair are never shuffled as rows. Pairs without a common date drop out.
+    ``vectors`` are the coins' packed returns. They never travel with a pair: pairs are measured in batches, and a
+    batch fetches each of its coins once. Pairs that agree in the column ``tile``, which is not returned, share a
+    batch, so the tiles of :func:`meetings` cost a vector per member. Pairs without a common date drop out.
     """
-    joined = pairs
-    for side in "ab":
-        packed = vectors.selectExpr(f"coin_id AS coin_{side}", f"first_day AS day_{side}", f"returns AS returns_{side}")
-        joined = join_lookup(joined, packed, [f"coin_{side}"])
-    days = joined.selectExpr("*", "posexplode(returns_a) AS (nth, x)")
-    common = days.selectExpr(*pairs.columns, "x", "get(returns_b, nth + day_a - day_b) AS y")
-    return (
-        common.where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy(*pairs.columns)
-        .agg(F.expr("count(1) AS n_days"), correlation("x", "y").alias("correlation"))
-    )
+    pairs = materialize(pairs, "pairs")
+    columns = [name for name in pairs.columns if name != tile]
+    longest = vectors.selectExpr("nvl(max(size(returns)), 0)").first()[0]
+    batches = max(1, math.ceil(2 * longest * pairs.count() / RETURNS_PER_BATCH))
+    batch = f"pmod(xxhash64({tile or 'coin_a, coin_b'}), {batches}) AS _batch"
+
+    needed = pairs.selectExpr(batch, "explode(array(coin_a, coin_b)) AS coin_id").distinct()
+    # Both sides pack so well that the size of their files says little about that of a broadcast.
+    fetched = join_lookup(needed, vectors.select("coin_id", "first_day", "returns").hint("merge"), ["coin_id"])
+    measured = pairs.select(*columns, F.expr("bigint(NULL) AS n_days"), F.expr("double(NULL) AS correlation"))
+    both = pairs.selectExpr(batch, *columns).groupBy("_batch").cogroup(fetched.groupBy("_batch"))
+    return both.applyInArrow(_measure_batch, measured.schema)
+
+
+def _measure_batch(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+    """The ``pairs`` whose coins have a common date in ``vectors``, with ``n_days`` and ``correlation``."""
+    returns = pc.list_flatten(vectors["returns"]).to_numpy()
+    lengths = pc.list_value_length(vectors["returns"]).to_numpy().astype(np.int64)
+    # A coin without a vector points at one more that has no days.
+    first, lengths = np.append(vectors["first_day"].to_numpy(), 0), np.append(lengths, 0)
+    coins = vectors["coin_id"].combine_chunks()
+    a, b = (pc.index_in(pairs[f"coin_{side}"], coins).fill_null(len(coins)).to_numpy() for side in "ab")
+    day_zero, end = np.cumsum(lengths) - lengths - first, first + lengths
+    start = np.maximum(first[a], first[b])
+    spans = np.minimum(end[a], end[b]) - start
+
+    n_days, correlations = np.zeros(len(pairs), np.int64), np.full(len(pairs), np.nan)
+    overlapping = np.flatnonzero(spans > 0)
+    cuts = np.flatnonzero(np.diff(np.cumsum(spans[overlapping]) // DAYS_PER_STEP)) + 1
+    for step in np.split(overlapping, cuts):
+        span = spans[step]
+        tops = np.cumsum(span) - span
+        places = np.arange(span.sum())
+        x, y = (returns[places + np.repeat(day_zero[coin[step]] + start[step] - tops, span)] for coin in (a, b))
+        common = ~np.isnan(x + y)
+        n_days[step] = counts = np.add.reduceat(common, tops, dtype=np.int64)
+        correlations[step[counts > 0]] = _pearson(x[common], y[common], counts[counts > 0])
+
+    measured = pairs.drop_columns("_batch").append_column("n_days", pa.array(n_days))
+    return measured.append_column("correlation", pa.array(correlations, from_pandas=True)).filter(n_days > 0)
+
+
+def _pearson(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The correlation within each run of ``counts`` values, NaN where either side is exactly constant."""
+    tops = np.cumsum(counts) - counts
+    # Counted from its first value, a constant run is exactly zero, and a nearly constant one keeps its digits.
+    x, y = (side - np.repeat(side[tops], counts) for side in (x, y))
+    x, y = (side - np.repeat(np.add.reduceat(side, tops) / counts, counts) for side in (x, y))
+    scale = np.sqrt(np.add.reduceat(x * x, tops) * np.add.reduceat(y * y, tops))
+    return np.clip(np.add.reduceat(x * y, tops) / np.where(scale > 0, scale, np.nan), -1, 1)

@@ -4,7 +4,7 @@ import io
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -176,6 +176,15 @@ def executed_plan(rows: DataFrame) -> str:
     return text.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """How many bytes a local session writes to shuffles while a frame is built and computed."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    build().write.format("noop").mode("overwrite").save()
+    return written.getCount() - before
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task produces."""
     # All columns are fetched, or Spark would prune away the very steps that are to be measured.
