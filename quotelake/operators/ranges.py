@@ -34,14 +34,20 @@ def range_bounds(rows: DataFrame, value: str) -> list:
     return sorted(set(ordered[::SAMPLES_PER_RANGE]))
 
 
-def _add_range(rows: DataFrame, value: str, row_id: str, bounds: Sequence) -> DataFrame:
-    """Add ``_range``, 2i just below bound i and 2i + 1 on it, and the ``_slice`` that scatters the latter."""
-    listed = array_of(bounds)
+def _add_below(rows: DataFrame, value: str, listed: str, most: int) -> DataFrame:
+    """Add ``_below``: how many of the ascending array ``listed``, of ``most`` entries at most, lie below ``value``."""
     rows = rows.selectExpr("*", "0 AS _below")
     # A binary search, unrolled into one projection per step so that it stays in generated code.
-    for bit in reversed(range(len(bounds).bit_length())):
+    for bit in reversed(range(most.bit_length())):
         step = f"IF(get({listed}, _below + {2**bit - 1}) < {value}, _below + {2**bit}, _below)"
         rows = rows.withColumn("_below", F.expr(step))
+    return rows
+
+
+def _add_range(rows: DataFrame, value: str, row_id: str, bounds: Sequence) -> DataFrame:
+    """Add ``_range``, 2i just below bound i and 2i + 1 on it, and the ``_slice`` that scatters the latter."""
+    listed = array_of(bounds)
+    rows = _add_below(rows, value, listed, len(bounds))
     on_bound = f"get({listed}, _below) <=> {value}"
     scatter = f"IF({on_bound}, pmod(xxhash64({row_id}), {shuffle_partitions(rows.sparkSession)}), 0)"
     return rows.selectExpr("*", f"2 * _below + int({on_bound}) AS _range", f"{scatter} AS _slice").drop("_below")
@@ -71,6 +77,19 @@ def add_rank(
     return join_lookup(ranged, offsets, [group, "_range"]).selectExpr(*rows.columns, *added)
 
 
+def add_runs(rows: DataFrame, name: str, group: str, value: str, run_size: int) -> DataFrame:
+    """Add ``name``: the row's run, from 0, when each ``group`` is cut into runs of so many distinct numbers ``value``.
+
+    Only those two columns are shuffled. The rows learn their run from a broadcast of one number per full run.
+    """
+    keys = rows.select(group, value)
+    ranked = add_rank(keys.distinct(), "_nth", group, value, value, range_bounds(keys, value))
+    last_values = ranked.where(f"_nth % {run_size} = 0")
+    ends = last_values.groupBy(group).agg(F.expr(f"sort_array(collect_list({value})) AS _ends"))
+    joined = join_lookup(rows, F.broadcast(ends), [group], "left")
+    return _add_below(joined, value, "_ends", keys.count() // run_size).selectExpr(*rows.columns, f"_below AS {name}")
+
+
 def add_running_max(rows: DataFrame, name: str, value: str, order: str, row_id: str, bounds: Sequence) -> DataFrame:
     """Add ``name``: the greatest ``value`` among all rows whose non-null number ``order`` is at most the row's own.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.instants import ISO_MICROSECONDS
 from quotelake.functions.values import has_text, is_positive
 from quotelake.operators.merge import latest_per_key
-from quotelake.operators.ranges import add_rank, range_bounds
+from quotelake.operators.ranges import add_runs
 from quotelake.operators.series import add_metrics
 from quotelake.plans.lake import RECORD_PAGES, Lake
 from quotelake.schemas import AMOUNT_COLUMNS, DAILY_KEY, DAILY_ROW, RECORD_ORDER, ROI_FIELDS, SOURCE_FIELDS
@@ -67,19 +67,22 @@ def _json_safe(value: str, kind: str) -> str:
 def record_pages(records: DataFrame, page_size: int = 200) -> DataFrame:
     """Each date's distinct records, in ``record_id`` order, as JSON arrays shaped like the source's responses.
 
-    Null fields are written out, and parsing a page gives back every other value exactly.
+    Null fields are written out, and parsing a page gives back every other value exactly. The runs of pages are found
+    from the ids alone, so a record is shuffled once; its copies are dropped and its page is counted within its run.
     """
     fields = {name: _json_safe(name, kind) for name, kind in SOURCE_FIELDS.items()}
     roi = ", ".join(f"{_json_safe(f'roi.{name}', kind)} AS {name}" for name, kind in ROI_FIELDS.items())
     fields["roi"] = f"IF(roi IS NULL, NULL, struct({roi}))"
     record = f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())}) AS record"
-    distinct = records.selectExpr("dt", "record_id", record).dropDuplicates(["dt", "record_id"])
+    runs = add_runs(records.selectExpr("dt", "record_id", record), "run", "dt", "record_id", PAGES_PER_RUN * page_size)
 
-    numbered = add_rank(distinct, "nth", "dt", "record_id", "record_id", range_bounds(records, "record_id"))
+    in_run = "OVER (PARTITION BY dt, run ORDER BY record_id)"
+    places = f"dense_rank() {in_run} AS nth", f"row_number() {in_run} = rank() {in_run} AS first_copy"
+    numbered = runs.selectExpr("*", *places).where("first_copy")
     in_order = F.expr("sort_array(collect_list(struct(record_id, record))).record")
     options = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROSECONDS, "timeZone": "UTC"}
-    paged = numbered.selectExpr("*", f"int((nth - 1) DIV {page_size} + 1) AS page", f"page DIV {PAGES_PER_RUN} AS run")
-    pages = paged.repartition("dt", "run").groupBy("dt", "run", "page").agg(
+    paged = numbered.selectExpr("*", f"int(run * {PAGES_PER_RUN} + (nth - 1) DIV {page_size} + 1) AS page")
+    pages = paged.groupBy("dt", "run", "page").agg(
         F.expr("count(1) AS records"),
         F.expr("min(record_id) AS first_record_id"),
         F.expr("max(record_id) AS last_record_id"),

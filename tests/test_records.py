@@ -3,6 +3,8 @@
 import json
 import math
 from datetime import datetime
+from itertools import batched
+from random import Random
 
 import pytest
 
@@ -14,7 +16,7 @@ from quotelake.plans.requests import answer_request, listing_page
 from quotelake.plans.silver import load_documents
 from quotelake.schemas import DAILY_ROW, SOURCE_FIELDS
 from quotelake.sources.inputs import read_input
-from tests.support import assert_same_rows, day, frame, hour, record, values
+from tests.support import assert_same_rows, day, frame, hour, record, settings, shuffled_bytes, values
 
 CAPS = {"nan": math.nan, "b": 5.0, "none": None, "top": math.inf, "a": 5.0, "negative": -1.0, "c": 4.0}
 
@@ -50,6 +52,27 @@ def test_parsing_the_pages_gives_back_the_records(spark, data_dir):
     assert [(*head, list(map(with_instants, json.loads(payload)))) for *head, payload in pages] == expected
 
 
+def test_making_pages_shuffles_the_records_once(spark):
+    random = Random(0)
+    rows = [record(n, "a", 1.0, name=random.randbytes(500).hex()) for n in range(1000)]
+    records = frame(spark, "market_records", rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        once = shuffled_bytes(spark, lambda: records.repartition("dt"))
+        assert shuffled_bytes(spark, lambda: record_pages(records)) < 1.5 * once
+
+
+def test_pages_are_counted_through_the_runs_of_a_date_though_records_repeat(spark, monkeypatch):
+    monkeypatch.setattr("quotelake.plans.records.PAGES_PER_RUN", 2)
+    ids = {0: [n**3 for n in range(-20, 30)], 1: list(range(100, 112)), 2: [7]}
+    rows = [record(n, "a", 1.0, 24 * number) for number, own in ids.items() for n in own for _ in range(1 + n % 3)]
+    pages = record_pages(frame(spark, "market_records", rows[::-1]), page_size=3)
+    assert values(pages.drop("payload")) == [
+        (day(number), nth, len(page), page[0], page[-1])
+        for number, own in ids.items()
+        for nth, page in enumerate(batched(own, 3), 1)
+    ]
+
+
 def test_pages_replay_through_the_load(spark, lake):
     records = frame(spark, "market_records", [record(n, f"coin{n % 3}", n or None, n, name='"\n') for n in range(40)])
     documents = record_pages(records, page_size=3).selectExpr(
